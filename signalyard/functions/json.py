@@ -11,13 +11,14 @@ A **shape** says what to parse: :data:`VALUE` is any value, :data:`OBJECT` an ob
 names, a dict an object with known members, and a one-item list an array.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from signalyard.functions.sql import coalesce, extend, extend_once, identifier, quote, struct
+from signalyard.functions.sql import bind, coalesce, extend, extend_once, identifier, quote, struct
 from signalyard.functions.text import matches, replace, substitute
+from signalyard.functions.time import parse_nanos
 
 Shape = str | list["Shape"] | dict[str, "Shape"]
 
@@ -32,8 +33,8 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 # without a mark, so that they pass through as they were written.
 _STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?:[1-9]\d{0,6}|0(?!\.000))\.(?:0|\d{0,7}[1-9]))(?![\d.eE])"
 _FRAGILE_NUMBER = rf"(?!{_STABLE_NUMBER})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}}\]])"
-_MAY_HOLD_FRAGILE_NUMBER = rf"[:,\[]\s*+(?=[-\d]){_FRAGILE_NUMBER}"
-_UP_TO_FRAGILE_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|{_STABLE_NUMBER})*+)({_FRAGILE_NUMBER})'
+_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
+_UP_TO_FRAGILE_NUMBER = rf"""((?:(?>[^"\d-]*)(?:{_STRING}|{_STABLE_NUMBER}))*+(?>[^"\d-]*))({_FRAGILE_NUMBER})"""
 
 
 def values(*names: str) -> dict[str, Shape]:
@@ -64,8 +65,8 @@ def parse_objects(rows: DataFrame, column: str, shape: Shape, into: str, exact_n
     text = identifier(column)
     marked = replace(text, '"', '" ')
     if exact_numbers:
-        guarded = substitute(marked, _UP_TO_FRAGILE_NUMBER, '$1"$2"')
-        marked = f"IF({text} RLIKE {quote(_MAY_HOLD_FRAGILE_NUMBER)}, {guarded}, {marked})"
+        guarded = substitute(marked, rf"\G{_UP_TO_FRAGILE_NUMBER}", '$1"$2"')
+        marked = f"IF({text} RLIKE {quote(rf'\A{_UP_TO_FRAGILE_NUMBER}')}, {guarded}, {marked})"
     # Spark stops after the first value and would overlook trailing text. So the text goes into a list, followed
     # by a seal whose name, being unmarked, it cannot imitate. The seal is second only after exactly one value.
     sealed = f"""concat('{{"items":[', {marked}, ',{{"seal":1}}]}}')"""
@@ -137,6 +138,11 @@ class Json:
         spelled = matches(self.sql, rf" (?:{DECIMAL_PATTERN}|(?i:nan|[+-]?inf(?:inity)?))")
         return coalesce(self.number, f"IF({spelled}, try_cast({self.sql} AS DOUBLE), NULL)")
 
+    @property
+    def nanos(self) -> str:
+        """A string that holds an RFC 3339 time, as nanoseconds since the epoch."""
+        return parse_nanos(self.sql, prefix=" ")
+
     @property
     def text(self) -> str:
         """A string itself, and any other value as compact JSON."""
@@ -183,6 +189,22 @@ class Json:
         pair = struct({"key": _unmark("substr(_m.key, 2)"), "value": _unmark("substr(_m.value, 2)")})
         return f"coalesce(transform({kept}, _m -> {pair}), array())"
 
+    def only(self, condition: Callable[[str], str]) -> "Json":
+        """The members of an :data:`OBJECT` whose names meet ``condition``."""
+        return Json(f"map_filter({self.sql}, (_name, _value) -> {condition(_unmark('substr(_name, 2)'))})")
+
+    @property
+    def names(self) -> str:
+        return f"transform(map_keys({self.sql}), _name -> {_unmark('substr(_name, 2)')})"
+
+    @property
+    def members_json(self) -> str:
+        """An :data:`OBJECT` as compact JSON. One that holds only strings, as most do, is written in one go."""
+        member = f"concat({json_string(_unmark('substr(_m.key, 2)'))}, ':', {Json('_m.value').json})"
+        one_by_one = f"concat('{{', array_join(transform(map_entries(_object), _m -> {member}), ','), '}}')"
+        only_strings = f"forall(map_values(_object), _value -> {Json('_value').is_string})"
+        return bind(self.sql, "_object", f"IF({only_strings}, {_unmark('to_json(_object)')}, {one_by_one})")
+
     @property
     def label_text(self) -> str:
         """The strings of an :data:`OBJECT` as :func:`label_text`."""
@@ -206,12 +228,6 @@ def nested_json(fields: Mapping[str, str]) -> str:
     return f"concat('{{', concat_ws(',', {members}), '}}')"
 
 
-def members_json(members: str) -> str:
-    """A JSON object of pairs from :attr:`Json.members`."""
-    rendered = f"transform({members}, _p -> concat({json_string('_p.key')}, ':', {Json('_p.value').json}))"
-    return f"concat('{{', array_join({rendered}, ','), '}}')"
-
-
 def pairs_json(pairs: str) -> str:
     """A JSON object of plain ``(key, value)`` string pairs with distinct keys, in their order."""
     return f"to_json(map_from_entries({pairs}))"
@@ -224,11 +240,16 @@ def label_text(pairs: str) -> str:
 
 def merged_json(*objects: str) -> str:
     """Compact JSON objects with distinct member names as one; null objects add nothing."""
-    insides = ", ".join(f"nullif(regexp_extract({text}, '(?s)^.(.*).', 1), '')" for text in objects)
-    return f"concat('{{', concat_ws(',', {insides}), '}}')"
+    insides = f"transform(array({', '.join(objects)}), _o -> substr(_o, 2, length(_o) - 2))"
+    return f"concat('{{', concat_ws(',', array_remove({insides}, '')), '}}')"
+
+
+def unless_empty(text: str) -> str:
+    """A JSON object, or null if it has no members."""
+    return bind(text, "_json", "IF(_json = '{}', NULL, _json)")
 
 
 def first_wins(pairs: str) -> str:
     """``(key, value)`` pairs without the later holders of a repeated key."""
     firsts = "filter(_all, (_pair, _at) -> array_position(_all.key, _pair.key) = _at + 1)"
-    return f"transform(array({pairs}), _all -> IF(size(array_distinct(_all.key)) = size(_all), _all, {firsts}))[0]"
+    return bind(pairs, "_all", f"IF(size(_all) < 2 OR size(array_distinct(_all.key)) = size(_all), _all, {firsts})")

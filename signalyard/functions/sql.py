@@ -29,6 +29,11 @@ def coalesce(*values: str) -> str:
     return f"coalesce({', '.join(values)})"
 
 
+def bind(value: str, name: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once however often it is named."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def lookup(value: str, table: Mapping[str, str | int]) -> str:
     """The entry of a literal ``table`` for ``value``, or null."""
     entries = ", ".join(f"{quote(key)}, {quote(result)}" for key, result in table.items())

@@ -8,15 +8,17 @@ from signalyard.functions.text import extract, matches
 from signalyard.instants import INSTANT_PATTERN, SECOND
 
 
-def parse_nanos(text: str) -> str:
-    """RFC 3339 text as nanoseconds; null for other text, impossible dates and instants beyond 64 bits."""
+def parse_nanos(text: str, prefix: str = "") -> str:
+    """RFC 3339 text after ``prefix`` as nanoseconds; null for other text, impossible dates and beyond 64 bits."""
+    clock_at, fraction_at = len(prefix) + 1, len(prefix) + 20
     offset = f"(CAST(substr({text}, -5, 2) AS INT) * 3600 + CAST(substr({text}, -2) AS INT) * 60)"
-    seconds = f"""unix_seconds(try_cast(concat(substr({text}, 1, 19), 'Z') AS TIMESTAMP))
-        + CASE substr({text}, -6, 1) WHEN '+' THEN -{offset} WHEN '-' THEN {offset} ELSE 0 END"""
-    digits = extract(f"substr({text}, 21)", r"\d+", 0)
-    fraction = f"IF(substr({text}, 20, 1) = '.', CAST(rpad({digits}, 9, '0') AS INT), 0)"
+    seconds = f"""unix_seconds(try_cast(concat(substr({text}, {clock_at}, 19), 'Z') AS TIMESTAMP))
+        + CASE WHEN endswith({text}, 'Z') OR substr({text}, -6, 1) NOT IN ('+', '-') THEN 0
+            ELSE IF(contains({text}, '+'), -1, 1) * {offset} END"""
+    digits = extract(f"substr({text}, {fraction_at})", r"\d+", 0)
+    fraction = f"IF(contains({text}, '.'), CAST(rpad({digits}, 9, '0') AS INT), 0)"
     nanos = f"CAST({seconds} AS DECIMAL(12, 0)) * {SECOND} + {fraction}"
-    return f"IF({matches(text, INSTANT_PATTERN)}, try_cast({nanos} AS BIGINT), NULL)"
+    return f"IF({matches(text, prefix + INSTANT_PATTERN)}, try_cast({nanos} AS BIGINT), NULL)"
 
 
 def format_nanos(nanos: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from signalyard import schemas
 from signalyard.functions import text
 from signalyard.functions.json import OBJECT, VALUE, Json, Shape, values
-from signalyard.functions.sql import coalesce
+from signalyard.functions.sql import bind, coalesce
 from signalyard.functions.time import parse_nanos, to_timestamp
 from signalyard.operators.ordered import last_per_key
 from signalyard.operators.records import RECORD, RecordFormat, resource_key
@@ -50,7 +50,7 @@ def _mutate_time(name: str) -> str:
 
 
 def _timestamp(step: str) -> str:
-    return f"transform(array({parse_nanos(step)}), _nanos -> {to_timestamp('_nanos')})[0]"
+    return bind(parse_nanos(step), "_nanos", to_timestamp("_nanos"))
 
 
 _POLICY = RECORD["policy"]

@@ -11,11 +11,31 @@ from signalyard.functions.sql import select
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.ordered import aggregate
 from signalyard.operators.union import union_all
-from signalyard.workspace import checkpoint, checkpoint_and_count, checkpoint_and_measure
+from signalyard.workspace import checkpoint, checkpoint_and_measure
 
 _HOPS_PER_JOB = 4
 _RANK_STEPS_PER_JOB = 8
 
+# Links up to this measured size are broadcast, which leaves one shuffle per step.
+BROADCAST_BYTES_SETTING = "spark.signalyard.maxBroadcastGraphBytes"
+_DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+_BYTES_PER_LINK_BESIDES_IDS = 64
+
+
+class _Links:
+    """A checkpointed table of links from ``node_id`` to ``next_id``, along which a loop passes values."""
+
+    def __init__(self, links: DataFrame):
+        size = f"sum(octet_length(node_id) + octet_length(next_id) + {_BYTES_PER_LINK_BESIDES_IDS})"
+        self.table, measured = checkpoint_and_measure(links, size=f"coalesce({size}, 0)")
+        limit = int(links.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        self.is_empty, self._is_small = measured.size == 0, measured.size <= limit
+
+    def follow(self, values: DataFrame, *keys: str) -> DataFrame:
+        """Each row of ``values`` once for every link that leaves its node."""
+        on = [*keys, "node_id"]
+        return values.join(self.table.hint("broadcast"), on) if self._is_small else lookup_join(self.table, values, on, "inner")
+
 
 def node_ids(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(source_id, target_id)) AS node_id").distinct()
@@ -30,16 +50,15 @@ def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     An origin reaches itself in 0 hops.
     """
-    links = select(edges, "target_id", node_id="source_id")
+    links = _Links(select(edges, node_id="source_id", next_id="target_id"))
     frontier = checkpoint(select(origins, origin_id="node_id", node_id="node_id", hops="0").distinct())
     found, depth = [frontier], 0
     while True:
         rings = [frontier]
         for _ in range(_HOPS_PER_JOB):
-            rings.append(select(rings[-1].join(links, "node_id"), "origin_id", node_id="target_id", hops="hops + 1").distinct())
-        nearest = aggregate(union_all(rings[1:]), ["origin_id", "node_id"], hops="min(hops)")
-        new = nearest.join(union_all(found), ["origin_id", "node_id"], "left_anti")
-        new, measured = checkpoint_and_measure(new, deepest="max(hops)")
+            rings.append(select(links.follow(rings[-1]), "origin_id", node_id="next_id", hops="hops + 1").distinct())
+        nearest = aggregate(union_all([*found, *rings[1:]]), ["origin_id", "node_id"], hops="min(hops)")
+        new, measured = checkpoint_and_measure(nearest.where(f"hops > {depth}"), deepest="max(hops)")
         found.append(new)
         depth += _HOPS_PER_JOB
         if measured.deepest != depth:
@@ -57,13 +76,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
     degrees = aggregate(edges, ["source_id"], degree="count(*)")
-    shares = select(lookup_join(edges, degrees, ["source_id"]), "target_id", node_id="source_id", share=f"{damping}D / degree")
+    shares = select(
+        lookup_join(edges, degrees, ["source_id"]), node_id="source_id", next_id="target_id", share=f"{damping}D / degree"
+    )
     # A share of nothing from each node to itself keeps nodes without callers in the table.
-    shares = checkpoint(union_all([shares, select(node_ids(edges), "node_id", target_id="node_id", share="0D")]))
-    ranks = select(shares.where("share = 0"), "node_id", rank="1D", pending="1D")
+    links = _Links(union_all([shares, select(node_ids(edges), "node_id", next_id="node_id", share="0D")]))
+    ranks = select(links.table.where("share = 0"), "node_id", rank="1D", pending="1D")
     while True:
         for _ in range(_RANK_STEPS_PER_JOB):
-            flows = select(shares.join(ranks, "node_id"), "rank", "pending", "share", node_id="target_id")
+            flows = select(links.follow(ranks), "rank", "pending", "share", node_id="next_id")
             ranks = aggregate(flows, ["node_id"], rank="1 + sum(rank * share)", pending="sum(pending * share)")
         ranks, measured = checkpoint_and_measure(ranks, total="coalesce(sum(rank), 1)", error="coalesce(max(pending), 0)")
         if measured.error <= tolerance / (1 + tolerance):
@@ -82,10 +103,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     components = [select(edges.limit(0), node_id="source_id", component="source_id")]
     remaining = edges.select("source_id", "target_id").where("source_id <> target_id")
     while True:
-        remaining, size = checkpoint_and_count(_without_loose_ends(remaining))
-        if not size:
+        links = _Links(_both_ways(_without_loose_ends(remaining)))
+        if links.is_empty:
             return union_all(components)
-        leaders = _leaders(remaining)
+        leaders = _leaders(links)
         components.append(select(leaders.where("upstream = downstream"), "node_id", component="upstream"))
         unsettled = leaders.where("upstream <> downstream")
         sources = remaining.join(unsettled.withColumnRenamed("node_id", "source_id"), "source_id")
@@ -100,35 +121,32 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     return lookup_join(lookup_join(edges, entered, ["source_id"], "left_semi"), left, ["target_id"], "left_semi")
 
 
-def _leaders(edges: DataFrame) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Links ``forward`` along each edge and back against it, and in both directions from each node to itself."""
+    ends = [("source_id", "target_id"), ("source_id", "source_id"), ("target_id", "target_id")]
+    links = [f"struct(true AS forward, {start} AS node_id, {end} AS next_id)" for start, end in ends]
+    links += [f"struct(false AS forward, {end} AS node_id, {start} AS next_id)" for start, end in ends]
+    return edges.selectExpr(f"inline(array({', '.join(links)}))").distinct()
+
+
+def _leaders(links: _Links) -> DataFrame:
     """For each node, the leader among the nodes ``upstream`` and ``downstream`` of it, itself included.
 
     The node with the least hash leads, so that no order of names can make the passes peel one node at a time.
     """
-    arcs = edges.selectExpr(
-        """inline(array(
-            struct(true AS forward, source_id AS node_id, target_id AS next_id),
-            struct(false AS forward, target_id AS node_id, source_id AS next_id)))"""
-    )
     key = ["forward", "node_id"]
-    leaders = node_ids(edges).selectExpr(
-        "explode(array(true, false)) AS forward", "node_id", "struct(xxhash64(node_id) AS draw, node_id AS id) AS leader"
-    )
+    leaders = select(links.table.where("node_id = next_id"), *key, leader="struct(xxhash64(node_id) AS draw, node_id AS id)")
     while True:
-        # Taking over the leader's own leader doubles the distance covered, which long chains need.
-        of_leader = select(leaders, "forward", via="node_id", leader="leader")
-        leaders = select(leaders, *key, via="leader.id").join(of_leader, ["forward", "via"]).drop("via")
         for _ in range(_HOPS_PER_JOB):
-            offers = leaders.join(arcs, key, "left").selectExpr(
-                "forward", "leader", "posexplode(array(node_id, next_id)) AS (hops, node_id)"
-            )
-            leaders = aggregate(
-                offers.where("node_id IS NOT NULL"), key, leader="min(leader)", own="min(IF(hops = 0, leader, NULL))"
-            )
+            offers = select(links.follow(leaders, "forward"), "forward", "leader", stays="node_id = next_id", node_id="next_id")
+            leaders = aggregate(offers, key, leader="min(leader)", own="min(IF(stays, leader, NULL))")
         leaders, measured = checkpoint_and_measure(leaders, changed="count_if(leader <> own)")
         if not measured.changed:
             ends = {"upstream": "max(IF(forward, leader.id, NULL))", "downstream": "max(IF(forward, NULL, leader.id))"}
-            return checkpoint(aggregate(leaders, ["node_id"], **ends))
+            return aggregate(leaders, ["node_id"], **ends)
+        # Taking over the leader's own leader doubles the distance covered, which long chains need.
+        of_leader = select(leaders, "forward", "leader", via="node_id")
+        leaders = select(leaders, *key, via="leader.id").join(of_leader, ["forward", "via"]).drop("via")
 
 
 def cycles(edges: DataFrame) -> DataFrame:

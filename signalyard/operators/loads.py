@@ -13,7 +13,7 @@ from signalyard.instants import DAY
 from signalyard.operators import alerts, logs, metrics
 from signalyard.operators.ordered import last_per_key, with_preceding, with_row_number
 from signalyard.operators.records import fail_on_bad_rows
-from signalyard.storage import StoredTable
+from signalyard.storage import ByKey, StoredTable
 
 QUARANTINE = "quarantine"
 
@@ -89,7 +89,7 @@ def merge_incidents(table: StoredTable, raw: DataFrame, load: str) -> None:
     def latest(records: DataFrame) -> DataFrame:
         return last_per_key(records, ["alert_name"], alerts.POLL_ORDER, first_polled_at="min(first_polled_at)")
 
-    table.merge(extend(seen, first_polled_at="polled_at"), load, table.bucket("alert_name"), latest)
+    table.merge(extend(seen, first_polled_at="polled_at"), load, ByKey(["alert_name"]), latest)
 
 
 def merge_policy_history(table: StoredTable, raw: DataFrame, load: str) -> None:
@@ -99,7 +99,7 @@ def merge_policy_history(table: StoredTable, raw: DataFrame, load: str) -> None:
     """
     polls = alerts.POLICY_FORMAT.table(raw, "policy", ["policy_id", *POLICY_SETTINGS]).where("policy_id <> ''")
     seen = select(polls, "policy_id", *POLICY_SETTINGS, "record_id", valid_from="polled_at")
-    table.merge(seen, load, table.bucket("policy_id"), policy_versions)
+    table.merge(seen, load, ByKey(["policy_id"]), policy_versions)
 
 
 def policy_versions(seen: DataFrame) -> DataFrame:

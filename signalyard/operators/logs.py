@@ -12,16 +12,16 @@ from signalyard.functions.json import (
     DECIMAL_PATTERN,
     OBJECT,
     VALUE,
+    Json,
     fields_json,
     first_wins,
-    members_json,
     merged_json,
     pairs_json,
+    unless_empty,
     values,
 )
 from signalyard.functions.severity import severity_number
-from signalyard.functions.sql import coalesce, extend, lookup, quote, struct
-from signalyard.functions.time import parse_nanos
+from signalyard.functions.sql import bind, coalesce, extend, lookup, quote, struct
 from signalyard.operators.ordered import first_per_key
 from signalyard.operators.records import RECORD, RecordFormat, resource_key
 
@@ -60,7 +60,8 @@ _LABELS = RECORD["labels"]
 _PAYLOAD = RECORD["jsonPayload"]
 _HTTP = RECORD["httpRequest"]
 
-_LOG_NAME = rf"(?s)\A(({'|'.join(PARENT_ATTRIBUTES)})/(?!/logs/)(?>(.+?)(?=/logs/)))/logs/(.+)"
+_PARENT_OF_LOG = rf"(?s)\A(?:{'|'.join(PARENT_ATTRIBUTES)})/(?!/logs/)(?:[^/]++|/(?!logs/))++(?=/logs/.)"
+_LOG_ID = f"IF(_parent <> '', substr({RECORD['logName'].string}, length(_parent) + {len('/logs/') + 1}), NULL)"
 _PROTOCOL = r"(?s)\A([^/]*+(?=/.)|.*)/?(.*)"
 
 HTTP_ATTRIBUTES = {
@@ -105,43 +106,46 @@ def _pairs(attributes: dict[str, str]) -> str:
     return f"filter(array({listed}), _p -> _p.value <> '')"
 
 
-def _flattened_labels(labels) -> str:
+def _flattened_labels(labels: Json) -> str:
     """Non-empty string labels as ``gcp.label.<snake_case>`` pairs; of names that collide the first wins."""
     key = text.snake_case(f"concat({quote(LABEL_PREFIX)}, _l.key)")
     return first_wins(f"transform({labels.filled_members}, _l -> {struct({'key': key, 'value': '_l.value'})})")
 
 
 def _resource_attributes() -> str:
-    owner = lookup(text.extract("_log_name", _LOG_NAME, 2), PARENT_ATTRIBUTES)
+    """The log's parent and id, the resource's type, then its labels."""
+    kind = "substring_index(_parent, '/', 1)"
     leading = {
-        owner: text.extract("_log_name", _LOG_NAME, 3),
-        quote(LOG_ID_ATTRIBUTE): text.extract("_log_name", _LOG_NAME, 4),
+        lookup(kind, PARENT_ATTRIBUTES): f"substr(_parent, length({kind}) + 2)",
+        quote(LOG_ID_ATTRIBUTE): _LOG_ID,
         quote(RESOURCE_TYPE_ATTRIBUTE): RECORD["resource"]["type"].string,
     }
-    return f"nullif({pairs_json(f'concat({_pairs(leading)}, {_flattened_labels(_RESOURCE_LABELS)})')}, '{{}}')"
+    return unless_empty(pairs_json(f"concat({_pairs(leading)}, {_flattened_labels(_RESOURCE_LABELS)})"))
 
 
 def _log_attributes() -> str:
     """Id and labels, then the typed attributes, then every payload member whose name is still free."""
-    taken = "array_contains(_tags.key, _f.key) OR contains(_f.key, '.') AND array_contains(json_object_keys(_typed), _f.key)"
-    payload = members_json(f"filter({_PAYLOAD.members}, _f -> ({taken}) IS NOT TRUE)")
-    return f"nullif({merged_json(pairs_json('_tags'), '_typed', payload)}, '{{}}')"
+
+    def is_free(name: str) -> str:
+        # All names that can be taken hold a dot, which spares most members the search.
+        taken = f"array_contains(_tags.key, {name}) OR array_contains(json_object_keys(_typed), {name})"
+        return f"(contains({name}, '.') AND ({taken})) IS NOT TRUE"
+
+    return unless_empty(merged_json(pairs_json("_tags"), "_typed", _PAYLOAD.only(is_free).members_json))
 
 
 _STEPS = {
-    "_time": RECORD["timestamp"].string,
-    "_receive_time": RECORD["receiveTimestamp"].string,
     "_severity": RECORD["severity"].string,
     "_trace": RECORD["trace"].string,
-    "_log_name": RECORD["logName"].string,
+    "_parent": text.extract(RECORD["logName"].string, _PARENT_OF_LOG, 0),
     "_tags": f"concat({_pairs({quote(INSERT_ID_ATTRIBUTE): RECORD['insertId'].string})}, {_flattened_labels(_LABELS)})",
     "_typed": f"""IF({_HTTP.present} OR {RECORD["sourceLocation"].present} OR {RECORD["operation"].present},
         {fields_json(HTTP_ATTRIBUTES | ORIGIN_ATTRIBUTES)}, NULL)""",
 }
 
 _LOG_COLUMNS = {
-    "time_unix_nano": parse_nanos("_time"),
-    "observed_time_unix_nano": coalesce(parse_nanos("_receive_time"), parse_nanos("_time")),
+    "time_unix_nano": RECORD["timestamp"].nanos,
+    "observed_time_unix_nano": coalesce(RECORD["receiveTimestamp"].nanos, RECORD["timestamp"].nanos),
     "trace_id": """CASE WHEN contains(_trace, '/traces/') THEN nullif(substr(_trace, instr(_trace, '/traces/') + 8), '')
         WHEN _trace <> '' AND NOT contains(_trace, '/') THEN _trace END""",
     "span_id": RECORD["spanId"].string,
@@ -162,13 +166,15 @@ _LOG_COLUMNS = {
     ),
     "severity_number": severity_number("_severity"),
     "severity_text": "_severity",
-    "body": text.non_empty(
+    "body": bind(
         coalesce(
             RECORD["textPayload"].string,
             _PAYLOAD.first_string("message", "msg"),
-            f"IF({_PAYLOAD.present}, {members_json(_PAYLOAD.members)}, NULL)",
+            _PAYLOAD.members_json,
             RECORD["protoPayload"].object_json,
-        )
+        ),
+        "_body",
+        "IF(_body = '', NULL, _body)",
     ),
     "resource_attributes": _resource_attributes(),
     "log_attributes": _log_attributes(),
@@ -177,9 +183,9 @@ _LOG_COLUMNS = {
 
 _OTHER_FIELDS = {
     "insert_id": RECORD["insertId"].filled,
-    "log_name": "_log_name",
-    "resource_name": text.non_empty(text.extract("_log_name", _LOG_NAME, 1)),
-    "log_id": text.non_empty(text.extract("_log_name", _LOG_NAME, 4)),
+    "log_name": RECORD["logName"].string,
+    "resource_name": text.non_empty("_parent"),
+    "log_id": _LOG_ID,
     "resource_key": resource_key(RECORD["resource"]["type"].string, _RESOURCE_LABELS.label_text),
     "is_request": _HTTP.present,
     "payload": _PAYLOAD.sql,

@@ -5,9 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from signalyard import schemas
-from signalyard.functions.json import OBJECT, VALUE, Json, json_string, members_json, nested_json, values
+from signalyard.functions.json import OBJECT, VALUE, Json, json_string, nested_json, values
 from signalyard.functions.sql import coalesce, extend_once, first_match, identifier, quote, select, struct
-from signalyard.functions.time import parse_nanos
 from signalyard.operators.logs import RESOURCE_TYPE_ATTRIBUTE
 from signalyard.operators.ordered import last_per_key
 from signalyard.operators.records import RECORD, RecordFormat, good_rows
@@ -60,24 +59,16 @@ def _points() -> str:
     """A record's points with times and values parsed; what cannot be parsed is null."""
     interval, value = Json("_p")["interval"], Json("_p")["value"]
     integer = value["int64Value"]
-    texts = struct(
+    point = struct(
         {
-            "end": interval["endTime"].string,
-            "start": interval["startTime"].string,
+            "time_unix_nano": interval["endTime"].nanos,
+            "start_time_unix_nano": interval["startTime"].nanos,
             "int_value": f"IF({integer.is_string}, {integer.integer}, NULL)",
             "double_value": f"IF({integer.is_string}, NULL, {value['doubleValue'].numeric})",
+            "has_start": interval["startTime"].is_string,
         }
     )
-    parsed = struct(
-        {
-            "time_unix_nano": parse_nanos("_t.end"),
-            "start_time_unix_nano": parse_nanos("_t.start"),
-            "int_value": "_t.int_value",
-            "double_value": "_t.double_value",
-            "has_start": "_t.start IS NOT NULL",
-        }
-    )
-    return f"transform(transform({RECORD['points'].sql}, _p -> {texts}), _t -> {parsed})"
+    return f"transform({RECORD['points'].sql}, _p -> {point})"
 
 
 def _series_format(aggregation: Mapping[str, str]) -> RecordFormat:
@@ -90,13 +81,9 @@ def _series_format(aggregation: Mapping[str, str]) -> RecordFormat:
         "resource_type": coalesce(_RESOURCE["type"].string, "''"),
         "resource_labels": resource_labels.label_text,
         **{name: coalesce(resource_labels[key].filled, metric_labels[key].filled) for name, key in SERVICE_LABELS.items()},
-        "resource_attributes": resource_attributes(
-            "project",
-            _RESOURCE["type"].string,
-            f"IF({resource_labels.present}, {members_json(resource_labels.members)}, NULL)",
-        ),
+        "resource_attributes": resource_attributes("project", _RESOURCE["type"].string, resource_labels.members_json),
         "metric_attributes": metric_attributes(
-            members_json(metric_labels.members),
+            coalesce(metric_labels.members_json, "'{}'"),
             coalesce(RECORD["metricKind"].string, "''"),
             coalesce(RECORD["valueType"].string, "''"),
             aggregation,

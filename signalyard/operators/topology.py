@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from signalyard import schemas
 from signalyard.functions import text
-from signalyard.functions.json import OBJECT, Json, fields_json, members_json, merged_json, parse_objects
+from signalyard.functions.json import OBJECT, Json, fields_json, merged_json, parse_objects, unless_empty
 from signalyard.functions.sql import coalesce, extend, one_of, quote, select
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.ordered import aggregate, last_per_key, with_preceding
@@ -49,10 +49,12 @@ def _with_properties(elements: DataFrame) -> DataFrame:
 def _attributes(**own: str) -> str:
     """An element's ``own`` attributes and its labels, then the properties whose names are still free."""
     own["_app_topology_labels"] = "IF(size(labels) > 0, labels, NULL)"
-    taken = " OR ".join(f"_f.key = {quote(name)} AND {value} IS NOT NULL" for name, value in own.items())
-    free = members_json(f"filter({_PROPERTIES.members}, _f -> NOT ({taken}))")
-    properties = f"IF(contains(properties, '_app_topology_'), {free}, properties)"
-    return f"nullif({merged_json(fields_json(own), properties)}, '{{}}')"
+
+    def is_free(name: str) -> str:
+        return " AND ".join(f"({name} <> {quote(key)} OR {value} IS NULL)" for key, value in own.items())
+
+    properties = f"IF(contains(properties, '_app_topology_'), {_PROPERTIES.only(is_free).members_json}, properties)"
+    return unless_empty(merged_json(fields_json(own), properties))
 
 
 def _name_from_id(node_id: str) -> str:

@@ -35,7 +35,7 @@ INCIDENTS_WITH_POLICIES = statement(
 INCIDENT_LOGS = statement(
     CURRENT_INCIDENTS,
     ENTRIES,
-    f"""SELECT alert_name, entry_id, time_unix_nano, time_unix_nano - epoch_ns(opened_at) AS offset_nanos,
+    f"""SELECT alert_name, entry_id, time_unix_nano, TRY(time_unix_nano - epoch_ns(opened_at)) AS offset_nanos,
         severity_number
     FROM current_incidents AS incident
     JOIN entries ON entries.resource_type = incident.resource_type AND entries.resource_labels = sorted_resource_labels

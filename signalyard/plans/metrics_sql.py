@@ -29,7 +29,8 @@ INVALID_SERIES = statement(
     POINTS,
     """SELECT record_id, raw.project, name,
         CASE WHEN parsed.project IS NULL THEN 'broken' WHEN name IS NULL THEN 'metric_type'
-            WHEN listed IS NULL THEN 'points' ELSE flaw END AS reason
+            WHEN listed IS NULL OR len([p FOR p IN listed IF json_type(p) NOT IN ('OBJECT', 'NULL')]) > 0 THEN 'points'
+            ELSE flaw END AS reason
     FROM metric_series AS raw
     LEFT JOIN series AS parsed USING (record_id)
     LEFT JOIN (SELECT record_id, min(flaw) AS flaw FROM all_points GROUP BY record_id) USING (record_id)

@@ -28,9 +28,6 @@ _ARRIVAL_ORDER = {
     "otlp_metrics": "point_id",
 }
 
-# A backfill must drop nothing as late and miss no replay, however far apart the arrivals lie.
-_BACKFILL_LATENESS = "36500 days"
-
 
 def _backfill(spark: SparkSession, folder: str, table: str, job: Callable[..., DataStreamWriter]) -> str:
     """Run ``job`` over a table of the archive; returns the job's folder."""
@@ -46,8 +43,8 @@ def _to_outbox(spark: SparkSession, job: Callable[..., DataStreamWriter], **opti
 
 
 def stream_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The log table that streaming builds, free of replayed entries."""
-    job_folder = _backfill(spark, folder, "log_entries", partial(logs.stream_logs, lateness=_BACKFILL_LATENESS))
+    """The log table that streaming builds, free of replayed entries however far apart they land."""
+    job_folder = _backfill(spark, folder, "log_entries", partial(logs.stream_logs, lateness=None))
     return loaded_rows(output_table(spark, job_folder)).selectExpr("parent", "insert_id", "entry_id", *schemas.LOGS)
 
 

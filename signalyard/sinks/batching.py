@@ -14,7 +14,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from signalyard.functions.sql import extend, quote, select
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.ordered import aggregate, with_row_number
-from signalyard.sinks.points import EXPORT_SERIES_KEY
+from signalyard.sinks.log_entries import ENTRY_JSON
+from signalyard.sinks.points import EXPORT_SERIES_KEY, SERIES_JSON
 from signalyard.workspace import checkpoint_and_count
 
 # The most that one request may hold: log entries, their estimated bytes, and time series.
@@ -99,10 +100,11 @@ def batch_metrics(
 
 
 def request_bodies(batched: DataFrame, kind: str) -> DataFrame:
-    """``lane``, ``request_no`` and the JSON ``body`` of each request, from rows with their JSON ``item``.
+    """``lane``, ``request_no`` and the JSON ``body`` of each request; ``kind`` is ``entries`` or ``timeSeries``.
 
-    ``kind`` is ``entries`` or ``timeSeries``. Log requests are all or nothing, so that a receipt is never half true.
+    Log requests are all or nothing, so that a receipt is never half true. A group here is one request.
     """
-    opening, closing = f'{{"{kind}":[', '],"partialSuccess":false}' if kind == "entries" else "]}"
+    item, closing = (ENTRY_JSON, '],"partialSuccess":false}') if kind == "entries" else (SERIES_JSON, "]}")
     items = "array_join(sort_array(collect_list(struct(slot, item))).item, ',')"
-    return aggregate(batched, ["lane", "request_no"], body=f"concat({quote(opening)}, {items}, {quote(closing)})")
+    body = f"""concat('{{"{kind}":[', {items}, {quote(closing)})"""
+    return aggregate(select(batched, "lane", "request_no", "slot", item=item), ["lane", "request_no"], body=body)

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from signalyard.functions.sql import extend, identifier, select
+from signalyard.functions.sql import extend, identifier
 from signalyard.operators.ordered import aggregate, cap_rows, last_per_key
 from signalyard.operators.records import fail_on_bad_rows
 from signalyard.operators.union import union_all
@@ -121,9 +121,8 @@ class Export:
         prepared = log_entries.prepare_logs(rows, project, keep, default_log_id, now)
         frozen, size = self._freeze(prepared, keep, quarantine)
         entries = log_entries.with_insert_id(frozen.where("reason IS NULL"), size)
-        kept = [identifier(name) for name in keep]
-        rendered = select(entries, *kept, *_SHOWN["entries"], "estimated_bytes", "_row", item=log_entries.ENTRY_JSON)
-        self._store_plan("entries", project, keep, batching.batch_logs(rendered, size, kept), frozen, size)
+        batched = batching.batch_logs(entries, size, [identifier(name) for name in keep])
+        self._store_plan("entries", project, keep, batched, frozen, size)
 
     def plan_metrics(
         self, rows: DataFrame, project: str, *, keep: Sequence[str] = (), quarantine: bool = False
@@ -131,10 +130,10 @@ class Export:
         """Check and pack points without sending them; the arguments are those of :func:`send_metrics`."""
         frozen, size = self._freeze(points.prepare_points(rows, project, keep), keep, quarantine)
         batched = batching.batch_metrics(frozen.where("reason IS NULL"), size, [identifier(name) for name in keep])
-        self._store_plan("timeSeries", project, keep, extend(batched, item=points.SERIES_JSON), frozen, size)
+        self._store_plan("timeSeries", project, keep, batched, frozen, size)
 
     def planned_rows(self) -> DataFrame:
-        """Every input row: with a ``reason`` if it is rejected, else with its JSON ``item`` and place in a request."""
+        """Every input row: with a ``reason`` if it is rejected, else with its parts and its place in a request."""
         reader = self.spark.read.schema(StructType.fromJson(self._description.schema))
         return reader.parquet(f"{self.folder.uri}/{self._description.plan}")
 
@@ -170,7 +169,7 @@ class Export:
         destination = Destination(description.kind, description.project)
         courier = Courier(destination, connection, patience, self.folder.create("journal"), run_no, max_unknown)
 
-        due = self.planned_rows().where("reason IS NULL").select(*_REQUEST_KEY, "slot", "item")
+        due = self.planned_rows().where("reason IS NULL")
         if run_no > 1:
             due = due.join(self._journal().where(f"status <> '{PENDING}'"), _REQUEST_KEY, "left_anti")
         if max_requests:

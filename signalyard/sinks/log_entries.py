@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from signalyard.functions import text
-from signalyard.functions.json import fields_json, members_json, merged_json, nested_json
+from signalyard.functions.json import Json, fields_json, merged_json, nested_json
 from signalyard.functions.severity import canonical_severity
 from signalyard.functions.sql import coalesce, extend, extend_once, first_match, identifier, quote, select
 from signalyard.functions.time import format_nanos
@@ -82,13 +82,12 @@ def prepare_logs(
         "log_name": f"NOT startswith(log_name, {logs_prefix})",
         "log_id": f"log_name IS NULL AND NOT ({legal_id})",
     }
-    is_payload = f"_a.key <> {quote(INSERT_ID_ATTRIBUTE)} AND NOT startswith(_a.key, {quote(LABEL_PREFIX)})"
     staged = extend(
         extend_once(parsed, reason=first_match(reasons)),
         severity=canonical_severity("severity_text", "severity_number"),
         given_insert_id=coalesce("insert_id", ATTRIBUTES[INSERT_ID_ATTRIBUTE].filled),
         _time=coalesce("time_unix_nano", "observed_time_unix_nano", f"{resolve_now(now)}L"),
-        _payload=f"filter({ATTRIBUTES.members}, _a -> {is_payload})",
+        _payload=ATTRIBUTES.only(_belongs_in_payload).sql,
     )
     text_bytes = " + ".join(f"coalesce(octet_length({name}), 0)" for name in _SIZED_COLUMNS)
     return select(
@@ -110,14 +109,21 @@ def prepare_logs(
     )
 
 
+def _belongs_in_payload(name: str) -> str:
+    return f"{name} <> {quote(INSERT_ID_ATTRIBUTE)} AND NOT startswith({name}, {quote(LABEL_PREFIX)})"
+
+
 def _payload() -> dict[str, str]:
     """Plain text, unless there are attributes to keep. Then body and service lead, and win over namesakes."""
-    leading = {"message": "body", "service": "service_name"}
-    taken = " OR ".join(f"_a.key = {quote(key)} AND {column} IS NOT NULL" for key, column in leading.items())
-    structured = merged_json(fields_json(leading), members_json(f"filter(_payload, _a -> NOT ({taken}))"))
-    keys = f"sort_array(array_union({conform.column_pairs(leading)}.key, _payload.key))"
+    leading, attributes = {"message": "body", "service": "service_name"}, Json("_payload")
+
+    def is_free(name: str) -> str:
+        return " AND ".join(f"({name} <> {quote(key)} OR {column} IS NULL)" for key, column in leading.items())
+
+    structured = merged_json(fields_json(leading), attributes.only(is_free).members_json)
+    keys = f"sort_array(array_union({conform.column_pairs(leading)}.key, {attributes.names}))"
     return {
-        "text_payload": "IF(size(_payload) = 0, body, NULL)",
+        "text_payload": "IF(size(_payload) > 0, NULL, body)",
         "payload_keys": f"IF(size(_payload) > 0, {keys}, NULL)",
         "json_payload": f"IF(size(_payload) > 0, {structured}, NULL)",
     }

@@ -8,7 +8,7 @@ deleted, so readers are never disturbed.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +66,13 @@ class Folder:
             raise FileExistsError(f"another writer published {self.uri}/{name} first")
 
 
+@dataclass(frozen=True)
+class ByKey:
+    """Partitions a table into hash buckets of its key ``columns``."""
+
+    columns: Sequence[str]
+
+
 @dataclass
 class _Commit:
     loads: list[str] = field(default_factory=list)
@@ -77,8 +84,8 @@ class _Commit:
 class StoredTable:
     """A partitioned Parquet table with one writer at a time.
 
-    ``partition`` is always a SQL expression with a modest number of values, such as a day or a hash
-    bucket, each made of letters, digits and dashes.
+    A ``partition`` is :class:`ByKey` or a SQL expression with a modest number of values, such as days, made of
+    letters, digits and dashes. The number of ``buckets`` is fixed by the table's first load.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
@@ -86,10 +93,6 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self.buckets = self._latest().buckets or buckets
 
-    def bucket(self, *keys: str) -> str:
-        """The partition expression for a table keyed by ``keys``; an existing table keeps its number of buckets."""
-        return f"CAST(pmod(hash({', '.join(keys)}), {self.buckets}) AS STRING)"
-
     def loads(self) -> list[str]:
         """The names of the loads taken so far, oldest first."""
         return self._latest().loads
@@ -105,9 +108,9 @@ class StoredTable:
         """Add ``rows``, unless a load of this name was taken before."""
         commit = self._latest()
         if load not in commit.loads:
-            self._write(commit, rows, load, partition, replaced=())
+            self._write(commit, self._partitioned(rows, partition), load, replaced=())
 
-    def merge(self, rows: DataFrame, load: str, partition: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, rows: DataFrame, load: str, partition: str | ByKey, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` fall into by ``combine`` of their old rows and the new ones.
 
         Other partitions are neither read nor written, so a load costs in proportion to what it touches.
@@ -117,10 +120,17 @@ class StoredTable:
             return
         touched = []
         if commit.partitions:
-            rows, measured = checkpoint_and_measure(rows, touched=f"collect_set(CAST({partition} AS STRING))")
+            rows, measured = checkpoint_and_measure(self._partitioned(rows, partition), touched="collect_set(part)")
             touched = list(measured.touched)
-            rows = rows.unionByName(self._read(commit, touched), allowMissingColumns=True)
-        self._write(commit, combine(rows), load, partition, replaced=touched)
+            rows = rows.drop("part").unionByName(self._read(commit, touched), allowMissingColumns=True)
+        merged = self._partitioned(combine(rows), partition)
+        # Every task holds rows of every bucket, and would write a small file for each.
+        self._write(commit, merged.hint("rebalance", "part") if isinstance(partition, ByKey) else merged, load, touched)
+
+    def _partitioned(self, rows: DataFrame, partition: str | ByKey) -> DataFrame:
+        if isinstance(partition, ByKey):
+            partition = f"pmod(xxhash64({', '.join(partition.columns)}), {self.buckets})"
+        return extend(rows, part=f"CAST({partition} AS STRING)")
 
     def _latest(self) -> _Commit:
         commits = self.folder.names("commits")
@@ -131,11 +141,11 @@ class StoredTable:
         paths = [f"{self.folder.uri}/{folder}" for folder in folders]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
-    def _write(self, commit: _Commit, rows: DataFrame, load: str, partition: str, replaced: Collection[str]) -> None:
+    def _write(self, commit: _Commit, rows: DataFrame, load: str, replaced: Collection[str]) -> None:
         data = f"data/{uuid.uuid4().hex}"
-        extend(rows, part=f"CAST({partition} AS STRING)").write.partitionBy("part").parquet(f"{self.folder.uri}/{data}")
+        rows.write.partitionBy("part").parquet(f"{self.folder.uri}/{data}")
         partitions = {name: folders for name, folders in commit.partitions.items() if name not in replaced}
         for written in self.folder.names(data):
             partitions.setdefault(written.removeprefix("part="), []).append(f"{data}/{written}")
-        following = _Commit([*commit.loads, load], partitions, rows.schema.jsonValue(), self.buckets)
+        following = _Commit([*commit.loads, load], partitions, rows.drop("part").schema.jsonValue(), self.buckets)
         self.folder.publish_text(f"commits/{len(following.loads):010d}.json", json.dumps(asdict(following)))

@@ -10,17 +10,19 @@ from signalyard.instants import MINUTE
 from signalyard.operators import loads
 from signalyard.operators.logs import COPY_KEY, HAS_COPY_KEY, entry_fields
 from signalyard.operators.ordered import aggregate
+from signalyard.storage import ByKey
 from signalyard.streaming.arrivals import for_each_batch, output_table
 
 _SERVICE = ["parent", "service_name"]
 
 
-def stream_logs(raw: DataFrame, folder: str, lateness: str = "1 day") -> DataStreamWriter:
+def stream_logs(raw: DataFrame, folder: str, lateness: str | None = "1 day") -> DataStreamWriter:
     """Append arriving entries to a log table, dropping the replays that land within ``lateness`` of each other.
 
     The watermark follows ``landed_at`` rather than the entries' own times, so one wrong clock cannot make
     everything else late. It bounds the state: a row that lands further back than ``lateness`` may be dropped.
-    Broken rows go to the table's quarantine.
+    With None nothing is ever late and no key is forgotten, which suits a backfill. Broken rows go to the table's
+    quarantine.
     """
     keyed = extend(
         loads.checked_logs(raw, "insert_id"),
@@ -28,7 +30,11 @@ def stream_logs(raw: DataFrame, folder: str, lateness: str = "1 day") -> DataStr
         # A watermark starts at the epoch, and would drop whatever claims to have landed before.
         _landed="greatest(landed_at, timestamp_seconds(1))",
     )
-    fresh = keyed.withWatermark("_landed", lateness).dropDuplicatesWithinWatermark([*COPY_KEY, "_alone"])
+    key = [*COPY_KEY, "_alone"]
+    if lateness is None:
+        fresh = keyed.dropDuplicates(key)
+    else:
+        fresh = keyed.withWatermark("_landed", lateness).dropDuplicatesWithinWatermark(key)
 
     def append(batch: DataFrame, load: str) -> None:
         table = output_table(batch.sparkSession, folder)
@@ -78,7 +84,7 @@ def stream_error_runs(raw: DataFrame, folder: str, max_gap: int = 5 * MINUTE) ->
 
     def merge(batch: DataFrame, load: str) -> None:
         table = output_table(batch.sparkSession, folder)
-        table.merge(batch, load, table.bucket(*_SERVICE), lambda runs: join_runs(runs, max_gap))
+        table.merge(batch, load, ByKey(_SERVICE), lambda runs: join_runs(runs, max_gap))
 
     return for_each_batch(singles, folder, merge)
 

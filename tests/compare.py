@@ -4,7 +4,6 @@ import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -16,22 +15,28 @@ from signalyard import schemas
 _ANY_SPELLING = ("log_attributes", "record", "json_value", "source_attributes", "target_attributes", "edge_attributes")
 
 
-@cache
-def _database(archive: Path) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for table in schemas.ARCHIVE:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{archive}/{table}.parquet'")
-    return connection
-
-
 def run_sql(archive: Path, sql: str) -> list[dict]:
-    return _database(archive).sql(sql).to_arrow_table().to_pylist()
+    with duckdb.connect() as database:
+        for table in schemas.ARCHIVE:
+            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{archive}/{table}.parquet'")
+        return database.sql(sql).to_arrow_table().to_pylist()
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def column(frame: DataFrame, name: str, order: str | None = None) -> list:
+    """One column's values, in the order of another column or of the frame's first."""
+    return [row[name] for row in sorted(rows_of(frame), key=lambda row: row[order or frame.columns[0]])]
+
+
+def tuples(frame: DataFrame, *names: str) -> list[tuple]:
+    """The rows as tuples in sorted order, nulls first."""
+    rows = [tuple(row.values()) for row in rows_of(frame.selectExpr(*names or ["*"]))]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def _comparable(name: str, value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -28,9 +28,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> Path:
+    """A sample archive. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
 @pytest.fixture

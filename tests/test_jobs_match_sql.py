@@ -1,9 +1,13 @@
 """Every job that SQL can state gives the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from signalyard.__main__ import jobs
 from signalyard.plans import exports_sql, incidents_sql, loading_sql, logs_sql, metrics_sql, reading_sql, streams_sql
+from tests import odd_rows
+from tests.builders import write_archive
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 JOBS = jobs()
@@ -41,6 +45,20 @@ def check_job(spark, archive, name):
     return rows
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample, tmp_path_factory):
+    """The selected cases, started together: each is a chain of small Spark jobs that leaves most cores idle."""
+    archives = {"sample": sample, "odd": write_archive(tmp_path_factory.mktemp("odd"), **odd_rows.tables())}
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["archive"], case["name"]): pool.submit(check_job, spark, archives[case["archive"]], case["name"])
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_archive(spark, data_dir, name):
-    assert check_job(spark, data_dir / "sf0.01", name)
+@pytest.mark.parametrize("archive", ["sample", "odd"])
+def test_job_gives_the_rows_of_its_statement(results, archive, name):
+    assert results[archive, name].result(), "the input leaves nothing to compare"
