@@ -60,11 +60,11 @@ class RecordFormat:
 def fail_on_bad_rows(rows: DataFrame, what: str, *shown: str) -> DataFrame:
     """Make any job over ``rows`` fail at the first one that has a ``reason``, naming its ``shown`` columns.
 
-    The check is a filter, so it runs whichever columns the job selects.
+    All columns come out of the check, so neither column pruning nor a filter pushed down can get around it.
     """
     where = "".join(f", {quote(f', {name}=')}, CAST({identifier(name)} AS STRING)" for name in shown)
     message = f"concat_ws('', {quote(f'bad {what}: reason=')}, reason{where})"
-    return rows.where(f"IF(reason IS NULL, true, CAST(raise_error({message}) AS BOOLEAN))")
+    return rows.selectExpr(f"inline(array(IF(reason IS NULL, struct(*), raise_error({message}))))")
 
 
 def good_rows(rows: DataFrame, what: str, quarantine: str | None, *shown: str) -> DataFrame:

@@ -1,8 +1,4 @@
-"""The services as Spark data sources: tables that ask anew whenever they are queried.
-
-With ``spark.sql.python.filterPushdown.enabled`` set, a query's conditions on ``time_unix_nano`` and
-``severity_text`` narrow the log requests. Spark still applies every condition itself, so results do not change.
-"""
+"""The services as Spark data sources: tables that ask anew whenever they are queried."""
 
 import json
 import uuid
@@ -10,9 +6,10 @@ from collections.abc import Iterator
 from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 
 from signalyard import schemas
+from signalyard.functions.sql import extend_once
 from signalyard.instants import parse_instant
 from signalyard.operators import alerts, logs
 from signalyard.sources.connection import Client, Connection
@@ -107,16 +104,26 @@ def _live_records(
             return reader_class(listing, connection)
 
     spark.dataSource.register(Source)
-    # Spark reuses the reader of the previous query if a query has no condition to offer, and would then miss rows.
-    # This condition is always there, so every query plans its own requests.
-    return spark.read.format(source_name).load().where("record IS NOT NULL")
+    return spark.read.format(source_name).load()
+
+
+def live_logs(
+    spark: SparkSession, listing: LogListing, connection: Connection, where: Column | str | None = None
+) -> DataFrame:
+    """The log table of a listing, or the rows of it that meet any Spark condition ``where``.
 
+    With ``spark.sql.python.filterPushdown.enabled`` set, the terms of ``where`` on ``time_unix_nano`` and
+    ``severity_text`` narrow the requests. Spark still applies all of it, so the result does not change.
 
-def live_logs(spark: SparkSession, listing: LogListing, connection: Connection) -> DataFrame:
-    narrows = spark.conf.get(PUSHDOWN_SETTING) == "true"
+    Conditions added to the result later narrow nothing, on purpose. Spark keeps one reader per loaded source, so
+    two uses of the table with different conditions would both get the requests of one, and lose rows.
+    """
+    narrows = where is not None and spark.conf.get(PUSHDOWN_SETTING) == "true"
     records = _live_records(spark, listing, connection, _NarrowingReader if narrows else _Reader)
-    mapped = logs.ENTRY_FORMAT.table(records, "record", [name for name in schemas.LOGS if name not in records.columns])
-    return mapped.select(*schemas.LOGS)
+    rows = logs.ENTRY_FORMAT.table(records, "record", [name for name in schemas.LOGS if name not in records.columns])
+    if where is not None:
+        rows = extend_once(rows.where(where), time_unix_nano="time_unix_nano", severity_text="severity_text")
+    return rows.select(*schemas.LOGS)
 
 
 def live_open_alerts(spark: SparkSession, listing: OpenAlertListing, connection: Connection) -> DataFrame:
