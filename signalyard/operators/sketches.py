@@ -47,9 +47,12 @@ def frequent_urls(raw: DataFrame, share: float = 0.001) -> DataFrame:
     """
     if not 1e-4 <= share <= 1:
         raise ValueError("share must lie between 0.0001 and 1")
-    tracked = math.ceil(16 / share)
-    urls = extend(entry_fields(raw, "url_full").where("url_full IS NOT NULL"), part=f"spark_partition_id() % {_MERGE_FAN_IN}")
-    parts = aggregate(urls, ["part"], requests="count(*)", sketch=f"approx_top_k_accumulate(url_full, {tracked})")
-    merged = aggregate(parts, [], total_requests="sum(requests)", sketch=f"approx_top_k_combine(sketch, {tracked})")
-    leaders = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (url, requests)", "total_requests")
-    return leaders.where(f"requests >= total_requests * {share:.10f}")
+    tracked, listed = math.ceil(16 / share), math.ceil(2 / share)
+    urls = entry_fields(raw, "url_full").where("url_full IS NOT NULL")
+    # Spark cannot combine an empty set of sketches; under a constant key there is none to combine.
+    parted = extend(urls, fleet="true", part=f"spark_partition_id() % {_MERGE_FAN_IN}")
+    sketch, combined = f"approx_top_k_accumulate(url_full, {tracked})", f"approx_top_k_combine(sketch, {tracked})"
+    parts = aggregate(parted, ["fleet", "part"], requests="count(*)", sketch=sketch)
+    merged = aggregate(parts, ["fleet"], total_requests="sum(requests)", sketch=combined)
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {listed})) AS (url, requests)", "total_requests")
+    return top.where(f"requests >= total_requests * {share:.10f}")
