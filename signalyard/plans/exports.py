@@ -38,11 +38,11 @@ def _flat_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _prepared_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return log_entries.prepare_logs(_flat_logs(spark, folder), EXPORT_PROJECT, ["row_id"], now=NOW)
+    return log_entries.prepare_logs(_flat_logs(spark, folder), EXPORT_PROJECT, ["row_id"], quarantine=True, now=NOW)
 
 
 def _prepared_points(spark: SparkSession, folder: str) -> DataFrame:
-    return points.prepare_points(_flat_points(spark, folder), EXPORT_PROJECT, ["point_id"])
+    return points.prepare_points(_flat_points(spark, folder), EXPORT_PROJECT, ["point_id"], quarantine=True)
 
 
 def _outbox(spark: SparkSession) -> FolderTransport:

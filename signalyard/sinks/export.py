@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from signalyard.functions.sql import extend, identifier
 from signalyard.operators.ordered import aggregate, cap_rows, last_per_key
-from signalyard.operators.records import fail_on_bad_rows
 from signalyard.operators.union import union_all
 from signalyard.sinks import batching, log_entries, points
 from signalyard.sinks.delivery import JOURNAL_SCHEMA, PENDING, Courier, Destination
@@ -118,8 +117,10 @@ class Export:
         now: int | None = None,
     ) -> None:
         """Check and pack log rows without sending them; the arguments are those of :func:`send_logs`."""
-        prepared = log_entries.prepare_logs(rows, project, keep, default_log_id, now)
-        frozen, size = self._freeze(prepared, keep, quarantine)
+        prepared = log_entries.prepare_logs(
+            rows, project, keep, quarantine=quarantine, default_log_id=default_log_id, now=now
+        )
+        frozen, size = self._freeze(prepared)
         entries = log_entries.with_insert_id(frozen.where("reason IS NULL"), size)
         batched = batching.batch_logs(entries, size, [identifier(name) for name in keep])
         self._store_plan("entries", project, keep, batched, frozen, size)
@@ -128,7 +129,7 @@ class Export:
         self, rows: DataFrame, project: str, *, keep: Sequence[str] = (), quarantine: bool = False
     ) -> None:
         """Check and pack points without sending them; the arguments are those of :func:`send_metrics`."""
-        frozen, size = self._freeze(points.prepare_points(rows, project, keep), keep, quarantine)
+        frozen, size = self._freeze(points.prepare_points(rows, project, keep, quarantine=quarantine))
         batched = batching.batch_metrics(frozen.where("reason IS NULL"), size, [identifier(name) for name in keep])
         self._store_plan("timeSeries", project, keep, batched, frozen, size)
 
@@ -175,8 +176,9 @@ class Export:
         if max_requests:
             first = cap_rows(due.where("slot = 0").select(*_REQUEST_KEY), ["request_no", "lane"], max_requests)
             due = due.join(first, _REQUEST_KEY, "left_semi")
-        bodies = batching.request_bodies(due.repartitionById(description.lanes, "lane"), description.kind)
-        queued = extend(bodies, body="CAST(body AS BINARY)").sortWithinPartitions(*_REQUEST_KEY)
+        # Bodies are built by all tasks, so that the task of a long series has nothing to do but post.
+        bodies = extend(batching.request_bodies(due, description.kind), body="CAST(body AS BINARY)")
+        queued = bodies.repartitionById(description.lanes, "lane").sortWithinPartitions(*_REQUEST_KEY)
         unaccepted = map_partitions(queued, courier, JOURNAL_SCHEMA)
         trouble = aggregate(unaccepted, [], requests="count(*)", example="min(detail)").first()
         if strict and trouble.requests:
@@ -209,10 +211,10 @@ class Export:
         """Write the :meth:`receipts` as a new Parquet table in the export's folder, and return that table."""
         return write_table(self.receipts(), f"{self.folder.uri}/receipts/{len(self.folder.names('receipts')) + 1:06d}")
 
-    def _freeze(self, prepared: DataFrame, keep: Sequence[str], quarantine: bool) -> tuple[DataFrame, int]:
+    def _freeze(self, prepared: DataFrame) -> tuple[DataFrame, int]:
         if self.is_planned():
             raise FileExistsError(f"{self.folder.uri} holds another export; deliver that one, or choose a new folder")
-        return batching.freeze(prepared if quarantine else fail_on_bad_rows(prepared, "row", *keep))
+        return batching.freeze(prepared)
 
     def _store_plan(
         self, kind: str, project: str, keep: Sequence[str], batched: DataFrame, frozen: DataFrame, size: int

@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.functions.sql import select
+from signalyard.functions.sql import extend_once, select
 from signalyard.sinks.line_files import LineFiles
 from signalyard.sources.connection import Answer, Request
 from signalyard.sources.pages import unpack_pages
@@ -12,7 +12,7 @@ from signalyard.storage import Folder
 
 
 class FolderTransport:
-    """Accepts every request and stores it as a line of tab-separated fields: id, time, address and body."""
+    """Accepts every request and stores it as a line of tab-separated fields: id, time, address, size and body."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.uri = Folder(spark, folder).create("requests")
@@ -22,7 +22,8 @@ class FolderTransport:
     def send(self, request: Request) -> Answer:
         self._lines = self._lines or LineFiles(self.uri)
         self._accepted_at = max(time.time_ns(), self._accepted_at + 1)
-        self._lines.append(f"{request.key}\t{self._accepted_at}\t{request.url}\t".encode() + request.body)
+        heading = f"{request.key}\t{self._accepted_at}\t{request.url}\t{len(request.body)}\t"
+        self._lines.append(heading.encode() + request.body)
         return Answer(200, b"{}")
 
     def close(self) -> None:
@@ -32,13 +33,15 @@ class FolderTransport:
 
     def requests(self, spark: SparkSession) -> DataFrame:
         """What has been accepted so far: ``request_id``, ``accepted_unix_nano``, ``url``, ``kind`` and ``body``."""
+        lines = extend_once(spark.read.text(self.uri, lineSep="\n"), fields=r"split(value, '\t', 5)")
+        # A line that a dying task cut short was never accepted.
         return select(
-            select(spark.read.text(self.uri, lineSep="\n"), fields=r"split(value, '\t', 4)"),
+            lines.where("octet_length(get(fields, 4)) = try_cast(get(fields, 3) AS INT)"),
             request_id="fields[0]",
             accepted_unix_nano="CAST(fields[1] AS BIGINT)",
             url="fields[2]",
             kind="IF(endswith(fields[2], '/timeSeries'), 'timeSeries', 'entries')",
-            body="fields[3]",
+            body="fields[4]",
         )
 
     def items(self, spark: SparkSession) -> DataFrame:

@@ -12,6 +12,7 @@ from signalyard.functions.time import format_nanos
 from signalyard.instants import resolve_now
 from signalyard.operators.logs import INSERT_ID_ATTRIBUTE, LABEL_PREFIX, LOG_ID_ATTRIBUTE
 from signalyard.operators.ordered import with_row_number
+from signalyard.operators.records import fail_on_bad_rows
 from signalyard.operators.union import union_all
 from signalyard.sinks import conform
 from signalyard.sinks.conform import ATTRIBUTES, RESOURCE
@@ -59,6 +60,8 @@ def prepare_logs(
     rows: DataFrame,
     project: str,
     keep: Sequence[str] = (),
+    *,
+    quarantine: bool = False,
     default_log_id: str = DEFAULT_LOG_ID,
     now: int | None = None,
 ) -> DataFrame:
@@ -67,7 +70,7 @@ def prepare_logs(
     The parts are ``log_name``, ``entry_time``, ``severity``, ``given_insert_id``, ``trace``, ``span_id``,
     ``trace_sampled``, ``resource_type``, ``resource_labels``, ``labels``, either ``text_payload`` or
     ``json_payload`` with its ``payload_keys``, the ``estimated_bytes`` and, if no id is given, a ``fingerprint`` of
-    the input row. A row without any time is stamped ``now``.
+    the input row. A row without any time is stamped ``now``. A bad row fails the job, unless ``quarantine`` is set.
     """
     conform.check_project(project)
     conformed = conform.conform(extend(rows, _input="struct(*)"), conform.LOG_FIELDS, [*keep, "_input"])
@@ -90,7 +93,7 @@ def prepare_logs(
         _payload=ATTRIBUTES.only(_belongs_in_payload).sql,
     )
     text_bytes = " + ".join(f"coalesce(octet_length({name}), 0)" for name in _SIZED_COLUMNS)
-    return select(
+    prepared = select(
         staged,
         *map(identifier, keep),
         "reason",
@@ -107,6 +110,7 @@ def prepare_logs(
         estimated_bytes=f"{_ENVELOPE_BYTES} + {_ESCAPED_BYTES_PER_BYTE} * ({len(project.encode())}L + {text_bytes})",
         fingerprint=f"IF(given_insert_id IS NULL, substr(sha2(to_json(_input, {_STABLE_JSON}), 256), 1, 32), NULL)",
     )
+    return prepared if quarantine else fail_on_bad_rows(prepared, "log row", *keep)
 
 
 def _belongs_in_payload(name: str) -> str:

@@ -13,6 +13,7 @@ from signalyard.operators.joins import lookup_join
 from signalyard.operators.logs import LABEL_PREFIX
 from signalyard.operators.metrics import SERVICE_LABELS, is_finite
 from signalyard.operators.ordered import aggregate, first_per_key, with_preceding
+from signalyard.operators.records import fail_on_bad_rows
 from signalyard.sinks import conform
 from signalyard.sinks.conform import ATTRIBUTES, RESOURCE, is_broken
 from signalyard.workspace import checkpoint
@@ -61,12 +62,13 @@ SERIES_JSON = merged_json(
 )
 
 
-def prepare_points(rows: DataFrame, project: str, keep: Sequence[str] = ()) -> DataFrame:
+def prepare_points(rows: DataFrame, project: str, keep: Sequence[str] = (), *, quarantine: bool = False) -> DataFrame:
     """The parts of each row's time series after the ``keep`` columns, and the first ``reason`` why it cannot be sent.
 
     The parts are :data:`EXPORT_SERIES_KEY`, ``metric_kind``, ``value_type``, ``unit``, ``description``, the end as
     ``time_unix_nano``, ``start_time`` and ``end_time`` as text, and ``int64_value`` or ``double_value``. Unlike a
-    log entry, a point has no place for what does not fit, so bad names are refused and never rewritten.
+    log entry, a point has no place for what does not fit, so bad names are refused and never rewritten. A bad row
+    fails the job, unless ``quarantine`` is set.
     """
     conform.check_project(project)
     if conform.find_column(rows, "name", conform.POINT_FIELDS) is None:
@@ -92,7 +94,7 @@ def prepare_points(rows: DataFrame, project: str, keep: Sequence[str] = ()) -> D
         "label_key": f"exists(_labels, _l -> NOT {text.matches('_l.key', _LABEL_KEY)})",
     }
     services = conform.column_pairs({label: column for column, label in SERVICE_LABELS.items()})
-    return select(
+    prepared = select(
         extend_once(staged, reason=first_match(reasons)),
         *map(identifier, keep),
         "reason",
@@ -109,6 +111,7 @@ def prepare_points(rows: DataFrame, project: str, keep: Sequence[str] = ()) -> D
         int64_value="IF(double_value IS NULL, CAST(int_value AS STRING), NULL)",
         double_value="double_value",
     )
+    return prepared if quarantine else fail_on_bad_rows(prepared, "point", *keep)
 
 
 def export_series(points: DataFrame) -> DataFrame:

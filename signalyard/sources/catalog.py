@@ -95,18 +95,18 @@ def _settings(options: dict) -> dict:
 
 def _stored_tables(archive: Archive, listing: LogListing) -> dict[str, DataFrame]:
     (project,) = listing.projects
-
-    def own(table: str) -> DataFrame:
-        return archive.table(table).where(f"project = {quote(project)}")
-
+    is_own = f"project = {quote(project)}"
     delivered = archive.table("log_entries").where(f"parent = {quote(f'projects/{project}')}")
     entries = between(logs.normalize_logs(delivered), listing.start, listing.end).where(listing.filter or "true")
     by_time = "time_unix_nano DESC" if listing.order_by.lower().endswith("desc") else "time_unix_nano"
-    graph = topology.current_graphs(own("topology_snapshots"))
+    # An incident or a policy belongs to the project that polled it last, so all projects' records compete.
+    incidents = alerts.current_incidents(archive.table("alert_records")).where(is_own)
+    policies = alerts.current_policies(archive.table("policy_records")).where(is_own)
+    graph = topology.current_graphs(archive.stored("topology_snapshots").where(is_own))
     ordered = {
         "logs.entries": (entries, [by_time, "entry_id"]),
-        "alerts.open": (alerts.open_incidents(alerts.current_incidents(own("alert_records"))), ["record_id"]),
-        "alerts.policies": (alerts.current_policies(own("policy_records")), ["record_id"]),
+        "alerts.open": (alerts.open_incidents(incidents), ["record_id"]),
+        "alerts.policies": (policies, ["record_id"]),
         "service_map.dependencies": (topology.service_dependencies(graph), ["position"]),
     }
     return {table: cap_rows(rows, order, listing.max_rows) for table, (rows, order) in ordered.items()}

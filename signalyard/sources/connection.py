@@ -118,6 +118,19 @@ class HttpTransport:
             self._session = None
 
 
+def application_default_token(scope: str) -> str:
+    """A token provider that uses the credentials which the ``google-auth`` package finds on the executor."""
+    try:
+        import google.auth
+        import google.auth.transport.requests
+    except ImportError as missing:
+        raise ImportError("application default credentials need the google-auth package") from missing
+
+    credentials, _ = google.auth.default(scopes=[scope])
+    credentials.refresh(google.auth.transport.requests.Request())
+    return credentials.token
+
+
 @dataclass(frozen=True)
 class Connection:
     """Everything needed to reach the services.

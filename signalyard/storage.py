@@ -8,6 +8,7 @@ deleted, so readers are never disturbed.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -43,8 +44,9 @@ class Folder:
         return self._files.getContentSummary(self._path(name)).getLength()
 
     def create(self, subfolder: str) -> str:
+        """Make a subfolder if need be; returns its real URI behind any mount table, for use outside the JVM."""
         self._files.mkdirs(self._path(subfolder))
-        return f"{self.uri}/{subfolder}"
+        return self._files.resolvePath(self._path(subfolder)).toString()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -81,6 +83,10 @@ class _Commit:
     buckets: int | None = None
 
 
+def _commit_file(number: int) -> str:
+    return f"commits/{number:010d}.json"
+
+
 class StoredTable:
     """A partitioned Parquet table with one writer at a time.
 
@@ -133,8 +139,12 @@ class StoredTable:
         return extend(rows, part=f"CAST({partition} AS STRING)")
 
     def _latest(self) -> _Commit:
-        commits = self.folder.names("commits")
-        return _Commit(**json.loads(self.folder.read_text(f"commits/{commits[-1]}"))) if commits else _Commit()
+        """Commits are numbered without gaps, so a search finds the last without listing a long history."""
+        beyond = 1
+        while self.folder.has(_commit_file(beyond)):
+            beyond *= 2
+        count = bisect_left(range(1, beyond), True, key=lambda number: not self.folder.has(_commit_file(number)))
+        return _Commit(**json.loads(self.folder.read_text(_commit_file(count)))) if count else _Commit()
 
     def _read(self, commit: _Commit, partitions: Collection[str]) -> DataFrame:
         folders = [folder for name in sorted(partitions) for folder in commit.partitions.get(name, [])]
@@ -148,4 +158,4 @@ class StoredTable:
         for written in self.folder.names(data):
             partitions.setdefault(written.removeprefix("part="), []).append(f"{data}/{written}")
         following = _Commit([*commit.loads, load], partitions, rows.drop("part").schema.jsonValue(), self.buckets)
-        self.folder.publish_text(f"commits/{len(following.loads):010d}.json", json.dumps(asdict(following)))
+        self.folder.publish_text(_commit_file(len(following.loads)), json.dumps(asdict(following)))

@@ -8,13 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from signalyard import schemas
 from signalyard.storage import StoredTable
 
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-def read_arrivals(
-    spark: SparkSession, inbox: str, table: str, file_format: str = "parquet", **options: str
-) -> DataFrame:
-    """The files that land in ``inbox`` as a stream with the declared schema of one of the archive's tables."""
-    reader = spark.readStream.schema(schemas.ddl(schemas.ARCHIVE[table]))
-    return reader.format(file_format).options(**options).load(inbox)
+
+def read_arrivals(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> DataFrame:
+    """The files that land in ``inbox`` as a stream with the declared schema of one of the archive's tables.
+
+    A backlog is worked off in batches whose size suits the cluster.
+    """
+    reader = spark.readStream.schema(schemas.ddl(schemas.ARCHIVE[table])).format(file_format)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism).load(inbox)
 
 
 def for_each_batch(stream: DataFrame, folder: str, take: Callable[[DataFrame, str], None]) -> DataStreamWriter:

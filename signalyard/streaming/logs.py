@@ -16,25 +16,29 @@ from signalyard.streaming.arrivals import for_each_batch, output_table
 _SERVICE = ["parent", "service_name"]
 
 
-def stream_logs(raw: DataFrame, folder: str, lateness: str | None = "1 day") -> DataStreamWriter:
+def stream_logs(raw: DataFrame, folder: str, lateness: str | None = "1 day", salts: int = 64) -> DataStreamWriter:
     """Append arriving entries to a log table, dropping the replays that land within ``lateness`` of each other.
 
     The watermark follows ``landed_at`` rather than the entries' own times, so one wrong clock cannot make
     everything else late. It bounds the state: a row that lands further back than ``lateness`` may be dropped.
-    With None nothing is ever late and no key is forgotten, which suits a backfill. Broken rows go to the table's
-    quarantine.
+    With None nothing is ever late and no key is forgotten, which suits a backfill.
+
+    A sender stuck in a loop can flood the stream with one entry, and streaming state has no aggregation before the
+    shuffle. So copies are first thinned to one per salt by many tasks; ``salts=1`` saves that step and its state.
+    Broken rows go to the table's quarantine.
     """
-    keyed = extend(
+    rows = extend(
         loads.checked_logs(raw, "insert_id"),
         _alone=f"IF({HAS_COPY_KEY}, NULL, entry_id)",
+        _salt=f"pmod(xxhash64(entry_id), {salts})",
         # A watermark starts at the epoch, and would drop whatever claims to have landed before.
         _landed="greatest(landed_at, timestamp_seconds(1))",
     )
+    if lateness is not None:
+        rows = rows.withWatermark("_landed", lateness)
     key = [*COPY_KEY, "_alone"]
-    if lateness is None:
-        fresh = keyed.dropDuplicates(key)
-    else:
-        fresh = keyed.withWatermark("_landed", lateness).dropDuplicatesWithinWatermark(key)
+    for level in [[*key, "_salt"], key] if salts > 1 else [key]:
+        rows = rows.dropDuplicates(level) if lateness is None else rows.dropDuplicatesWithinWatermark(level)
 
     def append(batch: DataFrame, load: str) -> None:
         table = output_table(batch.sparkSession, folder)
@@ -43,7 +47,7 @@ def stream_logs(raw: DataFrame, folder: str, lateness: str | None = "1 day") ->
             batch.write.format("noop").mode("append").save()
         table.append(batch, load, loads.or_quarantine(loads.BY_DAY))
 
-    return for_each_batch(fresh.drop("_alone", "_landed"), folder, append)
+    return for_each_batch(rows.drop("_alone", "_salt", "_landed"), folder, append)
 
 
 def _timed_entries(raw: DataFrame) -> DataFrame:

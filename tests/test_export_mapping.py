@@ -21,7 +21,7 @@ def entries(table, **options) -> list[dict]:
 
 def reasons(spark, ddl: str, rows: list[dict]) -> list:
     table = frame(spark, f"id INT, {ddl}", [{"id": at} | row for at, row in enumerate(rows)])
-    return column(points.prepare_points(table, "sink", ["id"]), "reason")
+    return column(points.prepare_points(table, "sink", ["id"], quarantine=True), "reason")
 
 
 def test_columns_win_over_attributes_of_the_same_name(spark):
@@ -95,7 +95,7 @@ def test_metric_names_are_qualified_or_refused_but_never_rewritten(spark):
     names = {" web.hits\t": "custom.googleapis.com/web.hits", "work.googleapis.com/hits": "work.googleapis.com/hits"}
     names |= {"x" * 178: "custom.googleapis.com/" + "x" * 178} | dict.fromkeys(["a!", "a//b", "a/_b", "x" * 179, "", "a\nb"])
     table = frame(spark, "id INT, metric STRING", list(enumerate(names)))
-    assert column(points.prepare_points(table, "sink", ["id"]), "metric_type") == list(names.values())
+    assert column(points.prepare_points(table, "sink", ["id"], quarantine=True), "metric_type") == list(names.values())
 
 
 def test_each_point_gets_the_first_reason_that_applies(spark):

@@ -39,6 +39,15 @@ def paged(tmp_path, pages: dict) -> Scripted:
     return Scripted(tmp_path / "requests", lambda request: pages[request.key])
 
 
+def first_requests(listing) -> list:
+    return [listing.request(Connection(), scan, None, 1) for scan in listing.scans()]
+
+
+def asked_for(**options) -> list[tuple[list[str], str]]:
+    bodies = [json.loads(request.body) for request in first_requests(LogListing(**options))]
+    return [(body["resourceNames"], body.get("filter", "")) for body in bodies]
+
+
 def test_paging_passes_an_empty_page_and_stops_at_a_repeated_cursor(spark, tmp_path):
     pages = {
         None: {"entries": [*entries("a"), "stray", *entries("b")], "nextPageToken": "A"},
@@ -115,7 +124,7 @@ def test_bad_options_fail_before_any_request(spark, tmp_path, reader, options):
     ],
 )
 def test_narrowing_asks_for_a_superset(narrowing, sent):
-    assert [scan.filter for scan in LogListing(projects=["shop"], narrowing=narrowing).scans()] == [sent]
+    assert asked_for(projects=["shop"], narrowing=narrowing) == [(["projects/shop"], sent)]
 
 
 def test_contradictory_bounds_send_nothing(spark, tmp_path):
@@ -129,10 +138,16 @@ def test_parents_and_time_slices_are_scans_of_their_own_unless_capped():
     halves = [
         f'timestamp >= "1970-01-01T00:00:0{second}Z" AND timestamp <= "1970-01-01T00:00:0{second}.999999999Z"' for second in (0, 1)
     ]
-    assert [(scan.resource_names, scan.filter) for scan in LogListing(**options, log_view="views/v").scans()] == [
+    assert asked_for(**options, log_view="views/v") == [
         ([parent], half) for parent in ("folders/1/views/v", "projects/p/views/v") for half in halves
     ]
-    assert [scan.resource_names for scan in LogListing(**options, max_rows=5).scans()] == [["folders/1", "projects/p"]]
+    assert [names for names, _ in asked_for(**options, max_rows=5)] == [["folders/1", "projects/p"]]
+
+
+def test_a_metric_interval_is_sliced_unless_the_service_aggregates_it():
+    options = {"projects": ["p"], "filter": "x", "start": 0, "end": 10, "slices": 2}
+    assert [scan.window for scan in SeriesListing(**options).scans()] == [(0, 5), (5, 10)]
+    assert [scan.window for scan in SeriesListing(**options, alignment_period="60s").scans()] == [(0, 10)]
 
 
 def test_metric_settings_go_out_unchanged_and_the_cap_counts_points(spark, tmp_path):
