@@ -26,7 +26,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="signalyard", description="Run a telemetry job over an archive.")
     parser.add_argument("job", nargs="?", choices=known, metavar="JOB", help="leave out to list the jobs")
     parser.add_argument("archive", nargs="?", help="the folder that holds the archive's Parquet tables")
-    parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+    parser.add_argument(
+        "--output", help="write the result to this new Parquet folder instead of showing its first rows"
+    )
     options = parser.parse_args(arguments)
     if options.job is None:
         for name, job in known.items():

@@ -1,6 +1,6 @@
 """Builders of Spark SQL expressions.
 
-Every function here takes SQL text and returns SQL text made of built-in functions only, so the work
+The functions here take SQL text and return SQL text made of built-in functions only, so the work
 stays in the JVM. Text is used instead of ``Column`` objects because a mapping such as the log table has
 over a thousand expression nodes: as text it crosses to the JVM in one call, as objects it takes seconds.
 """

@@ -55,6 +55,14 @@ def _unmark(text: str) -> str:
     return replace(text, '" ', '"')
 
 
+def may_mention(text: str, word: str) -> str:
+    """False only if the JSON ``text`` cannot hold ``word``: it would have to spell it out or use an escape.
+
+    Searching is many times faster than parsing, so this spares most rows of a selective job.
+    """
+    return f"(contains({text}, {quote(word)}) OR contains({text}, {quote('\\')}))"
+
+
 def parse_objects(rows: DataFrame, column: str, shape: Shape, into: str, exact_numbers: bool = True) -> DataFrame:
     """Add the column ``into``: the JSON text in ``column`` parsed by ``shape``, to be read with :class:`Json`.
 
@@ -73,7 +81,8 @@ def parse_objects(rows: DataFrame, column: str, shape: Shape, into: str, exact_n
     item = _ddl(shape, "seal: STRING")
     opened = extend(rows, _envelope=f"from_json({sealed}, {quote(f'items ARRAY<{item}>, doubt STRING')}, {_STRICT})")
     # The reader casts the same doubt on bad syntax as on a misfit member; the variant parser settles it.
-    whole = f"get(_envelope.items, 1)['seal'] = '1' AND (_envelope.doubt IS NULL OR try_parse_json({sealed}) IS NOT NULL)"
+    is_json = f"(_envelope.doubt IS NULL OR try_parse_json({sealed}) IS NOT NULL)"
+    whole = f"get(_envelope.items, 1)['seal'] = '1' AND {is_json}"
     return extend_once(opened, **{into: f"IF({whole}, get(_envelope.items, 0), NULL)"}).drop("_envelope")
 
 

@@ -47,5 +47,7 @@ def severity_number(text: str) -> str:
 def canonical_severity(text: str, number: str = "NULL") -> str:
     """One of the service's names for a free-form level: by its text, else by its number, else ``DEFAULT``."""
     names = {name: name for name in SEVERITY_NUMBERS} | SEVERITY_SYNONYMS
-    ranges = " ".join(f"WHEN {number} BETWEEN {low} AND {high} THEN '{name}'" for name, (low, high) in SEVERITY_RANGES.items())
+    ranges = " ".join(
+        f"WHEN {number} BETWEEN {low} AND {high} THEN '{name}'" for name, (low, high) in SEVERITY_RANGES.items()
+    )
     return coalesce(lookup(upper(trim(text)), names), f"CASE {ranges} ELSE 'DEFAULT' END")

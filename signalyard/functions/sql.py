@@ -1,8 +1,9 @@
-"""Literals, CASE expressions and projections written as SQL text."""
+"""Literals, small expressions, projections and aggregations written as SQL text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _ESCAPES = {"\\": "\\\\", "'": "\\'", "$": "\\u0024", **{chr(code): f"\\u{code:04X}" for code in range(32)}}
 
@@ -69,3 +70,8 @@ def extend_once(rows: DataFrame, /, **computed: str) -> DataFrame:
     """
     kept = (identifier(name) for name in rows.columns if name not in computed)
     return rows.selectExpr(*kept, f"inline(array({struct(computed)}))")
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """``groupBy(keys).agg(...)`` with the aggregates given as SQL."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{value} AS {identifier(name)}") for name, value in aggregates.items()))

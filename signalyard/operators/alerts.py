@@ -92,7 +92,9 @@ INCIDENT_FORMAT = RecordFormat(
         "metric_type": RECORD["metric"]["type"].string,
         "metric_labels": RECORD["metric"]["labels"].object_json,
         "log_extracted_labels": Json("_extracted_labels").object_json,
-        "resource_key": resource_key(RECORD["resource"]["type"].string, RECORD["resource"]["labels"].parsed(OBJECT).label_text),
+        "resource_key": resource_key(
+            RECORD["resource"]["type"].string, RECORD["resource"]["labels"].parsed(OBJECT).label_text
+        ),
         "service_name": Json("_user_labels").parsed(OBJECT)["service"].string,
     },
     verbatim=[name for name in schemas.INCIDENTS if name.endswith("_labels")],

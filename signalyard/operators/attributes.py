@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from signalyard.functions.json import OBJECT, Json, parse_objects
-from signalyard.functions.sql import identifier, select
-from signalyard.operators.ordered import aggregate
+from signalyard.functions.sql import aggregate, identifier, select
 
 _ATTRIBUTES = Json("_attributes")
 
 
-def attribute_counts(rows: DataFrame, attribute: str, column: str = "log_attributes", strings_only: bool = False) -> DataFrame:
+def attribute_counts(
+    rows: DataFrame, attribute: str, column: str = "log_attributes", strings_only: bool = False
+) -> DataFrame:
     """``value`` and ``entries``: how many rows hold each value of an attribute, whose dots mean no nesting.
 
     Rows without the attribute count under null. So do those with another type if ``strings_only`` is set;

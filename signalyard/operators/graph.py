@@ -7,11 +7,10 @@ others point to costs nothing extra, because what flows into it is aggregated be
 
 from pyspark.sql import DataFrame
 
-from signalyard.functions.sql import select
+from signalyard.functions.sql import aggregate, select
 from signalyard.operators.joins import lookup_join
-from signalyard.operators.ordered import aggregate
 from signalyard.operators.union import union_all
-from signalyard.workspace import checkpoint, checkpoint_and_measure
+from signalyard.workspace import checkpoint, checkpoint_and_measure, write_and_measure, write_table
 
 _HOPS_PER_JOB = 4
 _RANK_STEPS_PER_JOB = 8
@@ -29,12 +28,15 @@ class _Links:
         size = f"sum(octet_length(node_id) + octet_length(next_id) + {_BYTES_PER_LINK_BESIDES_IDS})"
         self.table, measured = checkpoint_and_measure(links, size=f"coalesce({size}, 0)")
         limit = int(links.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        self.is_empty, self._is_small = measured.size == 0, measured.size <= limit
+        self.is_empty = measured.size == 0
+        self._broadcast = self.table.hint("broadcast") if measured.size <= limit else None
 
     def follow(self, values: DataFrame, *keys: str) -> DataFrame:
         """Each row of ``values`` once for every link that leaves its node."""
         on = [*keys, "node_id"]
-        return values.join(self.table.hint("broadcast"), on) if self._is_small else lookup_join(self.table, values, on, "inner")
+        if self._broadcast is not None:
+            return values.join(self._broadcast, on)
+        return lookup_join(self.table, values, on, "inner")
 
 
 def node_ids(edges: DataFrame) -> DataFrame:
@@ -46,24 +48,22 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
 
 
 def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """``origin_id``, ``node_id`` and the fewest ``hops`` for all that can be reached from each ``node_id`` in ``origins``.
+    """``origin_id``, ``node_id`` and the fewest ``hops`` for all that each ``node_id`` of ``origins`` can reach.
 
     An origin reaches itself in 0 hops.
     """
     links = _Links(select(edges, node_id="source_id", next_id="target_id"))
-    frontier = checkpoint(select(origins, origin_id="node_id", node_id="node_id", hops="0").distinct())
-    found, depth = [frontier], 0
+    found, depth = checkpoint(select(origins, origin_id="node_id", node_id="node_id", hops="0").distinct()), 0
     while True:
-        rings = [frontier]
+        ring, rings = found.where(f"hops = {depth}"), []
         for _ in range(_HOPS_PER_JOB):
-            rings.append(select(links.follow(rings[-1]), "origin_id", node_id="next_id", hops="hops + 1").distinct())
-        nearest = aggregate(union_all([*found, *rings[1:]]), ["origin_id", "node_id"], hops="min(hops)")
-        new, measured = checkpoint_and_measure(nearest.where(f"hops > {depth}"), deepest="max(hops)")
-        found.append(new)
+            ring = select(links.follow(ring), "origin_id", node_id="next_id", hops="hops + 1").distinct()
+            rings.append(ring)
+        nearest = aggregate(union_all([found, *rings]), ["origin_id", "node_id"], hops="min(hops)")
+        found, measured = write_and_measure(nearest, deepest="max(hops)")
         depth += _HOPS_PER_JOB
         if measured.deepest != depth:
-            return union_all(found)
-        frontier = new.where(f"hops = {depth}")
+            return found
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
@@ -75,10 +75,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
-    degrees = aggregate(edges, ["source_id"], degree="count(*)")
-    shares = select(
-        lookup_join(edges, degrees, ["source_id"]), node_id="source_id", next_id="target_id", share=f"{damping}D / degree"
-    )
+    with_degree = lookup_join(edges, aggregate(edges, ["source_id"], degree="count(*)"), ["source_id"])
+    shares = select(with_degree, node_id="source_id", next_id="target_id", share=f"{damping}D / degree")
     # A share of nothing from each node to itself keeps nodes without callers in the table.
     links = _Links(union_all([shares, select(node_ids(edges), "node_id", next_id="node_id", share="0D")]))
     ranks = select(links.table.where("share = 0"), "node_id", rank="1D", pending="1D")
@@ -86,21 +84,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
         for _ in range(_RANK_STEPS_PER_JOB):
             flows = select(links.follow(ranks), "rank", "pending", "share", node_id="next_id")
             ranks = aggregate(flows, ["node_id"], rank="1 + sum(rank * share)", pending="sum(pending * share)")
-        ranks, measured = checkpoint_and_measure(ranks, total="coalesce(sum(rank), 1)", error="coalesce(max(pending), 0)")
+        ranks, measured = checkpoint_and_measure(ranks, total="sum(rank)", error="coalesce(max(pending), 0)")
         if measured.error <= tolerance / (1 + tolerance):
-            return select(ranks, "node_id", score=f"rank / {measured.total}D")
+            return select(ranks, "node_id", score=f"rank / {measured.total or 1}D")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """``node_id`` and a ``component`` that is shared by exactly the nodes which all reach one another.
 
-    Every node on a cycle is listed; a node that is alone in its component may or may not be.
+    A node that is alone in its component may or may not be listed.
 
     Each pass finds, for every node, the leading node among those it reaches and among those that reach it. Where
     the two are the same, that leader's component is complete. Nodes that disagree on either cannot share a
     component, so the edges between them are dropped, which breaks the rest into small pieces for the next pass.
     """
-    components = [select(edges.limit(0), node_id="source_id", component="source_id")]
+    components = [select(edges.where("false"), node_id="source_id", component="source_id")]
     remaining = edges.select("source_id", "target_id").where("source_id <> target_id")
     while True:
         links = _Links(_both_ways(_without_loose_ends(remaining)))
@@ -109,16 +107,19 @@ def strong_components(edges: DataFrame) -> DataFrame:
         leaders = _leaders(links)
         components.append(select(leaders.where("upstream = downstream"), "node_id", component="upstream"))
         unsettled = leaders.where("upstream <> downstream")
-        sources = remaining.join(unsettled.withColumnRenamed("node_id", "source_id"), "source_id")
-        alike = sources.join(unsettled.withColumnRenamed("node_id", "target_id"), ["target_id", "upstream", "downstream"])
-        remaining = checkpoint(alike.select("source_id", "target_id"))
+        sources, targets = (unsettled.withColumnRenamed("node_id", end) for end in ("source_id", "target_id"))
+        alike = lookup_join(remaining, sources, ["source_id"], "inner")
+        alike = lookup_join(alike, targets, ["target_id", "upstream", "downstream"], "left_semi")
+        remaining = write_table(alike.select("source_id", "target_id"))
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
-    """An edge lies on no cycle if nothing leads to its source or nothing leaves its target."""
-    entered = select(edges, source_id="target_id").distinct()
-    left = select(edges, target_id="source_id").distinct()
-    return lookup_join(lookup_join(edges, entered, ["source_id"], "left_semi"), left, ["target_id"], "left_semi")
+    """A node lies on no cycle unless one edge enters it and another leaves it."""
+    ends = edges.selectExpr("posexplode(array(source_id, target_id)) AS (side, node_id)")
+    passable = aggregate(ends, ["node_id"], both="min(side) < max(side)").where("both")
+    for end in ("source_id", "target_id"):
+        edges = lookup_join(edges, passable.withColumnRenamed("node_id", end), [end], "left_semi")
+    return edges
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -135,15 +136,17 @@ def _leaders(links: _Links) -> DataFrame:
     The node with the least hash leads, so that no order of names can make the passes peel one node at a time.
     """
     key = ["forward", "node_id"]
-    leaders = select(links.table.where("node_id = next_id"), *key, leader="struct(xxhash64(node_id) AS draw, node_id AS id)")
+    itself = "struct(xxhash64(node_id) AS draw, node_id AS id)"
+    leaders = select(links.table.where("node_id = next_id"), *key, leader=itself)
     while True:
         for _ in range(_HOPS_PER_JOB):
-            offers = select(links.follow(leaders, "forward"), "forward", "leader", stays="node_id = next_id", node_id="next_id")
-            leaders = aggregate(offers, key, leader="min(leader)", own="min(IF(stays, leader, NULL))")
-        leaders, measured = checkpoint_and_measure(leaders, changed="count_if(leader <> own)")
+            followed = links.follow(leaders, "forward")
+            offers = select(followed, "forward", "leader", stays="node_id = next_id", node_id="next_id")
+            leaders = aggregate(offers, key, leader="min(leader)", before="min(IF(stays, leader, NULL))")
+        leaders, measured = write_and_measure(leaders, changed="count_if(leader <> before)")
         if not measured.changed:
-            ends = {"upstream": "max(IF(forward, leader.id, NULL))", "downstream": "max(IF(forward, NULL, leader.id))"}
-            return aggregate(leaders, ["node_id"], **ends)
+            upstream, downstream = "max(IF(forward, leader.id, NULL))", "max(IF(forward, NULL, leader.id))"
+            return aggregate(leaders, ["node_id"], upstream=upstream, downstream=downstream)
         # Taking over the leader's own leader doubles the distance covered, which long chains need.
         of_leader = select(leaders, "forward", "leader", via="node_id")
         leaders = select(leaders, *key, via="leader.id").join(of_leader, ["forward", "via"]).drop("via")
@@ -159,4 +162,5 @@ def cycles(edges: DataFrame) -> DataFrame:
         has_loop="count(has_loop) > 0",
     )
     groups = aggregate(members, ["component"], cycle_id="min(node_id)", cycle_size="count(*)")
-    return lookup_join(members, groups, ["component"]).where("cycle_size > 1 OR has_loop").select("node_id", "cycle_id", "cycle_size")
+    on_cycle = lookup_join(members, groups, ["component"]).where("cycle_size > 1 OR has_loop")
+    return on_cycle.select("node_id", "cycle_id", "cycle_size")

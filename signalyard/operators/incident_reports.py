@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from signalyard.functions.sql import extend, select
+from signalyard.functions.sql import aggregate, extend, select
 from signalyard.functions.time import from_timestamp, shifted
 from signalyard.instants import MINUTE
 from signalyard.operators.alerts import IS_OPEN
 from signalyard.operators.joins import interval_join, lookup_join
-from signalyard.operators.ordered import aggregate, with_preceding
+from signalyard.operators.ordered import max_before, with_running
 from signalyard.operators.union import union_all
 
 
@@ -24,7 +24,9 @@ def incident_logs(incidents: DataFrame, entries: DataFrame, now: int, lookback:
     Both tables need the field ``resource_key``. ``offset_nanos`` is the entry's time counted from the opening.
     """
     opened = extend(incidents, _opened=from_timestamp("opened_at"))
-    spans = extend(opened, _from=shifted("_opened", -lookback), _until=f"coalesce({from_timestamp('closed_at')}, {now})")
+    spans = extend(
+        opened, _from=shifted("_opened", -lookback), _until=f"coalesce({from_timestamp('closed_at')}, {now})"
+    )
     pairs = interval_join(entries, spans, ["resource_key"], "time_unix_nano", "_from", "_until")
     return extend(pairs, offset_nanos="try_subtract(time_unix_nano, _opened)").drop("_opened", "_from", "_until")
 
@@ -43,7 +45,7 @@ def policy_noise(incidents: DataFrame, policies: DataFrame, now: int) -> DataFra
         closing=f"coalesce(unix_micros(closed_at), {now // 1000})",
     )
     spans = extend(spans, closing="IF(opening <= closing, closing, NULL)")
-    ordered = with_preceding(spans, ["policy_id"], ["opening"], covered=("max", "closing"))
+    ordered = with_running(spans, ["policy_id"], ["opening"], covered=max_before("closing"))
     return aggregate(
         union_all([ordered, select(policies, "policy_id", is_policy="true")]),
         ["policy_id"],

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from signalyard.functions.sql import extend, select
 from signalyard.functions.time import floor_div
 from signalyard.instants import MINUTE
-from signalyard.operators.ordered import with_preceding
+from signalyard.operators.ordered import max_before, with_running
 from signalyard.workspace import checkpoint_and_measure
 
 # Widths of the time cells on which an interval join meets, and how many cells one interval may be cut into.
@@ -25,7 +25,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
-def interval_join(events: DataFrame, intervals: DataFrame, on: Sequence[str], time: str, start: str, end: str) -> DataFrame:
+def interval_join(
+    events: DataFrame, intervals: DataFrame, on: Sequence[str], time: str, start: str, end: str
+) -> DataFrame:
     """Pair each event with the intervals of the same key that hold its ``time``, both ends included.
 
     Joining on the key alone would compare all of a busy key's events with all of its intervals. Instead time is
@@ -33,7 +35,8 @@ def interval_join(events: DataFrame, intervals: DataFrame, on: Sequence[str], ti
     event is entered once for each cell width that is in use, which is nearly always one.
     """
     fits = " ".join(
-        f"WHEN {end} div {width} - {start} div {width} < {_CELLS_PER_INTERVAL} THEN {width}L" for width in _CELL_WIDTHS[:-1]
+        f"WHEN {end} div {width} - {start} div {width} < {_CELLS_PER_INTERVAL} THEN {width}L"
+        for width in _CELL_WIDTHS[:-1]
     )
     sized = extend(intervals.where(f"{start} <= {end}"), _width=f"CASE {fits} ELSE {_CELL_WIDTHS[-1]}L END")
     sized, measured = checkpoint_and_measure(sized, widths="collect_set(_width)")
@@ -41,7 +44,8 @@ def interval_join(events: DataFrame, intervals: DataFrame, on: Sequence[str], ti
 
     widths = ", ".join(f"{width}L" for width in measured.widths or _CELL_WIDTHS[:1])
     placed = extend(extend(events, _width=f"explode(array({widths}))"), _cell=floor_div(time, "_width"))
-    return placed.join(cells, [*on, "_width", "_cell"]).where(f"{time} BETWEEN {start} AND {end}").drop("_width", "_cell")
+    candidates = placed.join(cells, [*on, "_width", "_cell"]).drop("_width", "_cell")
+    return candidates.where(f"{time} BETWEEN {start} AND {end}")
 
 
 def as_of_join(events: DataFrame, readings: DataFrame, on: Sequence[str], tolerance: int) -> DataFrame:
@@ -54,10 +58,10 @@ def as_of_join(events: DataFrame, readings: DataFrame, on: Sequence[str], tolera
     keyed = readings.dropna(subset=list(on))
     offered = select(keyed, *on, "time_unix_nano", _is_event="false", _reading="struct(time_unix_nano, value)")
     merged = extend(events, _is_event="true").unionByName(offered, allowMissingColumns=True)
-    matched = with_preceding(merged, on, ["time_unix_nano", "_is_event"], latest=("max", "_reading")).where("_is_event")
+    matched = with_running(merged, on, ["time_unix_nano", "_is_event"], latest=max_before("_reading"))
     fresh = f"try_subtract(time_unix_nano, latest.time_unix_nano) <= {tolerance}"
     return select(
-        matched,
+        matched.where("_is_event"),
         *events.columns,
         reading_time=f"IF({fresh}, latest.time_unix_nano, NULL)",
         reading=f"IF({fresh}, latest.value, NULL)",

@@ -11,7 +11,8 @@ from signalyard.functions.sql import extend, identifier, select
 from signalyard.functions.time import floor_div
 from signalyard.instants import DAY
 from signalyard.operators import alerts, logs, metrics
-from signalyard.operators.ordered import last_per_key, with_preceding, with_row_number
+from signalyard.operators.filters import between
+from signalyard.operators.ordered import last_per_key, with_previous, with_row_number
 from signalyard.operators.records import fail_on_bad_rows
 from signalyard.storage import ByKey, StoredTable
 
@@ -54,7 +55,9 @@ def ingest_logs(table: StoredTable, raw: DataFrame, load: str, column: str = "en
     return loaded_rows(table)
 
 
-def ingest_metrics(table: StoredTable, raw: DataFrame, load: str, column: str = "series", quarantine: bool = False) -> DataFrame:
+def ingest_metrics(
+    table: StoredTable, raw: DataFrame, load: str, column: str = "series", quarantine: bool = False
+) -> DataFrame:
     """Append raw series to a point table partitioned by day; returns the table.
 
     An invalid record fails the load, unless ``quarantine`` is set.
@@ -106,9 +109,9 @@ def policy_versions(seen: DataFrame) -> DataFrame:
     """Settings seen at ``valid_from`` as numbered versions, each valid until the next begins."""
     observed = seen.select("policy_id", *POLICY_SETTINGS, "valid_from", "record_id")
     polls = last_per_key(observed, ["policy_id", "valid_from"], ["record_id"])
-    settings = f"struct({', '.join(POLICY_SETTINGS)})"
-    paired = with_preceding(polls, ["policy_id"], ["valid_from"], previous=("max", f"struct(valid_from, {settings} AS settings)"))
-    changes = paired.where(f"NOT {settings} <=> previous.settings").drop("previous")
+    paired = with_previous(polls, ["policy_id"], ["valid_from"], *POLICY_SETTINGS)
+    unchanged = " AND ".join(f"{setting} <=> previous.{setting}" for setting in POLICY_SETTINGS)
+    changes = paired.where(f"previous IS NULL OR NOT ({unchanged})").drop("previous")
     versions = with_row_number(changes, ["policy_id"], ["valid_from"], "version")
     ends = select(versions, "policy_id", version="version - 1", valid_to="valid_from")
     return versions.join(ends, ["policy_id", "version"], "left").selectExpr(
@@ -120,5 +123,5 @@ def split_into_loads(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
     """Cut a backlog into ``count`` loads of about equal size, in the order of the never-null integer ``by``."""
     shares = ", ".join(f"{step / count}D" for step in range(1, count))
     cuts = rows.selectExpr(f"percentile_approx({by}, array({shares}), 100)").first()[0] or [0] * (count - 1)
-    bounds = zip(["true", *(f"{by} > {cut}" for cut in cuts)], [*(f"{by} <= {cut}" for cut in cuts), "true"], strict=True)
-    return [rows.where(f"{after} AND {until}") for after, until in bounds]
+    starts = [None, *(cut + 1 for cut in cuts)]
+    return [between(rows, start, end, by) for start, end in zip(starts, [*cuts, None], strict=True)]

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from signalyard.functions import text
 from signalyard.functions.severity import IS_ERROR
-from signalyard.functions.sql import extend, quote, select, struct
+from signalyard.functions.sql import aggregate, extend, quote, select, struct
 from signalyard.functions.time import seconds_between, window_start
 from signalyard.instants import HOUR, MINUTE
-from signalyard.operators.logs import COPY_FIELDS, dedupe_logs, distinct_entries, entry_fields
-from signalyard.operators.ordered import aggregate, with_preceding, with_row_number
+from signalyard.operators.logs import COPY_FIELDS, dedupe_logs, distinct_entries, entry_fields, possibly_with
+from signalyard.operators.ordered import group_sum, sum_before, with_row_number, with_running
 from signalyard.operators.union import union_all
 from signalyard.workspace import checkpoint
 
@@ -43,7 +43,8 @@ def log_counts(raw: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
 
 def _requests(raw: DataFrame, *fields: str) -> DataFrame:
     entries = distinct_entries(raw, "service_name", "is_request", "http_response_status_code", *fields)
-    return extend(entries.where("is_request AND time_unix_nano IS NOT NULL"), hour_start=window_start("time_unix_nano", HOUR))
+    requests = entries.where("is_request AND time_unix_nano IS NOT NULL")
+    return extend(requests, hour_start=window_start("time_unix_nano", HOUR))
 
 
 def http_health(raw: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
@@ -51,39 +52,50 @@ def http_health(raw: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> Da
 
     Latencies are counted by value and ranked by a running sum, so no task holds a busy service's latencies.
     """
-    requests = _requests(raw, "http_request_server_duration").withColumnRenamed("http_request_server_duration", "latency")
+    latency = "http_request_server_duration"
     by_latency = aggregate(
-        requests, [*_SERVICE_HOUR, "latency"], requests="count(*)", timed="count(latency)", errors=f"count_if({IS_SERVER_ERROR})"
+        _requests(raw, latency),
+        [*_SERVICE_HOUR, latency],
+        requests="count(*)",
+        timed=f"count({latency})",
+        errors=f"count_if({IS_SERVER_ERROR})",
     )
-    ranked = with_preceding(by_latency, _SERVICE_HOUR, ["latency"], faster=("sum", "timed"), all_timed=("total", "timed"))
-    places = {
-        f"p{percent}_seconds": f"min(IF((coalesce(faster, 0) + timed) * 100 >= all_timed * {percent}, latency, NULL))"
-        for percent in percentiles
-    }
+    ranked = with_running(by_latency, _SERVICE_HOUR, [latency], faster=sum_before("timed"), total=group_sum("timed"))
+
+    def percentile(percent: int) -> str:
+        return f"min(IF((coalesce(faster, 0) + timed) * 100 >= total * {percent}, {latency}, NULL))"
+
     return aggregate(
-        ranked, _SERVICE_HOUR, requests="sum(requests)", server_errors="sum(errors)", error_ratio="sum(errors) / sum(requests)", **places
+        ranked,
+        _SERVICE_HOUR,
+        requests="sum(requests)",
+        server_errors="sum(errors)",
+        error_ratio="sum(errors) / sum(requests)",
+        **{f"p{percent}_seconds": percentile(percent) for percent in percentiles},
     )
 
 
 def burn_rates(raw: DataFrame, budget: float = 0.001, window_hours: Sequence[int] = (1, 6, 24)) -> DataFrame:
     """For each service and hour with a request, the share that failed in trailing windows, in units of ``budget``."""
-    hours = aggregate(_requests(raw), _SERVICE_HOUR, requests="count(*)", errors=f"count_if({IS_SERVER_ERROR})")
+    hourly = aggregate(_requests(raw), _SERVICE_HOUR, requests="count(*)", errors=f"count_if({IS_SERVER_ERROR})")
 
-    def trailing(column: str, length: int) -> str:
+    def trailing(column: str, hours: int) -> str:
         return f"""sum({column}) OVER (PARTITION BY parent, service_name ORDER BY unix_seconds(hour_start)
-            RANGE BETWEEN {(length - 1) * 3600} PRECEDING AND CURRENT ROW)"""
+            RANGE BETWEEN {(hours - 1) * 3600} PRECEDING AND CURRENT ROW)"""
+
+    def burn(hours: int) -> str:
+        return f"{trailing('errors', hours)} / {trailing('requests', hours)} / {budget}D"
 
-    rates = {f"burn_{length}h": f"{trailing('errors', length)} / {trailing('requests', length)} / {budget}D" for length in window_hours}
-    longest = max(window_hours)
-    return select(hours, *_SERVICE_HOUR, **rates, **{f"requests_{longest}h": trailing("requests", longest)})
+    rates, longest = {f"burn_{hours}h": burn(hours) for hours in window_hours}, max(window_hours)
+    return select(hourly, *_SERVICE_HOUR, **rates, **{f"requests_{longest}h": trailing("requests", longest)})
 
 
 def trace_summaries(raw: DataFrame) -> DataFrame:
     """Each trace's extent, its services, and where it began and first failed."""
-    entries = distinct_entries(raw, "trace_id", "span_id", "service_name", "severity_number").where("trace_id IS NOT NULL")
+    entries = distinct_entries(raw, "trace_id", "span_id", "service_name", "severity_number")
     in_order = "struct(time_unix_nano IS NULL AS untimed, time_unix_nano, entry_id, service_name)"
     return aggregate(
-        entries,
+        entries.where("trace_id IS NOT NULL"),
         ["trace_id"],
         entries="count(*)",
         spans="count(DISTINCT nullif(span_id, ''))",
@@ -99,7 +111,7 @@ def trace_summaries(raw: DataFrame) -> DataFrame:
 def operation_durations(raw: DataFrame) -> DataFrame:
     """Each long-running operation from its first to its last entry; an unfinished one has no end."""
     marks = ("gcp_operation_id", "gcp_operation_producer", "gcp_operation_first", "gcp_operation_last")
-    entries = entry_fields(raw, "time_unix_nano", "severity_number", *marks)
+    entries = entry_fields(possibly_with(raw, "operation"), "time_unix_nano", "severity_number", *marks)
     steps = extend(entries, producer="coalesce(gcp_operation_producer, '')", operation_id="gcp_operation_id")
     operations = aggregate(
         steps.where("operation_id IS NOT NULL AND time_unix_nano IS NOT NULL"),
@@ -108,7 +120,8 @@ def operation_durations(raw: DataFrame) -> DataFrame:
         end_time_unix_nano="max(IF(gcp_operation_last, time_unix_nano, NULL))",
         failed=f"any({IS_ERROR})",
     )
-    return extend(operations, seconds=seconds_between("start_time_unix_nano", "end_time_unix_nano"), failed="failed")
+    seconds = seconds_between("start_time_unix_nano", "end_time_unix_nano")
+    return operations.selectExpr("* EXCEPT (failed)", f"{seconds} AS seconds", "failed")
 
 
 def delivery_report(raw: DataFrame, late_after: int = 10 * MINUTE) -> DataFrame:
@@ -136,7 +149,7 @@ def error_groups(raw: DataFrame) -> DataFrame:
     entries = entry_fields(raw, "service_name", "severity_number", "body", *COPY_FIELDS)
     signature = text.substitute(r"substring_index(body, '\n', 1)", WORD_WITH_DIGIT, "#")
     # Bodies are reduced to signatures before the shuffle that removes copies.
-    signed = select(entries, "entry_id", "parent", "service_name", *COPY_FIELDS, signature=f"IF({IS_ERROR}, {signature}, NULL)")
+    signed = extend(entries, signature=f"IF({IS_ERROR}, {signature}, NULL)").drop("body", "severity_number")
     return aggregate(
         dedupe_logs(signed).where("signature IS NOT NULL"),
         ["service_name", "signature"],

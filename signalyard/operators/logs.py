@@ -15,13 +15,14 @@ from signalyard.functions.json import (
     Json,
     fields_json,
     first_wins,
+    may_mention,
     merged_json,
     pairs_json,
     unless_empty,
     values,
 )
 from signalyard.functions.severity import severity_number
-from signalyard.functions.sql import bind, coalesce, extend, lookup, quote, struct
+from signalyard.functions.sql import bind, coalesce, extend, identifier, lookup, quote, struct
 from signalyard.operators.ordered import first_per_key
 from signalyard.operators.records import RECORD, RecordFormat, resource_key
 
@@ -221,6 +222,11 @@ def entry_fields(raw: DataFrame, *fields: str, column: str = "entry") -> DataFra
     return ENTRY_FORMAT.values(raw, column, dict.fromkeys(fields))
 
 
+def possibly_with(raw: DataFrame, member: str, column: str = "entry") -> DataFrame:
+    """The raw entries except those that certainly lack ``member``, found without parsing."""
+    return raw.where(may_mention(identifier(column), member))
+
+
 def dedupe_logs(logs: DataFrame) -> DataFrame:
     """Keep the first received of the entries that share a parent, a time and an insert id.
 

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import severity, text
-from signalyard.functions.sql import extend, quote, select
+from signalyard.functions.sql import aggregate, extend, quote, select
 from signalyard.operators.joins import lookup_join
-from signalyard.operators.ordered import aggregate
-from signalyard.workspace import checkpoint, checkpoint_and_measure
+from signalyard.workspace import checkpoint, checkpoint_and_measure, write_and_measure
 
 WILDCARD = "<*>"
 
 # Severity bands, mildest first, with the least severity number of each.
 BANDS = {"low": 1, "warning": severity.WARNING, "error": severity.ERROR}
 
-# Words are hashed into this many features, which bounds a severity model to a few megabytes.
+# Words are hashed into this many features, which bounds a severity model, and so its broadcast, to a few megabytes.
 _FEATURES = 1 << 18
 
 # A number, an id or an address: a word that holds a digit, or a long one of hexadecimal letters only.
 _VARIABLE = r"(?<![A-Za-z0-9])(?:[A-Za-z]*+[0-9][A-Za-z0-9]*+|[a-f]{8,}+(?![A-Za-z0-9]))"
 
+# A template is cut into wildcards, words, and the stretches between them.
+_WORD = r"\p{L}+"
+_TOKEN = rf"(?s)<\*>|{_WORD}|[^\p{{L}}<]+|."
+
 
 def _masked(body: str) -> str:
     return text.substitute(body, rf"{_VARIABLE}(?:[-.:_]{_VARIABLE})*+", WILDCARD)
@@ -32,10 +35,10 @@ def band(severity_number: str) -> str:
 
 
 def _features(messages: DataFrame, *kept: str) -> DataFrame:
-    """One row per message and distinct word; a message without words has the empty word."""
-    words = f"split(lower({_masked('body')}), {quote(r'[^\p{L}]+')})"
-    listed = messages.selectExpr(*kept, f"explode(array_distinct({words})) AS word")
-    return select(listed, *kept, feature=f"IF(word = '', NULL, pmod(hash(word), {_FEATURES}))")
+    """One row per message and distinct word; a message without words has a null ``feature``."""
+    words = f"regexp_extract_all(lower({_masked('body')}), {quote(_WORD)}, 0)"
+    listed = messages.selectExpr(*kept, f"explode_outer(array_distinct({words})) AS word")
+    return select(listed, *kept, feature=f"IF(word IS NULL, NULL, pmod(hash(word), {_FEATURES}))")
 
 
 def train_severity_model(messages: DataFrame) -> DataFrame:
@@ -45,12 +48,14 @@ def train_severity_model(messages: DataFrame) -> DataFrame:
     sums, and thus predictions, do not depend on the order of adding. A band without examples has null weights.
     """
     words = _features(messages, "band").where("feature IS NOT NULL")
-    counts = aggregate(words, ["feature"], **{name: f"count_if(band = '{name}')" for name in BANDS})
-    counts, totals = checkpoint_and_measure(counts, words="count(*)", **{name: f"coalesce(sum({name}), 0)" for name in BANDS})
+    counts, totals = checkpoint_and_measure(
+        aggregate(words, ["feature"], **{name: f"count_if(band = '{name}')" for name in BANDS}),
+        words="count(*)",
+        **{name: f"coalesce(sum({name}), 0)" for name in BANDS},
+    )
     # Smoothing by a share rather than a count treats bands alike however many examples each has.
-    weights = {
-        name: f"CAST(1e6 * ln(try_divide({name}, {totals[name]}) + 0.001D / {max(totals.words, 1)}) AS BIGINT)" for name in BANDS
-    }
+    smoothing = f"0.001D / {max(totals.words, 1)}"
+    weights = {name: f"CAST(1e6 * ln(try_divide({name}, {totals[name]}) + {smoothing}) AS BIGINT)" for name in BANDS}
     return select(counts, "feature", **weights)
 
 
@@ -73,48 +78,58 @@ def with_templates(messages: DataFrame, min_variants: int = 4) -> DataFrame:
     left out, so stack traces of any depth share a template.
     """
     kept = [name for name in messages.columns if name != "body"]
-    masked = checkpoint(select(messages, *kept, _text=_masked("body")))
-    lines = masked.select("_text").distinct().selectExpr("sha1(_text) AS _message", r"posexplode(split(_text, '\n')) AS (line_no, line)")
-    lines = checkpoint(lines)
-    general = lookup_join(lines, _line_templates(lines.select("line").distinct(), min_variants), ["line"])
+    masked = checkpoint(extend(select(messages, *kept, _text=_masked("body")), _message="sha1(_text)"))
+    texts = masked.select("_message", "_text").distinct()
+    lines = checkpoint(texts.selectExpr("_message", r"posexplode(split(_text, '\n')) AS (line_no, line)"))
+
+    learned = select(lines.select("line").distinct(), "line", template="line")
+    while True:
+        changes = _generalised(learned.select("template").distinct(), min_variants)
+        learned, measured = write_and_measure(lookup_join(learned, changes, ["template"]), changed="count(general)")
+        learned = select(learned, "line", template="coalesce(general, template)")
+        if not measured.changed:
+            break
+
     # A group here is the lines of one message.
-    ordered = aggregate(general, ["_message"], lines="sort_array(collect_list(struct(line_no, template))).template")
-    templates = select(ordered, "_message", template=r"array_join(filter(lines, (_l, _at) -> NOT _l <=> get(lines, _at - 1)), '\n')")
-    return lookup_join(select(masked, *kept, _message="sha1(_text)"), templates, ["_message"]).drop("_message")
+    in_order = "sort_array(collect_list(struct(line_no, template))).template"
+    reassembled = aggregate(lookup_join(lines, learned, ["line"]), ["_message"], lines=in_order)
+    without_repeats = "filter(lines, (_line, _at) -> NOT _line <=> get(lines, _at - 1))"
+    templates = select(reassembled, "_message", template=rf"array_join({without_repeats}, '\n')")
+    return lookup_join(masked.drop("_text"), templates, ["_message"]).drop("_message")
 
 
-def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
-    """Each distinct ``line`` with its ``template``.
+def _generalised(templates: DataFrame, min_variants: int) -> DataFrame:
+    """Each distinct ``template`` in which a word turns out to be a parameter, with its more ``general`` form.
 
     Lines are never compared in pairs. A line's fingerprint is the XOR of the hashes of its tokens and their
     places, so taking one hash out again names the line with a hole there, and lines that differ in one word
     meet in the group of that name.
     """
-    tokens = f"regexp_extract_all(template, {quote(r'(?s)<\*>|\p{L}+|[^\p{L}<]+|.')}, 0)"
-    current = select(lines, "line", template="line")
-    while True:
-        split = extend(current.select("template").distinct(), tokens=tokens)
-        hashed = extend(split, hashes="transform(tokens, (_token, _at) -> xxhash64(_token, _at))")
-        printed = checkpoint(extend(hashed, fingerprint="aggregate(hashes, 0L, (_all, _hash) -> _all ^ _hash)").drop("hashes"))
-        words = printed.selectExpr("fingerprint", "posexplode(tokens) AS (place, token)")
-        holes = extend(words.where(text.matches("token", r"<\*>|\p{L}+")), hole="fingerprint ^ xxhash64(token, place)")
-        # A line that has a wildcard there already vouches for the hole by itself.
-        variants = aggregate(holes, ["hole"], variants="count(*)", known=f"any(token = '{WILDCARD}')")
-        parameters = variants.where(f"variants >= {min_variants} OR known AND variants > 1")
-        found = lookup_join(holes.where(f"token <> '{WILDCARD}'"), parameters, ["hole"], "left_semi")
-        places = aggregate(found, ["fingerprint"], places="collect_list(place)")
-        rewritten = f"array_join(transform(tokens, (_token, _at) -> IF(array_contains(places, _at), '{WILDCARD}', _token)), '')"
-        changes = select(printed.join(places, "fingerprint"), "template", rewritten=rewritten)
-        # A line must keep a word of its own, or all short lines would end up as one template.
-        changes = changes.where(f"rewritten RLIKE {quote(r'\p{L}')}")
-        updated, measured = checkpoint_and_measure(lookup_join(current, changes, ["template"]), changed="count(rewritten)")
-        current = select(updated, "line", template="coalesce(rewritten, template)")
-        if not measured.changed:
-            return current
+    split = extend(templates, tokens=f"regexp_extract_all(template, {quote(_TOKEN)}, 0)")
+    hashes = "transform(tokens, (_token, _at) -> xxhash64(_token, _at))"
+    printed = checkpoint(extend(split, fingerprint=f"aggregate({hashes}, 0L, (_all, _hash) -> _all ^ _hash)"))
+
+    tokens = printed.selectExpr("fingerprint", "posexplode(tokens) AS (place, token)")
+    is_wildcard = f"token = '{WILDCARD}'"
+    holes = extend(
+        tokens.where(f"{is_wildcard} OR {text.matches('token', _WORD)}"), hole="fingerprint ^ xxhash64(token, place)"
+    )
+    # A line that has a wildcard there already vouches for the hole by itself.
+    variants = aggregate(holes, ["hole"], variants="count(*)", known=f"any({is_wildcard})")
+    parameters = variants.where(f"variants >= {min_variants} OR known AND variants > 1")
+    found = lookup_join(holes.where(f"NOT {is_wildcard}"), parameters, ["hole"], "left_semi")
+
+    # A group here is the parameters of one line.
+    places = aggregate(found, ["fingerprint"], places="collect_list(place)")
+    blanked = f"transform(tokens, (_token, _at) -> IF(array_contains(places, _at), '{WILDCARD}', _token))"
+    changes = select(printed.join(places, "fingerprint"), "template", general=f"array_join({blanked}, '')")
+    # A line must keep a word of its own, or all short lines would end up as one template.
+    return changes.where(f"general RLIKE {quote(_WORD)}")
 
 
 def template_usage(templated: DataFrame) -> DataFrame:
     """Add a stable ``template_id``, how many entries share the template, and when it was first seen."""
-    named = extend(templated, template_id="left(sha1(template), 16)")
-    usage = aggregate(named, ["template_id"], template_entries="count(*)", first_seen_unix_nano="min(time_unix_nano)")
-    return lookup_join(named, usage, ["template_id"]).select(*named.columns, "template_entries", "first_seen_unix_nano")
+    named = checkpoint(extend(templated, template_id="substr(sha1(template), 1, 16)"))
+    usage = {"template_entries": "count(*)", "first_seen_unix_nano": "min(time_unix_nano)"}
+    used = lookup_join(named, aggregate(named, ["template_id"], **usage), ["template_id"])
+    return used.select(*named.columns, *usage)

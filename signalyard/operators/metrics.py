@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from signalyard import schemas
-from signalyard.functions.json import OBJECT, VALUE, Json, json_string, nested_json, values
+from signalyard.functions.json import OBJECT, VALUE, Json, json_string, may_mention, nested_json, values
 from signalyard.functions.sql import coalesce, extend_once, first_match, identifier, quote, select, struct
+from signalyard.functions.text import non_empty
 from signalyard.operators.logs import RESOURCE_TYPE_ATTRIBUTE
 from signalyard.operators.ordered import last_per_key
 from signalyard.operators.records import RECORD, RecordFormat, good_rows
@@ -80,7 +81,10 @@ def _series_format(aggregation: Mapping[str, str]) -> RecordFormat:
         "metric_labels": metric_labels.label_text,
         "resource_type": coalesce(_RESOURCE["type"].string, "''"),
         "resource_labels": resource_labels.label_text,
-        **{name: coalesce(resource_labels[key].filled, metric_labels[key].filled) for name, key in SERVICE_LABELS.items()},
+        **{
+            name: coalesce(resource_labels[key].filled, metric_labels[key].filled)
+            for name, key in SERVICE_LABELS.items()
+        },
         "resource_attributes": resource_attributes("project", _RESOURCE["type"].string, resource_labels.members_json),
         "metric_attributes": metric_attributes(
             coalesce(metric_labels.members_json, "'{}'"),
@@ -109,10 +113,18 @@ def label_map(label_text: str) -> str:
     return f"from_json({label_text}, 'MAP<STRING, STRING>')"
 
 
+def service_of_series(column: str) -> str:
+    """One of the :data:`SERVICE_LABELS` columns, from the labels in a series key."""
+    found = (f"{label_map(labels)}[{quote(SERVICE_LABELS[column])}]" for labels in ("resource_labels", "metric_labels"))
+    return coalesce(*map(non_empty, found))
+
+
 def of_metric(raw: DataFrame, metric_type: str, labels: Mapping[str, str] | None = None) -> DataFrame:
     """The raw records of one metric that carry the metric ``labels``, found without parsing any points."""
-    headers = series_fields(raw, "series", "name", *(["metric_labels"] if labels else []))
-    carried = (f"{label_map('metric_labels')}[{quote(key)}] = {quote(value)}" for key, value in (labels or {}).items())
+    candidates = raw.where(may_mention("series", metric_type))
+    headers = series_fields(candidates, "series", "name", *(["metric_labels"] if labels else []))
+    found = label_map("metric_labels")
+    carried = (f"{found}[{quote(key)}] = {quote(value)}" for key, value in (labels or {}).items())
     return headers.where(" AND ".join([f"name = {quote(metric_type)}", *carried])).select(*raw.columns)
 
 

@@ -1,96 +1,133 @@
 """Picking, numbering and accumulating rows within groups, when one group may hold most of the table.
 
 A window sends each group to one task. The operators here give a window's results without that limit.
+An ``order`` holds column names, each optionally followed by ``DESC``; nulls come last.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.sql import extend, identifier, select
+from signalyard.functions.sql import aggregate, extend, identifier, select
 from signalyard.workspace import checkpoint, checkpoint_and_count
 
 GROUP_ROWS_SETTING = "spark.signalyard.maxGroupRows"
-DEFAULT_GROUP_ROWS = 500_000
-
-# For each kind of running total: its aggregate, and how a range's own result joins that of the other ranges.
-_FUNCTIONS = {"sum": "sum", "max": "max", "total": "sum"}
-_COMBINED = {"sum": "coalesce({own} + {carried}, {own}, {carried})", "max": "greatest({own}, {carried})", "total": "{carried}"}
+_DEFAULT_GROUP_ROWS = 500_000
 
 
 def max_group_rows(rows: DataFrame) -> int:
     """How many rows of one group a single task may be given."""
-    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """``groupBy(keys).agg(...)`` with the aggregates given as SQL."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {identifier(name)}") for name, sql in aggregates.items()))
+    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
-    """The row with the least ``order`` for each key, with any ``aggregates`` over the key's rows.
+def first_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str], **aggregates: str) -> DataFrame:
+    """The row whose ``rank`` expressions are least for each key, with any ``aggregates`` over the key's rows.
 
     This is an aggregation, so each task passes on one row per key however many copies it read.
     """
-    return _pick_per_key("min_by", rows, keys, order, aggregates)
+    return _pick_per_key("min_by", rows, keys, rank, aggregates)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
-    """Like :func:`first_per_key` for the greatest ``order``."""
-    return _pick_per_key("max_by", rows, keys, order, aggregates)
+def last_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str], **aggregates: str) -> DataFrame:
+    """Like :func:`first_per_key` for the greatest ``rank``."""
+    return _pick_per_key("max_by", rows, keys, rank, aggregates)
 
 
-def _pick_per_key(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys and name not in aggregates]
-    winner = f"{pick}(struct({', '.join(map(identifier, others))}), struct({', '.join(order)}))"
-    columns = dict.fromkeys([*rows.columns, *aggregates])
+def _pick_per_key(pick: str, rows: DataFrame, keys: Sequence[str], rank: Sequence[str], aggregates: dict) -> DataFrame:
+    carried = [identifier(name) for name in rows.columns if name not in keys and name not in aggregates]
+    winner = f"{pick}(struct({', '.join(carried)}), struct({', '.join(rank)}))"
+    columns = map(identifier, dict.fromkeys([*rows.columns, *aggregates]))
     picked = aggregate(rows, keys, _winner=winner, **aggregates)
-    return picked.selectExpr(*(f"_winner.{identifier(name)}" if name in others else identifier(name) for name in columns))
+    return picked.selectExpr(*(f"_winner.{column}" if column in carried else column for column in columns))
 
 
-def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    stored_rows: int | None = None,
-    **totals: tuple[str, str],
-) -> DataFrame:
-    """Add to each row the ``("sum", value)`` or ``("max", value)`` of the rows before it in its group.
+@dataclass(frozen=True)
+class Running:
+    """An aggregate for :func:`with_running`, made by :func:`sum_before`, :func:`max_before` or :func:`group_sum`."""
+
+    function: str
+    value: str
+    whole_group: bool = False
+
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
+        partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'UNBOUNDED FOLLOWING' if self.whole_group else '1 PRECEDING'}"
+        return f"{self.function}({self.value}) OVER ({partition} ORDER BY {_order_by(order)} {frame})"
+
+    def combined(self, own: str, carried: str) -> str:
+        """The result in a group that was cut up, from that within the row's ``own`` piece and that over the pieces."""
+        if self.whole_group:
+            return f"coalesce({carried}, {own})"
+        if self.function == "max":
+            return f"greatest({own}, {carried})"
+        return f"coalesce({own} + {carried}, {own}, {carried})"
+
+
+def sum_before(value: str) -> Running:
+    """The sum of ``value`` over the group's earlier rows; null on its first."""
+    return Running("sum", value)
+
+
+def max_before(value: str) -> Running:
+    """The greatest ``value`` of the group's earlier rows; null on its first."""
+    return Running("max", value)
 
-    These are null on a group's first row. Row numbers, previous values, as-of matches and interval merges all
-    come down to them; ``("total", value)`` adds the sum over the whole group. ``order`` holds column names, each
-    optionally followed by ``DESC``, and nulls come last.
 
-    While every group fits a task this is a plain window. Otherwise the table is cut into ranges of equal
-    size, which split a hot group wherever they fall; each range is accumulated on its own and then offset by
-    what the ranges before it add up to. The input is checkpointed first, unless the caller has done that
-    and passes its size as ``stored_rows``.
+def group_sum(value: str) -> Running:
+    """The sum of ``value`` over the whole group."""
+    return Running("sum", value, whole_group=True)
+
+
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored_rows: int | None = None, **totals: Running
+) -> DataFrame:
+    """Add running ``totals`` to each row. Ranks, previous values, as-of matches and percentiles come down to them.
+
+    While every group fits a task this is a plain window; otherwise hot groups are cut into pieces. The input is
+    checkpointed first, unless the caller has done that and passes its size as ``stored_rows``.
     """
     if stored_rows is None:
         rows, stored_rows = checkpoint_and_count(rows)
     limit = max_group_rows(rows)
     if stored_rows <= limit or (keys and not _has_larger_group(rows, keys, limit)):
-        return extend(rows, **_windows(keys, order, totals))
-
+        return _windowed(rows, keys, order, totals)
     ranges = max(math.ceil(stored_rows / limit), rows.sparkSession.sparkContext.defaultParallelism)
-    # The ids split runs of equal rows too. They are stable because the rows come from a checkpoint.
-    ranged = extend(rows, _tie="monotonically_increasing_id()")
-    ranged = ranged.repartitionByRange(ranges, *keys, *map(_sort_column, order), "_tie")
-    ranged = checkpoint(extend(ranged, _range="spark_partition_id()").drop("_tie"))
+    return _windowed_in_ranges(rows, keys, order, totals, ranges)
+
+
+def _has_larger_group(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    return not rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {limit}").isEmpty()
+
+
+def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]) -> DataFrame:
+    return extend(rows, **{name: total.over(keys, order) for name, total in totals.items()})
 
+
+def _windowed_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running], ranges: int
+) -> DataFrame:
+    """Cut the sorted table into ``ranges`` of equal size, which split a hot group wherever they fall.
+
+    Each piece of a group is accumulated on its own, and then offset by what the group's other pieces add up to.
+    """
+    # The ids split runs of equal rows too. They are stable under a retry because the rows come from a checkpoint.
+    tied = extend(rows, _tie="monotonically_increasing_id()")
+    ranged = tied.repartitionByRange(ranges, *keys, *map(_sort_column, order), "_tie").drop("_tie")
+    ranged = checkpoint(extend(ranged, _range="spark_partition_id()"))
     piece = [*keys, "_range"]
-    subtotals = aggregate(ranged, piece, **{name: f"{_FUNCTIONS[how]}({value})" for name, (how, value) in totals.items()})
-    across = {f"_{name}": (how, name) for name, (how, _) in totals.items()} | {"_ranges": ("total", "1")}
-    carried = extend(subtotals, **_windows(keys, ["_range"], across)).where("_ranges > 1")
-    carried = select(carried, *across, **{f"_of_{name}": name for name in piece})
+
+    subtotals = aggregate(ranged, piece, **{name: f"{total.function}({total.value})" for name, total in totals.items()})
+    across = {f"_carried_{name}": replace(total, value=name) for name, total in totals.items()}
+    split_groups = _windowed(subtotals, keys, ["_range"], across | {"_pieces": group_sum("1")}).where("_pieces > 1")
+    carried = select(split_groups, *across, **{f"_of_{name}": name for name in piece})
+
     # Only the first and the last group of a range reach into others, so at most two rows per range are broadcast.
     same_piece = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in piece))
-    joined = extend(ranged, **_windows(piece, order, totals)).join(F.broadcast(carried), same_piece, "left")
-    combined = {name: _COMBINED[how].format(own=name, carried=f"_{name}") for name, (how, _) in totals.items()}
+    joined = _windowed(ranged, piece, order, totals).join(F.broadcast(carried), same_piece, "left")
+    combined = {name: total.combined(name, f"_carried_{name}") for name, total in totals.items()}
     return select(joined, *map(identifier, rows.columns), **combined)
 
 
@@ -98,31 +135,13 @@ def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, *, stored_rows: int | None = None
 ) -> DataFrame:
     """Number each group's rows from 1; with no ``keys``, the whole table's."""
-    counted = with_preceding(rows, keys, order, stored_rows=stored_rows, **{name: ("sum", "1")})
+    counted = with_running(rows, keys, order, stored_rows=stored_rows, **{name: sum_before("1")})
     return extend(counted, **{name: f"coalesce({name}, 0) + 1"})
 
 
-def _has_larger_group(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    return not sizes.where(f"count > {limit}").isEmpty()
-
-
-def _windows(keys: Sequence[str], order: Sequence[str], totals: dict[str, tuple[str, str]]) -> dict[str, str]:
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    window = f"{partition} ORDER BY {_ordering(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
-    return {
-        name: f"{_FUNCTIONS[how]}({value}) OVER ({window} AND {'UNBOUNDED FOLLOWING' if how == 'total' else '1 PRECEDING'})"
-        for name, (how, value) in totals.items()
-    }
-
-
-def _ordering(order: Sequence[str]) -> str:
-    return ", ".join(f"{term} NULLS LAST" for term in order)
-
-
-def _sort_column(term: str) -> Column:
-    name, _, direction = term.partition(" ")
-    return F.desc_nulls_last(name) if direction == "DESC" else F.asc_nulls_last(name)
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
+    """Add the struct ``previous``: the ``order`` and ``columns`` of the row before. ``order`` must be ascending."""
+    return with_running(rows, keys, order, previous=max_before(f"struct({', '.join([*order, *columns])})"))
 
 
 def cap_rows(rows: DataFrame, order: Sequence[str], max_rows: int) -> DataFrame:
@@ -136,4 +155,12 @@ def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """A report of the first ``count`` rows by ``order``, with their ``position`` from 1."""
     if count < 1:
         raise ValueError("a report needs at least one row")
-    return cap_rows(rows, order, count).selectExpr(f"row_number() OVER (ORDER BY {_ordering(order)}) AS position", "*")
+    return cap_rows(rows, order, count).selectExpr(f"row_number() OVER (ORDER BY {_order_by(order)}) AS position", "*")
+
+
+def _order_by(order: Sequence[str]) -> str:
+    return ", ".join(f"{term} NULLS LAST" for term in order)
+
+
+def _sort_column(term: str) -> Column:
+    return F.desc_nulls_last(term.removesuffix(" DESC")) if term.endswith(" DESC") else F.asc_nulls_last(term)

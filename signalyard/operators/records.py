@@ -50,7 +50,9 @@ class RecordFormat:
         # The parser skips the members that no wanted field looks at.
         used = " ".join([*steps.values(), *wanted.values()])
         shape = {name: inner for name, inner in self.shape.items() if RECORD[name].sql in used}
-        rows = parse_objects(raw, column, shape, RECORD.sql, exact_numbers=any(name in self.verbatim for name in wanted))
+        rows = parse_objects(
+            raw, column, shape, RECORD.sql, exact_numbers=any(name in self.verbatim for name in wanted)
+        )
         if "broken" not in wanted:
             rows = rows.where(RECORD.present)
         rows = add(extend(rows, **steps) if steps else rows, **wanted)

@@ -5,26 +5,32 @@ The input is :func:`signalyard.operators.metrics.samples`. One series may hold m
 
 from pyspark.sql import DataFrame
 
-from signalyard.functions.sql import extend, select
+from signalyard.functions.sql import aggregate, extend, select
 from signalyard.functions.time import floor_div, seconds_between, shifted
 from signalyard.instants import MINUTE
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.metrics import SERIES_KEY
-from signalyard.operators.ordered import aggregate, with_preceding
-from signalyard.workspace import checkpoint
+from signalyard.operators.ordered import group_sum, max_before, sum_before, with_previous, with_running
+from signalyard.workspace import checkpoint_and_count
 
 # Scales a distance in median absolute deviations to standard deviations of a normal distribution.
 _NORMAL_CONSISTENCY = 0.6745
 
+_BY_TIME = ["time_unix_nano"]
+
 
 def gaps(samples: DataFrame, now: int, longer_than: int = 15 * MINUTE) -> DataFrame:
     """Each silence of a series that lasted more than ``longer_than``; one without a next sample runs to ``now``.
 
-    No gap fits inside a slot of that length, so each series is first reduced to the ends of its slots.
+    No gap fits inside a slot of that length, so the window needs only the ends of each slot, however dense the series.
     """
-    slotted = extend(samples.where(f"time_unix_nano <= {now}"), slot=floor_div("time_unix_nano", longer_than))
-    slots = aggregate(slotted, [*SERIES_KEY, "slot"], first_time="min(time_unix_nano)", last_time_unix_nano="max(time_unix_nano)")
-    following = f"lead(first_time) OVER (PARTITION BY {', '.join(SERIES_KEY)} ORDER BY slot)"
+    slots = aggregate(
+        extend(samples.where(f"time_unix_nano <= {now}"), slot=floor_div("time_unix_nano", longer_than)),
+        [*SERIES_KEY, "slot"],
+        first_time_unix_nano="min(time_unix_nano)",
+        last_time_unix_nano="max(time_unix_nano)",
+    )
+    following = f"lead(first_time_unix_nano) OVER (PARTITION BY {', '.join(SERIES_KEY)} ORDER BY slot)"
     silences = select(slots, *SERIES_KEY, "last_time_unix_nano", next_time_unix_nano=following)
     end = f"coalesce(next_time_unix_nano, {now})"
     long_silences = silences.where(f"{end} > {shifted('last_time_unix_nano', longer_than)}")
@@ -33,12 +39,10 @@ def gaps(samples: DataFrame, now: int, longer_than: int = 15 * MINUTE) -> DataFr
 
 def threshold_episodes(samples: DataFrame, threshold: float, lasting: int, max_gap: int = 15 * MINUTE) -> DataFrame:
     """The runs of samples above ``threshold`` that last at least ``lasting``; a gap over ``max_gap`` ends a run."""
-    by_time = ["time_unix_nano"]
-    narrow = samples.select(*SERIES_KEY, "time_unix_nano", "value")
-    paired = with_preceding(narrow, SERIES_KEY, by_time, previous=("max", "struct(time_unix_nano, value)"))
+    paired = with_previous(samples.select(*SERIES_KEY, "time_unix_nano", "value"), SERIES_KEY, _BY_TIME, "value")
     continues = f"previous.value > {threshold}D AND time_unix_nano <= {shifted('previous.time_unix_nano', max_gap)}"
-    above = extend(paired.where(f"value > {threshold}D"), opens=f"IF({continues}, NULL, time_unix_nano)").drop("previous")
-    in_runs = with_preceding(above, SERIES_KEY, by_time, opened=("max", "opens"))
+    above = extend(paired.where(f"value > {threshold}D"), opens=f"IF({continues}, NULL, time_unix_nano)")
+    in_runs = with_running(above.drop("previous"), SERIES_KEY, _BY_TIME, opened=max_before("opens"))
     runs = aggregate(
         extend(in_runs, start_time_unix_nano="coalesce(opens, opened)"),
         [*SERIES_KEY, "start_time_unix_nano"],
@@ -49,36 +53,42 @@ def threshold_episodes(samples: DataFrame, threshold: float, lasting: int, max_g
     return runs.where(f"end_time_unix_nano - start_time_unix_nano >= {lasting}")
 
 
-def _medians(values: DataFrame, name: str, *constants: str) -> DataFrame:
-    """The exact median of each series' ``value``, from counts by value and a running sum over them."""
-    keys = [*SERIES_KEY, *constants]
-    counted = aggregate(values, [*keys, "value"], copies="count(*)")
-    ranked = with_preceding(counted, keys, ["value"], below=("sum", "copies"), size=("total", "copies"))
-    reached = "2 * (coalesce(below, 0) + copies)"
-    return aggregate(ranked, keys, **{name: f"(min(IF({reached} >= size, value, NULL)) + min(IF({reached} > size, value, NULL))) / 2"})
-
-
 def anomalies(samples: DataFrame, learn_until: int, min_samples: int = 12, limit: float = 3.5) -> DataFrame:
     """The samples from ``learn_until`` on whose modified z-score (Iglewicz and Hoaglin) exceeds ``limit``.
 
     A series' ``baseline`` is the median of its earlier samples and its ``spread`` their median distance from it,
-    so earlier outliers do not move either. Series with too few samples, or with no spread, are not judged.
+    so earlier outliers do not move either. Series with too few samples, or with no spread, are not scored.
     """
-    stored = checkpoint(samples.select(*SERIES_KEY, "time_unix_nano", "value"))
-    earlier = stored.where(f"time_unix_nano < {learn_until}")
-    enough = aggregate(earlier, SERIES_KEY, samples="count(*)").where(f"samples >= {min_samples}")
-    baselines = _medians(earlier, "baseline").join(enough, list(SERIES_KEY), "left_semi")
-    distances = extend(lookup_join(earlier, baselines, SERIES_KEY, "inner"), value="abs(value - baseline)")
-    normal = _medians(distances, "spread", "baseline").where("spread > 0")
-    later = lookup_join(stored.where(f"time_unix_nano >= {learn_until}"), normal, SERIES_KEY, "inner")
-    return extend(later, score=f"try_divide({_NORMAL_CONSISTENCY}D * (value - baseline), spread)").where(f"abs(score) > {limit}D")
+    stored, size = checkpoint_and_count(samples.select(*SERIES_KEY, "time_unix_nano", "value"))
+    earlier, later = stored.where(f"time_unix_nano < {learn_until}"), stored.where(f"time_unix_nano >= {learn_until}")
+
+    middle_values = _middle_rows(earlier, "value", size).where(f"size >= {min_samples}")
+    baselines = aggregate(middle_values, SERIES_KEY, baseline="avg(value)")
+    distances = extend(lookup_join(earlier, baselines, SERIES_KEY, "inner"), distance="abs(value - baseline)")
+    normal = aggregate(_middle_rows(distances, "distance"), [*SERIES_KEY, "baseline"], spread="avg(distance)")
 
+    compared = lookup_join(later, normal.where("spread > 0"), SERIES_KEY, "inner")
+    scored = extend(compared, score=f"try_divide({_NORMAL_CONSISTENCY}D * (value - baseline), spread)")
+    return scored.where(f"abs(score) > {limit}D")
 
-def fill_forecast(samples: DataFrame, now: int, capacity: float = 1.0, min_samples: int = 6, min_slope: float = 1e-6) -> DataFrame:
+
+def _middle_rows(rows: DataFrame, column: str, stored_rows: int | None = None) -> DataFrame:
+    """Each series' one or two middle rows by ``column``, with its ``size``; their mean is the exact median."""
+    counts = {"below": sum_before("1"), "size": group_sum("1")}
+    ranked = with_running(rows, SERIES_KEY, [column], stored_rows=stored_rows, **counts)
+    return ranked.where("coalesce(below, 0) IN ((size - 1) div 2, size div 2)")
+
+
+def fill_forecast(
+    samples: DataFrame, now: int, capacity: float = 1.0, min_samples: int = 6, min_slope: float = 1e-6
+) -> DataFrame:
     """A least-squares line through each series, and the hours from ``now`` until a rising one reaches ``capacity``."""
-    timed = extend(samples, hours=f"{seconds_between(str(now), 'time_unix_nano')} / 3600")
     lines = aggregate(
-        timed, SERIES_KEY, samples="count(*)", slope_per_hour="regr_slope(value, hours)", level_now="regr_intercept(value, hours)"
+        extend(samples, hours=f"{seconds_between(str(now), 'time_unix_nano')} / 3600"),
+        SERIES_KEY,
+        samples="count(*)",
+        slope_per_hour="regr_slope(value, hours)",
+        level_now="regr_intercept(value, hours)",
     )
     remaining = f"IF(slope_per_hour > {min_slope}D, greatest(({capacity}D - level_now) / slope_per_hour, 0), NULL)"
     return extend(lines.where(f"samples >= {min_samples}"), hours_to_full=remaining)

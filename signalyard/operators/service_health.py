@@ -5,19 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from signalyard.functions.severity import IS_ERROR
-from signalyard.functions.sql import extend, quote, select
+from signalyard.functions.sql import aggregate, extend, quote, select
 from signalyard.functions.time import floor_div, from_timestamp
 from signalyard.instants import MINUTE
 from signalyard.operators import graph
 from signalyard.operators.joins import lookup_join
-from signalyard.operators.metrics import SERIES_KEY, SERVICE_LABELS, label_map
-from signalyard.operators.ordered import aggregate
+from signalyard.operators.metrics import SERIES_KEY, service_of_series
 from signalyard.operators.union import union_all
 from signalyard.workspace import checkpoint
 
 # Evidence is gathered per slot. An incident is compared with the two slots before its own, its own and the next.
 _SLOT = 15 * MINUTE
-_SLOTS_AROUND = (-2, -1, 0, 1)
+_SLOTS_AROUND_OPENING = "sequence(opening - 2, opening + 1)"
 
 # A service without evidence scores the prior; each hop from the incident's service multiplies the score by the decay.
 _PRIOR = 0.25
@@ -42,9 +41,13 @@ def dependency_health(calls: DataFrame, entries: DataFrame, incidents: DataFrame
     """Add to each call how many of ``entries``, of their errors and of ``incidents`` belong to the called service."""
     logged = select(entries, target_id=naming.of_parent(), is_error=IS_ERROR)
     raised = select(incidents, target_id=naming.of_project(), is_incident="true")
-    counts = {"target_entries": "count(is_error)", "target_errors": "count_if(is_error)", "target_open_incidents": "count(is_incident)"}
-    health = aggregate(union_all([logged, raised]), ["target_id"], **counts)
-    return select(lookup_join(calls, health, ["target_id"]), *calls.columns, **{name: f"coalesce({name}, 0)" for name in counts})
+    counts = {
+        "target_entries": "count(is_error)",
+        "target_errors": "count_if(is_error)",
+        "target_open_incidents": "count(is_incident)",
+    }
+    joined = lookup_join(calls, aggregate(union_all([logged, raised]), ["target_id"], **counts), ["target_id"])
+    return select(joined, *calls.columns, **{name: f"coalesce({name}, 0)" for name in counts})
 
 
 def blast_radius(calls: DataFrame, incidents: DataFrame, naming: NodeNaming) -> DataFrame:
@@ -63,41 +66,46 @@ def root_causes(
     ``other_incidents`` of its own. Each enters the ``score`` by its logarithm, so that none drowns the others,
     and the score fades with distance. Without evidence the incident's own service ranks first.
     """
-    openings = select(incidents, "alert_name", node_id=naming.of_project(), slot=floor_div(from_timestamp("opened_at"), _SLOT))
-    openings = checkpoint(openings.where("node_id IS NOT NULL"))
-    signs = [_error_surges(entries, naming), _metric_shifts(samples, naming), select(openings, "node_id", "slot", opened="1")]
-    evidence = aggregate(union_all(signs), ["node_id", "slot"], surge="max(surge)", shift="max(shift)", opened="count(opened)")
+    opening = floor_div(from_timestamp("opened_at"), _SLOT)
+    located = select(incidents, "alert_name", node_id=naming.of_project(), slot=opening)
+    openings = checkpoint(located.where("node_id IS NOT NULL"))
+    evidence = aggregate(
+        union_all([_error_surges(entries, naming), _metric_shifts(samples, naming), openings]),
+        ["node_id", "slot"],
+        surge="max(surge)",
+        shift="max(shift)",
+        opened="count(alert_name)",
+    )
 
     # Incidents of one service and slot have the same suspects, so a storm of them is worked out once.
     cases = select(openings, origin_id="node_id", opening="slot").distinct()
     suspects = cases.join(graph.reachable(calls, openings), "origin_id")
-    around = extend(suspects, slot=f"explode(array({', '.join(f'opening + {step}' for step in _SLOTS_AROUND)}))")
     weighed = aggregate(
-        lookup_join(around, evidence, ["node_id", "slot"]),
+        lookup_join(extend(suspects, slot=f"explode_outer({_SLOTS_AROUND_OPENING})"), evidence, ["node_id", "slot"]),
         ["origin_id", "opening", "node_id", "hops"],
         error_surge="coalesce(max(surge), 0)",
         metric_shift="coalesce(max(shift), 0)",
         other_incidents="coalesce(sum(opened) - IF(hops = 0, 1, 0), 0)",
     )
-    score = f"({_PRIOR}D + log1p(error_surge) + log1p(metric_shift) + log1p(other_incidents)) * pow({_DECAY_PER_HOP}, hops)"
-    # Spark applies a limit on the row number in every task before the shuffle, so a group brings at most `top` rows from each.
-    ranked = extend(
-        extend(weighed, score=f"round({score}, 6)"),
-        rank="row_number() OVER (PARTITION BY origin_id, opening ORDER BY score DESC, hops, node_id)",
-    ).where(f"rank <= {top}")
-    case = "struct(origin_id, opening)"
-    asked = select(openings, "alert_name", case="struct(node_id AS origin_id, slot AS opening)")
-    return lookup_join(asked, extend(ranked, case=case), ["case"], "inner").selectExpr(
+    weight = f"{_PRIOR}D + log1p(error_surge) + log1p(metric_shift) + log1p(other_incidents)"
+    scored = extend(weighed, score=f"round(({weight}) * pow({_DECAY_PER_HOP}, hops), 6)")
+    # Spark applies a limit on a row number before the shuffle too, so no task receives all suspects of a case.
+    rank = "row_number() OVER (PARTITION BY origin_id, opening ORDER BY score DESC, hops, node_id)"
+    ranked = extend(scored, rank=rank, case_key="struct(origin_id, opening)").where(f"rank <= {top}")
+
+    asked = select(openings, "alert_name", case_key="struct(node_id AS origin_id, slot AS opening)")
+    return lookup_join(asked, ranked, ["case_key"], "inner").selectExpr(
         "alert_name", "rank", "node_id AS suspect_id", "hops", "error_surge", "metric_shift", "other_incidents", "score"
     )
 
 
 def _error_surges(entries: DataFrame, naming: NodeNaming) -> DataFrame:
     """Per service and slot, by how many Poisson deviations its errors exceed its overall share of errors."""
-    slotted = select(entries, node_id=naming.of_parent(), slot=floor_div("time_unix_nano", _SLOT), is_error=IS_ERROR).dropna()
-    slots = aggregate(slotted, ["node_id", "slot"], entries="count(*)", errors="count_if(is_error)")
-    usual = extend(slots, expected="entries * sum(errors) OVER (PARTITION BY node_id) / sum(entries) OVER (PARTITION BY node_id)")
-    return select(usual.where("errors > expected"), "node_id", "slot", surge="(errors - expected) / sqrt(expected + 1)")
+    slotted = select(entries, node_id=naming.of_parent(), slot=floor_div("time_unix_nano", _SLOT), is_error=IS_ERROR)
+    slots = aggregate(slotted.dropna(), ["node_id", "slot"], entries="count(*)", errors="count_if(is_error)")
+    usual_share = "sum(errors) OVER (PARTITION BY node_id) / sum(entries) OVER (PARTITION BY node_id)"
+    above_usual = extend(slots, expected=f"entries * {usual_share}").where("errors > expected")
+    return select(above_usual, "node_id", "slot", surge="(errors - expected) / sqrt(expected + 1)")
 
 
 def _metric_shifts(samples: DataFrame, naming: NodeNaming) -> DataFrame:
@@ -105,7 +113,6 @@ def _metric_shifts(samples: DataFrame, naming: NodeNaming) -> DataFrame:
     gauges = extend(samples.where("metric_kind = 'GAUGE'"), slot=floor_div("time_unix_nano", _SLOT))
     slots = aggregate(gauges, [*SERIES_KEY, "slot"], level="avg(value)")
     series = f"OVER (PARTITION BY {', '.join(SERIES_KEY)})"
-    label = quote(SERVICE_LABELS["service_name"])
-    service = f"coalesce(nullif({label_map('resource_labels')}[{label}], ''), {label_map('metric_labels')}[{label}])"
     shifts = extend(slots, shift=f"try_divide(abs(level - avg(level) {series}), stddev_pop(level) {series}) - 2")
-    return select(shifts.where("shift > 0 AND NOT isnan(shift)"), "slot", "shift", node_id=naming.of_project(service=service))
+    node_id = naming.of_project(service=service_of_series("service_name"))
+    return select(shifts.where("shift > 0 AND NOT isnan(shift)"), "slot", "shift", node_id=node_id)

@@ -7,27 +7,36 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.sql import extend, select
+from signalyard.functions.sql import aggregate, extend, select
 from signalyard.functions.time import floor_div
 from signalyard.instants import DAY
-from signalyard.operators.logs import entry_fields
-from signalyard.operators.ordered import aggregate
+from signalyard.operators.logs import entry_fields, possibly_with
 
 # Summaries of the scan's tasks are first merged into this many, so that no single task has to merge them all.
 _MERGE_FAN_IN = 256
 
 
-def latency_quantiles(raw: DataFrame, percentiles: Sequence[int] = (50, 95, 99), rank_error: float = 0.001) -> DataFrame:
-    """Latency percentiles per parent and, under a null parent, for the fleet; each within ``rank_error`` of its rank."""
-    timed = entry_fields(raw, "http_request_server_duration").where("http_request_server_duration IS NOT NULL")
-    estimates = F.percentile_approx("http_request_server_duration", [p / 100 for p in percentiles], math.ceil(1 / rank_error))
+def _requests_with(raw: DataFrame, *fields: str) -> DataFrame:
+    return entry_fields(possibly_with(raw, "httpRequest"), *fields).dropna(subset=fields)
+
+
+def latency_quantiles(
+    raw: DataFrame, percentiles: Sequence[int] = (50, 95, 99), rank_error: float = 0.001
+) -> DataFrame:
+    """Latency percentiles within ``rank_error`` of their rank, per parent and, under a null one, for the fleet."""
+    timed = _requests_with(raw, "http_request_server_duration")
+    estimates = F.percentile_approx(
+        "http_request_server_duration", [p / 100 for p in percentiles], math.ceil(1 / rank_error)
+    )
     summary = timed.rollup("parent").agg(F.count("*").alias("requests"), estimates.alias("estimates"))
-    return select(summary, "parent", "requests", **{f"p{p}_seconds": f"estimates[{at}]" for at, p in enumerate(percentiles)})
+    return select(
+        summary, "parent", "requests", **{f"p{p}_seconds": f"estimates[{at}]" for at, p in enumerate(percentiles)}
+    )
 
 
 def daily_callers(raw: DataFrame) -> DataFrame:
     """Per parent and UTC ``day``: the ``requests`` and a HyperLogLog ``sketch`` of their caller addresses."""
-    calls = entry_fields(raw, "time_unix_nano", "network_peer_address").dropna(subset=["time_unix_nano", "network_peer_address"])
+    calls = _requests_with(raw, "time_unix_nano", "network_peer_address")
     dated = extend(calls, day=f"date_from_unix_date(CAST({floor_div('time_unix_nano', DAY)} AS INT))")
     return aggregate(dated, ["parent", "day"], requests="count(*)", sketch="hll_sketch_agg(network_peer_address, 14)")
 
@@ -48,7 +57,7 @@ def frequent_urls(raw: DataFrame, share: float = 0.001) -> DataFrame:
     if not 1e-4 <= share <= 1:
         raise ValueError("share must lie between 0.0001 and 1")
     tracked, listed = math.ceil(16 / share), math.ceil(2 / share)
-    urls = entry_fields(raw, "url_full").where("url_full IS NOT NULL")
+    urls = _requests_with(raw, "url_full")
     # Spark cannot combine an empty set of sketches; under a constant key there is none to combine.
     parted = extend(urls, fleet="true", part=f"spark_partition_id() % {_MERGE_FAN_IN}")
     sketch, combined = f"approx_top_k_accumulate(url_full, {tracked})", f"approx_top_k_combine(sketch, {tracked})"

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from signalyard import schemas
 from signalyard.functions import text
 from signalyard.functions.json import OBJECT, Json, fields_json, merged_json, parse_objects, unless_empty
-from signalyard.functions.sql import coalesce, extend, one_of, quote, select
+from signalyard.functions.sql import aggregate, coalesce, extend, one_of, quote, select
 from signalyard.operators.joins import lookup_join
-from signalyard.operators.ordered import aggregate, last_per_key, with_preceding
+from signalyard.operators.ordered import last_per_key, with_previous
 from signalyard.operators.records import good_rows
 from signalyard.operators.topology_messages import SERVICE_LABEL, TRAFFIC_TYPE, decode_snapshots
 from signalyard.workspace import checkpoint
@@ -59,11 +59,12 @@ def _attributes(**own: str) -> str:
 
 def _name_from_id(node_id: str) -> str:
     """What follows an id's last ``/`` or ``:``, or all of it if nothing does."""
-    return coalesce(text.non_empty(f"substring_index(substring_index({node_id}, '/', -1), ':', -1)"), text.non_empty(node_id))
+    last_part = f"substring_index(substring_index({node_id}, '/', -1), ':', -1)"
+    return coalesce(text.non_empty(last_part), text.non_empty(node_id))
 
 
 def nodes(graphs: DataFrame) -> DataFrame:
-    """One row per node, keyed by ``snapshot_id`` and ``position``, with the service it stands for and its attributes."""
+    """One row per node, keyed by ``snapshot_id`` and ``position``, with its service and its attributes."""
     telling_label = f"try_element_at(filter(labels, _label -> NOT {one_of('_label', _GENERIC_LABELS)}), -1)"
     service_type = coalesce(
         text.substitute(telling_label, r"\ABase/", ""), _PROPERTIES.first_string("Base/resourceType", "resourceType")
@@ -136,8 +137,7 @@ def traffic_edges(graphs: DataFrame) -> DataFrame:
 
 def edge_changes(graphs: DataFrame) -> DataFrame:
     """The edges that were ``added`` or ``removed`` between each snapshot and its project's one before."""
-    snapshots = graphs.select("project", *SNAPSHOT_ORDER)
-    linked = with_preceding(snapshots, ["project"], SNAPSHOT_ORDER, previous=("max", f"struct({', '.join(SNAPSHOT_ORDER)})"))
+    linked = with_previous(graphs.select("project", *SNAPSHOT_ORDER), ["project"], SNAPSHOT_ORDER)
     # Every pair of successive snapshots is listed under both of them, so that the edges are joined only once.
     sides = linked.where("previous IS NOT NULL").selectExpr(
         "project",
@@ -153,5 +153,9 @@ def edge_changes(graphs: DataFrame) -> DataFrame:
         in_earlier="any(snapshot_id <> later_id)",
     )
     return compared.where("in_later <> in_earlier").selectExpr(
-        "project", "later_id AS snapshot_id", "previous_snapshot_id", *edge, "IF(in_later, 'added', 'removed') AS change"
+        "project",
+        "later_id AS snapshot_id",
+        "previous_snapshot_id",
+        *edge,
+        "IF(in_later, 'added', 'removed') AS change",
     )

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from signalyard import schemas
-from signalyard.functions.sql import identifier, select
-from signalyard.operators.ordered import aggregate
+from signalyard.functions.sql import aggregate, identifier, select
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -8,10 +8,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.functions.sql import extend, select
+from signalyard.functions.sql import aggregate, extend, select
 from signalyard.instants import MINUTE
 from signalyard.operators import loads, logs, metrics
-from signalyard.operators.ordered import aggregate, with_row_number
+from signalyard.operators.ordered import with_row_number
 from signalyard.operators.records import good_rows
 from signalyard.operators.union import union_all
 from signalyard.plans.settings import EXPORT_PROJECT, NOW
@@ -129,7 +129,9 @@ def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def audit_points(spark: SparkSession, folder: str) -> DataFrame:
     """Which outgoing points the service would refuse as too old, too far ahead or too close together."""
     audited = points.audit_points(_prepared_points(spark, folder).where("reason IS NULL"), NOW, ["point_id"])
-    return audited.selectExpr("point_id", "time_unix_nano", "previous_time_unix_nano", "too_old", "too_new", "too_close")
+    return audited.selectExpr(
+        "point_id", "time_unix_nano", "previous_time_unix_nano", "too_old", "too_new", "too_close"
+    )
 
 
 def metric_descriptors(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,4 +298,6 @@ def send_with_lost_answers(spark: SparkSession, folder: str) -> DataFrame:
             arrivals="coalesce(arrivals, 0)",
         )
 
-    return union_all([rehearse("log", "row_id", _planned_logs, 0.6), rehearse("metric", "point_id", _planned_points, 0.2)])
+    return union_all(
+        [rehearse("log", "row_id", _planned_logs, 0.6), rehearse("metric", "point_id", _planned_points, 0.2)]
+    )

@@ -181,7 +181,8 @@ LOG_ROUND_TRIP = statement(
 
 
 def _sent_label(label: str) -> str:
-    return f"""coalesce(resource_labels ->> '$."{label}"', metric_labels ->> '$."{label}"') AS {label.replace(".", "_")}"""
+    return f"""coalesce(resource_labels ->> '$."{label}"', metric_labels ->> '$."{label}"')
+        AS {label.replace(".", "_")}"""
 
 
 METRIC_ROUND_TRIP = statement(

@@ -50,7 +50,8 @@ def log_resource_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_http_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The sixteen typed attributes of each entry that describes an HTTP request."""
-    requests = _fields(spark, folder, "is_request", *map(logs.column_name, logs.HTTP_ATTRIBUTES))
+    raw = logs.possibly_with(_entries(spark, folder).select("entry_id", "entry"), "httpRequest")
+    requests = entry_fields(raw, "is_request", *map(logs.column_name, logs.HTTP_ATTRIBUTES))
     return requests.where("is_request").drop("is_request")
 
 
@@ -75,7 +76,8 @@ def scoped_log_window(spark: SparkSession, folder: str) -> DataFrame:
         "billingAccounts/00A0A0-00B0B0-00C0C0",
     ]
     entries = _fields(spark, folder, "resource_name", "log_id", "time_unix_nano", "service_name")
-    return filters.time_window(filters.in_scope(entries, resource_names=parents), "-1d", "2024-01-30T18:00:00-05:00", NOW)
+    in_scope = filters.in_scope(entries, resource_names=parents)
+    return filters.time_window(in_scope, "-1d", "2024-01-30T18:00:00-05:00", NOW)
 
 
 def filter_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +99,8 @@ def log_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def server_errors_by_method(spark: SparkSession, folder: str) -> DataFrame:
     """Server errors by the log attribute ``http.request.method``."""
-    entries = logs.ENTRY_FORMAT.table(_entries(spark, folder), "entry", ["http_response_status_code", "log_attributes"])
+    raw = logs.possibly_with(_entries(spark, folder), "httpRequest")
+    entries = logs.ENTRY_FORMAT.table(raw, "entry", ["http_response_status_code", "log_attributes"])
     failed = entries.where(log_reports.IS_SERVER_ERROR)
     return attributes.attribute_counts(failed, "http.request.method", strings_only=True).toDF("method", "entries")
 
@@ -107,8 +110,9 @@ def union_provider_errors(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     own = extend(logs.normalize_logs(archive.table("log_entries")), provider=quote(schemas.PROVIDER))
     tables = [extend(own, source_id="entry_id"), extend(archive.stored("otlp_logs"), source_id="row_id")]
+    together = union_telemetry(schemas.LOGS, tables, keep=["provider", "source_id"])
     return select(
-        union_telemetry(schemas.LOGS, tables, keep=["provider", "source_id"]).where(f"severity_number >= {severity.ERROR}"),
+        together.where(f"severity_number >= {severity.ERROR}"),
         *("provider", "source_id", "time_unix_nano", "service_name", "severity_number", "severity_text"),
         *("trace_id", "body"),
         is_fatal=f"severity_number >= {severity.FATAL}",

@@ -119,9 +119,11 @@ UNION_PROVIDER_ERRORS = statement(
 
 SERVICE_HTTP_HEALTH = statement(
     _REQUESTS,
-    f"""SELECT parent, service_name, hour_start, count(*) AS requests, count(*) FILTER (failed) AS server_errors,
+    """SELECT parent, service_name, hour_start, count(*) AS requests, count(*) FILTER (failed) AS server_errors,
         count(*) FILTER (failed) / count(*) AS error_ratio,
-        {", ".join(f"list_sort(list(latency))[(count(latency) * {p} + 99) // 100] AS p{p}_seconds" for p in (50, 95, 99))}
+        list_sort(list(latency))[(count(latency) * 50 + 99) // 100] AS p50_seconds,
+        list_sort(list(latency))[(count(latency) * 95 + 99) // 100] AS p95_seconds,
+        list_sort(list(latency))[(count(latency) * 99 + 99) // 100] AS p99_seconds
     FROM requests GROUP BY parent, service_name, hour_start""",
 )
 

@@ -35,7 +35,8 @@ STREAM_ERROR_BURSTS = statement(
         WHERE severity_number >= 17 AND time_unix_nano IS NOT NULL))""",
     """SELECT parent, service_name, min(time_unix_nano) AS start_time_unix_nano,
         max(time_unix_nano) AS end_time_unix_nano, count(*) AS errors
-    FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY parent, service_name ORDER BY coarse) AS run FROM marked)
+    FROM (
+        SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY parent, service_name ORDER BY coarse) AS run FROM marked)
     GROUP BY parent, service_name, run HAVING count(*) >= 3""",
 )
 

@@ -39,7 +39,8 @@ def _path(names: tuple[str, ...]) -> str:
 
 
 def _typed(types: str, document: str, names: tuple[str, ...], extract: str = "json_extract_string") -> str:
-    return f"(CASE WHEN json_type({document}, {_path(names)}) IN ({types}) THEN {extract}({document}, {_path(names)}) END)"
+    member = f"({document}, {_path(names)})"
+    return f"(CASE WHEN json_type{member} IN ({types}) THEN {extract}{member} END)"
 
 
 def string(*names: str, of: str = "doc") -> str:
@@ -78,7 +79,8 @@ def members(document: str) -> str:
 
 
 def string_members(document: str) -> str:
-    return f"[{{'key': m.key, 'value': m.value ->> '$'}} FOR m IN {members(document)} IF json_type(m.value) = 'VARCHAR']"
+    return f"""[{{'key': m.key, 'value': m.value ->> '$'}} FOR m IN {members(document)}
+        IF json_type(m.value) = 'VARCHAR']"""
 
 
 def first_holders(pairs: str) -> str:
@@ -148,6 +150,7 @@ def _snake_labels(*names: str) -> str:
 
 _PROTOCOL = string("httpRequest", "protocol")
 _HAS_VERSION = f"strpos({_PROTOCOL}, '/') BETWEEN 1 AND length({_PROTOCOL}) - 1"
+_PROTOCOL_NAME = f"if({_HAS_VERSION}, split_part({_PROTOCOL}, '/', 1), {_PROTOCOL})"
 
 HTTP_ATTRIBUTES = {
     "http.request.method": filled("httpRequest", "requestMethod"),
@@ -163,7 +166,7 @@ HTTP_ATTRIBUTES = {
     "http.request.server.duration": (
         f"TRY_CAST(regexp_extract({string('httpRequest', 'latency')}, '^([-+.0-9eE]+)s$', 1) AS DOUBLE)"
     ),
-    "network.protocol.name": f"nullif({lower(f"if({_HAS_VERSION}, split_part({_PROTOCOL}, '/', 1), {_PROTOCOL})")}, '')",
+    "network.protocol.name": f"nullif({lower(_PROTOCOL_NAME)}, '')",
     "network.protocol.version": f"if({_HAS_VERSION}, substr({_PROTOCOL}, strpos({_PROTOCOL}, '/') + 1), NULL)",
     "gcp.cache.lookup": boolean("httpRequest", "cacheLookup"),
     "gcp.cache.hit": boolean("httpRequest", "cacheHit"),
@@ -277,7 +280,8 @@ def points_of(documents: str, record_key: str) -> str:
     FROM ({documents}) WHERE doc IS NOT NULL),
 all_points AS (
     SELECT *, CASE WHEN time_unix_nano IS NULL THEN 'end_time'
-        WHEN {string("interval", "startTime", of="point")} IS NOT NULL AND start_time_unix_nano IS NULL THEN 'start_time'
+        WHEN {string("interval", "startTime", of="point")} IS NOT NULL AND start_time_unix_nano IS NULL
+            THEN 'start_time'
         WHEN int_value IS NULL AND double_value IS NULL THEN 'value' END AS flaw
     FROM (
         SELECT *, {nanos(string("interval", "endTime", of="point"))} AS time_unix_nano,
@@ -291,7 +295,9 @@ all_points AS (
 points AS (SELECT * FROM all_points WHERE name IS NOT NULL QUALIFY count(flaw) OVER (PARTITION BY {record_key}) = 0)"""
 
 
-POINTS = points_of(f"SELECT record_id, project, fetched_at, {unbroken('series')} AS doc FROM metric_series", "record_id")
+POINTS = points_of(
+    f"SELECT record_id, project, fetched_at, {unbroken('series')} AS doc FROM metric_series", "record_id"
+)
 
 MERGED_POINTS = f"""{POINTS}, merged_points AS (
     SELECT * FROM points
@@ -445,9 +451,10 @@ def outgoing_points_of(rows: str, kept: str) -> str:
         if(double_value IS NULL, int_value::VARCHAR, NULL) AS int64_value, double_value
     FROM (
         SELECT *,
-            if(contains({name}, '/') AND split_part({name}, '/', 1) LIKE '%.googleapis.com', '', 'custom.googleapis.com/')
-                || {name} AS qualified,
-            coalesce(strlen(qualified) <= 200 AND regexp_full_match(qualified, '{element}(/{element})*'), false) AS legal,
+            if(contains({name}, '/') AND split_part({name}, '/', 1) LIKE '%.googleapis.com',
+                '', 'custom.googleapis.com/') || {name} AS qualified,
+            coalesce(strlen(qualified) <= 200 AND regexp_full_match(qualified, '{element}(/{element})*'), false)
+                AS legal,
             coalesce(nullif({upper(trimmed("metric_kind"))}, ''), 'GAUGE') AS kind,
             [{{'key': {lower(r"regexp_replace(x.key, '^gcp\.label\.', '')")},
                 'value': if(json_type(x.value) = 'VARCHAR', x.value ->> '$', x.value::VARCHAR)}}

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard import schemas
-from signalyard.functions.sql import select
+from signalyard.functions.sql import aggregate, select
 from signalyard.operators import alerts, attributes, graph, metrics, service_health, topology
 from signalyard.operators.filters import time_window
 from signalyard.operators.logs import distinct_entries
-from signalyard.operators.ordered import aggregate
 from signalyard.operators.union import service_calls, union_all, union_telemetry
 from signalyard.plans.settings import NODE_NAMING, NOW
 from signalyard.sources import readers

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from signalyard.functions.sql import extend, quote, select
+from signalyard.functions.sql import aggregate, extend, quote, select
 from signalyard.operators.joins import lookup_join
-from signalyard.operators.ordered import aggregate, with_row_number
+from signalyard.operators.ordered import with_row_number
 from signalyard.sinks.log_entries import ENTRY_JSON
 from signalyard.sinks.points import EXPORT_SERIES_KEY, SERIES_JSON
 from signalyard.workspace import checkpoint_and_count

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 
 from signalyard.functions.json import fields_json
 from signalyard.functions.severity import canonical_severity
-from signalyard.functions.sql import extend, quote, select
+from signalyard.functions.sql import aggregate, extend, quote, select
 from signalyard.functions.time import period_end
 from signalyard.operators.filters import between
 from signalyard.operators.logs import LABEL_PREFIX, distinct_entries
 from signalyard.operators.metrics import label_map
-from signalyard.operators.ordered import aggregate
 from signalyard.sinks.points import EXPORT_SERIES_KEY, MAX_AGE, MAX_LEAD
 
 

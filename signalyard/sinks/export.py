@@ -16,8 +16,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from signalyard.functions.sql import extend, identifier
-from signalyard.operators.ordered import aggregate, cap_rows, last_per_key
+from signalyard.functions.sql import aggregate, extend, identifier
+from signalyard.operators.ordered import cap_rows, last_per_key
 from signalyard.operators.union import union_all
 from signalyard.sinks import batching, log_entries, points
 from signalyard.sinks.delivery import JOURNAL_SCHEMA, PENDING, Courier, Destination

@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 
 from signalyard.functions import text
 from signalyard.functions.json import Json, fields_json, first_wins, json_string, label_text, merged_json, nested_json
-from signalyard.functions.sql import extend, extend_once, first_match, identifier, one_of, quote, select, struct
+from signalyard.functions.sql import (
+    aggregate,
+    extend,
+    extend_once,
+    first_match,
+    identifier,
+    one_of,
+    quote,
+    select,
+    struct,
+)
 from signalyard.functions.time import format_nanos, shifted
 from signalyard.instants import HOUR, MINUTE, SECOND
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.logs import LABEL_PREFIX
 from signalyard.operators.metrics import SERVICE_LABELS, is_finite
-from signalyard.operators.ordered import aggregate, first_per_key, with_preceding
+from signalyard.operators.ordered import first_per_key, max_before, with_running
 from signalyard.operators.records import fail_on_bad_rows
 from signalyard.sinks import conform
 from signalyard.sinks.conform import ATTRIBUTES, RESOURCE, is_broken
@@ -130,7 +140,7 @@ def audit_points(points: DataFrame, now: int, tiebreak: Sequence[str] = ()) -> D
     order = ["time_unix_nano", *tiebreak]
     timed = points.select(*order, *EXPORT_SERIES_KEY)
     return extend(
-        with_preceding(timed, EXPORT_SERIES_KEY, order, previous_time_unix_nano=("max", "time_unix_nano")),
+        with_running(timed, EXPORT_SERIES_KEY, order, previous_time_unix_nano=max_before("time_unix_nano")),
         too_old=f"time_unix_nano < {now - MAX_AGE}",
         too_new=f"time_unix_nano > {now + MAX_LEAD}",
         too_close=f"time_unix_nano < {shifted('previous_time_unix_nano', MIN_SPACING)} IS TRUE",

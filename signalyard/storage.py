@@ -116,7 +116,9 @@ class StoredTable:
         if load not in commit.loads:
             self._write(commit, self._partitioned(rows, partition), load, replaced=())
 
-    def merge(self, rows: DataFrame, load: str, partition: str | ByKey, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, rows: DataFrame, load: str, partition: str | ByKey, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Replace the partitions that ``rows`` fall into by ``combine`` of their old rows and the new ones.
 
         Other partitions are neither read nor written, so a load costs in proportion to what it touches.

@@ -17,7 +17,8 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, file_format: str
     A backlog is worked off in batches whose size suits the cluster.
     """
     reader = spark.readStream.schema(schemas.ddl(schemas.ARCHIVE[table])).format(file_format)
-    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism).load(inbox)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes).load(inbox)
 
 
 def for_each_batch(stream: DataFrame, folder: str, take: Callable[[DataFrame, str], None]) -> DataStreamWriter:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from signalyard.functions.severity import IS_ERROR
-from signalyard.functions.sql import extend, select
+from signalyard.functions.sql import aggregate, extend, select
 from signalyard.functions.time import floor_div, window_start
 from signalyard.instants import MINUTE
 from signalyard.operators import loads
 from signalyard.operators.logs import COPY_KEY, HAS_COPY_KEY, entry_fields
-from signalyard.operators.ordered import aggregate
 from signalyard.storage import ByKey
 from signalyard.streaming.arrivals import for_each_batch, output_table
 

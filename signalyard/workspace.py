@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -39,19 +40,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default in the shared folder, and return that table.
+
+    A loop that joins a result with itself needs this rather than a checkpoint. A checkpoint keeps the planner's size
+    estimate, which such a loop squares at every step until computing it takes longer than the job.
+    """
+    path = path or new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
     """Like :func:`checkpoint`, also computing ``aggregates`` over the rows in the same pass."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
-    return stored, Row(**observation.get)
+    return _keep_and_measure(checkpoint, rows, aggregates)
+
+
+def write_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+    """Like :func:`write_table`, also computing ``aggregates`` over the rows in the same pass."""
+    return _keep_and_measure(write_table, rows, aggregates)
 
 
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = checkpoint_and_measure(rows, size="count(*)")
-    return stored, measured.size
+    kept, measured = checkpoint_and_measure(rows, size="count(*)")
+    return kept, measured.size
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _keep_and_measure(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict
+) -> tuple[DataFrame, Row]:
+    observation = Observation()
+    kept = keep(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
+    return kept, Row(**observation.get)

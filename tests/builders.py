@@ -29,7 +29,9 @@ def moment(seconds_ago: float) -> datetime:
 
 
 def _arrow(ddl: str, rows: list[dict]) -> pa.Table:
-    stored = [{name: json.dumps(value) if isinstance(value, dict) else value for name, value in row.items()} for row in rows]
+    stored = [
+        {name: json.dumps(value) if isinstance(value, dict) else value for name, value in row.items()} for row in rows
+    ]
     return pa.Table.from_pylist(stored, to_arrow_schema(StructType.fromDDL(ddl)))
 
 
@@ -43,7 +45,14 @@ def frame(spark: SparkSession, ddl: str, rows: list[dict] | list[tuple]) -> Data
 def _completed(table: str, rows: list) -> list[dict]:
     """Rows of an archive table with the never-null columns filled in."""
     first = next(iter(schemas.ARCHIVE[table]))
-    defaults = {"parent": "projects/p", "project": "p", "provider": "other", "host": "h", "scan_id": 1, "kind": "entries"}
+    defaults = {
+        "parent": "projects/p",
+        "project": "p",
+        "provider": "other",
+        "host": "h",
+        "scan_id": 1,
+        "kind": "entries",
+    }
     return [
         ({first: number} if first.endswith("_id") else {})
         | defaults
@@ -66,11 +75,15 @@ def raw(spark: SparkSession, table: str, *records: dict | str | bytes | None) ->
 def write_archive(folder: Path, **tables: list[dict]) -> Path:
     """An archive with the given rows; the other tables are empty."""
     for table, schema in schemas.ARCHIVE.items():
-        pq.write_table(_arrow(schemas.ddl(schema), _completed(table, tables.get(table, []))), folder / f"{table}.parquet")
+        pq.write_table(
+            _arrow(schemas.ddl(schema), _completed(table, tables.get(table, []))), folder / f"{table}.parquet"
+        )
     return folder
 
 
-def series(name: str, *points: tuple, kind: str = "GAUGE", labels: dict | None = None, resource: dict | None = None) -> dict:
+def series(
+    name: str, *points: tuple, kind: str = "GAUGE", labels: dict | None = None, resource: dict | None = None
+) -> dict:
     """A raw time series from ``(end, value)`` or ``(end, value, start)``, with times in seconds before now."""
     listed = [
         {
@@ -111,14 +124,20 @@ def _properties(properties: dict) -> bytes:
     return b"".join(field(1, field(1, key) + field(2, _value(value))) for key, value in properties.items())
 
 
-def node(node_id: str, labels: tuple[str, ...] = (SERVICE,), properties: dict | None = None, extra: bytes = b"") -> bytes:
+def node(
+    node_id: str, labels: tuple[str, ...] = (SERVICE,), properties: dict | None = None, extra: bytes = b""
+) -> bytes:
     listed = b"".join(field(5, label) for label in labels)
     return field(1, field(3, _properties(properties or {})) + field(4, node_id) + listed + extra)
 
 
-def edge(source: str, target: str, kind: str = TRAFFIC, properties: dict | None = None, labels: tuple[str, ...] = ()) -> bytes:
+def edge(
+    source: str, target: str, kind: str = TRAFFIC, properties: dict | None = None, labels: tuple[str, ...] = ()
+) -> bytes:
     ends = field(6, source) + field(7, target) + field(8, kind)
-    return field(2, field(5, _properties(properties or {})) + ends + b"".join(field(9, field(1, text)) for text in labels))
+    return field(
+        2, field(5, _properties(properties or {})) + ends + b"".join(field(9, field(1, text)) for text in labels)
+    )
 
 
 def snapshot(*elements: bytes) -> bytes:

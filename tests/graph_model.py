@@ -71,7 +71,11 @@ def snapshots(archive: Path) -> list[Snapshot]:
         try:
             parts = [_fields(part) for part in _fields(row.pop("content"))[1]]
             nodes = [
-                {"id": _text(node[4]), "labels": [label.decode() for label in node[5]], "properties": _properties(node[3])}
+                {
+                    "id": _text(node[4]),
+                    "labels": [label.decode() for label in node[5]],
+                    "properties": _properties(node[3]),
+                }
                 for node in (_fields(raw) for part in parts for raw in part[1])
             ]
             edges = [
@@ -116,7 +120,9 @@ def page_rank(edges: Edges) -> dict[str, float]:
     nodes = nodes_of(edges)
     links = np.array([[(source, target) in edges for source in nodes] for target in nodes], float)
     links[:, links.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * links / links.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * links / links.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     return dict(zip(nodes, scores, strict=True))
 
 

@@ -31,11 +31,13 @@ TIMES = [
 
 def _spoil(record: dict, draw: random.Random, share: float = 0.06) -> dict:
     """The record with a few members, at any depth, dropped or given a wrong type."""
-    return {
-        name: draw.choice(WRONG_TYPES) if draw.random() < share else _spoil(value, draw) if isinstance(value, dict) else value
-        for name, value in record.items()
-        if draw.random() >= share
-    }
+
+    def changed(value):
+        if draw.random() < share:
+            return draw.choice(WRONG_TYPES)
+        return _spoil(value, draw) if isinstance(value, dict) else value
+
+    return {name: changed(value) for name, value in record.items() if draw.random() >= share}
 
 
 def _entry(draw: random.Random) -> dict:
@@ -87,13 +89,26 @@ def _series(draw: random.Random) -> dict:
     name, kind = pick([(CPU_METRIC, "GAUGE"), (DISK_METRIC, "GAUGE"), (REQUEST_METRIC, pick(["DELTA", "CUMULATIVE"]))])
     newest, step = pick([-300, 0, 900, 3600, 84_000, 88_200]), pick([300, 300, 900, 1200])
     values = [0.85, 0.9, 0.95, 0.81, 0.8, 0.1, 7, 40, "NaN", "-Infinity", "2.5"]
-    points = [(newest + step * at, pick(values), *pick([(), (200_000,), (200_000,), (150_000,)])) for at in range(pick([0, 3, 14]))]
-    labels = pick([{"response_class": "5xx", "service.name": "api"}, {"service.name": "api", "response_class": "5xx", "n": 1}, {}])
+    points = [
+        (newest + step * at, pick(values), *pick([(), (200_000,), (200_000,), (150_000,)]))
+        for at in range(pick([0, 3, 14]))
+    ]
+    labels = pick(
+        [{"response_class": "5xx", "service.name": "api"}, {"service.name": "api", "response_class": "5xx", "n": 1}, {}]
+    )
     record = series(name, *points, *points[:1], kind=kind, labels=labels, resource=pick(RESOURCES[:2] * 3 + RESOURCES))
     if draw.random() < 0.1:
         good = {"interval": {"endTime": ago(0)}}
-        flawed = [good | {"value": {"int64Value": 7}}, good | {"value": {"int64Value": "7x", "doubleValue": 1}}, 5, None, []]
-        record["points"].append(pick([*flawed, {"interval": {"endTime": ago(0), "startTime": ""}, "value": {"doubleValue": 1}}]))
+        flawed = [
+            good | {"value": {"int64Value": 7}},
+            good | {"value": {"int64Value": "7x", "doubleValue": 1}},
+            5,
+            None,
+            [],
+        ]
+        record["points"].append(
+            pick([*flawed, {"interval": {"endTime": ago(0), "startTime": ""}, "value": {"doubleValue": 1}}])
+        )
     return _spoil(record, draw, 0.02)
 
 
@@ -105,9 +120,16 @@ def _incident(draw: random.Random) -> dict:
         pick(["openTime", "open_time"]): pick(TIMES),
         pick(["closeTime", "close_time", "other"]): pick(TIMES),
         pick(["summaryText", "summary_text"]): pick(TEXTS),
-        "policy": {"name": pick(["p1", "p1", "p1", "p2", "unknown", ""]), "displayName": 7, "display_name": pick(TEXTS)},
+        "policy": {
+            "name": pick(["p1", "p1", "p1", "p2", "unknown", ""]),
+            "displayName": 7,
+            "display_name": pick(TEXTS),
+        },
         "resource": pick(RESOURCES),
-        "metadata": {pick(["userLabels", "user_labels"]): {"service": "api", "z": [1], "a": pick(TEXTS)}, "systemLabels": {}},
+        "metadata": {
+            pick(["userLabels", "user_labels"]): {"service": "api", "z": [1], "a": pick(TEXTS)},
+            "systemLabels": {},
+        },
         "metric": {"type": "m", "labels": {"b": "1", "a": "2"}},
         "log": {"extracted_labels": {"k": False}},
     }
@@ -141,17 +163,31 @@ def pages(draw: random.Random, scans: int = 80) -> list[dict]:
             items = [makers[kind](draw) if draw.random() < 0.95 else "stray" for _ in range(draw.randrange(5))]
             body = {draw.choice(["nextPageToken"] * 9 + ["next_page_token"]): following}
             body |= draw.choice([{kind: items}] * 18 + [{}, {kind: draw.choice([None, "text", {}])}])
-            failures = draw.choice([[]] * 20 + [[503], [401], [None, 429], [500] * 4 + [401], [500] * 5, [401, 401], [403]])
+            failures = draw.choice(
+                [[]] * 20 + [[503], [401], [None, 429], [500] * 4 + [401], [500] * 5, [401, 401], [403]]
+            )
             for status in [*failures, 200, *draw.choice([[]] * 9 + [[200]])]:
                 text = draw.choice(BROKEN) if draw.random() < 0.02 else json.dumps(body)
                 rows.append({"scan_id": scan_id, "kind": kind, "page_token": token, "status": status, "body": text})
-    return [*rows, {"scan_id": scans, "page_token": "stray", "status": 200, "body": "{}"}, {"scan_id": scans + 1, "status": 503}]
+    at_every_time = {"entries": [{"severity": "ERROR", "timestamp": time} for time in TIMES]}
+    return [
+        *rows,
+        {"scan_id": scans, "page_token": "stray", "status": 200, "body": "{}"},
+        {"scan_id": scans + 1, "status": 503},
+        {"scan_id": scans + 2, "status": 200, "body": at_every_time},
+    ]
 
 
 _RESOURCE_ATTRIBUTES = [
     *(None, None, "", {}),
     {"gcp.resource_type": "vm", "gcp.label.project_id": "other", "gcp.label.Zone": "a", "cloud.resource_id": "a/b%2Fc"},
-    {"gcp.resource_type": "", "gcp.label.": "x", "gcp.label.n": 1, "gcp.label.service.name": "r", "cloud.resource_id": 5},
+    {
+        "gcp.resource_type": "",
+        "gcp.label.": "x",
+        "gcp.label.n": 1,
+        "gcp.label.service.name": "r",
+        "cloud.resource_id": 5,
+    },
     {"gcp.label.service_name": 'from "resource"', "gcp.label.empty": ""},
 ]
 
@@ -159,7 +195,13 @@ _RESOURCE_ATTRIBUTES = [
 def _flat_log(draw: random.Random) -> dict:
     pick = draw.choice
     attributes = [
-        *(None, "", {}, {"log.record.uid": pick(["u1", "", 5])}, {"gcp.label.service_name": "x", "gcp.label.b": pick(TEXTS)}),
+        *(
+            None,
+            "",
+            {},
+            {"log.record.uid": pick(["u1", "", 5])},
+            {"gcp.label.service_name": "x", "gcp.label.b": pick(TEXTS)},
+        ),
         {"message": "own", "service": 5, "z": {"b": [1, None], "a": pick(TEXTS)}, "": ""},
     ]
     return {
@@ -191,7 +233,9 @@ def _flat_point(draw: random.Random) -> dict:
     ]
     bad_keys = [{"9lives": ""}, {"http-method": "x"}, {"": "x"}, {"k" * 101: "x"}, {"K": "x"}]
     bad_names = [None, " ", "a//b", "_a", "a!", "x" * 179, "é"]
-    time = pick([NOW, NOW + 4 * SECOND, NOW + 9 * SECOND, NOW - 25 * HOUR, NOW - 25 * HOUR - 1, NOW + 5 * MINUTE + 1, -1])
+    time = pick(
+        [NOW, NOW + 4 * SECOND, NOW + 9 * SECOND, NOW - 25 * HOUR, NOW - 25 * HOUR - 1, NOW + 5 * MINUTE + 1, -1]
+    )
     return {
         "time_unix_nano": pick([time] * 15 + [None]),
         "start_time_unix_nano": pick([None, time, time - 1, time - HOUR] * 3 + [time + 1]),
@@ -237,7 +281,9 @@ def tables() -> dict[str, list[dict]]:
 
     def records(column: str, make, count: int, arrival: str) -> list[dict]:
         made = [json.dumps(make(draw), ensure_ascii=at % 2 == 0, indent=at % 3 or None) for at in range(count)]
-        return [{column: text, arrival: moment(draw.randrange(12) * 300)} for text in [*made, *made[:20], "{}", *BROKEN]]
+        return [
+            {column: text, arrival: moment(draw.randrange(12) * 300)} for text in [*made, *made[:20], "{}", *BROKEN]
+        ]
 
     flat_logs = [_flat_log(draw) | {"row_id": row_id} for row_id in range(300)]
     return {

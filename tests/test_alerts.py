@@ -40,7 +40,12 @@ def test_an_incident_fills_the_incident_table(spark):
 
 def test_absent_policy_settings_differ_from_empty_ones(spark):
     policies = [
-        {"enabled": True, "conditions": [{}, {}], "notification_channels": ["a", 1, "a"], "documentation": {"content": "x"}},
+        {
+            "enabled": True,
+            "conditions": [{}, {}],
+            "notification_channels": ["a", 1, "a"],
+            "documentation": {"content": "x"},
+        },
         {"enabled": False, "conditions": [], "notificationChannels": []},
         {"enabled": "yes", "conditions": {}},
     ]
@@ -61,12 +66,16 @@ def test_the_latest_poll_decides_whether_an_incident_is_open(spark):
 def test_overlapping_incidents_fire_once(spark, any_group_size):
     spans = [(1000, 100), (900, 800), (850, 700), (50, None), (10, 20)]
     records = [
-        {"name": str(at), "policy": {"name": "noisy"}, "openTime": ago(opened)} | ({"closeTime": ago(closed), "state": "CLOSED"} if closed else {})
+        {"name": str(at), "policy": {"name": "noisy"}, "openTime": ago(opened)}
+        | ({"closeTime": ago(closed), "state": "CLOSED"} if closed else {})
         for at, (opened, closed) in enumerate(spans)
     ]
     policies = frame(spark, "policy_id STRING", [("silent",)])
-    noise = incident_reports.policy_noise(alerts.current_incidents(raw(spark, "alert_records", *records)), policies, NOW)
-    assert tuples(noise, "policy_id", "policy_found", "incidents", "open_incidents", "round(mean_close_seconds)", "firing_seconds") == [
+    noise = incident_reports.policy_noise(
+        alerts.current_incidents(raw(spark, "alert_records", *records)), policies, NOW
+    )
+    counts = ("policy_id", "policy_found", "incidents", "open_incidents")
+    assert tuples(noise, *counts, "round(mean_close_seconds)", "firing_seconds") == [
         ("noisy", False, 5, 1, 383, 950),
         ("silent", True, 0, 0, None, 0),
     ]

@@ -26,8 +26,14 @@ GRAPH = snapshot(edge("a", "b"), edge("b", "c"))
 def archive(spark, tmp_path_factory):
     folder = write_archive(
         tmp_path_factory.mktemp("catalog"),
-        log_entries=[*({"entry": entry} for entry in ENTRIES), {"entry": {"textPayload": "other"}, "parent": "folders/1"}],
-        metric_series=[{"series": series("m", (0, 1), (900, 2), (901, 3))}, {"series": series("m", (0, 4)), "project": "q"}],
+        log_entries=[
+            *({"entry": entry} for entry in ENTRIES),
+            {"entry": {"textPayload": "other"}, "parent": "folders/1"},
+        ],
+        metric_series=[
+            {"series": series("m", (0, 1), (900, 2), (901, 3))},
+            {"series": series("m", (0, 4)), "project": "q"},
+        ],
         alert_records=[{"alert": ALERT}],
         policy_records=[{"policy": POLICY}],
         topology_snapshots=[{"content": GRAPH}],
@@ -49,7 +55,8 @@ def test_attached_tables_can_be_joined_and_share_a_cap(spark, archive, service,
         assert spark.table(views[table]).columns == list(schema)
         assert len(tuples(spark.table(views[table]))) == 1
     assert len(service.requests()) == (4 if live else 0)
-    assert tuples(spark.sql("SELECT display_name FROM shop_alerts_open JOIN shop_alerts_policies USING (policy_id)")) == [("Disk",)]
+    found = tuples(spark.sql("SELECT display_name FROM shop_alerts_open JOIN shop_alerts_policies USING (policy_id)"))
+    assert found == [("Disk",)]
     assert tuples(spark.sql("SELECT body FROM shop_logs_entries WHERE severity_text = 'ERROR'")) == []
 
 
@@ -61,7 +68,10 @@ def test_log_options_narrow_only_the_logs_and_tables_are_read_only(spark, archiv
         spark.sql("INSERT INTO shop_alerts_open SELECT * FROM shop_alerts_open")
 
 
-@pytest.mark.parametrize("options", [{"bogus": 1}, {"max_rows": -1}, {"page_size": "9"}, {"start_time": "soon"}, {"project": ""}, {"PROJECT": "q"}])
+@pytest.mark.parametrize(
+    "options",
+    [{"bogus": 1}, {"max_rows": -1}, {"page_size": "9"}, {"start_time": "soon"}, {"project": ""}, {"PROJECT": "q"}],
+)
 def test_bad_options_are_refused(spark, archive, options):
     with pytest.raises(ValueError):
         attach(spark, "shop", archive, **({"project": "p"} | options))
@@ -111,7 +121,10 @@ def test_table_functions_take_named_arguments_with_defaults(spark, archive):
     }
     for call, expected in calls.items():
         assert tuples(spark.sql(f"SELECT {call}")) == [(value,) for value in expected]
-    widths = [len(spark.sql(f"SELECT * FROM scan_{name}('x')").columns) for name in ("logs", "metrics", "service_dependencies")]
+    widths = [
+        len(spark.sql(f"SELECT * FROM scan_{name}('x')").columns)
+        for name in ("logs", "metrics", "service_dependencies")
+    ]
     assert widths == [18, 17, 17]
 
     refused = {

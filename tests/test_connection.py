@@ -23,7 +23,10 @@ REQUEST = Request("GET", "https://service.example/path")
 
 def attempt(action: str, *script: int | str | Answer, retries: int = 4) -> SimpleNamespace:
     """Make one call against answers given as a status or a failure; once they run out, the service accepts."""
-    answers = [Answer(step) if isinstance(step, int) else Answer(None, failure=step) if isinstance(step, str) else step for step in script]
+    answers = [
+        Answer(step) if isinstance(step, int) else Answer(None, failure=step) if isinstance(step, str) else step
+        for step in script
+    ]
     seen = SimpleNamespace(waits=[], headers=[], scopes=[])
 
     def send(request: Request) -> Answer:
@@ -49,7 +52,9 @@ def test_advice_on_waiting_is_followed_within_bounds():
     assert attempt("read", Answer(429, retry_after=7), Answer(429, retry_after=900)).waits == [8, 60]
 
 
-@pytest.mark.parametrize(("script", "attempts"), [([500] * 5, 5), ([403], 1), ([302], 1), ([FATAL], 1), ([401, 401], 2)])
+@pytest.mark.parametrize(
+    ("script", "attempts"), [([500] * 5, 5), ([403], 1), ([302], 1), ([FATAL], 1), ([401, 401], 2)]
+)
 def test_reads_give_up(script, attempts):
     seen = attempt("read", *script)
     assert not seen.answer.ok and len(seen.headers) == attempts
@@ -74,7 +79,8 @@ def test_tokens_stay_out_of_reports():
 
 
 def test_an_endpoint_may_have_a_path():
-    assert Connection(logging_endpoint="https://proxy.example/logs/").url("logging", "/v2") == "https://proxy.example/logs/v2"
+    connection = Connection(logging_endpoint="https://proxy.example/logs/")
+    assert connection.url("logging", "/v2") == "https://proxy.example/logs/v2"
 
 
 def test_http_answers_are_passed_on_and_redirects_are_not_followed(monkeypatch):
@@ -89,7 +95,12 @@ def test_http_answers_are_passed_on_and_redirects_are_not_followed(monkeypatch):
 @pytest.mark.parametrize(
     ("error", "failure"),
     [
-        (requests.ConnectionError(urllib3.exceptions.MaxRetryError(None, "", urllib3.exceptions.NewConnectionError(None, ""))), UNSENT),
+        (
+            requests.ConnectionError(
+                urllib3.exceptions.MaxRetryError(None, "", urllib3.exceptions.NewConnectionError(None, ""))
+            ),
+            UNSENT,
+        ),
         (requests.ConnectionError(urllib3.exceptions.ProtocolError("reset")), LOST),
         (requests.ReadTimeout(), LOST),
         (requests.exceptions.SSLError("CERTIFICATE_VERIFY_FAILED"), FATAL),

@@ -27,7 +27,8 @@ def entries(sample):
 
 def requests(spark, count: int, **members: str):
     listed = ", ".join(f"'{name}', CAST({value} AS STRING)" for name, value in members.items())
-    entry = f"to_json(named_struct('timestamp', concat('2024-01-0', id % 3 + 1, ' 00:00:00'), 'httpRequest', named_struct({listed})))"
+    time = "concat('2024-01-0', id % 3 + 1, ' 00:00:00')"
+    entry = f"to_json(named_struct('timestamp', {time}, 'httpRequest', named_struct({listed})))"
     return spark.range(0, count, 1, 4).selectExpr("'projects/p' AS parent", f"{entry} AS entry")
 
 
@@ -38,7 +39,9 @@ def test_latency_quantiles_lie_near_their_rank(spark, sample, entries):
             latencies[entry["parent"]].append(entry["latency"])
             latencies[None].append(entry["latency"])
     estimated = tuples(jobs.approx_latency_quantiles(spark, str(sample)))
-    assert {parent: count for parent, count, *_ in estimated} == {parent: len(values) for parent, values in latencies.items()}
+    assert {parent: count for parent, count, *_ in estimated} == {
+        parent: len(values) for parent, values in latencies.items()
+    }
     for parent, count, *estimates in estimated:
         ordered = sorted(latencies[parent])
         for share, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
@@ -53,7 +56,8 @@ def test_distinct_callers_of_the_sample(spark, sample, entries):
             day = date.fromordinal(date(1970, 1, 1).toordinal() + entry["time_unix_nano"] // DAY)
             callers[entry["parent"], day].append(entry["caller"])
             callers[entry["parent"], None].append(entry["caller"])
-    assert {(parent, day): counts for parent, day, *counts in tuples(jobs.approx_distinct_callers(spark, str(sample)))} == {
+    estimated = tuples(jobs.approx_distinct_callers(spark, str(sample)))
+    assert {(parent, day): counts for parent, day, *counts in estimated} == {
         key: [len(seen), pytest.approx(len(set(seen)), rel=0.05)] for key, seen in callers.items()
     }
 
@@ -65,7 +69,8 @@ def test_daily_sketches_answer_any_range_of_days(spark):
 
 
 def test_frequent_urls_are_found_among_far_more_than_are_tracked(spark):
-    url = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 60 = 1 THEN 'warm' WHEN id % 300 = 2 THEN 'cool' ELSE CAST(id AS STRING) END"
+    url = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 60 = 1 THEN 'warm' WHEN id % 300 = 2 THEN 'cool'
+        ELSE CAST(id AS STRING) END"""
     found = tuples(sketches.frequent_urls(requests(spark, 90_000, requestUrl=url), share=0.01))
     assert found == [("hot", pytest.approx(30_000, abs=225), 90_000), ("warm", pytest.approx(1500, abs=225), 90_000)]
 
@@ -78,11 +83,9 @@ def test_frequent_urls_of_the_sample(spark, sample, entries):
 
 def test_severity_is_learned_well_enough_from_earlier_entries(spark, sample, entries):
     predictions = {row["entry_id"]: row for row in rows_of(jobs.infer_log_severity(spark, str(sample)))}
-    held_out = [
-        entry
-        for entry in entries
-        if entry["body"] and not (entry["severity_number"] and entry["time_unix_nano"] is not None and entry["time_unix_nano"] < LAST_DAY_START)
-    ]
+    timed = [entry for entry in entries if entry["severity_number"] and entry["time_unix_nano"] is not None]
+    examples = {entry["entry_id"] for entry in timed if entry["time_unix_nano"] < LAST_DAY_START}
+    held_out = [entry for entry in entries if entry["body"] and entry["entry_id"] not in examples]
     assert predictions.keys() == {entry["entry_id"] for entry in held_out}
     outcomes = Counter((row["actual_band"], row["predicted_band"]) for row in predictions.values())
     recalls = [outcomes[band, band] / sum(outcomes[band, other] for other in messages.BANDS) for band in messages.BANDS]
@@ -95,7 +98,8 @@ def test_a_rare_band_is_not_explained_away_and_unknown_text_is_low(spark):
     examples = frame(spark, "body STRING, band STRING", [("disk is fine", "low")] * 99 + [("disk is lost", "error")])
     unlabelled = frame(spark, "id INT, body STRING", list(enumerate(["DISK 7 lost", "fine", "unheard of", "42"])))
     for training, expected in [(examples, ["error", "low", "low", "low"]), (examples.limit(0), ["low"] * 4)]:
-        assert column(messages.predict_band(unlabelled, messages.train_severity_model(training)), "predicted_band") == expected
+        found = column(messages.predict_band(unlabelled, messages.train_severity_model(training)), "predicted_band")
+        assert found == expected
 
 
 def test_planted_templates_are_recovered(spark):
@@ -130,7 +134,10 @@ def test_the_sample_condenses_into_templates_that_fit_their_messages(spark, samp
     for row in rows:
         assert row["template_entries"] == sizes[row["template"]]
         patterns = [".+".join(map(re.escape, line.split(messages.WILDCARD))) for line in row["template"].split("\n")]
-        assert all(any(re.fullmatch(pattern, line) for pattern in patterns) for line in set(bodies[row["entry_id"]].split("\n")))
+        assert all(
+            any(re.fullmatch(pattern, line) for pattern in patterns)
+            for line in set(bodies[row["entry_id"]].split("\n"))
+        )
 
 
 def test_the_planted_cause_of_an_incident_ranks_first(spark):
@@ -138,10 +145,18 @@ def test_the_planted_cause_of_an_incident_ranks_first(spark):
         return f"//test/projects/p/services/{service}"
 
     links = [("web", "cart"), ("web", "search"), ("cart", "db"), ("client", "web")]
-    calm = [(service, NOW - minutes * MINUTE, 9) for service in ("web", "cart", "db", "search") for minutes in range(0, 2000, 5)]
+    calm = [
+        (service, NOW - minutes * MINUTE, 9)
+        for service in ("web", "cart", "db", "search")
+        for minutes in range(0, 2000, 5)
+    ]
     always_failing = [("search", NOW - minutes * MINUTE, 17) for minutes in range(0, 2000, 5)]
     surges = [(service, NOW - 65 * MINUTE, 17) for service in ("db", "client") for _ in range(20)]
-    queue = series("queue", *((minutes * 60, 500 if minutes == 70 else minutes % 3) for minutes in range(0, 2000, 10)), labels={"service.name": "db"})
+    queue = series(
+        "queue",
+        *((minutes * 60, 500 if minutes == 70 else minutes % 3) for minutes in range(0, 2000, 10)),
+        labels={"service.name": "db"},
+    )
     ranked = service_health.root_causes(
         frame(spark, "source_id STRING, target_id STRING", [tuple(map(node_id, link)) for link in links]),
         frame(
@@ -149,7 +164,11 @@ def test_the_planted_cause_of_an_incident_ranks_first(spark):
             "alert_name STRING, project STRING, service_name STRING, opened_at TIMESTAMP",
             [("outage", "p", "web", moment(3600)), ("unexplained", "p", "web", moment(60_000))],
         ),
-        frame(spark, "service_name STRING, time_unix_nano BIGINT, severity_number INT", calm + always_failing + surges).selectExpr("*", "'projects/p' AS parent"),
+        frame(
+            spark,
+            "parent STRING, service_name STRING, time_unix_nano BIGINT, severity_number INT",
+            [("projects/p", *entry) for entry in calm + always_failing + surges],
+        ),
         metrics.samples(raw(spark, "metric_series", queue)),
         NodeNaming("//test"),
     )
@@ -164,4 +183,5 @@ def test_each_sample_incident_has_its_suspects_in_order(spark, sample):
         by_incident[name].append((rank, score))
     assert by_incident
     for suspects in by_incident.values():
-        assert suspects == list(enumerate(sorted((score for _, score in suspects), reverse=True), 1)) and len(suspects) <= 5
+        assert suspects == list(enumerate(sorted((score for _, score in suspects), reverse=True), 1))
+        assert len(suspects) <= 5

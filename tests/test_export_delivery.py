@@ -31,7 +31,8 @@ def test_logs_are_sent_once_however_often_the_receipts_are_read(spark, tmp_path)
 
     requests = service.requests()
     assert {request["url"] for request in requests} == {"https://logging.googleapis.com/v2/entries:write"}
-    assert [(len(request["body"]["entries"]), request["body"]["partialSuccess"]) for request in requests] == [(1000, False), (1, False)]
+    found = [(len(request["body"]["entries"]), request["body"]["partialSuccess"]) for request in requests]
+    assert found == [(1000, False), (1, False)]
     sent = [(entry["insertId"], request["key"]) for request in requests for entry in request["body"]["entries"]]
     assert tuples(receipts, "insert_id", "request_id") == sorted(sent)
 
@@ -44,29 +45,48 @@ def test_one_bad_row_stops_everything_before_the_first_write(spark, tmp_path):
         send_logs(*arguments, keep=["id"])
     assert service.requests() == []
     receipts = send_logs(*arguments, keep=["id"], quarantine=True)
-    assert tuples(receipts, "id", "status", "reason", "request_id") == [(1, "ok", None, "0-1"), (2, "rejected", "log_attributes", None)]
+    assert tuples(receipts, "id", "status", "reason", "request_id") == [
+        (1, "ok", None, "0-1"),
+        (2, "rejected", "log_attributes", None),
+    ]
     with pytest.raises(FileExistsError):
         send_logs(*arguments)
 
 
 def test_repeated_series_are_spread_over_requests_in_time_order(spark, tmp_path):
     service = Scripted(tmp_path / "service", lambda request: {})
-    rows = frame(spark, "name STRING, int_value INT, timestamp INT", [(name, at, at) for name, at in zip("aaabb", [3, 1, 2, 2, 1], strict=True)])
+    rows = frame(
+        spark,
+        "name STRING, int_value INT, timestamp INT",
+        [(name, at, at) for name, at in zip("aaabb", [3, 1, 2, 2, 1], strict=True)],
+    )
     send_metrics(rows, "sink", Connection(service), str(tmp_path / "export"))
-    assert {request["url"] for request in service.requests()} == {"https://monitoring.googleapis.com/v3/projects/sink/timeSeries"}
+    assert {request["url"] for request in service.requests()} == {
+        "https://monitoring.googleapis.com/v3/projects/sink/timeSeries"
+    }
     assert [
-        [item["metric"]["type"][-1] + item["points"][0]["value"]["int64Value"] for item in request["body"]["timeSeries"]]
+        [
+            item["metric"]["type"][-1] + item["points"][0]["value"]["int64Value"]
+            for item in request["body"]["timeSeries"]
+        ]
         for request in service.requests()
     ] == [["a1", "b1"], ["a2", "b2"], ["a3"]]
 
 
 def test_only_requests_that_certainly_had_no_effect_are_sent_again(spark, tmp_path):
-    failures = {"0-2": Answer(503), "0-3": Answer(None, failure=LOST), "0-4": Answer(400, b"too old"), "0-6": Answer(429)}
+    failures = {
+        "0-2": Answer(503),
+        "0-3": Answer(None, failure=LOST),
+        "0-4": Answer(400, b"too old"),
+        "0-6": Answer(429),
+    }
     failing = Scripted(tmp_path / "first", lambda request: failures.get(request.key, {}))
     folder = str(tmp_path / "export")
     with pytest.raises(ExportError, match="4 requests"):
         send_metrics(one_series(spark, 7), "sink", Connection(failing, wait=lambda seconds: None), folder, keep=["id"])
-    assert [request["key"] for request in failing.requests()] == [f"0-{number}" for number in (1, 2, 3, 4, 5, 6, 6, 6, 6, 6)]
+    assert [request["key"] for request in failing.requests()] == [
+        f"0-{number}" for number in (1, 2, 3, 4, 5, 6, 6, 6, 6, 6)
+    ]
     export = Export(spark, folder)
     assert column(export.receipts(), "status") == ["ok", "unknown", "unknown", "refused", "ok", "pending", "pending"]
 
@@ -101,7 +121,9 @@ def test_a_task_that_dies_repeats_only_the_request_under_way(tmp_path):
             raise SystemExit
         return Answer(200)
 
-    courier = Courier(Destination("entries", "sink"), Connection(SimpleNamespace(send=send)), Patience(), f"file:{tmp_path}", 1, 3)
+    courier = Courier(
+        Destination("entries", "sink"), Connection(SimpleNamespace(send=send)), Patience(), f"file:{tmp_path}", 1, 3
+    )
     queue = [{"lane": 0, "request_no": number, "body": b"{}"} for number in (1, 2, 3, 4)]
     with pytest.raises(SystemExit):
         list(courier(iter(queue)))

@@ -33,7 +33,13 @@ def test_columns_win_over_attributes_of_the_same_name(spark):
         "trace_id": "t",
         "flags": 1,
         "resource_attributes": {"gcp.resource_type": "vm", "gcp.label.project_id": "own", "cloud.resource_id": "a/b"},
-        "log_attributes": {"log.record.uid": "u", "gcp.label.service_name": "own", "gcp.label.team": "x", "try": 3, "message": "own"},
+        "log_attributes": {
+            "log.record.uid": "u",
+            "gcp.label.service_name": "own",
+            "gcp.label.team": "x",
+            "try": 3,
+            "message": "own",
+        },
     }
     ddl = ", ".join(f"{name} {'BIGINT' if isinstance(value, int) else 'STRING'}" for name, value in row.items())
     assert entries(frame(spark, ddl, [row])) == [
@@ -93,7 +99,9 @@ def test_generated_ids_are_distinct_and_the_same_on_every_run(spark, any_group_s
 
 def test_metric_names_are_qualified_or_refused_but_never_rewritten(spark):
     names = {" web.hits\t": "custom.googleapis.com/web.hits", "work.googleapis.com/hits": "work.googleapis.com/hits"}
-    names |= {"x" * 178: "custom.googleapis.com/" + "x" * 178} | dict.fromkeys(["a!", "a//b", "a/_b", "x" * 179, "", "a\nb"])
+    names |= {"x" * 178: "custom.googleapis.com/" + "x" * 178} | dict.fromkeys(
+        ["a!", "a//b", "a/_b", "x" * 179, "", "a\nb"]
+    )
     table = frame(spark, "id INT, metric STRING", list(enumerate(names)))
     assert column(points.prepare_points(table, "sink", ["id"], quarantine=True), "metric_type") == list(names.values())
 
@@ -124,9 +132,14 @@ def test_a_table_without_a_name_column_or_a_destination_is_refused(spark):
 
 
 def test_a_gauge_has_no_start_and_an_integer_is_a_string(spark):
-    ddl = "name STRING, metric_kind STRING, double_value DOUBLE, int_value BIGINT, start_time INT, end_time INT, attributes STRING"
-    table = frame(spark, ddl, [("a", None, 42.5, 1, 1000, 2000, {"N": 3}), ("b", "CUMULATIVE", None, 2**63 - 1, 1000, 2000, None)])
-    gauge, counter = (json.loads(text) for (text,) in tuples(select(points.prepare_points(table, "sink"), item=points.SERIES_JSON)))
+    ddl = """name STRING, metric_kind STRING, double_value DOUBLE, int_value BIGINT, start_time INT, end_time INT,
+        attributes STRING"""
+    table = frame(
+        spark, ddl, [("a", None, 42.5, 1, 1000, 2000, {"N": 3}), ("b", "CUMULATIVE", None, 2**63 - 1, 1000, 2000, None)]
+    )
+    gauge, counter = (
+        json.loads(text) for (text,) in tuples(select(points.prepare_points(table, "sink"), item=points.SERIES_JSON))
+    )
     assert gauge == {
         "metric": {"type": "custom.googleapis.com/a", "labels": {"n": "3"}},
         "resource": {"type": "global", "labels": {"project_id": "sink"}},
@@ -138,10 +151,14 @@ def test_a_gauge_has_no_start_and_an_integer_is_a_string(spark):
     assert counter["points"] == [{"interval": interval, "value": {"int64Value": "9223372036854775807"}}]
 
 
-def assert_packed_greedily(rows: list[dict], max_entries: int = batching.MAX_ENTRIES, max_bytes: int = batching.MAX_ESTIMATED_BYTES):
+def assert_packed_greedily(
+    rows: list[dict], max_entries: int = batching.MAX_ENTRIES, max_bytes: int = batching.MAX_ESTIMATED_BYTES
+):
     for lane in {row["lane"] for row in rows}:
         request_no, sizes = 1, []
-        for row in sorted((row for row in rows if row["lane"] == lane), key=lambda row: (row["row_id"], row["request_no"])):
+        for row in sorted(
+            (row for row in rows if row["lane"] == lane), key=lambda row: (row["row_id"], row["request_no"])
+        ):
             if sizes and (len(sizes) == max_entries or sum(sizes) + row["estimated_bytes"] > max_bytes):
                 request_no, sizes = request_no + 1, []
             sizes.append(row["estimated_bytes"])
@@ -179,7 +196,9 @@ def test_metric_requests_keep_series_apart_in_order_and_full(spark, set_conf):
         requests = Counter(row["request_no"] for row in sent)
         assert sorted(requests) == list(range(1, len(requests) + 1)) and max(requests.values()) <= 8
         assert len(requests) <= max(row["series_seq"] for row in sent) + len(sent) / 8
-        assert {(row["request_no"], row["slot"]) for row in sent} == {(no, slot) for no, size in requests.items() for slot in range(size)}
+        assert {(row["request_no"], row["slot"]) for row in sent} == {
+            (no, slot) for no, size in requests.items() for slot in range(size)
+        }
 
 
 def test_the_sample_logs_are_packed_greedily(spark, sample):

@@ -16,7 +16,9 @@ DOC = Json("doc")
 
 texts = st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from('"\\ {}[],:😀'), max_size=8)
 scalars = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | texts
-values = st.recursive(scalars, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(texts, inner, max_size=3), max_leaves=6)
+values = st.recursive(
+    scalars, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(texts, inner, max_size=3), max_leaves=6
+)
 
 
 def read(spark, documents: list[str | None], expression: str, shape=OBJECT) -> list:
@@ -61,7 +63,10 @@ def test_exactly_the_strict_objects_are_unbroken(spark, shape):
         ("filled", {'"x"': "x", '" "': " ", '"\\u0000"': "\0", '""': None, "[]": None}),
         ("boolean", {"true": True, "false": False, '"true"': None, "1": None}),
         ("integer", {"7": 7, '"-7"': -7, "7.9": 7, "-7.9": -7, "1e3": 1000, '"7.0"': None, '" 7"': None, "1e19": None}),
-        ("numeric", {"2": 2.0, "2.5": 2.5, '"3.5"': 3.5, '"-Infinity"': float("-inf"), '"NaNsense"': None, '"1d"': None}),
+        (
+            "numeric",
+            {"2": 2.0, "2.5": 2.5, '"3.5"': 3.5, '"-Infinity"': float("-inf"), '"NaNsense"': None, '"1d"': None},
+        ),
         ("type", {'"1"': "string", "1": "number", "false": "boolean", "null": "null", "{}": "object", "[]": "array"}),
     ],
 )

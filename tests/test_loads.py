@@ -46,7 +46,9 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
 
 def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
     for buckets in (3, 5):
-        StoredTable(spark, str(tmp_path), buckets).merge(spark.range(30), str(buckets), ByKey(["id"]), lambda rows: rows.distinct())
+        StoredTable(spark, str(tmp_path), buckets).merge(
+            spark.range(30), str(buckets), ByKey(["id"]), lambda rows: rows.distinct()
+        )
     reopened = StoredTable(spark, str(tmp_path))
     assert (reopened.buckets, reopened.read().count()) == (3, 30)
 
@@ -61,7 +63,10 @@ def test_json_lines_are_ingested_with_broken_ones_set_aside(spark, table, tmp_pa
     (tmp_path / "in.jsonl").write_text(json.dumps({"textPayload": "a", "timestamp": ago(1)}) + '\r\n{"cut\n{}\n')
     lines = read_json_lines(spark, str(tmp_path / "in.jsonl"), "entry", parent="projects/p")
     for _ in range(2):
-        assert tuples(loads.ingest_logs(table, lines, "monday"), "parent", "body") == [("projects/p", None), ("projects/p", "a")]
+        assert tuples(loads.ingest_logs(table, lines, "monday"), "parent", "body") == [
+            ("projects/p", None),
+            ("projects/p", "a"),
+        ]
     assert tuples(loads.quarantined_rows(table), "reason", "raw") == [("broken", '{"cut')]
     assert table.read(only=["2024-01-30"]).count() == 1
 
@@ -83,14 +88,23 @@ def test_the_copy_received_first_replaces_one_loaded_earlier(spark, table):
 
 
 def test_an_older_poll_that_arrives_late_overwrites_nothing(spark, table):
-    polls = raw(spark, "alert_records", {"name": "a", "state": "OPEN", "summaryText": "x"}, {"name": "a", "state": "CLOSED"})
+    polls = raw(
+        spark, "alert_records", {"name": "a", "state": "OPEN", "summaryText": "x"}, {"name": "a", "state": "CLOSED"}
+    )
     for record_id in (2, 1):
         loads.merge_incidents(table, polls.where(f"record_id = {record_id}"), str(record_id))
     assert tuples(table.read(), "state", "summary", "first_polled_at < polled_at") == [("CLOSED", None, True)]
 
 
 def test_a_policy_gets_a_version_per_change_and_reloading_adds_none(spark, table, any_group_size):
-    settings = [{"displayName": "A"}, {"display_name": "A"}, {"displayName": "A", "enabled": False}, {"displayName": "A"}, {}, {}]
+    settings = [
+        {"displayName": "A"},
+        {"display_name": "A"},
+        {"displayName": "A", "enabled": False},
+        {"displayName": "A"},
+        {},
+        {},
+    ]
     polls = raw(spark, "policy_records", *({"name": "p"} | chosen for chosen in settings))
     for load, condition in enumerate(["record_id <= 3", "true"]):
         loads.merge_policy_history(table, polls.where(condition), str(load))
@@ -99,18 +113,30 @@ def test_a_policy_gets_a_version_per_change_and_reloading_adds_none(spark, table
 
 
 def run_stream(spark, tmp_path, table_name: str, job, *arrivals: list[dict]) -> StoredTable:
-    replay((table_rows(spark, table_name, rows) for rows in arrivals), table_name, str(tmp_path / "inbox"), partial(job, folder=str(tmp_path)))
+    replay(
+        (table_rows(spark, table_name, rows) for rows in arrivals),
+        table_name,
+        str(tmp_path / "inbox"),
+        partial(job, folder=str(tmp_path)),
+    )
     return output_table(spark, str(tmp_path))
 
 
 def test_the_log_stream_drops_replays_whatever_the_entries_clocks_say(spark, tmp_path):
-    entries = [{"insertId": "a", "timestamp": time} for time in ("2200-01-01T00:00:00Z", "1960-01-01T00:00:00Z", ago(0))]
+    entries = [
+        {"insertId": "a", "timestamp": time} for time in ("2200-01-01T00:00:00Z", "1960-01-01T00:00:00Z", ago(0))
+    ]
 
     def landing(first_id: int, *listed) -> list[dict]:
-        return [{"entry_id": entry_id, "entry": entry, "landed_at": moment(-entry_id)} for entry_id, entry in enumerate(listed, first_id)]
+        return [
+            {"entry_id": entry_id, "entry": entry, "landed_at": moment(-entry_id)}
+            for entry_id, entry in enumerate(listed, first_id)
+        ]
 
     job = partial(logs.stream_logs, lateness="1 hour")
-    stored = run_stream(spark, tmp_path, "log_entries", job, landing(1, entries[0], {}, "cut"), landing(11, *entries, {}, "cut"))
+    stored = run_stream(
+        spark, tmp_path, "log_entries", job, landing(1, entries[0], {}, "cut"), landing(11, *entries, {}, "cut")
+    )
     assert column(loads.loaded_rows(stored), "entry_id") == [1, 2, 12, 13, 14]
     assert column(loads.quarantined_rows(stored), "entry_id") == [3, 15]
 
@@ -142,12 +168,17 @@ def test_a_late_error_joins_two_runs_into_a_burst(spark, tmp_path):
 
 def test_a_late_older_point_never_replaces_the_latest(spark, tmp_path):
     arrivals = [{"series": series("m", (0, 1))}], [{"series": "cut"}, {"series": series("m", (60, 2))}]
-    assert tuples(run_stream(spark, tmp_path, "metric_series", metrics.stream_latest_points, *arrivals).read(), "int_value") == [(1,)]
+    found = tuples(
+        run_stream(spark, tmp_path, "metric_series", metrics.stream_latest_points, *arrivals).read(), "int_value"
+    )
+    assert found == [(1,)]
     assert tuples(StoredTable(spark, str(tmp_path / "quarantine")).read(), "raw") == [("cut",)]
 
 
 def test_a_forwarding_stream_that_was_refused_sends_the_same_entries_after_a_restart(spark, tmp_path):
-    refusing, accepting = Scripted(tmp_path / "a", lambda request: Answer(403)), Scripted(tmp_path / "b", lambda request: {})
+    refusing, accepting = Scripted(tmp_path / "a", lambda request: Answer(403)), Scripted(
+        tmp_path / "b", lambda request: {}
+    )
     job, row = partial(export.stream_export_logs, project="sink", keep=["row_id"]), {"body": "same"}
     with pytest.raises(StreamingQueryException, match="HTTP 403"):
         run_stream(spark, tmp_path, "otlp_logs", partial(job, connection=Connection(refusing)), [row])

@@ -62,7 +62,16 @@ def test_an_empty_entry_gives_nulls_and_a_broken_one_no_row(spark):
 
 
 def test_severity_numbers(spark):
-    levels = {"DEFAULT": 0, "DEBUG": 5, "INFO": 9, "notice": 10, "Warning": 13, "ERROR": 17, "CRITICAL": 21, "ALERT": 22}
+    levels = {
+        "DEFAULT": 0,
+        "DEBUG": 5,
+        "INFO": 9,
+        "notice": 10,
+        "Warning": 13,
+        "ERROR": 17,
+        "CRITICAL": 21,
+        "ALERT": 22,
+    }
     levels |= {"EMERGENCY": 24, "FATAL": 0, " ERROR": 0, "ınfo": 0, 400: None}
     assert mapped(spark, "severity_number", *({"severity": level} for level in levels)) == list(levels.values())
 
@@ -102,7 +111,11 @@ def test_log_names_need_both_parts(spark):
 
 
 def test_protocol_and_latency(spark):
-    requests = [{"protocol": "HTTP/1.1", "latency": "0.25s"}, {"protocol": "H2", "latency": "0.25"}, {"protocol": "HTTP/"}]
+    requests = [
+        {"protocol": "HTTP/1.1", "latency": "0.25s"},
+        {"protocol": "H2", "latency": "0.25"},
+        {"protocol": "HTTP/"},
+    ]
     assert [json.loads(text) for text in mapped(spark, "log_attributes", *({"httpRequest": r} for r in requests))] == [
         {"http.request.server.duration": 0.25, "network.protocol.name": "http", "network.protocol.version": "1.1"},
         {"network.protocol.name": "h2"},

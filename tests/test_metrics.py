@@ -25,7 +25,8 @@ def samples(spark, *records):
 
 def test_a_series_fills_the_point_table(spark):
     resource = {"type": "vm", "labels": {"zone": "a", "service.name": "", "service.namespace": "edge"}}
-    record = series("m", (0, 7, 60), kind="DELTA", labels={"service.name": "api", "a": 1}, resource=resource) | {"unit": "By"}
+    labels = {"service.name": "api", "a": 1}
+    record = series("m", (0, 7, 60), kind="DELTA", labels=labels, resource=resource) | {"unit": "By"}
     table = normalize_metrics(raw(spark, "metric_series", record, series("empty")))
     assert table.columns[-17:] == list(schemas.METRICS)
     assert {name: value for name, value in rows_of(table.select(*schemas.METRICS))[0].items() if value is not None} == {
@@ -84,7 +85,11 @@ def test_a_sample_on_the_hour_closes_its_period(spark):
 def test_counters_allow_for_resets(spark, any_group_size):
     cumulative = series("c", (7200, 100, 9000), (3600, 130, 9000), (1200, 5, 1500), (600, 3, 1500), kind="CUMULATIVE")
     aligned = alignment.align_counters(samples(spark, cumulative, series("d", (0, 9), (60, 27), kind="DELTA")), HOUR)
-    assert tuples(aligned, "name", AGE, "delta", "rate") == [("c", 0, 3, 3 / 3600), ("c", 3600, 30, 30 / 3600), ("d", 0, 36, 0.01)]
+    assert tuples(aligned, "name", AGE, "delta", "rate") == [
+        ("c", 0, 3, 3 / 3600),
+        ("c", 3600, 30, 30 / 3600),
+        ("d", 0, 36, 0.01),
+    ]
 
 
 def test_a_rate_of_a_gauge_is_refused(spark):
@@ -94,10 +99,17 @@ def test_a_rate_of_a_gauge_is_refused(spark):
 
 def test_aggregated_points_keep_the_named_labels_and_record_their_settings(spark):
     def instance(zone: str, host: str, *points) -> dict:
-        return series("m", *points, labels={"service.name": "api"}, resource={"type": "vm", "labels": {"zone": zone, "host": host}})
+        return series(
+            "m",
+            *points,
+            labels={"service.name": "api"},
+            resource={"type": "vm", "labels": {"zone": zone, "host": host}},
+        )
 
     fleet = samples(spark, instance("a", "1", (0, 1), (1, 3)), instance("a", "2", (0, 10)), instance("b", "3", (0, 5)))
-    points = alignment.aggregate_points(fleet, "300s", "ALIGN_MEAN", "REDUCE_MEAN", ["resource.labels.zone", "resource.type"])
+    points = alignment.aggregate_points(
+        fleet, "300s", "ALIGN_MEAN", "REDUCE_MEAN", ["resource.labels.zone", "resource.type"]
+    )
     assert points.columns == list(schemas.METRICS)
     by_value = {row["double_value"]: row for row in rows_of(points)}
     assert sorted(by_value) == [5, 6]
@@ -105,18 +117,31 @@ def test_aggregated_points_keep_the_named_labels_and_record_their_settings(spark
     assert by_value[6]["metric_attributes"].endswith(
         '"alignmentPeriod":"300s","perSeriesAligner":"ALIGN_MEAN","crossSeriesReducer":"REDUCE_MEAN"}'
     )
-    assert tuples(alignment.aggregate_points(fleet, "1h", "count"), "service_name", "int_value") == [("api", 1), ("api", 1), ("api", 2)]
+    assert tuples(alignment.aggregate_points(fleet, "1h", "count"), "service_name", "int_value") == [
+        ("api", 1),
+        ("api", 1),
+        ("api", 2),
+    ]
 
 
 @pytest.mark.parametrize(
-    "settings", [("0s", "mean"), ("1h", "median"), ("1h", "mean", "last"), ("1h", "mean", None, ["resource.type"]), ("1h", "mean", "sum", ["zone"])]
+    "settings",
+    [
+        ("0s", "mean"),
+        ("1h", "median"),
+        ("1h", "mean", "last"),
+        ("1h", "mean", None, ["resource.type"]),
+        ("1h", "mean", "sum", ["zone"]),
+    ],
 )
 def test_bad_aggregation_settings_are_refused(spark, settings):
     with pytest.raises(ValueError):
         alignment.aggregate_points(samples(spark), *settings)
 
 
-@pytest.mark.parametrize("options", [{"metric_type": " "}, {"metric_type": "m", "start_time": "now", "end_time": "-1m"}])
+@pytest.mark.parametrize(
+    "options", [{"metric_type": " "}, {"metric_type": "m", "start_time": "now", "end_time": "-1m"}]
+)
 def test_selecting_needs_a_metric_and_an_interval(spark, options):
     with pytest.raises(ValueError):
         filters.select_series(raw(spark, "metric_series"), **options)
@@ -145,5 +170,7 @@ def test_only_a_rising_disk_fills(spark):
     def disk(name: str, level: float, slope: float) -> dict:
         return series(name, *((hours * 3600, level - slope * hours) for hours in range(6)))
 
-    forecast = series_reports.fill_forecast(samples(spark, disk("a", 0.7, 0.1), disk("b", 0.7, -0.1), disk("c", 1.2, 0.1)), NOW)
+    forecast = series_reports.fill_forecast(
+        samples(spark, disk("a", 0.7, 0.1), disk("b", 0.7, -0.1), disk("c", 1.2, 0.1)), NOW
+    )
     assert column(forecast, "hours_to_full", order="name") == [pytest.approx(3), None, 0]

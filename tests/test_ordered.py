@@ -4,16 +4,19 @@ import random
 
 import pytest
 
+from signalyard.functions.sql import aggregate
 from signalyard.instants import DAY, HOUR, MINUTE
 from signalyard.operators.joins import as_of_join, interval_join, lookup_join
 from signalyard.operators.ordered import (
     GROUP_ROWS_SETTING,
-    aggregate,
     cap_rows,
     first_per_key,
+    group_sum,
     last_per_key,
-    with_preceding,
+    max_before,
+    sum_before,
     with_row_number,
+    with_running,
 )
 from tests.builders import frame
 from tests.compare import tuples
@@ -24,8 +27,8 @@ KEYS = ["hot"] * 6 + ["a", "b", None]
 def test_running_totals_match_a_loop(spark, any_group_size):
     draw = random.Random(3)
     rows = [(place, draw.choice(KEYS), draw.choice([None, *range(-5, 50)])) for place in draw.sample(range(60), 60)]
-    totals = {"before": ("sum", "value"), "best": ("max", "value"), "whole": ("total", "value")}
-    result = with_preceding(frame(spark, "place INT, key STRING, value INT", rows), ["key"], ["place DESC"], **totals)
+    totals = {"before": sum_before("value"), "best": max_before("value"), "whole": group_sum("value")}
+    result = with_running(frame(spark, "place INT, key STRING, value INT", rows), ["key"], ["place DESC"], **totals)
 
     expected = []
     for place, key, _ in sorted(rows):
@@ -45,7 +48,12 @@ def test_a_hot_group_is_spread_over_tasks(spark, set_conf):
     set_conf(GROUP_ROWS_SETTING, "1000")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = with_row_number(spark.range(20_000).selectExpr("'hot' AS key"), ["key"], ["key"], "number")
-    sizes = aggregate(numbered.selectExpr("number", "spark_partition_id() AS task"), ["task"], size="count(number)", last="max(number)")
+    sizes = aggregate(
+        numbered.selectExpr("number", "spark_partition_id() AS task"),
+        ["task"],
+        size="count(number)",
+        last="max(number)",
+    )
     assert max(size for size, _ in tuples(sizes, "size", "last")) < 12_000
     assert max(last for _, last in tuples(sizes, "size", "last")) == 20_000
 
@@ -97,7 +105,13 @@ def test_as_of_join_matches_a_nested_loop(spark, any_group_size):
         tolerance=3,
     )
     assert tuples(joined, "event", "reading_time", "reading") == [
-        (event, *max([(at, value) for own, at, value in readings if key and own == key and 0 <= time - at <= 3], default=(None, None)))
+        (
+            event,
+            *max(
+                [(at, value) for own, at, value in readings if key and own == key and 0 <= time - at <= 3],
+                default=(None, None),
+            ),
+        )
         for event, key, time in events
     ]
 

@@ -41,7 +41,9 @@ def test_mappings_need_no_shuffle_and_no_python(spark, sample, table, mapping):
 
 def test_filters_parse_an_entry_once_and_reach_the_scan(spark, sample):
     entries = logs.normalize_logs(Archive(spark, str(sample)).stored("log_entries"))
-    plan = plan_of(entries.where("parent = 'projects/p' AND severity_number > 9 AND time_unix_nano > 0").select("span_id"))
+    plan = plan_of(
+        entries.where("parent = 'projects/p' AND severity_number > 9 AND time_unix_nano > 0").select("span_id")
+    )
     assert plan.count("from_json(StructField(items") == 1
     assert "EqualTo(parent,projects/p)" in plan and "ReadSchema: struct<parent:string,entry:string>" in plan
     assert "gcp.label" not in plan

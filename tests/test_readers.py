@@ -55,7 +55,9 @@ def test_paging_passes_an_empty_page_and_stops_at_a_repeated_cursor(spark, tmp_p
         "B": {"entries": entries("c"), "nextPageToken": "A"},
     }
     transport = paged(tmp_path, pages)
-    logs = read_logs(spark, Connection(transport), "shop", filter=" a OR b ", start_time="-1h", order_by="Timestamp ASC", now=NOW)
+    logs = read_logs(
+        spark, Connection(transport), "shop", filter=" a OR b ", start_time="-1h", order_by="Timestamp ASC", now=NOW
+    )
     assert logs.columns[-18:] == list(schemas.LOGS)
     assert tuples(logs, "body", "position") == tuples(logs, "body", "position") == [("a", 0), ("b", 2), ("c", 0)]
 
@@ -72,10 +74,14 @@ def test_paging_passes_an_empty_page_and_stops_at_a_repeated_cursor(spark, tmp_p
 
 def test_a_cap_shrinks_the_last_request_and_is_never_narrowed(spark, tmp_path):
     errors = [{"severity": "ERROR"}] * 9
-    transport = paged(tmp_path, {None: {"entries": entries(*"abcd"), "nextPageToken": "A"}, "A": {"entries": errors, "nextPageToken": "B"}})
+    transport = paged(
+        tmp_path,
+        {None: {"entries": entries(*"abcd"), "nextPageToken": "A"}, "A": {"entries": errors, "nextPageToken": "B"}},
+    )
     logs = read_logs(spark, Connection(transport), "shop", max_rows=10, where=Narrowing(severities=["ERROR"]))
     assert tuples(logs, "row_no") == [(place,) for place in range(5, 11)]
-    assert [(request["body"]["pageSize"], "filter" in request["body"]) for request in transport.requests()] == [(10, False), (6, False)]
+    found = [(request["body"]["pageSize"], "filter" in request["body"]) for request in transport.requests()]
+    assert found == [(10, False), (6, False)]
 
 
 def test_a_failed_scan_gives_no_rows_and_is_raised_or_reported(spark, tmp_path):
@@ -87,15 +93,22 @@ def test_a_failed_scan_gives_no_rows_and_is_raised_or_reported(spark, tmp_path):
     connection = Connection(Scripted(tmp_path / "requests", script))
     with pytest.raises(ScanError, match="entries in bad failed: HTTP 403: denied"):
         read_logs(spark, connection, ["good", "bad"])
-    assert tuples(read_logs(spark, connection, ["good", "bad"], quarantine=str(tmp_path / "failed")), "project") == [("good",)]
+    found = tuples(read_logs(spark, connection, ["good", "bad"], quarantine=str(tmp_path / "failed")), "project")
+    assert found == [("good",)]
     assert tuples(spark.read.parquet(str(tmp_path / "failed")), "project", "reason") == [("bad", "HTTP 403: denied")]
 
 
 @pytest.mark.parametrize(
     ("reader", "options"),
     [
-        *((read_logs, {name: value}) for name, value in [("max_rows", -1), ("retries", -1), ("timeout", 0), ("page_size", 0)]),
-        *((read_logs, {name: value}) for name, value in [("page_size", 1001), ("order_by", "severity desc"), ("end_time", "-15x")]),
+        *(
+            (read_logs, {name: value})
+            for name, value in [("max_rows", -1), ("retries", -1), ("timeout", 0), ("page_size", 0)]
+        ),
+        *(
+            (read_logs, {name: value})
+            for name, value in [("page_size", 1001), ("order_by", "severity desc"), ("end_time", "-15x")]
+        ),
         (read_logs, {"project": None}),
         (read_metrics, {"filter": " "}),
         (read_metrics, {"filter": "x", "page_size": 100_001}),
@@ -116,7 +129,10 @@ def test_bad_options_fail_before_any_request(spark, tmp_path, reader, options):
 @pytest.mark.parametrize(
     ("narrowing", "sent"),
     [
-        (Narrowing(SECOND + 1, 2 * SECOND + 1), 'timestamp >= "1970-01-01T00:00:01Z" AND timestamp <= "1970-01-01T00:00:03Z"'),
+        (
+            Narrowing(SECOND + 1, 2 * SECOND + 1),
+            'timestamp >= "1970-01-01T00:00:01Z" AND timestamp <= "1970-01-01T00:00:03Z"',
+        ),
         (Narrowing(earliest=-1), 'timestamp >= "1969-12-31T23:59:59Z"'),
         (Narrowing(severities=["error"]), 'severity = "ERROR"'),
         (Narrowing(severities=["ERROR", "CRITICAL"]), '(severity = "ERROR" OR severity = "CRITICAL")'),
@@ -134,9 +150,16 @@ def test_contradictory_bounds_send_nothing(spark, tmp_path):
 
 
 def test_parents_and_time_slices_are_scans_of_their_own_unless_capped():
-    options = {"projects": ["unused"], "resource_names": ["folders/1", "projects/p"], "start": 0, "end": 2 * SECOND - 1, "slices": 2}
+    options = {
+        "projects": ["unused"],
+        "resource_names": ["folders/1", "projects/p"],
+        "start": 0,
+        "end": 2 * SECOND - 1,
+        "slices": 2,
+    }
     halves = [
-        f'timestamp >= "1970-01-01T00:00:0{second}Z" AND timestamp <= "1970-01-01T00:00:0{second}.999999999Z"' for second in (0, 1)
+        f'timestamp >= "1970-01-01T00:00:0{second}Z" AND timestamp <= "1970-01-01T00:00:0{second}.999999999Z"'
+        for second in (0, 1)
     ]
     assert asked_for(**options, log_view="views/v") == [
         ([parent], half) for parent in ("folders/1/views/v", "projects/p/views/v") for half in halves
@@ -184,8 +207,11 @@ def test_only_open_incidents_are_asked_for_and_count_against_the_cap(spark, tmp_
         "A": {"alerts": [{"name": "c", "state": "open"}, {"name": "d"}]},
     }
     transport = paged(tmp_path, pages)
-    assert tuples(read_open_alerts(spark, Connection(transport), "my shop", max_rows=2), "alert_name") == [("b",), ("c",)]
-    assert transport.requests()[-1]["url"].endswith("/v3/projects/my%20shop/alerts?filter=state%3DOPEN&pageSize=1&pageToken=A")
+    found = tuples(read_open_alerts(spark, Connection(transport), "my shop", max_rows=2), "alert_name")
+    assert found == [("b",), ("c",)]
+    assert transport.requests()[-1]["url"].endswith(
+        "/v3/projects/my%20shop/alerts?filter=state%3DOPEN&pageSize=1&pageToken=A"
+    )
 
 
 def test_policies_come_a_hundred_to_the_page(spark, tmp_path):
@@ -196,7 +222,9 @@ def test_policies_come_a_hundred_to_the_page(spark, tmp_path):
 
 def test_each_projects_graph_is_fetched_once(spark, tmp_path):
     graph = snapshot(edge("a", "b"))
-    transport = Scripted(tmp_path / "requests", lambda request: Answer(200, graph) if b"good" in request.body else Answer(403))
+    transport = Scripted(
+        tmp_path / "requests", lambda request: Answer(200, graph) if b"good" in request.body else Answer(403)
+    )
     failed = str(tmp_path / "failed")
     table = read_service_dependencies(spark, Connection(transport), ["good", "bad"], quarantine=failed)
     assert tuples(table, "project", "target_service") == [("good", "b")]
@@ -227,7 +255,9 @@ def test_saved_scans_can_be_chosen_by_project(spark):
 
 
 def test_a_bad_page_fails_the_job_unless_quarantined(spark, tmp_path):
-    pages = table_rows(spark, "api_pages", [{"body": {"entries": [1, {"a": 1.5}]}}, {"body": "not json"}, {"body": "{}"}])
+    pages = table_rows(
+        spark, "api_pages", [{"body": {"entries": [1, {"a": 1.5}]}}, {"body": "not json"}, {"body": "{}"}]
+    )
     with pytest.raises(SparkRuntimeException, match="reason=broken, page_id=2"):
         unpack_pages(pages).count()
     assert tuples(unpack_pages(pages, str(tmp_path)), "position", "record") == [(1, '{"a":1.5}')]

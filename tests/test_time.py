@@ -46,7 +46,13 @@ def test_formatting_and_bucketing_hold_over_the_whole_range(spark):
     )
     for row in rows_of(results):
         nanos = row["nanos"]
-        assert tuple(row.values()) == (nanos, format_instant(nanos), nanos, nanos // SECOND, -(-nanos // MINUTE) * MINUTE)
+        assert tuple(row.values()) == (
+            nanos,
+            format_instant(nanos),
+            nanos,
+            nanos // SECOND,
+            -(-nanos // MINUTE) * MINUTE,
+        )
 
 
 def test_bounds_are_now_an_offset_or_an_instant():
