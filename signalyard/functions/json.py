@@ -29,12 +29,12 @@ DECIMAL_PATTERN = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'doubt')"
 
-# The reader prints numbers anew, which changes 2.50, 1e3, 0.0001 and -0. Such numbers are put in quotes
-# without a mark, so that they pass through as they were written.
+# The reader prints numbers anew, which changes 2.50, 1e3, 0.0001 and -0. A text with such a number is read
+# again with the number in quotes but without a mark, so that it passes through as it was written.
 _STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?:[1-9]\d{0,6}|0(?!\.000))\.(?:0|\d{0,7}[1-9]))(?![\d.eE])"
 _FRAGILE_NUMBER = rf"(?!{_STABLE_NUMBER})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}}\]])"
-_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
-_UP_TO_FRAGILE_NUMBER = rf"""((?:(?>[^"\d-]*)(?:{_STRING}|{_STABLE_NUMBER}))*+(?>[^"\d-]*))({_FRAGILE_NUMBER})"""
+_LOOKS_LIKE_FRAGILE_NUMBER = rf"[:,\[]\s*+(?=[-\d]){_FRAGILE_NUMBER}"
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|{_STABLE_NUMBER})*+)({_FRAGILE_NUMBER})'
 
 
 def values(*names: str) -> dict[str, Shape]:
@@ -63,18 +63,17 @@ def may_mention(text: str, word: str) -> str:
     return f"(contains({text}, {quote(word)}) OR contains({text}, {quote('\\')}))"
 
 
-def parse_objects(rows: DataFrame, column: str, shape: Shape, into: str, exact_numbers: bool = True) -> DataFrame:
+def parse_objects(rows: DataFrame, column: str, shape: Shape, into: str, exact_if: str | None = None) -> DataFrame:
     """Add the column ``into``: the JSON text in ``column`` parsed by ``shape``, to be read with :class:`Json`.
 
-    It is null where the text is **broken**, that is, not exactly one strict JSON object. A member that
-    does not fit the shape is null and leaves the others intact. A job that writes no JSON back out can
-    turn ``exact_numbers`` off and save one scan of the text.
+    It is null where the text is **broken**, that is, not exactly one strict JSON object. A member that does not fit
+    the shape is null and leaves the others intact.
+
+    Numbers always keep their value. Keeping their spelling costs another scan of the text, so a job that copies JSON
+    out says in ``exact_if``, a condition on the parsed value, for which rows that could matter.
     """
     text = identifier(column)
     marked = replace(text, '"', '" ')
-    if exact_numbers:
-        guarded = substitute(marked, rf"\G{_UP_TO_FRAGILE_NUMBER}", '$1"$2"')
-        marked = f"IF({text} RLIKE {quote(rf'\A{_UP_TO_FRAGILE_NUMBER}')}, {guarded}, {marked})"
     # Spark stops after the first value and would overlook trailing text. So the text goes into a list, followed
     # by a seal whose name, being unmarked, it cannot imitate. The seal is second only after exactly one value.
     sealed = f"""concat('{{"items":[', {marked}, ',{{"seal":1}}]}}')"""
@@ -82,8 +81,13 @@ def parse_objects(rows: DataFrame, column: str, shape: Shape, into: str, exact_n
     opened = extend(rows, _envelope=f"from_json({sealed}, {quote(f'items ARRAY<{item}>, doubt STRING')}, {_STRICT})")
     # The reader casts the same doubt on bad syntax as on a misfit member; the variant parser settles it.
     is_json = f"(_envelope.doubt IS NULL OR try_parse_json({sealed}) IS NOT NULL)"
-    whole = f"get(_envelope.items, 1)['seal'] = '1' AND {is_json}"
-    return extend_once(opened, **{into: f"IF({whole}, get(_envelope.items, 0), NULL)"}).drop("_envelope")
+    parsed = f"IF(get(_envelope.items, 1)['seal'] = '1' AND {is_json}, get(_envelope.items, 0), NULL)"
+    if exact_if:
+        matters = f"{into} IS NOT NULL AND ({exact_if}) IS TRUE"
+        is_fragile = f"{matters} AND {text} RLIKE {quote(_LOOKS_LIKE_FRAGILE_NUMBER)}"
+        guarded = substitute(marked, _UP_TO_FRAGILE_NUMBER, '$1"$2"')
+        parsed = bind(parsed, into, f"IF({is_fragile}, from_json({guarded}, {quote(item)}), {into})")
+    return extend_once(opened, **{into: parsed}).drop("_envelope")
 
 
 @dataclass(frozen=True)
@@ -206,13 +210,22 @@ class Json:
     def names(self) -> str:
         return f"transform(map_keys({self.sql}), _name -> {_unmark('substr(_name, 2)')})"
 
+    @property
+    def has_non_strings(self) -> str:
+        return f"exists(map_values({self.sql}), _value -> NOT {Json('_value').is_string})"
+
     @property
     def members_json(self) -> str:
-        """An :data:`OBJECT` as compact JSON. One that holds only strings, as most do, is written in one go."""
+        """An :data:`OBJECT` as compact JSON.
+
+        A flat one, as most are, is written in one go with all values as strings, and the unmarked ones are then
+        taken out of their quotes.
+        """
+        at_once = _unmark(substitute("to_json(_object)", '":"([^ ][^"]*)"', '":$1'))
         member = f"concat({json_string(_unmark('substr(_m.key, 2)'))}, ':', {Json('_m.value').json})"
         one_by_one = f"concat('{{', array_join(transform(map_entries(_object), _m -> {member}), ','), '}}')"
-        only_strings = f"forall(map_values(_object), _value -> {Json('_value').is_string})"
-        return bind(self.sql, "_object", f"IF({only_strings}, {_unmark('to_json(_object)')}, {one_by_one})")
+        is_nested = f"exists(map_values(_object), _value -> {Json('_value').is_object} OR {Json('_value').is_array})"
+        return bind(self.sql, "_object", f"IF({is_nested}, {one_by_one}, {at_once})")
 
     @property
     def label_text(self) -> str:

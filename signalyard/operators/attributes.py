@@ -8,6 +8,10 @@ from signalyard.functions.sql import aggregate, identifier, select
 _ATTRIBUTES = Json("_attributes")
 
 
+def _parsed(rows: DataFrame, column: str) -> DataFrame:
+    return parse_objects(rows, column, OBJECT, _ATTRIBUTES.sql, exact_if=_ATTRIBUTES.has_non_strings)
+
+
 def attribute_counts(
     rows: DataFrame, attribute: str, column: str = "log_attributes", strings_only: bool = False
 ) -> DataFrame:
@@ -18,8 +22,7 @@ def attribute_counts(
     """
     member = _ATTRIBUTES[attribute]
     value = member.string if strings_only else f"IF({member.present}, {member.text}, NULL)"
-    parsed = parse_objects(rows, column, OBJECT, _ATTRIBUTES.sql, exact_numbers=not strings_only)
-    return aggregate(select(parsed, value=value), ["value"], entries="count(*)")
+    return aggregate(select(_parsed(rows, column), value=value), ["value"], entries="count(*)")
 
 
 def attribute_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -30,7 +33,7 @@ def attribute_rows(rows: DataFrame, column: str) -> DataFrame:
     an object or array) and ``json_value``.
     """
     kept = [identifier(name) for name in rows.columns if name != column]
-    members = parse_objects(rows, column, OBJECT, _ATTRIBUTES.sql).selectExpr(
+    members = _parsed(rows, column).selectExpr(
         *kept, f"posexplode({_ATTRIBUTES.sql}) AS (attribute_position, _key, _value)"
     )
     value = Json("_value")

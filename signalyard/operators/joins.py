@@ -14,6 +14,9 @@ from signalyard.workspace import checkpoint_and_measure
 _CELLS_PER_INTERVAL = 256
 _CELL_WIDTHS = tuple(15 * MINUTE * _CELLS_PER_INTERVAL**level for level in range(3))
 
+# The planner's size estimate ignores that intervals multiply into cells, so beyond this many a broadcast is ruled out.
+_MAX_BROADCAST_CELLS = 100_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key, but no bound on its size.
@@ -39,8 +42,11 @@ def interval_join(
         for width in _CELL_WIDTHS[:-1]
     )
     sized = extend(intervals.where(f"{start} <= {end}"), _width=f"CASE {fits} ELSE {_CELL_WIDTHS[-1]}L END")
-    sized, measured = checkpoint_and_measure(sized, widths="collect_set(_width)")
-    cells = extend(sized, _cell=f"explode(sequence({floor_div(start, '_width')}, {floor_div(end, '_width')}))")
+    covered = f"sequence({floor_div(start, '_width')}, {floor_div(end, '_width')})"
+    sized, measured = checkpoint_and_measure(sized, widths="collect_set(_width)", cells=f"sum(size({covered}))")
+    cells = extend(sized, _cell=f"explode({covered})")
+    if (measured.cells or 0) > _MAX_BROADCAST_CELLS:
+        cells = cells.hint("merge")
 
     widths = ", ".join(f"{width}L" for width in measured.widths or _CELL_WIDTHS[:1])
     placed = extend(extend(events, _width=f"explode(array({widths}))"), _cell=floor_div(time, "_width"))

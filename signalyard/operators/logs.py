@@ -63,7 +63,9 @@ _HTTP = RECORD["httpRequest"]
 
 _PARENT_OF_LOG = rf"(?s)\A(?:{'|'.join(PARENT_ATTRIBUTES)})/(?!/logs/)(?:[^/]++|/(?!logs/))++(?=/logs/.)"
 _LOG_ID = f"IF(_parent <> '', substr({RECORD['logName'].string}, length(_parent) + {len('/logs/') + 1}), NULL)"
-_PROTOCOL = r"(?s)\A([^/]*+(?=/.)|.*)/?(.*)"
+
+# A protocol splits at its first slash, provided that something follows.
+_PROTOCOL_PARTS = f"split({_HTTP['protocol'].string}, '(?s)/(?=.)', 2)"
 
 HTTP_ATTRIBUTES = {
     "http.request.method": _HTTP["requestMethod"].filled,
@@ -79,8 +81,8 @@ HTTP_ATTRIBUTES = {
     "http.request.server.duration": "try_cast({} AS DOUBLE)".format(
         text.extract(_HTTP["latency"].string, rf"\A({DECIMAL_PATTERN})s\z")
     ),
-    "network.protocol.name": text.non_empty(text.extract(text.lower(_HTTP["protocol"].string), _PROTOCOL, 1)),
-    "network.protocol.version": text.non_empty(text.extract(_HTTP["protocol"].string, _PROTOCOL, 2)),
+    "network.protocol.name": bind(f"{_PROTOCOL_PARTS}[0]", "_name", f"IF(_name = '', NULL, {text.lower('_name')})"),
+    "network.protocol.version": f"get({_PROTOCOL_PARTS}, 1)",
     "gcp.cache.lookup": _HTTP["cacheLookup"].boolean,
     "gcp.cache.hit": _HTTP["cacheHit"].boolean,
     "gcp.cache.validated_with_origin_server": _HTTP["cacheValidatedWithOriginServer"].boolean,
@@ -109,7 +111,7 @@ def _pairs(attributes: dict[str, str]) -> str:
 
 def _flattened_labels(labels: Json) -> str:
     """Non-empty string labels as ``gcp.label.<snake_case>`` pairs; of names that collide the first wins."""
-    key = text.snake_case(f"concat({quote(LABEL_PREFIX)}, _l.key)")
+    key = f"concat({quote(LABEL_PREFIX)}, {text.snake_case('_l.key')})"
     return first_wins(f"transform({labels.filled_members}, _l -> {struct({'key': key, 'value': '_l.value'})})")
 
 
@@ -198,6 +200,7 @@ ENTRY_FORMAT = RecordFormat(
     fields=schemas.completed(schemas.LOGS, _LOG_COLUMNS) | _OTHER_FIELDS,
     steps=_STEPS,
     verbatim=("body", "log_attributes"),
+    copies_numbers=f"{_PAYLOAD.has_non_strings} OR {RECORD['protoPayload'].present}",
 )
 
 # Entries that agree in these, none of them null, are copies; the first by COPY_ORDER stands for them.

@@ -94,7 +94,12 @@ def _series_format(aggregation: Mapping[str, str]) -> RecordFormat:
         ),
         "points": _points(),
     }
-    return RecordFormat(_SHAPE, fields, verbatim=("resource_attributes", "metric_attributes"))
+    return RecordFormat(
+        _SHAPE,
+        fields,
+        verbatim=("resource_attributes", "metric_attributes"),
+        copies_numbers=f"{resource_labels.has_non_strings} OR {metric_labels.has_non_strings}",
+    )
 
 
 def series_fields(
@@ -103,7 +108,7 @@ def series_fields(
     """Replace the JSON ``column`` by the named fields, one row per unbroken record.
 
     A field is one of :data:`SERIES_COLUMNS`, a part of :data:`SERIES_KEY`, ``metric_kind`` or ``points``.
-    ``raw`` needs a ``project`` column.
+    For ``resource_attributes``, ``raw`` needs a ``project`` column.
     """
     return _series_format(aggregation or {}).values(raw, column, dict.fromkeys(fields))
 

@@ -22,13 +22,15 @@ class RecordFormat:
     """One kind of JSON record and the fields that can be read from it.
 
     ``fields`` are expressions over :data:`RECORD` and over ``steps``, which are intermediate values that
-    several expressions share. ``verbatim`` names the fields that copy JSON text out of the record.
+    several expressions share. ``verbatim`` names the fields that copy JSON out of the record, which may include
+    numbers wherever ``copies_numbers`` holds.
     """
 
     shape: Mapping[str, Shape]
     fields: Mapping[str, str]
     steps: Mapping[str, str] = field(default_factory=dict)
     verbatim: Collection[str] = ()
+    copies_numbers: str = "true"
 
     def table(self, raw: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
         """Replace the JSON ``column`` by the named fields; Spark computes only those that a query uses.
@@ -47,12 +49,11 @@ class RecordFormat:
         wanted = {name: known[name] for name in names if name != column}
         words = set(re.findall(r"\w+", " ".join(wanted.values())))
         steps = {name: sql for name, sql in self.steps.items() if name in words}
+        exact_if = self.copies_numbers if wanted.keys() & self.verbatim else None
         # The parser skips the members that no wanted field looks at.
-        used = " ".join([*steps.values(), *wanted.values()])
+        used = " ".join([*steps.values(), *wanted.values(), exact_if or ""])
         shape = {name: inner for name, inner in self.shape.items() if RECORD[name].sql in used}
-        rows = parse_objects(
-            raw, column, shape, RECORD.sql, exact_numbers=any(name in self.verbatim for name in wanted)
-        )
+        rows = parse_objects(raw, column, shape, RECORD.sql, exact_if)
         if "broken" not in wanted:
             rows = rows.where(RECORD.present)
         rows = add(extend(rows, **steps) if steps else rows, **wanted)

@@ -43,7 +43,7 @@ def _elements(graphs: DataFrame, kind: str) -> DataFrame:
 
 
 def _with_properties(elements: DataFrame) -> DataFrame:
-    return parse_objects(elements, "properties", OBJECT, _PROPERTIES.sql, exact_numbers=False)
+    return parse_objects(elements, "properties", OBJECT, _PROPERTIES.sql)
 
 
 def _attributes(**own: str) -> str:

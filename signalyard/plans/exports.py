@@ -12,7 +12,7 @@ from signalyard.functions.sql import aggregate, extend, select
 from signalyard.instants import MINUTE
 from signalyard.operators import loads, logs, metrics
 from signalyard.operators.ordered import with_row_number
-from signalyard.operators.records import good_rows
+from signalyard.operators.records import fail_on_bad_rows, good_rows
 from signalyard.operators.union import union_all
 from signalyard.plans.settings import EXPORT_PROJECT, NOW
 from signalyard.sinks import derived, export, log_entries, points
@@ -237,8 +237,9 @@ def log_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The exported points as a reader sees them, taken from the written requests alone."""
-    records = extend(_written(_planned_points(spark, folder)), project=f"'{EXPORT_PROJECT}'")
-    return metrics.normalize_metrics(records, "record").selectExpr(
+    records = _written(_planned_points(spark, folder))
+    checked = metrics.check_series(records, "unit", *metrics.SERVICE_LABELS, column="record")
+    return metrics.explode_points(fail_on_bad_rows(checked, "time series", "name")).selectExpr(
         "name", "unit", "time_unix_nano", "start_time_unix_nano", "int_value", "double_value", *metrics.SERVICE_LABELS
     )
 

@@ -25,7 +25,7 @@ MAX_SERIES = 200
 
 # A small export gets up to a lane per core, but never more than this; a large one gets a lane per so many rows.
 _MAX_LANES_OF_SMALL_EXPORT = 256
-_ROWS_PER_LANE = 200_000
+_ROWS_PER_LANE = 1_000_000
 
 
 def lane_count(rows: DataFrame, size: int) -> int:

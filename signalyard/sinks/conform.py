@@ -53,6 +53,14 @@ POINT_FIELDS: Fields = {
     "metric_attributes": (TEXT, "attributes"),
 }
 
+# Columns that an export adds on the way to its receipts, and that therefore cannot be kept from its input.
+_ADDED_COLUMNS = {
+    *("entry_time", "severity", "given_insert_id", "trace", "labels", "resource_labels", "estimated_bytes"),
+    *("text_payload", "json_payload", "payload_keys", "fingerprint"),
+    *("metric_type", "metric_labels", "value_type", "start_time", "end_time", "int64_value", "series_seq"),
+    *("reason", "lane", "request_no", "slot", "status", "detail", "request_id", "run_no", "attempts"),
+}
+
 RESOURCE = Json("_resource")
 ATTRIBUTES = Json("_attributes")
 
@@ -74,7 +82,7 @@ def find_column(rows: DataFrame, field: str, fields: Fields) -> T.StructField |
 
 def conform(rows: DataFrame, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns followed by all ``fields``; missing ones, empty text and failed casts are null."""
-    if clashes := [name for name in keep if name.lower() in fields]:
+    if clashes := [name for name in keep if name.lower() in {*fields, *_ADDED_COLUMNS}]:
         raise ValueError(f"copy {', '.join(clashes)} to another name in order to keep it")
     cast = {name: _cast(find_column(rows, name, fields), type_) for name, (type_, *_) in fields.items()}
     return select(rows, *map(identifier, keep), **cast)
@@ -110,8 +118,8 @@ def _nanos(column: T.StructField) -> str:
 
 def parse_attributes(rows: DataFrame, column: str) -> DataFrame:
     """Parse ``resource_attributes`` for :data:`RESOURCE` and the row's own attributes for :data:`ATTRIBUTES`."""
-    with_resource = parse_objects(rows, "resource_attributes", OBJECT, RESOURCE.sql, exact_numbers=False)
-    return parse_objects(with_resource, column, OBJECT, ATTRIBUTES.sql)
+    with_resource = parse_objects(rows, "resource_attributes", OBJECT, RESOURCE.sql)
+    return parse_objects(with_resource, column, OBJECT, ATTRIBUTES.sql, exact_if=ATTRIBUTES.has_non_strings)
 
 
 def is_broken(column: str, parsed: Json) -> str:

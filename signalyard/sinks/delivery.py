@@ -52,6 +52,22 @@ def status_of(answer: Answer) -> str:
     return PENDING if answer.status < 400 or answer.status in _NOT_THE_REQUESTS_FAULT else REFUSED
 
 
+class Journal:
+    """How each request of one lane ended, as JSON lines in a folder of its own."""
+
+    def __init__(self, uri: str, lane: int):
+        self._lines = LineFiles(f"{uri}/{lane}")
+
+    def records(self) -> Iterator[dict]:
+        return map(json.loads, self._lines.read())
+
+    def add(self, record: dict) -> None:
+        self._lines.append(json.dumps(record).encode())
+
+    def close(self) -> None:
+        self._lines.close()
+
+
 @dataclass(frozen=True)
 class Courier:
     """Posts requests that come sorted by lane and number, and yields the records of those that were not accepted.
@@ -70,13 +86,13 @@ class Courier:
     def __call__(self, requests: Iterator[dict]) -> Iterator[dict]:
         with Client(self.connection, f"{self.destination.service}.write", self.patience) as client:
             for lane, queue in groupby(requests, itemgetter("lane")):
-                with closing(LineFiles(f"{self.journal_uri}/{lane}")) as journal:
+                with closing(Journal(self.journal_uri, lane)) as journal:
                     yield from self._post_lane(client, journal, queue)
 
-    def _post_lane(self, client: Client, journal: LineFiles, queue: Iterator[dict]) -> Iterator[dict]:
+    def _post_lane(self, client: Client, journal: Journal, queue: Iterator[dict]) -> Iterator[dict]:
         url = self.connection.url(self.destination.service, self.destination.path)
         settled = unknown_in_a_row = 0
-        for record in map(json.loads, journal.read()):
+        for record in journal.records():
             if record["status"] != PENDING:
                 settled = max(settled, record["request_no"])
                 if record["status"] != OK and record["run_no"] == self.run_no:
@@ -96,7 +112,7 @@ class Courier:
                 "attempts": client.answers - answers_before,
                 "detail": None if answer.ok else client.describe(answer),
             }
-            journal.append(json.dumps(record).encode())
+            journal.add(record)
             if status != OK:
                 yield record
             unknown_in_a_row = unknown_in_a_row + 1 if status == UNKNOWN else 0

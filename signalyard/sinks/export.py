@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from signalyard.functions.sql import aggregate, extend, identifier
-from signalyard.operators.ordered import cap_rows, last_per_key
+from signalyard.operators.ordered import last_per_key, with_row_number
 from signalyard.operators.union import union_all
 from signalyard.sinks import batching, log_entries, points
-from signalyard.sinks.delivery import JOURNAL_SCHEMA, PENDING, Courier, Destination
+from signalyard.sinks.delivery import JOURNAL_SCHEMA, PENDING, Courier, Destination, Journal
 from signalyard.sources.connection import Connection, Patience, check_range
 from signalyard.storage import Folder
-from signalyard.tasks import map_partitions
+from signalyard.tasks import map_partitions, numbered_tasks
 from signalyard.workspace import write_table
 
 REJECTED = "rejected"
@@ -174,8 +174,8 @@ class Export:
         if run_no > 1:
             due = due.join(self._journal().where(f"status <> '{PENDING}'"), _REQUEST_KEY, "left_anti")
         if max_requests:
-            first = cap_rows(due.where("slot = 0").select(*_REQUEST_KEY), ["request_no", "lane"], max_requests)
-            due = due.join(first, _REQUEST_KEY, "left_semi")
+            queue = with_row_number(due.where("slot = 0").select(*_REQUEST_KEY), [], ["request_no", "lane"], "turn")
+            due = due.join(queue.where(f"turn <= {max_requests}"), _REQUEST_KEY, "left_semi")
         # Bodies are built by all tasks, so that the task of a long series has nothing to do but post.
         bodies = extend(batching.request_bodies(due, description.kind), body="CAST(body AS BINARY)")
         queued = bodies.repartitionById(description.lanes, "lane").sortWithinPartitions(*_REQUEST_KEY)
@@ -232,5 +232,6 @@ class Export:
         return _Description(**json.loads(self.folder.read_text(_DESCRIPTION_FILE)))
 
     def _journal(self) -> DataFrame:
-        reader = self.spark.read.schema(JOURNAL_SCHEMA).options(recursiveFileLookup=True, mode="DROPMALFORMED")
-        return reader.json(self.folder.create("journal"))
+        """The records of all lanes. Each lane's files are listed and read by a task, as there may be millions."""
+        uri, lanes = self.folder.create("journal"), self._description.lanes
+        return write_table(numbered_tasks(self.spark, lanes, lambda lane: Journal(uri, lane).records(), JOURNAL_SCHEMA))

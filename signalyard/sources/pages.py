@@ -19,7 +19,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
     A missing array is an empty one. Stray items are tolerated except among time series, where skipping one would
     silently falsify every aggregate.
     """
-    parsed = parse_objects(pages, "body", {kind: [VALUE] for kind in KINDS}, _PAGE.sql)
+    parsed = parse_objects(pages, "body", {kind: [VALUE] for kind in KINDS}, _PAGE.sql, exact_if="true")
     items = "CASE kind " + " ".join(f"WHEN {quote(kind)} THEN {_PAGE[kind].sql}" for kind in KINDS) + " END"
     series = _PAGE["timeSeries"]
     misshapen = f"""IF({series.present}, exists({series.sql}, _item -> NOT {_ITEM.is_object}),

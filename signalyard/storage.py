@@ -24,8 +24,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.uri: str = self._files.makeQualified(self._hadoop_path(path)).toString()
+        location = self._hadoop_path(str(path))
+        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri: str = self._files.makeQualified(location).toString()
 
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")

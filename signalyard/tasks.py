@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,3 +33,13 @@ def map_partitions(rows: DataFrame, task: Callable[[Iterator[dict]], Iterable[di
         return to_batches(task(row for batch in batches for row in batch.to_pylist()), arrow_schema)
 
     return rows.mapInArrow(run, struct)
+
+
+def numbered_tasks(spark: SparkSession, count: int, task: Callable[[int], Iterable[dict]], schema: str) -> DataFrame:
+    """The rows of ``task(0)`` to ``task(count - 1)``, each computed in a Spark task of its own.
+
+    The planner takes this for a tiny table whatever the tasks bring back, and would broadcast it in any join. Write
+    it with :func:`signalyard.workspace.write_table` first, which also makes sure that the tasks run once.
+    """
+    numbers = spark.range(0, count, 1, max(count, 1))
+    return map_partitions(numbers, lambda rows: (made for row in rows for made in task(row["id"])), schema)

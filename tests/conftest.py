@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = local_session(cores=4, memory="4g", **settings)
+    # Four cores, and a second attempt for a failed task as on a cluster.
+    session = local_session(cores="4,2", memory="4g", **settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

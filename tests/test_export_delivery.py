@@ -1,6 +1,7 @@
 """Sending, failing, stopping and resuming, with rows made up for the tests."""
 
 import json
+import os
 from collections import Counter
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from signalyard.plans import exports
 from signalyard.sinks.delivery import Courier, Destination
 from signalyard.sinks.export import ExportError
 from signalyard.sinks.line_files import LineFiles
-from signalyard.sources.connection import LOST, Answer, Patience
+from signalyard.sources.connection import LOST, Answer, Patience, Request
 from tests.builders import frame
 from tests.compare import column, rows_of, tuples
 from tests.transports import Scripted
@@ -133,6 +134,30 @@ def test_a_task_that_dies_repeats_only_the_request_under_way(tmp_path):
     assert sorted(json.loads(line)["request_no"] for line in LineFiles(f"file:{tmp_path}/0").read()) == [1, 2, 3, 4]
 
 
+def test_an_export_survives_the_loss_of_its_worker(spark, tmp_path):
+    died = tmp_path / "died"
+
+    def die_once(request):
+        if request.key == "0-3" and not died.exists():
+            died.touch()
+            os._exit(1)
+        return {}
+
+    service = Scripted(tmp_path / "service", die_once)
+    receipts = send_metrics(one_series(spark, 5), "sink", Connection(service), str(tmp_path / "export"), keep=["id"])
+    assert column(receipts, "status") == ["ok"] * 5
+    assert [request["key"] for request in service.requests()] == ["0-1", "0-2", "0-3", "0-3", "0-4", "0-5"]
+
+
+def test_a_request_that_was_stored_only_in_part_does_not_count(spark, tmp_path):
+    outbox = FolderTransport(spark, str(tmp_path))
+    outbox.send(Request("POST", "https://service.example/v2/entries:write", b'{"entries":[{}]}', key="0-1"))
+    outbox.close()
+    (stored,) = (tmp_path / "requests").iterdir()
+    stored.write_bytes(stored.read_bytes() + stored.read_bytes()[:-3])
+    assert tuples(outbox.items(spark), "request_id", "record") == [("0-1", "{}")]
+
+
 def test_a_rehearsed_outage_doubles_nothing(spark, sample):
     rows = rows_of(exports.send_with_lost_answers(spark, str(sample)))
     assert Counter(row["signal"] for row in rows) == {

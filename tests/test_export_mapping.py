@@ -131,6 +131,11 @@ def test_a_table_without_a_name_column_or_a_destination_is_refused(spark):
         log_entries.prepare_logs(spark.range(1), " ")
 
 
+def test_a_kept_column_must_not_clash_with_the_receipts(spark):
+    with pytest.raises(ValueError, match="Status"):
+        log_entries.prepare_logs(spark.sql("SELECT 'ok' AS Status"), "sink", keep=["Status"])
+
+
 def test_a_gauge_has_no_start_and_an_integer_is_a_string(spark):
     ddl = """name STRING, metric_kind STRING, double_value DOUBLE, int_value BIGINT, start_time INT, end_time INT,
         attributes STRING"""

@@ -23,7 +23,7 @@ values = st.recursive(
 
 def read(spark, documents: list[str | None], expression: str, shape=OBJECT) -> list:
     rows = frame(spark, "id INT, text STRING", list(enumerate(documents)))
-    return column(select(parse_objects(rows, "text", shape, DOC.sql), "id", value=expression), "value")
+    return column(select(parse_objects(rows, "text", shape, DOC.sql, exact_if="true"), "id", value=expression), "value")
 
 
 def is_strict_object(text: str) -> bool:

@@ -125,7 +125,12 @@ def test_protocol_and_latency(spark):
 
 def test_a_body_of_megabytes_is_kept_whole(spark):
     body = 'a "quoted" \\ line with 1.50, and 😀\n' * 60_000
-    assert mapped(spark, "body", json.dumps({"textPayload": body})[:-1] + ',"n":1.50}') == [body]
+    assert mapped(spark, "body", json.dumps({"textPayload": body})[:-1] + ',"jsonPayload":{"n":1.50}}') == [body]
+
+
+def test_a_payload_keeps_the_spelling_of_its_numbers_beside_a_misfit_member(spark):
+    entries = ['{"labels":[1],"jsonPayload":{"n":1.50,"o":[1e3]}}', '{"resource":7,"protoPayload":{"n":0.0001}}']
+    assert mapped(spark, "body", *entries) == ['{"n":1.50,"o":[1e3]}', '{"n":0.0001}']
 
 
 def test_the_first_received_copy_stays_and_entries_without_a_key_all_do(spark):
