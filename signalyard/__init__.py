@@ -7,11 +7,13 @@ from pyspark import cloudpickle
 from signalyard.operators.alerts import normalize_alerts, normalize_policies
 from signalyard.operators.logs import normalize_logs
 from signalyard.operators.metrics import normalize_metrics
-from signalyard.sinks.export import Export, send_logs, send_metrics
+from signalyard.sinks.export import Export, ExportError, send_logs, send_metrics
 from signalyard.sinks.folder_transport import FolderTransport
-from signalyard.sources.catalog import attach, register_sql
-from signalyard.sources.connection import Connection
+from signalyard.sources.catalog import attach, detach, register_sql
+from signalyard.sources.connection import Connection, application_default_token
 from signalyard.sources.files import Archive
+from signalyard.sources.listings import Narrowing
+from signalyard.sources.paging import ScanError
 from signalyard.sources.readers import (
     read_alert_policies,
     read_logs,
@@ -26,10 +28,15 @@ __all__ = [
     "Archive",
     "Connection",
     "Export",
+    "ExportError",
     "FolderTransport",
+    "Narrowing",
     "SavedAnswers",
+    "ScanError",
     "StoredTable",
+    "application_default_token",
     "attach",
+    "detach",
     "normalize_alerts",
     "normalize_logs",
     "normalize_metrics",

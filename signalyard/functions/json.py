@@ -25,7 +25,7 @@ Shape = str | list["Shape"] | dict[str, "Shape"]
 VALUE = "STRING"
 OBJECT = "MAP<STRING, STRING>"
 
-DECIMAL_PATTERN = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+DECIMAL_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'doubt')"
 
@@ -55,6 +55,10 @@ def _unmark(text: str) -> str:
     return replace(text, '" ', '"')
 
 
+def _content(marked_string: str) -> str:
+    return _unmark(f"substr({marked_string}, 2)")
+
+
 def may_mention(text: str, word: str) -> str:
     """False only if the JSON ``text`` cannot hold ``word``: it would have to spell it out or use an escape.
 
@@ -107,6 +111,16 @@ class Json:
     def is_string(self) -> str:
         return f"(startswith({self.sql}, ' ') IS TRUE)"
 
+    @property
+    def is_filled(self) -> str:
+        """Whether this is a string other than the empty one: exactly those sort between the bare mark and ``!``."""
+        return f"({self.sql} > ' ' AND {self.sql} < '!')"
+
+    @property
+    def is_number(self) -> str:
+        """Only numbers start with a minus or a digit, which sort from ``-`` up to ``:``."""
+        return f"({self.sql} >= '-' AND {self.sql} < ':')"
+
     @property
     def is_object(self) -> str:
         return f"(startswith({self.sql}, '{{') IS TRUE)"
@@ -124,12 +138,12 @@ class Json:
 
     @property
     def string(self) -> str:
-        return f"IF(startswith({self.sql}, ' '), {_unmark(f'substr({self.sql}, 2)')}, NULL)"
+        return f"IF(startswith({self.sql}, ' '), {_content(self.sql)}, NULL)"
 
     @property
     def filled(self) -> str:
         """The string, unless it is empty."""
-        return f"IF({self.sql} > ' ' AND {self.sql} < '!', {_unmark(f'substr({self.sql}, 2)')}, NULL)"
+        return f"IF({self.is_filled}, {_content(self.sql)}, NULL)"
 
     @property
     def boolean(self) -> str:
@@ -143,7 +157,7 @@ class Json:
 
     @property
     def number(self) -> str:
-        return f"IF({self.sql} >= '-' AND {self.sql} < ':', CAST({self.sql} AS DOUBLE), NULL)"
+        return f"IF({self.is_number}, CAST({self.sql} AS DOUBLE), NULL)"
 
     @property
     def numeric(self) -> str:
@@ -190,25 +204,25 @@ class Json:
         return coalesce(*(self[name].string for name in names))
 
     @property
-    def members(self) -> str:
-        """An :data:`OBJECT` as ``(key, value)`` pairs in stored order; read each value with :class:`Json`."""
-        pair = struct({"key": _unmark("substr(_m.key, 2)"), "value": "_m.value"})
+    def text_members(self) -> str:
+        """An :data:`OBJECT` as ``(key, value)`` pairs in stored order, with each value as its :attr:`text`."""
+        pair = struct({"key": _content("_m.key"), "value": Json("_m.value").text})
         return f"coalesce(transform(map_entries({self.sql}), _m -> {pair}), array())"
 
     @property
     def filled_members(self) -> str:
         """The non-empty strings of an :data:`OBJECT` as plain ``(key, value)`` pairs in stored order."""
-        kept = f"filter(map_entries({self.sql}), _m -> _m.value > ' ' AND _m.value < '!')"
-        pair = struct({"key": _unmark("substr(_m.key, 2)"), "value": _unmark("substr(_m.value, 2)")})
+        kept = f"filter(map_entries({self.sql}), _m -> {Json('_m.value').is_filled})"
+        pair = struct({"key": _content("_m.key"), "value": _unmark("substr(_m.value, 2)")})
         return f"coalesce(transform({kept}, _m -> {pair}), array())"
 
     def only(self, condition: Callable[[str], str]) -> "Json":
         """The members of an :data:`OBJECT` whose names meet ``condition``."""
-        return Json(f"map_filter({self.sql}, (_name, _value) -> {condition(_unmark('substr(_name, 2)'))})")
+        return Json(f"map_filter({self.sql}, (_name, _value) -> {condition(_content('_name'))})")
 
     @property
     def names(self) -> str:
-        return f"transform(map_keys({self.sql}), _name -> {_unmark('substr(_name, 2)')})"
+        return f"transform(map_keys({self.sql}), _name -> {_content('_name')})"
 
     @property
     def has_non_strings(self) -> str:
@@ -222,7 +236,7 @@ class Json:
         taken out of their quotes.
         """
         at_once = _unmark(substitute("to_json(_object)", '":"([^ ][^"]*)"', '":$1'))
-        member = f"concat({json_string(_unmark('substr(_m.key, 2)'))}, ':', {Json('_m.value').json})"
+        member = f"concat({json_string(_content('_m.key'))}, ':', {Json('_m.value').json})"
         one_by_one = f"concat('{{', array_join(transform(map_entries(_object), _m -> {member}), ','), '}}')"
         is_nested = f"exists(map_values(_object), _value -> {Json('_value').is_object} OR {Json('_value').is_array})"
         return bind(self.sql, "_object", f"IF({is_nested}, {one_by_one}, {at_once})")
@@ -257,7 +271,7 @@ def pairs_json(pairs: str) -> str:
 
 def label_text(pairs: str) -> str:
     """Pairs as a JSON object sorted by name: equal sets of labels give equal text, which can be a key."""
-    return pairs_json(f"sort_array({pairs})")
+    return pairs_json(f"sort_array({first_wins(pairs)})")
 
 
 def merged_json(*objects: str) -> str:

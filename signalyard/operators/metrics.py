@@ -195,9 +195,36 @@ def samples(raw: DataFrame, metric_type: str | None = None) -> DataFrame:
     The columns are the series key, ``metric_kind``, ``time_unix_nano``, ``start_time_unix_nano`` and ``value``.
     """
     points = valid_points(keyed_series(raw if metric_type is None else of_metric(raw, metric_type)))
+    return _finite_values(dedupe_points(points))
+
+
+def with_series_key(table: DataFrame) -> DataFrame:
+    """Add the series key and ``metric_kind`` to a 17-column point table, reading them from its attributes."""
+    resource, metric = Json("_resource"), Json("_metric")
+    resource_shape = {**values("gcp.project", RESOURCE_TYPE_ATTRIBUTE), "resource.labels": OBJECT}
+    parsed = parse_objects(table, "resource_attributes", resource_shape, resource.sql)
+    parsed = parse_objects(parsed, "metric_attributes", {"metric.labels": OBJECT, "metricKind": VALUE}, metric.sql)
+    keyed = extend(
+        parsed,
+        project=coalesce(resource["gcp.project"].string, "''"),
+        metric_labels=metric["metric.labels"].label_text,
+        resource_type=coalesce(resource[RESOURCE_TYPE_ATTRIBUTE].string, "''"),
+        resource_labels=resource["resource.labels"].label_text,
+        metric_kind=metric["metricKind"].filled,
+    )
+    return keyed.drop(resource.sql, metric.sql)
+
+
+def table_samples(table: DataFrame) -> DataFrame:
+    """Like :func:`samples` for a point table, such as that of a live read. Of repeated points the greatest holds."""
+    key = ["time_unix_nano", *SERIES_KEY]
+    points = with_series_key(table).select(*key, "metric_kind", "start_time_unix_nano", "int_value", "double_value")
+    return _finite_values(last_per_key(points, key, ["int_value", "double_value"]))
+
+
+def _finite_values(points: DataFrame) -> DataFrame:
     kept = (*SERIES_KEY, "metric_kind", "time_unix_nano", "start_time_unix_nano")
-    valued = select(dedupe_points(points), *kept, value="coalesce(CAST(int_value AS DOUBLE), double_value)")
-    return valued.where(is_finite("value"))
+    return select(points, *kept, value="coalesce(CAST(int_value AS DOUBLE), double_value)").where(is_finite("value"))
 
 
 def is_finite(value: str) -> str:

@@ -1,7 +1,7 @@
 """Reading fields out of a column of raw JSON records, and setting bad records aside."""
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -44,7 +44,7 @@ class RecordFormat:
         """Like :meth:`table` for a few fields that will be filtered or joined on: each is computed once."""
         return self._read(raw, column, list(names), extend_once)
 
-    def _read(self, raw: DataFrame, column: str, names: list[str], add) -> DataFrame:
+    def _read(self, raw: DataFrame, column: str, names: list[str], add: Callable[..., DataFrame]) -> DataFrame:
         known = {**self.fields, "broken": f"NOT {RECORD.present}"}
         wanted = {name: known[name] for name in names if name != column}
         words = set(re.findall(r"\w+", " ".join(wanted.values())))

@@ -135,10 +135,9 @@ def column_pairs(labels: Mapping[str, str]) -> str:
 def tagged_labels(attributes: Json, fixed: Mapping[str, str]) -> str:
     """Label text of the ``fixed`` labels and of the ``gcp.label.NAME`` attributes whose names these leave free."""
     prefix = quote(LABEL_PREFIX)
-    taken = " OR ".join(f"_a.key = {quote(LABEL_PREFIX + key)} AND {value} IS NOT NULL" for key, value in fixed.items())
-    is_free_label = f"startswith(_a.key, {prefix}) AND _a.key <> {prefix} AND NOT ({taken})"
+    is_label = f"startswith(_a.key, {prefix}) AND _a.key <> {prefix}"
     untagged = struct({"key": f"substr(_a.key, {len(LABEL_PREFIX) + 1})", "value": "_a.value"})
-    labels = f"transform(filter({attributes.filled_members}, _a -> {is_free_label}), _a -> {untagged})"
+    labels = f"transform(filter({attributes.filled_members}, _a -> {is_label}), _a -> {untagged})"
     return label_text(f"concat({column_pairs(fixed)}, {labels})")
 
 

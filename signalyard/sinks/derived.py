@@ -15,7 +15,8 @@ from signalyard.sinks.points import EXPORT_SERIES_KEY, MAX_AGE, MAX_LEAD
 def with_label_attributes(points: DataFrame) -> DataFrame:
     """Add the two attribute columns that make an export reproduce ``metric_labels`` and ``resource_labels``.
 
-    The point table nests its labels, while an export expects them flat, so sending that table as it is would not.
+    The point table nests its labels, while an export expects them flat, so sending that table as it is would not:
+    pass it through :func:`signalyard.operators.metrics.with_series_key` and this first.
     """
     return extend(points, metric_attributes="metric_labels", resource_attributes=_tagged("resource_labels"))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from signalyard.functions import text
-from signalyard.functions.json import Json, fields_json, first_wins, json_string, label_text, merged_json, nested_json
+from signalyard.functions.json import fields_json, json_string, label_text, merged_json, nested_json
 from signalyard.functions.sql import (
     aggregate,
     extend,
@@ -86,12 +86,12 @@ def prepare_points(rows: DataFrame, project: str, keep: Sequence[str] = (), *, q
     parsed = conform.parse_attributes(conform.conform(rows, conform.POINT_FIELDS, keep), "metric_attributes")
 
     name = text.trim("name")
-    label = struct({"key": text.lower(text.without_prefix("_a.key", LABEL_PREFIX)), "value": Json("_a.value").text})
+    label = struct({"key": text.lower(text.without_prefix("_a.key", LABEL_PREFIX)), "value": "_a.value"})
     staged = extend(
         parsed,
         _type=f"concat(IF({name} RLIKE {quote(_HAS_DOMAIN)}, '', {quote(_CUSTOM_DOMAIN)}), {name})",
         _kind=f"coalesce({text.non_empty(text.upper(text.trim('metric_kind')))}, 'GAUGE')",
-        _labels=f"transform({ATTRIBUTES.members}, _a -> {label})",
+        _labels=f"transform({ATTRIBUTES.text_members}, _a -> {label})",
     )
     reasons = {
         "name": f"(octet_length(_type) <= {_MAX_TYPE_BYTES} AND {text.matches('_type', _TYPE)}) IS NOT TRUE",
@@ -109,7 +109,7 @@ def prepare_points(rows: DataFrame, project: str, keep: Sequence[str] = (), *, q
         *map(identifier, keep),
         "reason",
         metric_type="IF(reason = 'name', NULL, _type)",
-        metric_labels=label_text(first_wins(f"concat({services}, filter(_labels, _l -> _l.value <> ''))")),
+        metric_labels=label_text(f"concat({services}, filter(_labels, _l -> _l.value <> ''))"),
         **conform.monitored_resource(project),
         metric_kind="_kind",
         value_type="IF(double_value IS NULL, 'INT64', 'DOUBLE')",

@@ -52,7 +52,7 @@ def attach(
     to the logs, and ``max_rows``, ``retries`` and ``timeout`` to all four tables. For an archive ``filter`` is a
     Spark SQL condition on the log columns; for a connection it is text in the service's query language.
     """
-    _check_name(name)
+    views = _views(name)
     settings = _settings(options)
     start, end = resolve_window(settings["start_time"], settings["end_time"], now)
     listing = LogListing(
@@ -68,12 +68,22 @@ def attach(
         endpoint = settings["app_topology_endpoint"] or source.topology_endpoint
         tables = _live_tables(spark, replace(source, topology_endpoint=endpoint), listing)
 
-    views = {table: f"{name}_{table.replace('.', '_')}" for table in TABLES}
     for table, rows in tables.items():
         rows.selectExpr(*TABLES[table]).createOrReplaceTempView(views[table])
     return views
 
 
+def detach(spark: SparkSession, name: str) -> None:
+    """Forget the views that :func:`attach` registered under ``name``."""
+    for view in _views(name).values():
+        spark.catalog.dropTempView(view)
+
+
+def _views(name: str) -> dict[str, str]:
+    _check_name(name)
+    return {table: f"{name}_{table.replace('.', '_')}" for table in TABLES}
+
+
 def _check_name(name: str) -> None:
     if not re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} cannot be part of a SQL name")

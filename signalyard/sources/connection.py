@@ -167,7 +167,7 @@ class Patience:
     timeout: int = 60
 
     def __post_init__(self) -> None:
-        check_range("retries", self.retries, 0, 100)
+        check_range("retries", self.retries, 0)
         check_range("timeout", self.timeout, 1)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from signalyard import Archive, Connection, attach, register_sql
+from signalyard import Archive, Connection, attach, detach, register_sql
 from signalyard.instants import SECOND
 from signalyard.plans.settings import NOW
 from signalyard.sources.catalog import TABLES
@@ -66,6 +66,8 @@ def test_log_options_narrow_only_the_logs_and_tables_are_read_only(spark, archiv
     assert spark.table("shop_service_map_dependencies").count() == 2
     with pytest.raises(AnalysisException):
         spark.sql("INSERT INTO shop_alerts_open SELECT * FROM shop_alerts_open")
+    detach(spark, "shop")
+    assert not spark.catalog.tableExists("shop_logs_entries")
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,8 @@
 """The retry rules and the HTTP transport. Tokens are made up for the tests, and no socket is opened."""
 
+import sys
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 import requests
@@ -112,3 +114,23 @@ def test_http_failures_are_told_apart(monkeypatch, error, failure):
 
     monkeypatch.setattr(requests.Session, "request", fail)
     assert HttpTransport().send(REQUEST).failure == failure
+
+
+def test_a_graph_is_asked_for_over_grpc_and_refusals_become_statuses(monkeypatch):
+    class Refusal(Exception):
+        def code(self):
+            return SimpleNamespace(name="UNAVAILABLE")
+
+        def details(self):
+            return "try later"
+
+    grpc = MagicMock(RpcError=Refusal)
+    monkeypatch.setitem(sys.modules, "grpc", grpc)
+    method = grpc.secure_channel.return_value.__enter__.return_value.unary_unary
+    method.return_value.side_effect = [b"graph", Refusal()]
+    request = Request("GRPC", "https://graph.example/Service/Method", b"ask", headers={"Authorization": "Bearer x"})
+
+    assert HttpTransport().send(request) == Answer(200, b"graph")
+    assert (grpc.secure_channel.call_args.args[0], method.call_args.args) == ("graph.example", ("/Service/Method",))
+    method.return_value.assert_called_with(b"ask", timeout=60, metadata=[("authorization", "Bearer x")])
+    assert HttpTransport().send(request) == Answer(503, b"UNAVAILABLE: try later")

@@ -9,6 +9,8 @@ from signalyard import normalize_metrics, schemas
 from signalyard.instants import HOUR, MINUTE, SECOND
 from signalyard.operators import alignment, filters, metrics, series_reports
 from signalyard.plans.settings import NOW
+from signalyard.sinks.derived import with_label_attributes
+from signalyard.sinks.points import prepare_points
 from tests.builders import ago, raw, series
 from tests.compare import column, rows_of, tuples
 
@@ -76,6 +78,24 @@ def test_a_later_poll_corrects_a_sample_even_into_nothing(spark):
     assert tuples(samples(spark, first, second), AGE, "value") == [(0, 2.0), (120, 1.0)]
 
 
+def test_a_repeated_label_name_fails_nothing(spark):
+    record = json.dumps(series("m", (0, 1), labels={"a": "first", "b": "second"})).replace('"b"', '"a"')
+    assert tuples(samples(spark, record), "metric_labels") == [('{"a":"first"}',)]
+
+
+def test_a_point_table_gives_the_same_samples_and_exports_without_loss(spark):
+    resource = {"type": "vm", "labels": {"zone": "a"}}
+    counter = series("c", (0, 7, 60), (0, 7, 60), kind="DELTA", labels={"z": "1", "a": "2"}, resource=resource)
+    records = raw(spark, "metric_series", counter, series("g", (0, "NaN"), (1, 0.5)))
+    table = normalize_metrics(records).select(*schemas.METRICS)
+    assert tuples(metrics.table_samples(table)) == tuples(metrics.samples(records))
+
+    outgoing = prepare_points(with_label_attributes(metrics.with_series_key(table.where("name = 'c'"))), "sink")
+    assert set(tuples(outgoing, "metric_kind", "metric_labels", "resource_type", "resource_labels")) == {
+        ("DELTA", '{"a":"2","z":"1"}', "vm", '{"project_id":"sink","zone":"a"}')
+    }
+
+
 def test_a_sample_on_the_hour_closes_its_period(spark):
     aligned = alignment.align_series(samples(spark, series("m", (0, 4), (1800, 2.0), (3600, 10))), HOUR)
     statistics = ("mean_value", "sum_value", "min_value", "max_value", "sample_count", "last_value")
