@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from signalyard import schemas
-from signalyard.functions.json import OBJECT, VALUE, Json, json_string, may_mention, nested_json, values
-from signalyard.functions.sql import coalesce, extend_once, first_match, identifier, quote, select, struct
+from signalyard.functions.json import OBJECT, VALUE, Json, json_string, may_mention, nested_json, parse_objects, values
+from signalyard.functions.sql import coalesce, extend, extend_once, first_match, identifier, quote, select, struct
 from signalyard.functions.text import non_empty
 from signalyard.operators.logs import RESOURCE_TYPE_ATTRIBUTE
 from signalyard.operators.ordered import last_per_key
