@@ -58,7 +58,7 @@ def select(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
 
 def extend(rows: DataFrame, /, **computed: str) -> DataFrame:
     """``rows`` with columns added at the end, replacing any of the same name."""
-    return select(rows, *(identifier(name) for name in rows.columns if name not in computed), **computed)
+    return select(rows, *_all_but(rows, computed), **computed) if computed else rows
 
 
 def extend_once(rows: DataFrame, /, **computed: str) -> DataFrame:
@@ -66,10 +66,16 @@ def extend_once(rows: DataFrame, /, **computed: str) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expression into each of its terms,
     which would parse the same JSON several times per row. It cannot push one below the generator that
-    makes its input, so the values come out of a one-element array instead.
+    makes its input, so the values are passed through a one-element array.
     """
-    kept = (identifier(name) for name in rows.columns if name not in computed)
-    return rows.selectExpr(*kept, f"inline(array({struct(computed)}))")
+    extended = extend(rows, **computed)
+    passed_through = f"inline(array(struct({', '.join(map(identifier, computed))})))"
+    return extended.selectExpr(*_all_but(extended, computed), passed_through) if computed else rows
+
+
+def _all_but(rows: DataFrame, replaced: Mapping[str, str]) -> list[str]:
+    kept = [identifier(name) for name in rows.columns if name not in replaced]
+    return ["*"] if len(kept) == len(rows.columns) else kept
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:

@@ -82,8 +82,9 @@ class LogFilter:
 
 def filter_logs(raw: DataFrame, selection: LogFilter, *fields: str) -> DataFrame:
     """The raw entries that meet ``selection``, with the named fields in place of their JSON."""
-    tested = [name for name in selection.conditions() if name not in fields]
-    return logs.entry_fields(raw, *fields, *tested).where(selection.sql()).drop(*tested)
+    tested = selection.conditions()
+    entries = logs.entry_fields(raw, *fields, *tested, where=selection.sql())
+    return entries.drop(*(name for name in tested if name not in fields))
 
 
 def search_logs(raw: DataFrame, selections: Mapping[str, LogFilter], *fields: str) -> DataFrame:

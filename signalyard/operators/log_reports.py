@@ -111,7 +111,7 @@ def trace_summaries(raw: DataFrame) -> DataFrame:
 def operation_durations(raw: DataFrame) -> DataFrame:
     """Each long-running operation from its first to its last entry; an unfinished one has no end."""
     marks = ("gcp_operation_id", "gcp_operation_producer", "gcp_operation_first", "gcp_operation_last")
-    entries = entry_fields(possibly_with(raw, "operation"), "time_unix_nano", "severity_number", *marks)
+    entries = entry_fields(possibly_with(raw, "operation"), *marks, "time_unix_nano", "severity_number")
     steps = extend(entries, producer="coalesce(gcp_operation_producer, '')", operation_id="gcp_operation_id")
     operations = aggregate(
         steps.where("operation_id IS NOT NULL AND time_unix_nano IS NOT NULL"),

@@ -212,17 +212,25 @@ HAS_COPY_KEY = "(time_unix_nano IS NOT NULL AND insert_id IS NOT NULL)"
 
 def normalize_logs(raw: DataFrame, *extra_fields: str, column: str = "entry") -> DataFrame:
     """Replace the JSON ``column`` by the 18 log columns, preceded by any ``extra_fields``; broken rows are dropped."""
-    return ENTRY_FORMAT.table(raw, column, [*extra_fields, *schemas.LOGS])
+    return entry_table(raw, *extra_fields, *schemas.LOGS, column=column)
 
 
-def entry_fields(raw: DataFrame, *fields: str, column: str = "entry") -> DataFrame:
+def entry_table(raw: DataFrame, *fields: str, column: str = "entry") -> DataFrame:
     """Replace the JSON ``column`` by just the named fields, parsing no more of each entry than they need.
 
     A field is any log column, any HTTP or origin attribute with ``_`` for ``.``, or one of ``insert_id``,
     ``log_name``, its parts ``resource_name`` and ``log_id``, ``resource_key``, ``is_request``, ``payload``
     and ``broken``.
     """
-    return ENTRY_FORMAT.values(raw, column, dict.fromkeys(fields))
+    return ENTRY_FORMAT.table(raw, column, dict.fromkeys(fields))
+
+
+def entry_fields(raw: DataFrame, *fields: str, column: str = "entry", where: str | None = None) -> DataFrame:
+    """Like :func:`entry_table` for fields that will be filtered or joined on.
+
+    ``where`` is a condition on some of them, which spares the rows that fail it the computing of the others.
+    """
+    return ENTRY_FORMAT.values(raw, column, dict.fromkeys(fields), where)
 
 
 def possibly_with(raw: DataFrame, member: str, column: str = "entry") -> DataFrame:

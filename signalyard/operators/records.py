@@ -1,7 +1,7 @@
 """Reading fields out of a column of raw JSON records, and setting bad records aside."""
 
 import re
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -32,32 +32,48 @@ class RecordFormat:
     verbatim: Collection[str] = ()
     copies_numbers: str = "true"
 
-    def table(self, raw: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+    def table(self, raw: DataFrame, column: str, names: Collection[str]) -> DataFrame:
         """Replace the JSON ``column`` by the named fields; Spark computes only those that a query uses.
 
         Rows with broken JSON are dropped, unless the field ``broken`` is asked for. Naming ``column``
         itself keeps it.
         """
-        return self._read(raw, column, list(names), extend)
+        wanted = self._wanted(column, names)
+        return self._tidied(extend(self._parsed(raw, column, wanted), **wanted), raw, column, names)
 
-    def values(self, raw: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
-        """Like :meth:`table` for a few fields that will be filtered or joined on: each is computed once."""
-        return self._read(raw, column, list(names), extend_once)
+    def values(self, raw: DataFrame, column: str, names: Collection[str], where: str | None = None) -> DataFrame:
+        """Like :meth:`table` for a few fields that will be filtered or joined on: each is computed once.
 
-    def _read(self, raw: DataFrame, column: str, names: list[str], add: Callable[..., DataFrame]) -> DataFrame:
+        ``where`` is a condition on some of the fields; the others are computed only for the rows that meet it.
+        """
+        wanted = self._wanted(column, names)
+        tested = {name: sql for name, sql in wanted.items() if name in _words(where or "")}
+        rows = self._parsed(raw, column, wanted)
+        if where:
+            rows = extend_once(rows, **tested).where(where)
+        rows = extend_once(rows, **{name: sql for name, sql in wanted.items() if name not in tested})
+        return self._tidied(rows, raw, column, names)
+
+    def _wanted(self, column: str, names: Collection[str]) -> dict[str, str]:
         known = {**self.fields, "broken": f"NOT {RECORD.present}"}
-        wanted = {name: known[name] for name in names if name != column}
-        words = set(re.findall(r"\w+", " ".join(wanted.values())))
-        steps = {name: sql for name, sql in self.steps.items() if name in words}
+        return {name: known[name] for name in names if name != column}
+
+    def _parsed(self, raw: DataFrame, column: str, wanted: dict[str, str]) -> DataFrame:
+        """The rows with :data:`RECORD` and the steps, leaving out the members and steps that no wanted field uses."""
+        steps = {name: sql for name, sql in self.steps.items() if name in _words(" ".join(wanted.values()))}
         exact_if = self.copies_numbers if wanted.keys() & self.verbatim else None
-        # The parser skips the members that no wanted field looks at.
         used = " ".join([*steps.values(), *wanted.values(), exact_if or ""])
         shape = {name: inner for name, inner in self.shape.items() if RECORD[name].sql in used}
         rows = parse_objects(raw, column, shape, RECORD.sql, exact_if)
-        if "broken" not in wanted:
-            rows = rows.where(RECORD.present)
-        rows = add(extend(rows, **steps) if steps else rows, **wanted)
-        return rows.drop(RECORD.sql, *steps, *([] if column in names else [column]))
+        return extend(rows if "broken" in wanted else rows.where(RECORD.present), **steps)
+
+    def _tidied(self, rows: DataFrame, raw: DataFrame, column: str, names: Collection[str]) -> DataFrame:
+        others = (name for name in raw.columns if name != column and name not in names)
+        return rows.selectExpr(*map(identifier, [*others, *names]))
+
+
+def _words(sql: str) -> set[str]:
+    return set(re.findall(r"\w+", sql))
 
 
 def fail_on_bad_rows(rows: DataFrame, what: str, *shown: str) -> DataFrame:

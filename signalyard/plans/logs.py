@@ -51,7 +51,7 @@ def log_resource_attributes(spark: SparkSession, folder: str) -> DataFrame:
 def log_http_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The sixteen typed attributes of each entry that describes an HTTP request."""
     raw = logs.possibly_with(_entries(spark, folder).select("entry_id", "entry"), "httpRequest")
-    requests = entry_fields(raw, "is_request", *map(logs.column_name, logs.HTTP_ATTRIBUTES))
+    requests = logs.entry_table(raw, "is_request", *map(logs.column_name, logs.HTTP_ATTRIBUTES))
     return requests.where("is_request").drop("is_request")
 
 
@@ -100,7 +100,7 @@ def log_counts(spark: SparkSession, folder: str) -> DataFrame:
 def server_errors_by_method(spark: SparkSession, folder: str) -> DataFrame:
     """Server errors by the log attribute ``http.request.method``."""
     raw = logs.possibly_with(_entries(spark, folder), "httpRequest")
-    entries = logs.ENTRY_FORMAT.table(raw, "entry", ["http_response_status_code", "log_attributes"])
+    entries = logs.entry_table(raw, "http_response_status_code", "log_attributes")
     failed = entries.where(log_reports.IS_SERVER_ERROR)
     return attributes.attribute_counts(failed, "http.request.method", strings_only=True).toDF("method", "entries")
 

@@ -90,9 +90,9 @@ def disk_fill_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def errors_with_cpu(spark: SparkSession, folder: str) -> DataFrame:
     """Each error entry with the CPU reading that its resource reported last, within 15 minutes."""
-    fields = ("time_unix_nano", "service_name", "severity_number", "resource_key")
-    entries = entry_fields(Archive(spark, folder).table("log_entries").select("entry_id", "entry"), *fields)
-    errors = entries.where(f"{IS_ERROR} AND time_unix_nano IS NOT NULL")
+    fields = ("severity_number", "time_unix_nano", "service_name", "resource_key")
+    raw = Archive(spark, folder).table("log_entries").select("entry_id", "entry")
+    errors = entry_fields(raw, *fields, where=IS_ERROR).where("time_unix_nano IS NOT NULL")
     cpu = extend(_samples(spark, folder, CPU_METRIC), resource_key=resource_key("resource_type", "resource_labels"))
     return select(
         as_of_join(errors, cpu, ["resource_key"], tolerance=15 * MINUTE),

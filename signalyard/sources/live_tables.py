@@ -120,7 +120,7 @@ def live_logs(
     """
     narrows = where is not None and spark.conf.get(PUSHDOWN_SETTING) == "true"
     records = _live_records(spark, listing, connection, _NarrowingReader if narrows else _Reader)
-    rows = logs.ENTRY_FORMAT.table(records, "record", [name for name in schemas.LOGS if name not in records.columns])
+    rows = logs.entry_table(records, *(name for name in schemas.LOGS if name not in records.columns), column="record")
     if where is not None:
         rows = extend_once(rows.where(where), time_unix_nano="time_unix_nano", severity_text="severity_text")
     return rows.select(*schemas.LOGS)

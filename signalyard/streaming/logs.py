@@ -50,7 +50,7 @@ def stream_logs(raw: DataFrame, folder: str, lateness: str | None = "1 day", sal
 
 
 def _timed_entries(raw: DataFrame) -> DataFrame:
-    return entry_fields(raw, "time_unix_nano", "service_name", "severity_number").where("time_unix_nano IS NOT NULL")
+    return entry_fields(raw, "severity_number", "time_unix_nano", "service_name").where("time_unix_nano IS NOT NULL")
 
 
 def stream_error_counts(raw: DataFrame, folder: str, width: int = 5 * MINUTE) -> DataStreamWriter:

@@ -1,5 +1,6 @@
 """What the physical plans must look like for the jobs to scale, and where working files go."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,8 @@ import pytest
 from signalyard import Archive, normalize_alerts, normalize_logs, normalize_metrics, normalize_policies
 from signalyard.__main__ import main
 from signalyard.operators import logs
-from signalyard.plans.logs import recent_warnings
+from signalyard.plans.logs import filter_logs, log_counts, log_header_fields, log_resource_attributes, recent_warnings
+from signalyard.plans.metrics import select_series
 from signalyard.sinks.log_entries import prepare_logs
 from signalyard.sinks.points import prepare_points
 from signalyard.workspace import new_folder, shared_root
@@ -54,6 +56,13 @@ def test_a_few_fields_parse_only_their_members(spark, sample):
     assert "severity" in plan and "httpRequest" not in plan
 
 
+@pytest.mark.parametrize("job", [log_counts, log_header_fields, filter_logs, log_resource_attributes, select_series])
+def test_any_one_column_of_a_job_can_be_asked_for(spark, sample, job):
+    rows = job(spark, str(sample))
+    for name in rows.columns:
+        assert not re.search(r"(?m)^[ :+-]*!", plan_of(rows.select(name))), "an operator lost one of its inputs"
+
+
 def test_the_newest_warnings_need_no_global_sort(spark, sample):
     plan = plan_of(recent_warnings(spark, str(sample)))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
