@@ -35,6 +35,7 @@ def quarantined_rows(table: StoredTable) -> DataFrame:
 
 
 def keep_raw_if_bad(rows: DataFrame, column: str) -> DataFrame:
+    """Replace ``column`` by ``raw``, which holds its text only in the rows that have a ``reason``."""
     return extend(rows, raw=f"IF(reason IS NULL, NULL, {identifier(column)})").drop(column)
 
 

@@ -61,6 +61,7 @@ _LABELS = RECORD["labels"]
 _PAYLOAD = RECORD["jsonPayload"]
 _HTTP = RECORD["httpRequest"]
 
+# A log's name is KIND/ID/logs/LOG_ID, split at the first /logs/; neither id may be empty.
 _PARENT_OF_LOG = rf"(?s)\A(?:{'|'.join(PARENT_ATTRIBUTES)})/(?!/logs/)(?:[^/]++|/(?!logs/))++(?=/logs/.)"
 _LOG_ID = f"IF(_parent <> '', substr({RECORD['logName'].string}, length(_parent) + {len('/logs/') + 1}), NULL)"
 
@@ -104,7 +105,13 @@ def column_name(attribute: str) -> str:
     return attribute.replace(".", "_")
 
 
+def _time(member: str) -> str:
+    """Inlined, a few time parses make one generated method too long for the JVM to compile; bound, they do not."""
+    return bind(RECORD[member].sql, "_text", Json("_text").nanos)
+
+
 def _pairs(attributes: dict[str, str]) -> str:
+    """``(key, value)`` pairs from expressions for both, without the null and empty values."""
     listed = ", ".join(struct({"key": key, "value": value}) for key, value in attributes.items())
     return f"filter(array({listed}), _p -> _p.value <> '')"
 
@@ -147,8 +154,8 @@ _STEPS = {
 }
 
 _LOG_COLUMNS = {
-    "time_unix_nano": RECORD["timestamp"].nanos,
-    "observed_time_unix_nano": coalesce(RECORD["receiveTimestamp"].nanos, RECORD["timestamp"].nanos),
+    "time_unix_nano": _time("timestamp"),
+    "observed_time_unix_nano": coalesce(_time("receiveTimestamp"), _time("timestamp")),
     "trace_id": """CASE WHEN contains(_trace, '/traces/') THEN nullif(substr(_trace, instr(_trace, '/traces/') + 8), '')
         WHEN _trace <> '' AND NOT contains(_trace, '/') THEN _trace END""",
     "span_id": RECORD["spanId"].string,

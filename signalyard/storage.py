@@ -92,13 +92,13 @@ class StoredTable:
     """A partitioned Parquet table with one writer at a time.
 
     A ``partition`` is :class:`ByKey` or a SQL expression with a modest number of values, such as days, made of
-    letters, digits and dashes. The number of ``buckets`` is fixed by the table's first load.
+    letters, digits and dashes. The number of ``buckets``, by default one per core, is fixed by the first load.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.buckets = self._latest().buckets or buckets
+        self.buckets = self._latest().buckets or buckets or spark.sparkContext.defaultParallelism
 
     def loads(self) -> list[str]:
         """The names of the loads taken so far, oldest first."""
