@@ -9,6 +9,8 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
+        # A job of several steps generates more classes than the default of 100, and would compile them again and again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

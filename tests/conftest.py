@@ -12,17 +12,24 @@ from signalyard.session import local_session
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def pytest_collection_modifyitems(items):
+    """The first comparison with SQL starts all of them in the background; the other tests run in the meantime."""
+    comparisons = [item for item in items if "results" in item.fixturenames]
+    items[:] = [*comparisons[:1], *(item for item in items if item not in comparisons), *comparisons[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         # No result may depend on the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    # Four cores, and a second attempt for a failed task as on a cluster.
-    session = local_session(cores="4,2", memory="4g", **settings)
+    # Eight cores, and a second attempt for a failed task as on a cluster.
+    session = local_session(cores="8,2", memory="6g", **settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

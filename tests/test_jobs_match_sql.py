@@ -45,14 +45,16 @@ def check_job(spark, archive, name):
     return rows
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def results(request, spark, sample, tmp_path_factory):
     """The selected cases, started together: each is a chain of small Spark jobs that leaves most cores idle."""
     archives = {"sample": sample, "odd": write_archive(tmp_path_factory.mktemp("odd"), **odd_rows.tables())}
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    # A session of their own keeps the settings that other tests change away from these jobs.
+    session = spark.newSession()
+    with ThreadPoolExecutor(3) as pool:
         yield {
-            (case["archive"], case["name"]): pool.submit(check_job, spark, archives[case["archive"]], case["name"])
+            (case["archive"], case["name"]): pool.submit(check_job, session, archives[case["archive"]], case["name"])
             for case in cases
         }
         pool.shutdown(cancel_futures=True)

@@ -147,7 +147,8 @@ def test_a_stop_between_storing_a_batch_and_committing_it_doubles_nothing(spark,
 
     def publish_and_die(folder, name, text):
         publish(folder, name, text)
-        raise RuntimeError("stopped")
+        if str(tmp_path) in folder.uri:
+            raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Folder, "publish_text", publish_and_die)
