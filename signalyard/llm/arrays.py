@@ -184,11 +184,13 @@ class Texts:
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own_bytes ^ (remaining * GOLDEN)))])
         return np.diff(running[offsets])
 
-    def strings(self, words: Words, inside: np.ndarray | None = None) -> pa.Array:
-        """The result of :meth:`words` as an Arrow column."""
-        data = self.data[self.in_word() if inside is None else inside]
-        buffers = [None, pa.py_buffer(offsets_of(words.ends - words.starts)), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_string(), len(words.starts), buffers)
+    def starts_character(self) -> np.ndarray:
+        return self.data & 0xC0 != 0x80
+
+    def code_points(self) -> tuple[np.ndarray, np.ndarray]:
+        """The characters, with their offsets by text."""
+        points = np.frombuffer(self.data.tobytes().decode().encode("utf-32-le"), "<u4")
+        return points, offsets_of(row_sums(self.starts_character(), self.offsets, np.int64))
 
 
 def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -196,7 +198,9 @@ def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     strings, counts = [], []
     for rows in text_slices(column):
         texts = Texts.of(column[rows])
-        words = texts.words()
-        strings.append(texts.strings(words).cast(pa.string()))
+        inside = texts.in_word()
+        words = texts.words(inside)
+        bounds = pa.py_buffer(offsets_of(words.ends - words.starts).astype(np.int32))
+        strings.append(pa.StringArray.from_buffers(len(words.starts), bounds, pa.py_buffer(texts.data[inside])))
         counts.append(np.diff(words.offsets))
     return pa.concat_arrays(strings), offsets_of(np.concatenate(counts))

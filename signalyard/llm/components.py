@@ -1,0 +1,40 @@
+"""Connected components: of a graph within one task, and of one spread over the cluster."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from signalyard.functions.sql import aggregate, select
+from signalyard.workspace import write_and_measure, write_table
+
+
+def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the vertices ``0 .. size``, the least that the edges ``left[i] - right[i]`` connect it with."""
+    labels = np.arange(size)
+    while len(left):
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortened := labels[labels], labels):
+            labels = shortened
+        apart = labels[left] != labels[right]
+        left, right = labels[left[apart]], labels[right[apart]]
+    return labels
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rewire links from ``doc_id`` to a smaller ``parent`` until each has one parent, the least id of its component.
+
+    The least ids themselves get no row. This alternates the two steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014, which take a logarithmic number of rounds even on a long chain. Both are an aggregation
+    and a join, so no task gathers the neighbours of a hub.
+    """
+    while True:
+        links = write_table(links.select("doc_id", "parent").distinct())
+        ends = links.selectExpr("stack(2, doc_id, parent, parent, parent) AS (vertex, lower)")
+        vertices = aggregate(ends, ["vertex"], least="min(lower)", parents="count_if(lower < vertex)", degree="count(*)")
+        # Stars are finished when no vertex with a parent has a second link.
+        inner, measured = write_and_measure(vertices.where("parents > 0 AND degree > 1"), size="count(*)")
+        if not measured.size:
+            return links
+        grandparents = select(inner, "least", parent="vertex")
+        lifted = select(links.join(grandparents, "parent", "left"), "doc_id", parent="nvl(least, parent)")
+        compared = lifted.join(aggregate(lifted, ["doc_id"], least="min(parent)"), "doc_id")
+        links = select(compared, doc_id="IF(parent = least, doc_id, parent)", parent="least")

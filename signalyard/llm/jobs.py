@@ -1,9 +1,29 @@
 """Ready-made jobs that apply each operator to a corpus: a folder of Parquet tables named like ``documents.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
 
-from signalyard.llm import mixing, urls
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from signalyard.llm import (
+    decontamination,
+    language_id,
+    lm_scoring,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_spans,
+    token_store,
+    urls,
+)
+from signalyard.llm.lattice import Vocabulary
 from signalyard.llm.urls import UrlRule
+from signalyard.workspace import new_folder
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -24,6 +44,83 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus}/{name}.parquet")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a checksum of ``doc_id`` puts a row into this fold. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
+    """Whether each document holds a passage of a benchmark item."""
+    docs, benchmark = (read_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "n_leaked_items", "leaked_share", "leak_edits")
+
+
+def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write a token store in the shared folder; returns a checksum of each document read back, and the store's path."""
+    path = new_folder(docs.sparkSession, "tokens")
+    store = token_store.write_token_store(docs, path, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), end_id=END_ID)
+    return store.checksums().withColumn("store", F.lit(path))
+
+
+def token_checksums(spark: SparkSession, corpus: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Store all documents as token ids, and report where each lies and what it reads back as."""
+    return store_tokens(read_table(spark, corpus, "documents"), tokenizer_dir).drop("store")
+
+
+def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's group of near duplicates, named by its least id, which is the one to keep."""
+    return near_duplicates.group_near_duplicates(read_table(spark, corpus, "documents")).drop("text_hash")
+
+
+def repeated_span_removal(spark: SparkSession, corpus: str) -> DataFrame:
+    """What removing all repeated strings of 200 bytes takes from each document, and a checksum of what it leaves."""
+    cut = repeated_spans.remove_repeated_spans(read_table(spark, corpus, "documents"))
+    return cut.selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "bigint(nvl(octet_length(text), 0) - octet_length(kept_bytes)) AS n_removed",
+        "bigint(size(repeated_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def language_model_scores(spark: SparkSession, corpus: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The probability of each document under subword and word models that have not seen a tenth of them."""
+    vocabulary = Vocabulary.from_sentencepiece(tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    return lm_scoring.score_documents(read_table(spark, corpus, "documents"), vocabulary, in_fold(0, 10))
+
+
+def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Text statistics and the verdict of a classifier trained on the corpus's quality labels."""
+    docs = read_table(spark, corpus, "documents").select("doc_id", "text")
+    model = quality.train_quality_model(docs, read_table(spark, corpus, "labels"))
+    return quality.judge_quality(docs, model).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "quality_probability",
+    )
+
+
+def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
+    """The main language of each document, by a model that has not seen a quarter of them."""
+    docs = read_table(spark, corpus, "documents").withColumn("held_out", in_fold(2, 4))
+    identified = language_id.identify_languages(docs, language_id.train_language_model(docs.where("NOT held_out")))
+    n_languages = "bigint(size(lang_shares)) AS n_languages"
+    return identified.selectExpr("doc_id", "held_out", "lang_pred", "lang_score AS score", n_languages)
+
+
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Allow or block each page: by the longest fitting rule, else by the trust and distrust that reach its host."""
     pages = read_table(spark, corpus, "pages")
