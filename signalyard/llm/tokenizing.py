@@ -13,9 +13,12 @@ from signalyard.llm.arrays import expand, offsets_of, size_slices, split_words,
 
 _LOOKUP_BYTES = 8 * 1024 * 1024
 _WORDS_AT_ONCE = 1 << 15
-_WORDS_PER_CALL = 1 << 11
+_WORDS_PER_CALL = 1 << 8
 _MAX_KNOWN_WORDS = 1 << 21
 
+# A word that most vocabularies spell with one id, and that texts hardly ever hold.
+_SEPARATOR = "\N{DELETE}"
+
 _SPACING_PROBE = " It's  a\ttest,\n\nisn't it?\r\n12 34 \x0b\x0c Zoë — 東京 ... ! "
 
 
@@ -35,17 +38,28 @@ class Encoder:
         whole = self.tokenizer.encode(_SPACING_PROBE, add_special_tokens=False)
         apart = self.tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
         self.by_word = whole.ids == apart.ids
+        (self._separator,) = self._ids_of([_SEPARATOR])
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
         if self.by_word:
             return chain.from_iterable(self._from_words(texts[rows]) for rows in text_slices(texts, _LOOKUP_BYTES))
-        return chain.from_iterable(self._from_texts(texts[rows]) for rows in text_slices(texts))
+        return chain.from_iterable(self._ids_of(texts[rows].to_pylist()) for rows in text_slices(texts))
+
+    def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
-    def _from_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for encoding in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False):
-            yield np.array(encoding.ids, np.uint32)
+    def _ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and how many each word has. One long text is encoded much faster than many short ones."""
+        if len(self._separator) == 1:
+            (ids,) = self._ids_of([f" {_SEPARATOR} ".join([*words, ""])])
+            ends = np.flatnonzero(ids == self._separator)
+            if len(ends) == len(words):
+                return ids[ids != self._separator], np.diff(ends, prepend=-1) - 1
+        each = self._ids_of(words)
+        return np.concatenate(each), np.array(list(map(len, each)))
 
     def _from_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, offsets = split_words(texts)
@@ -69,10 +83,9 @@ class Encoder:
 
         new_words, ids, counts = words.take(unknown), [self._ids], [np.diff(self._offsets)]
         for first in range(0, len(new_words), _WORDS_PER_CALL):
-            some = new_words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoded = [each.ids for each in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            counts.append(np.fromiter(map(len, encoded), np.int64))
+            new_ids, new_counts = self._ids_of_words(new_words[first : first + _WORDS_PER_CALL].to_pylist())
+            ids.append(new_ids)
+            counts.append(new_counts)
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
         return entries[:-1]
