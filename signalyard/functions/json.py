@@ -36,6 +36,9 @@ _FRAGILE_NUMBER = rf"(?!{_STABLE_NUMBER})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]
 _LOOKS_LIKE_FRAGILE_NUMBER = rf"[:,\[]\s*+(?=[-\d]){_FRAGILE_NUMBER}"
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|{_STABLE_NUMBER})*+)({_FRAGILE_NUMBER})'
 
+# A quote written as \u0022, after any number of escaped backslashes.
+_ENCODED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
+
 
 def values(*names: str) -> dict[str, Shape]:
     """The shape of an object whose named members may hold anything."""
@@ -51,6 +54,12 @@ def _ddl(shape: Shape, *extra_fields: str) -> str:
     return shape
 
 
+def _mark(text: str) -> str:
+    """Put a blank after every quote, however it is spelled: :func:`_unmark` takes one away from each."""
+    respelled = substitute(text, _ENCODED_QUOTE, r'$1\\"')
+    return replace(f"IF(contains({text}, {quote(r'\u0022')}), {respelled}, {text})", '"', '" ')
+
+
 def _unmark(text: str) -> str:
     return replace(text, '" ', '"')
 
@@ -77,7 +86,7 @@ def parse_objects(rows: DataFrame, column: str, shape: Shape, into: str, exact_i
     out says in ``exact_if``, a condition on the parsed value, for which rows that could matter.
     """
     text = identifier(column)
-    marked = replace(text, '"', '" ')
+    marked = _mark(text)
     # Spark stops after the first value and would overlook trailing text. So the text goes into a list, followed
     # by a seal whose name, being unmarked, it cannot imitate. The seal is second only after exactly one value.
     sealed = f"""concat('{{"items":[', {marked}, ',{{"seal":1}}]}}')"""
@@ -209,12 +218,19 @@ class Json:
         pair = struct({"key": _content("_m.key"), "value": Json("_m.value").text})
         return f"coalesce(transform(map_entries({self.sql}), _m -> {pair}), array())"
 
+    @property
+    def string_members(self) -> str:
+        """The strings of an :data:`OBJECT` as plain ``(key, value)`` pairs in stored order."""
+        return self._strings_where(Json("_m.value").is_string)
+
     @property
     def filled_members(self) -> str:
-        """The non-empty strings of an :data:`OBJECT` as plain ``(key, value)`` pairs in stored order."""
-        kept = f"filter(map_entries({self.sql}), _m -> {Json('_m.value').is_filled})"
-        pair = struct({"key": _content("_m.key"), "value": _unmark("substr(_m.value, 2)")})
-        return f"coalesce(transform({kept}, _m -> {pair}), array())"
+        """The :attr:`string_members` that are not empty."""
+        return self._strings_where(Json("_m.value").is_filled)
+
+    def _strings_where(self, condition: str) -> str:
+        pair = struct({"key": _content("_m.key"), "value": _content("_m.value")})
+        return f"coalesce(transform(filter(map_entries({self.sql}), _m -> {condition}), _m -> {pair}), array())"
 
     def only(self, condition: Callable[[str], str]) -> "Json":
         """The members of an :data:`OBJECT` whose names meet ``condition``."""

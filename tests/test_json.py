@@ -2,6 +2,8 @@
 
 import json
 import random
+import re
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -33,12 +35,33 @@ def is_strict_object(text: str) -> bool:
         return False
 
 
+def respelled(draw: random.Random, text: str) -> str:
+    """The same JSON with random characters of its names and strings written as escapes."""
+
+    def spell(char: str) -> str:
+        digits = draw.choice([str.upper, str.lower])(char.encode("utf-16-be").hex(" ", 2))
+        return draw.choice([json.dumps(char, ensure_ascii=False)[1:-1], "\\u" + digits.replace(" ", "\\u")])
+
+    return re.sub(r'"(?:[^"\\]|\\.)*"', lambda found: f'"{"".join(map(spell, json.loads(found[0])))}"', text)
+
+
+def with_small_hex_digits(text: str) -> str:
+    return re.sub(r"\\(?:u....|.)", lambda escape: escape[0].lower(), text)
+
+
 @settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.dictionaries(texts, values, max_size=4), min_size=40, max_size=40))
-def test_compact_json_keeps_order_numbers_and_characters(spark, objects):
-    spaced = [json.dumps(value, indent=1) for value in objects]
+@given(st.lists(st.dictionaries(texts, values, max_size=4), min_size=40, max_size=40), st.integers())
+def test_compact_json_keeps_order_numbers_and_characters_however_they_are_spelled(spark, objects, seed):
+    draw, spaced = random.Random(seed), [json.dumps(value, indent=1) for value in objects]
     compact = [json.dumps(value, separators=(",", ":"), ensure_ascii=False) for value in objects]
-    assert [text.lower() for text in read(spark, spaced, DOC.members_json)] == [text.lower() for text in compact]
+    found = read(spark, spaced + [respelled(draw, text) for text in spaced * 3], DOC.members_json)
+    assert list(map(with_small_hex_digits, found)) == compact * 4
+
+
+def test_a_quote_is_told_from_an_escaped_backslash_before_its_code(spark):
+    pieces = [r"\\", r"\u0022", "u0022", r"\"", " "]
+    documents = ['{"v":"' + "".join(parts) + '"}' for parts in product(pieces, repeat=4)]
+    assert read(spark, documents, DOC["v"].string) == [json.loads(text)["v"] for text in documents]
 
 
 def test_numbers_keep_their_spelling_and_lookalikes_in_strings_stay(spark):
