@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from signalyard import schemas
 from signalyard.functions.sql import extend, identifier, select
-from signalyard.functions.time import floor_div
-from signalyard.instants import DAY
+from signalyard.functions.time import floor_div, from_timestamp
+from signalyard.instants import DAY, format_instant
 from signalyard.operators import alerts, logs, metrics
 from signalyard.operators.filters import between
 from signalyard.operators.ordered import last_per_key, with_previous, with_row_number
 from signalyard.operators.records import fail_on_bad_rows
-from signalyard.storage import ByKey, StoredTable
+from signalyard.storage import StoredTable
+from signalyard.workspace import checkpoint_and_measure
 
 QUARANTINE = "quarantine"
 
@@ -24,9 +25,16 @@ BY_DAY = f"coalesce(CAST(date_from_unix_date(CAST({floor_div('time_unix_nano', D
 POLICY_SETTINGS = ("display_name", "enabled", "severity", "combiner", "condition_count", "notification_channels")
 
 
-def loaded_rows(table: StoredTable) -> DataFrame:
-    """The good rows of a table that keeps its bad records in a partition of their own."""
-    return table.read(without=[QUARANTINE]).drop("reason", "raw")
+def days_between(table: StoredTable, start: int | None, end: int | None) -> list[str]:
+    """The daily partitions that can hold a time between two instants; None leaves a side open."""
+    first, last = "0" if start is None else format_instant(start)[:10], "9" if end is None else format_instant(end)
+    return [day for day in table.partitions() if first <= day <= last]
+
+
+def loaded_rows(table: StoredTable, start: int | None = None, end: int | None = None) -> DataFrame:
+    """The good rows of a table kept by day. With a ``start`` or an ``end``, both included, only those days are read."""
+    days = None if start is None and end is None else days_between(table, start, end)
+    return between(table.read(days, without=[QUARANTINE]), start, end).drop("reason", "raw")
 
 
 def quarantined_rows(table: StoredTable) -> DataFrame:
@@ -56,6 +64,24 @@ def ingest_logs(table: StoredTable, raw: DataFrame, load: str, column: str = "en
     return loaded_rows(table)
 
 
+def append_new_logs(table: StoredTable, checked: DataFrame, load: str, lateness: int | None = None) -> None:
+    """Append the rows of :func:`checked_logs`, with their ``insert_id``, except copies of an entry that is stored.
+
+    Copies share their time, so only the key columns of the days that the load touches are read. An entry that lands
+    more than ``lateness`` nanoseconds after its time brings no further day into that comparison, and may be stored
+    again. No row is ever dropped for being late.
+    """
+    if table.has_load(load):
+        return
+    delay = f"try_subtract({from_timestamp('landed_at')}, time_unix_nano)"
+    is_late = "false" if lateness is None else f"{delay} > {lateness}"
+    rows, touched = checkpoint_and_measure(checked, days=f"collect_set(IF({is_late}, NULL, {BY_DAY}))")
+    keyed = logs.dedupe_logs(rows.where(logs.HAS_COPY_KEY))
+    if table.partitions():
+        keyed = keyed.join(table.read(only=list(touched.days)), list(logs.COPY_KEY), "left_anti")
+    table.append(rows.where(f"NOT {logs.HAS_COPY_KEY}").unionByName(keyed), load, or_quarantine(BY_DAY))
+
+
 def ingest_metrics(
     table: StoredTable, raw: DataFrame, load: str, column: str = "series", quarantine: bool = False
 ) -> DataFrame:
@@ -93,17 +119,27 @@ def merge_incidents(table: StoredTable, raw: DataFrame, load: str) -> None:
     def latest(records: DataFrame) -> DataFrame:
         return last_per_key(records, ["alert_name"], alerts.POLL_ORDER, first_polled_at="min(first_polled_at)")
 
-    table.merge(extend(seen, first_polled_at="polled_at"), load, ByKey(["alert_name"]), latest)
+    table.upsert(extend(seen, first_polled_at="polled_at"), load, ["alert_name"], latest)
 
 
 def merge_policy_history(table: StoredTable, raw: DataFrame, load: str) -> None:
     """Merge polls into a history with one row per policy and version of its settings.
 
-    The history remembers only the polls at which something changed, so loads must come in the order of their polls.
+    The history holds only the polls at which something changed. A late poll can make a later one such a change, so all
+    polls are kept by day beside it, and those since the load's earliest are weighed again. Loads may come in any order.
     """
+    if table.has_load(load):
+        return
     polls = alerts.POLICY_FORMAT.table(raw, "policy", ["policy_id", *POLICY_SETTINGS]).where("policy_id <> ''")
-    seen = select(polls, "policy_id", *POLICY_SETTINGS, "record_id", valid_from="polled_at")
-    table.merge(seen, load, ByKey(["policy_id"]), policy_versions)
+    times = {"valid_from": "polled_at", "time_unix_nano": from_timestamp("polled_at")}
+    timed = select(polls, "policy_id", *POLICY_SETTINGS, "record_id", **times)
+    seen, measured = checkpoint_and_measure(timed, since="min(time_unix_nano)")
+
+    all_polls, weighed = StoredTable(table.spark, f"{table.folder.uri}/polls"), seen
+    if all_polls.partitions() and measured.since is not None:
+        weighed = seen.unionByName(loaded_rows(all_polls, measured.since).join(seen, "policy_id", "left_semi"))
+    all_polls.append(seen, load, BY_DAY)
+    table.upsert(weighed, load, ["policy_id"], policy_versions)
 
 
 def policy_versions(seen: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _to_outbox(spark: SparkSession, job: Callable[..., DataStreamWriter], **opti
 
 def stream_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The log table that streaming builds, free of replayed entries however far apart they land."""
-    job_folder = _backfill(spark, folder, "log_entries", partial(logs.stream_logs, lateness=None))
+    job_folder = _backfill(spark, folder, "log_entries", logs.stream_logs)
     return loaded_rows(output_table(spark, job_folder)).selectExpr("parent", "insert_id", "entry_id", *schemas.LOGS)
 
 

@@ -6,6 +6,7 @@ midway has published nothing, and a load whose name is on record is skipped. Not
 deleted, so readers are never disturbed.
 """
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
@@ -13,16 +14,23 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalyard.functions.sql import extend
-from signalyard.workspace import checkpoint_and_measure
+from signalyard.functions.sql import aggregate, extend, quote, select
+from signalyard.operators.union import union_all
+from signalyard.workspace import check_shared, checkpoint_and_measure, write_table
+
+# So many folders of one tier are rewritten as one of the next. A row is thus rewritten, and a commit grows, only with
+# the logarithm of the number of loads.
+FOLDERS_PER_TIER = 8
 
 
 class Folder:
     """The few file operations that jobs need, on whichever file system Spark is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._hadoop_path(str(path))
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -45,7 +53,8 @@ class Folder:
         return self._files.getContentSummary(self._path(name)).getLength()
 
     def create(self, subfolder: str) -> str:
-        """Make a subfolder if need be; returns its real URI behind any mount table, for use outside the JVM."""
+        """Make a subfolder if need be; returns its real URI behind any mount table, for tasks to write to."""
+        check_shared(self._spark, self.uri)
         self._files.mkdirs(self._path(subfolder))
         return self._files.resolvePath(self._path(subfolder)).toString()
 
@@ -69,40 +78,45 @@ class Folder:
             raise FileExistsError(f"another writer published {self.uri}/{name} first")
 
 
-@dataclass(frozen=True)
-class ByKey:
-    """Partitions a table into hash buckets of its key ``columns``."""
-
-    columns: Sequence[str]
-
-
 @dataclass
 class _Commit:
-    loads: list[str] = field(default_factory=list)
-    partitions: dict[str, list[str]] = field(default_factory=dict)
+    """The table after its load ``number``. Each partition lists its folders with their tiers, oldest first."""
+
+    number: int = 0
+    load: str | None = None
+    partitions: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
     schema: dict | None = None
-    buckets: int | None = None
+    key: Sequence[str] = ()
 
 
 def _commit_file(number: int) -> str:
     return f"commits/{number:010d}.json"
 
 
+def _load_file(load: str) -> str:
+    return f"loads/{hashlib.sha256(load.encode()).hexdigest()}"
+
+
 class StoredTable:
     """A partitioned Parquet table with one writer at a time.
 
-    A ``partition`` is :class:`ByKey` or a SQL expression with a modest number of values, such as days, made of
-    letters, digits and dashes. The number of ``buckets``, by default one per core, is fixed by the first load.
+    A ``partition`` is a SQL expression with a modest number of values, such as days, made of letters, digits and
+    dashes. A table is kept either by :meth:`append` and :meth:`merge`, or by :meth:`upsert`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.buckets = self._latest().buckets or buckets or spark.sparkContext.defaultParallelism
 
     def loads(self) -> list[str]:
-        """The names of the loads taken so far, oldest first."""
-        return self._latest().loads
+        """The names of the loads taken so far, oldest first. This reads every commit; :meth:`has_load` does not."""
+        return [self._commit(number + 1).load for number in range(self._latest().number)]
+
+    def has_load(self, load: str) -> bool:
+        return self._is_taken(self._latest(), load)
+
+    def partitions(self) -> list[str]:
+        return sorted(self._latest().partitions)
 
     def read(self, only: Collection[str] | None = None, without: Collection[str] = ()) -> DataFrame:
         """The current rows, of all partitions or a choice of them."""
@@ -114,51 +128,105 @@ class StoredTable:
     def append(self, rows: DataFrame, load: str, partition: str = "'all'") -> None:
         """Add ``rows``, unless a load of this name was taken before."""
         commit = self._latest()
-        if load not in commit.loads:
-            self._write(commit, self._partitioned(rows, partition), load, replaced=())
+        if not self._is_taken(commit, load):
+            self._publish(commit, _partitioned(rows, partition), load)
 
-    def merge(
-        self, rows: DataFrame, load: str, partition: str | ByKey, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, rows: DataFrame, load: str, partition: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` fall into by ``combine`` of their old rows and the new ones.
 
         Other partitions are neither read nor written, so a load costs in proportion to what it touches.
         """
         commit = self._latest()
-        if load in commit.loads:
+        if self._is_taken(commit, load):
             return
         touched = []
         if commit.partitions:
-            rows, measured = checkpoint_and_measure(self._partitioned(rows, partition), touched="collect_set(part)")
+            rows, measured = checkpoint_and_measure(_partitioned(rows, partition), touched="collect_set(part)")
             touched = list(measured.touched)
             rows = rows.drop("part").unionByName(self._read(commit, touched), allowMissingColumns=True)
-        merged = self._partitioned(combine(rows), partition)
-        # Every task holds rows of every bucket, and would write a small file for each.
-        self._write(commit, merged.hint("rebalance", "part") if isinstance(partition, ByKey) else merged, load, touched)
+        self._publish(commit, _partitioned(combine(rows), partition), load, replaced=touched)
 
-    def _partitioned(self, rows: DataFrame, partition: str | ByKey) -> DataFrame:
-        if isinstance(partition, ByKey):
-            partition = f"pmod(xxhash64({', '.join(partition.columns)}), {self.buckets})"
-        return extend(rows, part=f"CAST({partition} AS STRING)")
+    def upsert(self, rows: DataFrame, load: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of each ``key`` in ``rows`` by ``combine`` of its old rows and the new ones.
+
+        ``combine`` must leave every key a row. Only its result is written; when the table is read, a key's rows of the
+        latest load hide the earlier ones. However the keys are spread, no other row is rewritten.
+        """
+        commit = self._latest()
+        if self._is_taken(commit, load):
+            return
+        if commit.partitions:
+            rows = write_table(rows)
+            own = select(rows, _key=_packed(key)).distinct()
+            old = self._read(commit, commit.partitions).join(own, F.expr(f"{_packed(key)} = _key"), "left_semi")
+            rows = rows.unionByName(old, allowMissingColumns=True)
+        self._publish(commit, extend(combine(rows), _load=f"{commit.number + 1}L", part="'all'"), load, key=key)
+
+    def _is_taken(self, commit: _Commit, load: str) -> bool:
+        return load == commit.load or self.folder.has(_load_file(load))
+
+    def _commit(self, number: int) -> _Commit:
+        return _Commit(**json.loads(self.folder.read_text(_commit_file(number)))) if number else _Commit()
 
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so a search finds the last without listing a long history."""
         beyond = 1
         while self.folder.has(_commit_file(beyond)):
             beyond *= 2
-        count = bisect_left(range(1, beyond), True, key=lambda number: not self.folder.has(_commit_file(number)))
-        return _Commit(**json.loads(self.folder.read_text(_commit_file(count)))) if count else _Commit()
+        return self._commit(bisect_left(range(1, beyond), True, key=lambda at: not self.folder.has(_commit_file(at))))
 
     def _read(self, commit: _Commit, partitions: Collection[str]) -> DataFrame:
-        folders = [folder for name in sorted(partitions) for folder in commit.partitions.get(name, [])]
-        paths = [f"{self.folder.uri}/{folder}" for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
-
-    def _write(self, commit: _Commit, rows: DataFrame, load: str, replaced: Collection[str]) -> None:
+        return self._rows(commit, [listed for name in sorted(partitions) for listed in commit.partitions.get(name, [])])
+
+    def _rows(self, commit: _Commit, folders: Sequence[tuple[str, int]], keep_load: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        paths = [f"{self.folder.uri}/{folder}" for folder, _ in folders]
+        rows = reader.parquet(*paths)
+        if commit.key and len(paths) > 1:
+            # The oldest folder, which is the large one, hides nothing.
+            later = extend(reader.parquet(*paths[1:]), _key=_packed(commit.key))
+            is_hidden = F.expr(f"{_packed(commit.key)} = _key AND _load < _latest")
+            rows = rows.join(aggregate(later, ["_key"], _latest="max(_load)"), is_hidden, "left_anti")
+        return rows if keep_load else rows.drop("_load")
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Store rows that have a ``part``; returns each partition's new folder."""
         data = f"data/{uuid.uuid4().hex}"
         rows.write.partitionBy("part").parquet(f"{self.folder.uri}/{data}")
-        partitions = {name: folders for name, folders in commit.partitions.items() if name not in replaced}
-        for written in self.folder.names(data):
-            partitions.setdefault(written.removeprefix("part="), []).append(f"{data}/{written}")
-        following = _Commit([*commit.loads, load], partitions, rows.drop("part").schema.jsonValue(), self.buckets)
-        self.folder.publish_text(_commit_file(len(following.loads)), json.dumps(asdict(following)))
+        return {written.removeprefix("part="): f"{data}/{written}" for written in self.folder.names(data)}
+
+    def _publish(
+        self, before: _Commit, rows: DataFrame, load: str, replaced: Collection[str] = (), key: Sequence[str] = ()
+    ) -> None:
+        if before.number and list(key) != before.key:
+            raise ValueError(f"{self.folder.uri} is kept by the key {before.key}, not {list(key)}")
+        partitions = {name: folders for name, folders in before.partitions.items() if name not in replaced}
+        commit = _Commit(before.number + 1, load, partitions, rows.drop("part").schema.jsonValue(), key)
+        for name, folder in self._write(rows).items():
+            partitions.setdefault(name, []).append((folder, 0))
+        self._compact(commit)
+        # A commit names only its own load, so the one before is put on record first.
+        if before.number and not self.folder.has(_load_file(before.load)):
+            self.folder.publish_text(_load_file(before.load), before.load)
+        self.folder.publish_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+
+    def _compact(self, commit: _Commit) -> None:
+        tier = 0
+        while full := {
+            name: folders[-FOLDERS_PER_TIER:]
+            for name, folders in commit.partitions.items()
+            if sum(own == tier for _, own in folders) == FOLDERS_PER_TIER
+        }:
+            tier += 1
+            parts = (extend(self._rows(commit, full[name], keep_load=True), part=quote(name)) for name in full)
+            for name, folder in self._write(union_all(parts)).items():
+                commit.partitions[name][-FOLDERS_PER_TIER:] = [(folder, tier)]
+
+
+def _partitioned(rows: DataFrame, partition: str) -> DataFrame:
+    return extend(rows, part=f"CAST({partition} AS STRING)")
+
+
+def _packed(key: Sequence[str]) -> str:
+    """Within a struct, null equals null."""
+    return f"struct({', '.join(key)})"

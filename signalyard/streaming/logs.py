@@ -6,47 +6,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from signalyard.functions.severity import IS_ERROR
 from signalyard.functions.sql import aggregate, extend, select
 from signalyard.functions.time import floor_div, window_start
-from signalyard.instants import MINUTE
+from signalyard.instants import DAY, MINUTE
 from signalyard.operators import loads
-from signalyard.operators.logs import COPY_KEY, HAS_COPY_KEY, entry_fields
-from signalyard.storage import ByKey
+from signalyard.operators.logs import entry_fields
 from signalyard.streaming.arrivals import for_each_batch, output_table
 
 _SERVICE = ["parent", "service_name"]
+_SERVICE_DAY = [*_SERVICE, "day"]
 
 
-def stream_logs(raw: DataFrame, folder: str, lateness: str | None = "1 day", salts: int = 64) -> DataStreamWriter:
-    """Append arriving entries to a log table, dropping the replays that land within ``lateness`` of each other.
+def stream_logs(raw: DataFrame, folder: str, lateness: int | None = None) -> DataStreamWriter:
+    """Append arriving entries to a log table, dropping replays; broken rows go to the table's quarantine.
 
-    The watermark follows ``landed_at`` rather than the entries' own times, so one wrong clock cannot make
-    everything else late. It bounds the state: a row that lands further back than ``lateness`` may be dropped.
-    With None nothing is ever late and no key is forgotten, which suits a backfill.
-
-    A sender stuck in a loop can flood the stream with one entry, and streaming state has no aggregation before the
-    shuffle. So copies are first thinned to one per salt by many tasks; ``salts=1`` saves that step and its state.
-    Broken rows go to the table's quarantine.
+    The table itself tells what has been seen, so the job has no state and no watermark, and stores a row however late
+    it comes. By default every replay is caught; see :func:`loads.append_new_logs` for what ``lateness`` saves.
     """
-    rows = extend(
-        loads.checked_logs(raw, "insert_id"),
-        _alone=f"IF({HAS_COPY_KEY}, NULL, entry_id)",
-        _salt=f"pmod(xxhash64(entry_id), {salts})",
-        # A watermark starts at the epoch, and would drop whatever claims to have landed before.
-        _landed="greatest(landed_at, timestamp_seconds(1))",
-    )
-    if lateness is not None:
-        rows = rows.withWatermark("_landed", lateness)
-    key = [*COPY_KEY, "_alone"]
-    for level in [[*key, "_salt"], key] if salts > 1 else [key]:
-        rows = rows.dropDuplicates(level) if lateness is None else rows.dropDuplicatesWithinWatermark(level)
 
     def append(batch: DataFrame, load: str) -> None:
-        table = output_table(batch.sparkSession, folder)
-        if load in table.loads():
-            # The rows were stored before a stop, but the batch has to run again for its state to be saved.
-            batch.write.format("noop").mode("append").save()
-        table.append(batch, load, loads.or_quarantine(loads.BY_DAY))
+        loads.append_new_logs(output_table(batch.sparkSession, folder), batch, load, lateness)
 
-    return for_each_batch(rows.drop("_alone", "_salt", "_landed"), folder, append)
+    return for_each_batch(loads.checked_logs(raw, "insert_id"), folder, append)
 
 
 def _timed_entries(raw: DataFrame) -> DataFrame:
@@ -75,11 +54,13 @@ def stream_error_counts(raw: DataFrame, folder: str, width: int = 5 * MINUTE) ->
 def stream_error_runs(raw: DataFrame, folder: str, max_gap: int = 5 * MINUTE) -> DataStreamWriter:
     """Keep a table of each service's runs of errors that follow one another within ``max_gap``.
 
-    Runs of any size are kept, because a late entry may extend one or join two; see :func:`error_bursts`.
+    Runs of any size are kept, because a late entry may extend one or join two; see :func:`error_bursts`. They end at
+    midnight, so that a batch recomputes only the days of the services that it has errors of.
     """
     singles = select(
         _timed_entries(raw).where(IS_ERROR),
         *_SERVICE,
+        day=floor_div("time_unix_nano", DAY),
         start_time_unix_nano="time_unix_nano",
         end_time_unix_nano="time_unix_nano",
         errors="1L",
@@ -87,13 +68,13 @@ def stream_error_runs(raw: DataFrame, folder: str, max_gap: int = 5 * MINUTE) ->
 
     def merge(batch: DataFrame, load: str) -> None:
         table = output_table(batch.sparkSession, folder)
-        table.merge(batch, load, ByKey(_SERVICE), lambda runs: join_runs(runs, max_gap))
+        table.upsert(batch, load, _SERVICE_DAY, lambda runs: join_runs(runs, _SERVICE_DAY, max_gap))
 
     return for_each_batch(singles, folder, merge)
 
 
-def join_runs(runs: DataFrame, max_gap: int) -> DataFrame:
-    """Join each service's runs that overlap or lie within ``max_gap`` of each other, to the microsecond.
+def join_runs(runs: DataFrame, key: list[str], max_gap: int) -> DataFrame:
+    """Join the runs of each ``key`` that overlap or lie within ``max_gap`` of each other, to the microsecond.
 
     Runs that start in the same slot of that length belong together, so they are aggregated first. The window then
     sees one row per slot, however many errors a service throws.
@@ -105,13 +86,17 @@ def join_runs(runs: DataFrame, max_gap: int) -> DataFrame:
         "end_time_unix_nano": "max(end_time_unix_nano)",
         "errors": "sum(errors)",
     }
-    slots = aggregate(extend(runs, slot=floor_div(start, gap)), [*_SERVICE, "slot"], **totals)
-    earlier = "PARTITION BY parent, service_name ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING"
+    slots = aggregate(extend(runs, slot=floor_div(start, gap)), [*key, "slot"], **totals)
+    earlier = f"PARTITION BY {', '.join(key)} ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING"
     opened = extend(slots, opens=f"({start} - max({end}) OVER ({earlier} AND 1 PRECEDING) <= {gap}) IS NOT TRUE")
     numbered = extend(opened, run=f"count_if(opens) OVER ({earlier} AND CURRENT ROW)")
-    return aggregate(numbered, [*_SERVICE, "run"], **totals).drop("run")
+    return aggregate(numbered, [*key, "run"], **totals).drop("run")
 
 
-def error_bursts(spark: SparkSession, folder: str, min_errors: int = 3) -> DataFrame:
-    """The runs of :func:`stream_error_runs` that are long enough to be bursts."""
-    return output_table(spark, folder).read().where(f"errors >= {min_errors}")
+def error_bursts(spark: SparkSession, folder: str, min_errors: int = 3, max_gap: int = 5 * MINUTE) -> DataFrame:
+    """The runs of :func:`stream_error_runs` with the same ``max_gap``, joined across midnight, that are bursts."""
+    runs = output_table(spark, folder).read().drop("day")
+    margin = max_gap + 1000
+    near_midnight = f"least(pmod(start_time_unix_nano, {DAY}), {DAY} - pmod(end_time_unix_nano, {DAY})) <= {margin}"
+    joined = runs.where(f"NOT {near_midnight}").unionByName(join_runs(runs.where(near_midnight), _SERVICE, max_gap))
+    return joined.where(f"errors >= {min_errors}")

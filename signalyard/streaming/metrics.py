@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signalyard.operators import loads, metrics
 from signalyard.operators.ordered import last_per_key
-from signalyard.storage import ByKey, StoredTable
+from signalyard.storage import StoredTable
 from signalyard.streaming.arrivals import for_each_batch, output_table
 from signalyard.workspace import checkpoint
 
@@ -24,6 +24,6 @@ def stream_latest_points(raw: DataFrame, folder: str) -> DataStreamWriter:
         StoredTable(batch.sparkSession, f"{folder}/{loads.QUARANTINE}").append(invalid, load)
         table = output_table(batch.sparkSession, folder)
         newest = latest_points(metrics.valid_points(records.drop("raw")))
-        table.merge(newest, load, ByKey(metrics.SERIES_KEY), latest_points)
+        table.upsert(newest, load, metrics.SERIES_KEY, latest_points)
 
     return for_each_batch(loads.keep_raw_if_bad(metrics.keyed_series(raw, "series"), "series"), folder, merge)

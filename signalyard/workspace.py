@@ -5,11 +5,14 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHARED_MOUNTS_SETTING = "spark.signalyard.sharedMounts"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,6 +32,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def check_shared(spark: SparkSession, uri: str) -> None:
+    """Refuse a ``file:`` folder that tasks on several machines would each take for their own.
+
+    Such a path counts as shared only under ``spark.checkpoint.dir``, or under one of the comma-separated mount points
+    in ``spark.signalyard.sharedMounts``.
+    """
+    if not uri.startswith("file:") or spark.sparkContext.master.startswith("local"):
+        return
+    declared = [spark.conf.get(SHARED_FOLDER_SETTING, ""), *spark.conf.get(SHARED_MOUNTS_SETTING, "").split(",")]
+    mounts = [place.path for place in map(urlsplit, declared) if place.path and place.scheme in ("", "file")]
+    if not any(map(PurePosixPath(urlsplit(uri).path).is_relative_to, mounts)):
+        raise ValueError(f"{uri} is local to each machine; use a shared store, or list it in {SHARED_MOUNTS_SETTING}")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other job uses."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -6,13 +6,13 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from signalyard import Connection, StoredTable
-from signalyard.instants import SECOND
+from signalyard import Connection, StoredTable, storage
+from signalyard.instants import DAY, SECOND
 from signalyard.operators import loads
 from signalyard.plans.settings import NOW
 from signalyard.sources.connection import Answer
 from signalyard.sources.files import read_json_lines
-from signalyard.storage import ByKey, Folder
+from signalyard.storage import Folder
 from signalyard.streaming import export, logs, metrics
 from signalyard.streaming.arrivals import catch_up, output_table, read_arrivals, replay
 from tests.builders import ago, moment, raw, series, table_rows
@@ -44,13 +44,38 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert before.count() == 20
 
 
-def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
-    for buckets in (3, 5):
-        StoredTable(spark, str(tmp_path), buckets).merge(
-            spark.range(30), str(buckets), ByKey(["id"]), lambda rows: rows.distinct()
-        )
-    reopened = StoredTable(spark, str(tmp_path))
-    assert (reopened.buckets, reopened.read().count()) == (3, 30)
+def add_up(rows):
+    return rows.groupBy("id").sum("n").toDF("id", "n")
+
+
+def test_an_upsert_writes_only_its_own_keys_however_they_are_spread(spark, table):
+    table.upsert(spark.range(1000).selectExpr("nullif(id, 0) AS id", "1L AS n"), "all", ["id"], add_up)
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.upsert(spark.range(0, 1000, 50).selectExpr("nullif(id, 0) AS id", "1L AS n"), "few", ["id"], add_up)
+    assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == 20
+    assert tuples(table.read()) == [(key or None, 1 if key % 50 else 2) for key in range(1000)]
+    with pytest.raises(ValueError, match="kept by the key"):
+        table.append(spark.range(1), "other")
+
+
+def test_folders_are_compacted_so_that_a_commit_does_not_grow_with_the_loads(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "FOLDERS_PER_TIER", 2)
+    for load in [*range(8), 0, 5]:
+        table.upsert(spark.range(load, load + 2).selectExpr("id", "1L AS n"), str(load), ["id"], add_up)
+        if load == 6:
+            assert column(table.read(), "n") == [1, *[2] * 6, 1]
+    assert column(table.read(), "n") == [1, *[2] * 7, 1]
+    sizes = [commit.stat().st_size for commit in sorted(tmp_path.glob("table/commits/[0-9]*.json"))]
+    assert len(sizes) == 8 and sizes[-1] <= sizes[0]
+
+
+def test_a_time_range_reads_only_its_days(spark, table):
+    entries = [{"timestamp": ago(days * 86_400), "textPayload": str(days)} for days in range(4)]
+    loads.ingest_logs(table, raw(spark, "log_entries", *entries, {}, "cut"), "all")
+    rows = loads.loaded_rows(table, NOW - 2 * DAY + 1, NOW - DAY)
+    assert tuples(rows, "body") == [("1",)]
+    assert {file.split("/")[-2] for file in rows.inputFiles()} == {"part=2024-01-29", "part=2024-01-30"}
 
 
 def test_two_writers_cannot_publish_the_same_commit(spark, tmp_path):
@@ -112,6 +137,17 @@ def test_a_policy_gets_a_version_per_change_and_reloading_adds_none(spark, table
     assert tuples(table.read(), "version", "record_id", lasting) == [(1, 1, 2), (2, 3, 1), (3, 4, 1), (4, 5, None)]
 
 
+def test_a_late_poll_takes_its_place_in_the_history(spark, table):
+    polls = [
+        {"policy": {"name": "p", "displayName": name}, "polled_at": moment(-day * 86_400)}
+        for day, name in enumerate("ABA")
+    ]
+    for load, condition in enumerate(["record_id <> 2", "record_id = 2"]):
+        loads.merge_policy_history(table, table_rows(spark, "policy_records", polls).where(condition), str(load))
+    found = tuples(table.read(), "version", "display_name", "valid_to IS NULL")
+    assert found == [(1, "A", False), (2, "B", False), (3, "A", True)]
+
+
 def run_stream(spark, tmp_path, table_name: str, job, *arrivals: list[dict]) -> StoredTable:
     replay(
         (table_rows(spark, table_name, rows) for rows in arrivals),
@@ -133,14 +169,26 @@ def test_the_log_stream_drops_replays_whatever_the_entries_clocks_say(spark, tmp
             for entry_id, entry in enumerate(listed, first_id)
         ]
 
-    job = partial(logs.stream_logs, lateness="1 hour")
-    stored = run_stream(
-        spark, tmp_path, "log_entries", job, landing(1, entries[0], {}, "cut"), landing(11, *entries, {}, "cut")
-    )
+    arrivals = landing(1, entries[0], {}, "cut"), landing(11, *entries, {}, "cut")
+    stored = run_stream(spark, tmp_path, "log_entries", logs.stream_logs, *arrivals)
     assert column(loads.loaded_rows(stored), "entry_id") == [1, 2, 12, 13, 14]
     assert column(loads.quarantined_rows(stored), "entry_id") == [3, 15]
 
 
+@pytest.mark.parametrize(("lateness", "kept"), [(None, [1, 2, 4, 6]), (DAY, [1, 2, 3, 4, 6])])
+def test_the_log_stream_stores_late_rows_and_keeps_no_state(spark, tmp_path, lateness, kept):
+    old, new = ({"insertId": name, "timestamp": ago(9 * 86_400)} for name in ("old", "new"))
+    first = [{"entry_id": at, "entry": entry, "landed_at": moment(0)} for at, entry in enumerate([old, {}], 1)]
+    late = [
+        {"entry_id": at, "entry": entry, "landed_at": moment(5 * 86_400)}
+        for at, entry in enumerate([old, new, new, {}, "cut"], 3)
+    ]
+    stored = run_stream(spark, tmp_path, "log_entries", partial(logs.stream_logs, lateness=lateness), first, late)
+    assert column(loads.loaded_rows(stored), "entry_id") == kept
+    assert column(loads.quarantined_rows(stored), "entry_id") == [7]
+    assert not (tmp_path / "checkpoint/state").exists()
+
+
 @pytest.mark.parametrize("job", [logs.stream_logs, logs.stream_error_counts])
 def test_a_stop_between_storing_a_batch_and_committing_it_doubles_nothing(spark, tmp_path, monkeypatch, job):
     publish = Folder.publish_text

@@ -12,7 +12,7 @@ from signalyard.plans.logs import filter_logs, log_counts, log_header_fields, lo
 from signalyard.plans.metrics import select_series
 from signalyard.sinks.log_entries import prepare_logs
 from signalyard.sinks.points import prepare_points
-from signalyard.workspace import new_folder, shared_root
+from signalyard.workspace import SHARED_MOUNTS_SETTING, check_shared, new_folder, shared_root
 
 
 def plan_of(rows) -> str:
@@ -79,6 +79,16 @@ def test_working_files_go_to_the_folder_that_the_cluster_names(spark):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_may_write_only_to_local_paths_that_are_declared_shared():
+    settings = {"spark.checkpoint.dir": "file:///mnt/work", SHARED_MOUNTS_SETTING: "/nfs/a,/nfs/b"}
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=settings)
+    for uri in ("hdfs://cluster/tmp/export", "file:/mnt/work/export", "file:/nfs/b/export"):
+        check_shared(cluster, uri)
+    for uri in ("file:/tmp/export", "file:/nfs/bad/export"):
+        with pytest.raises(ValueError, match="local to each machine"):
+            check_shared(cluster, uri)
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, sample, tmp_path, capsys):
     main([])
     assert "recent_warnings" in capsys.readouterr().out
