@@ -1,6 +1,7 @@
 """The services as Spark data sources: tables that ask anew whenever they are queried."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import replace
@@ -23,6 +24,8 @@ PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 _SCHEMA = "time_unix_nano BIGINT, severity_text STRING, record STRING"
 _ARROW_SCHEMA = pa.schema([("time_unix_nano", pa.int64()), ("severity_text", pa.string()), ("record", pa.string())])
 
+_SEPARATORS = re.compile(r"[\s,:]*")
+
 
 def narrowing_of(conditions: list[datasource.Filter]) -> Narrowing:
     """The tightest time bounds and the severities among conditions that must all hold."""
@@ -64,19 +67,34 @@ class _Reader(datasource.DataSourceReader):
             for step in walk(client, listing, 0, partition.value):
                 if step.get("outcome") == "failed":
                     raise ScanError(f"the scan of {listing.kind} in {step['project']} failed: {step['reason']}")
-                items, rows = json.loads(step.get("body", "{}")).get(listing.kind), step.get("rows_before")
-                for item in items if isinstance(items, list) else ():
+                rows = step.get("rows_before")
+                for item, text in _items(step.get("body", "{}"), listing.kind):
                     if isinstance(item, dict) and not 0 < listing.max_rows <= rows:
                         rows += listing.rows_in(item)
-                        yield _record(item)
+                        yield _record(item, text)
+
+
+def _items(page: str, kind: str) -> Iterator[tuple[object, str]]:
+    """The items of a valid page with their exact text, which the mappings then read like any stored record."""
+    decode, at = json.JSONDecoder().raw_decode, page.index("{") + 1
+    while page[at := _SEPARATORS.match(page, at).end()] != "}":
+        name, at = decode(page, at)
+        at = _SEPARATORS.match(page, at).end()
+        if name == kind and page[at] == "[":
+            at += 1
+            while page[start := _SEPARATORS.match(page, at).end()] != "]":
+                item, at = decode(page, start)
+                yield item, page[start:at]
+            return
+        _, at = decode(page, at)
 
 
-def _record(item: dict) -> dict:
+def _record(item: dict, text: str) -> dict:
     time, severity = item.get("timestamp"), item.get("severity")
     return {
         "time_unix_nano": parse_instant(time) if isinstance(time, str) else None,
         "severity_text": severity if isinstance(severity, str) else None,
-        "record": json.dumps(item),
+        "record": text,
     }
 
 
