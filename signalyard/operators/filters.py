@@ -19,11 +19,17 @@ def between(rows: DataFrame, start: int | None, end: int | None, column: str = "
     return rows if end is None else rows.where(f"{column} <= {end}")
 
 
+def window_condition(start_time: str | None = None, end_time: str | None = None, now: int | None = None) -> str:
+    """Whether a row lies between two included bounds, each ``now``, an offset like ``-15m`` or an RFC 3339 instant."""
+    bounds = zip((">=", "<="), resolve_window(start_time, end_time, now), strict=True)
+    return " AND ".join(f"time_unix_nano {side} {bound}" for side, bound in bounds if bound is not None) or "true"
+
+
 def time_window(
     rows: DataFrame, start_time: str | None = None, end_time: str | None = None, now: int | None = None
 ) -> DataFrame:
-    """The rows between two included bounds, each ``now``, an offset such as ``-15m`` or an RFC 3339 instant."""
-    return between(rows, *resolve_window(start_time, end_time, now))
+    """The rows that meet :func:`window_condition`."""
+    return rows.where(window_condition(start_time, end_time, now))
 
 
 def scope(project: str | Sequence[str] | None, resource_names: Sequence[str] | None = None) -> list[str]:
@@ -35,11 +41,16 @@ def scope(project: str | Sequence[str] | None, resource_names: Sequence[str] | N
     return list(dict.fromkeys(names))
 
 
+def scope_condition(project: str | Sequence[str] | None = None, resource_names: Sequence[str] | None = None) -> str:
+    """Whether an entry's log belongs to one of the named parents, going by its field ``resource_name``."""
+    return one_of("resource_name", scope(project, resource_names))
+
+
 def in_scope(
     entries: DataFrame, project: str | Sequence[str] | None = None, resource_names: Sequence[str] | None = None
 ) -> DataFrame:
-    """The entries whose log belongs to one of the named parents, going by their field ``resource_name``."""
-    return entries.where(one_of("resource_name", scope(project, resource_names)))
+    """The entries that meet :func:`scope_condition`."""
+    return entries.where(scope_condition(project, resource_names))
 
 
 @dataclass(frozen=True)

@@ -19,15 +19,15 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return Archive(spark, folder).table("log_entries")
 
 
-def _fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    return entry_fields(_entries(spark, folder).select("entry_id", "entry"), *fields)
+def _fields(spark: SparkSession, folder: str, *fields: str, where: str | None = None) -> DataFrame:
+    return entry_fields(_entries(spark, folder).select("entry_id", "entry"), *fields, where=where)
 
 
 def recent_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 newest entries of the last hour at WARNING or above: the first thing to look at."""
     shown = ("time_unix_nano", "severity_text", "service_name", "body")
-    warnings = filters.filter_logs(_entries(spark, folder), LogFilter(min_severity="WARNING"), *shown)
-    recent = filters.time_window(warnings, "-1h", "now", NOW).selectExpr("entry_id", *shown)
+    wanted = f"{LogFilter(min_severity='WARNING').sql()} AND {filters.window_condition('-1h', 'now', NOW)}"
+    recent = entry_fields(_entries(spark, folder), *shown, "severity_number", where=wanted).select("entry_id", *shown)
     return top_rows(recent, ["time_unix_nano DESC", "entry_id"], 20)
 
 
@@ -75,9 +75,9 @@ def scoped_log_window(spark: SparkSession, folder: str) -> DataFrame:
         "organizations/7100420001",
         "billingAccounts/00A0A0-00B0B0-00C0C0",
     ]
-    entries = _fields(spark, folder, "resource_name", "log_id", "time_unix_nano", "service_name")
-    in_scope = filters.in_scope(entries, resource_names=parents)
-    return filters.time_window(in_scope, "-1d", "2024-01-30T18:00:00-05:00", NOW)
+    window = filters.window_condition("-1d", "2024-01-30T18:00:00-05:00", NOW)
+    wanted = f"{filters.scope_condition(resource_names=parents)} AND {window}"
+    return _fields(spark, folder, "resource_name", "log_id", "time_unix_nano", "service_name", where=wanted)
 
 
 def filter_logs(spark: SparkSession, folder: str) -> DataFrame:
