@@ -1,16 +1,16 @@
-"""Reachability, PageRank and strongly connected groups over a table of distinct ``source_id``, ``target_id`` edges.
+"""Reachability, PageRank and connected groups over a table of distinct ``source_id``, ``target_id`` edges.
 
-Each is a loop of joins and aggregations that runs until nothing changes, so paths may have any length. Several
-steps go into one Spark job, whose result is stored in the shared folder to cut the lineage. A node that very many
-others point to costs nothing extra, because what flows into it is aggregated before the shuffle.
+Each is a loop of joins and aggregations that runs until nothing changes, so paths may have any length. Every few
+steps, the result is stored in the shared folder to cut the lineage. A node that very many others point to costs
+nothing extra, because what flows into it is aggregated before the shuffle.
 """
 
 from pyspark.sql import DataFrame
 
-from signalyard.functions.sql import aggregate, select
+from signalyard.functions.sql import aggregate, extend, select
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.union import union_all
-from signalyard.workspace import checkpoint, checkpoint_and_measure, write_and_measure, write_table
+from signalyard.workspace import checkpoint_and_measure, write_and_measure, write_table
 
 _HOPS_PER_JOB = 4
 _RANK_STEPS_PER_JOB = 8
@@ -50,20 +50,17 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
 def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``origin_id``, ``node_id`` and the fewest ``hops`` for all that each ``node_id`` of ``origins`` can reach.
 
-    An origin reaches itself in 0 hops.
+    An origin reaches itself in 0 hops. Each hop follows and stores only the pairs that are new.
     """
     links = _Links(select(edges, node_id="source_id", next_id="target_id"))
-    found, depth = checkpoint(select(origins, origin_id="node_id", node_id="node_id", hops="0").distinct()), 0
+    rings = [write_table(select(origins, origin_id="node_id", node_id="node_id", hops="0").distinct())]
     while True:
-        ring, rings = found.where(f"hops = {depth}"), []
-        for _ in range(_HOPS_PER_JOB):
-            ring = select(links.follow(ring), "origin_id", node_id="next_id", hops="hops + 1").distinct()
-            rings.append(ring)
-        nearest = aggregate(union_all([found, *rings]), ["origin_id", "node_id"], hops="min(hops)")
-        found, measured = write_and_measure(nearest, deepest="max(hops)")
-        depth += _HOPS_PER_JOB
-        if measured.deepest != depth:
-            return found
+        reached = select(links.follow(rings[-1]), "origin_id", node_id="next_id").distinct()
+        unseen = reached.join(union_all(rings), ["origin_id", "node_id"], "left_anti")
+        ring, measured = write_and_measure(extend(unseen, hops=str(len(rings))), size="count(*)")
+        if not measured.size:
+            return union_all(rings)
+        rings.append(ring)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
@@ -89,6 +86,27 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
             return select(ranks, "node_id", score=f"rank / {measured.total or 1}D")
 
 
+def connected_components(links: DataFrame, node: str) -> DataFrame:
+    """Rewire links from a ``node`` to a smaller ``parent`` until each has one parent, the least of its component.
+
+    The least nodes themselves get no row. This alternates the two steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014, which need few rounds even on a long chain. Both are an aggregation and a join, so no
+    task gathers the neighbours of a hub.
+    """
+    while True:
+        links = write_table(links.select(node, "parent").distinct())
+        ends = links.selectExpr(f"stack(2, {node}, parent, parent, parent) AS (vertex, lower)")
+        vertices = aggregate(ends, ["vertex"], least="min(lower)", degree="count(*)")
+        # The stars are finished when no node with a parent has a second link.
+        inner, measured = write_and_measure(vertices.where("least < vertex AND degree > 1"), size="count(*)")
+        if not measured.size:
+            return links
+        grandparents = select(inner, "least", parent="vertex")
+        lifted = select(links.join(grandparents, "parent", "left"), node, parent="nvl(least, parent)")
+        compared = lookup_join(lifted, aggregate(lifted, [node], least="min(parent)"), [node], "inner")
+        links = select(compared, **{node: f"IF(parent = least, {node}, parent)"}, parent="least")
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """``node_id`` and a ``component`` that is shared by exactly the nodes which all reach one another.
 

@@ -11,12 +11,13 @@ from signalyard.instants import MINUTE
 from signalyard.operators import graph
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.metrics import SERIES_KEY, service_of_series
+from signalyard.operators.ordered import with_previous
 from signalyard.operators.union import union_all
-from signalyard.workspace import checkpoint
+from signalyard.workspace import checkpoint, write_table
 
 # Evidence is gathered per slot. An incident is compared with the two slots before its own, its own and the next.
 _SLOT = 15 * MINUTE
-_SLOTS_AROUND_OPENING = "sequence(opening - 2, opening + 1)"
+_OPENINGS_AROUND_SLOT = "sequence(slot - 1, slot + 2)"
 
 # A service without evidence scores the prior; each hop from the incident's service multiplies the score by the decay.
 _PRIOR = 0.25
@@ -56,49 +57,112 @@ def blast_radius(calls: DataFrame, incidents: DataFrame, naming: NodeNaming) ->
     return graph.reachable(graph.reversed_edges(calls), alerting).toDF("alerting_id", "affected_id", "hops")
 
 
+def outages(calls: DataFrame, incidents: DataFrame, naming: NodeNaming, max_gap: int = 10 * MINUTE) -> DataFrame:
+    """Group incidents that opened within ``max_gap`` of each other on one service, or on two that a call joins.
+
+    A service's incidents within one slot of that length all belong together, so such cells are linked rather than
+    pairs of incidents. An outage is named after its earliest incident.
+    """
+    gap, order = max_gap // 1000, "struct(opened_at, alert_name)"
+    node_id = naming.of_project(service="nullif(service_name, '')")
+    slot = floor_div("unix_micros(opened_at)", gap)
+    located = checkpoint(select(incidents, "alert_name", "opened_at", node_id=node_id, slot=slot))
+    key, extent = ["node_id", "slot"], {"cell": f"min({order})", "last": "max(opened_at)", "size": "count(*)"}
+    cells = write_table(aggregate(located.dropna(subset=key), key, **extent))
+
+    both_ways = union_all([calls, graph.reversed_edges(calls)]).withColumnRenamed("source_id", "node_id")
+    near = union_all([cells.join(both_ways, "node_id"), extend(cells, target_id="node_id")])
+    sought = select(near, own="cell", own_last="last", node_id="target_id", slot="explode(array(slot, slot + 1))")
+    is_close = f"unix_micros(cell.opened_at) - unix_micros(own_last) <= {gap}"
+    linked = sought.join(cells, key).where(f"own <> cell AND {is_close}")
+    parents = graph.connected_components(select(linked, cell="greatest(own, cell)", parent="least(own, cell)"), "cell")
+
+    placed = extend(cells.join(parents, "cell", "left"), outage="nvl(parent, cell)")
+    totals = aggregate(placed, ["outage"], incidents="sum(size)", services="count(DISTINCT node_id)")
+    return select(
+        lookup_join(located, lookup_join(placed, totals, ["outage"]), key),
+        *("alert_name", "node_id", "opened_at"),
+        outage_id="nvl(outage.alert_name, alert_name)",
+        outage_start="nvl(outage.opened_at, opened_at)",
+        outage_incidents="nvl(incidents, 1)",
+        outage_services="nvl(services, IF(node_id IS NULL, 0, 1))",
+    )
+
+
+def reconcile_calls(calls: DataFrame, entries: DataFrame, naming: NodeNaming) -> DataFrame:
+    """Compare the call graph with the handoffs in traces: consecutive spans that belong to different services.
+
+    A pair's ``status`` is ``confirmed`` if it is in both, ``unmapped`` in traces only, and else ``unobserved``.
+    """
+    node_id, span_id = naming.of_parent(service="nullif(service_name, '')"), "nullif(span_id, '')"
+    steps = select(entries, "trace_id", "time_unix_nano", span_id=span_id, node_id=node_id).dropna()
+    traced = steps.where("btrim(trace_id, '0') <> ''")
+    spans = aggregate(traced, ["trace_id", "span_id", "node_id"], start="min(time_unix_nano)")
+    handed = with_previous(spans, ["trace_id"], ["start", "span_id", "node_id"])
+    handoffs = select(handed, "trace_id", "start", source_id="previous.node_id", target_id="node_id")
+    return aggregate(
+        union_all([handoffs, extend(calls, mapped="true")]).where("source_id <> target_id"),
+        ["source_id", "target_id"],
+        status="IF(count(start) = 0, 'unobserved', IF(count(mapped) = 0, 'unmapped', 'confirmed'))",
+        handoffs="count(start)",
+        traces="count(DISTINCT trace_id)",
+        last_time_unix_nano="max(start)",
+    )
+
+
 def root_causes(
-    calls: DataFrame, incidents: DataFrame, entries: DataFrame, samples: DataFrame, naming: NodeNaming, top: int = 5
+    calls: DataFrame,
+    incidents: DataFrame,
+    entries: DataFrame,
+    samples: DataFrame,
+    naming: NodeNaming,
+    top: int | None = None,
 ) -> DataFrame:
-    """The ``top`` suspects for each incident, among its own service and all that it calls at any depth.
+    """The suspects for each incident: its own service, and all with evidence that it calls at any depth.
 
     Three kinds of evidence from around the opening count against a suspect: more errors than its usual share
     (``error_surge``), a gauge away from its usual level (``metric_shift``), both in standard deviations, and
     ``other_incidents`` of its own. Each enters the ``score`` by its logarithm, so that none drowns the others,
-    and the score fades with distance. Without evidence the incident's own service ranks first.
+    and the score fades with distance. An incident without a service gets one row without a suspect. With ``top``, each
+    ranking is cut after so many.
     """
     opening = floor_div(from_timestamp("opened_at"), _SLOT)
-    located = select(incidents, "alert_name", node_id=naming.of_project(), slot=opening)
-    openings = checkpoint(located.where("node_id IS NOT NULL"))
-    evidence = aggregate(
-        union_all([_error_surges(entries, naming), _metric_shifts(samples, naming), openings]),
-        ["node_id", "slot"],
-        surge="max(surge)",
-        shift="max(shift)",
-        opened="count(alert_name)",
-    )
+    located = checkpoint(select(incidents, "alert_name", node_id=naming.of_project(), slot=opening))
+    openings = located.where("node_id IS NOT NULL")
+    signs = union_all([_error_surges(entries, naming), _metric_shifts(samples, naming), openings])
+    around = extend(signs, opening=f"explode({_OPENINGS_AROUND_SLOT})")
+    strongest = {"surge": "max(surge)", "shift": "max(shift)", "opened": "count(alert_name)"}
+    evidence = write_table(aggregate(around, ["node_id", "opening"], **strongest))
 
     # Incidents of one service and slot have the same suspects, so a storm of them is worked out once.
     cases = select(openings, origin_id="node_id", opening="slot").distinct()
-    suspects = cases.join(graph.reachable(calls, openings), "origin_id")
-    weighed = aggregate(
-        lookup_join(extend(suspects, slot=f"explode_outer({_SLOTS_AROUND_OPENING})"), evidence, ["node_id", "slot"]),
-        ["origin_id", "opening", "node_id", "hops"],
-        error_surge="coalesce(max(surge), 0)",
-        metric_shift="coalesce(max(shift), 0)",
-        other_incidents="coalesce(sum(opened) - IF(hops = 0, 1, 0), 0)",
+    candidates = cases.join(suspects_within_reach(calls, openings, evidence), "origin_id")
+    weighed = extend(
+        candidates.join(evidence, ["node_id", "opening"], "left").where("hops = 0 OR opened IS NOT NULL"),
+        error_surge="coalesce(surge, 0)",
+        metric_shift="coalesce(shift, 0)",
+        other_incidents="coalesce(opened - IF(hops = 0, 1, 0), 0)",
     )
     weight = f"{_PRIOR}D + log1p(error_surge) + log1p(metric_shift) + log1p(other_incidents)"
     scored = extend(weighed, score=f"round(({weight}) * pow({_DECAY_PER_HOP}, hops), 6)")
-    # Spark applies a limit on a row number before the shuffle too, so no task receives all suspects of a case.
     rank = "row_number() OVER (PARTITION BY origin_id, opening ORDER BY score DESC, hops, node_id)"
-    ranked = extend(scored, rank=rank, case_key="struct(origin_id, opening)").where(f"rank <= {top}")
+    ranked = extend(scored, rank=rank, case_key="struct(origin_id, opening)")
 
-    asked = select(openings, "alert_name", case_key="struct(node_id AS origin_id, slot AS opening)")
-    return lookup_join(asked, ranked, ["case_key"], "inner").selectExpr(
+    asked = select(located, "alert_name", case_key="struct(node_id AS origin_id, slot AS opening)")
+    return lookup_join(asked, ranked if top is None else ranked.where(f"rank <= {top}"), ["case_key"]).selectExpr(
         "alert_name", "rank", "node_id AS suspect_id", "hops", "error_surge", "metric_shift", "other_incidents", "score"
     )
 
 
+def suspects_within_reach(calls: DataFrame, origins: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each origin itself, and the nodes it reaches that have ``evidence`` at any time, with their ``hops``."""
+    # A node without evidence that calls nothing is no suspect and leads to none.
+    promising = union_all([evidence.select("node_id"), select(calls, node_id="source_id")]).toDF("target_id")
+    reached = graph.reachable(calls.join(promising.distinct(), "target_id", "left_semi"), origins)
+    accused = reached.where("hops > 0").join(evidence.select("node_id").distinct(), "node_id", "left_semi")
+    return reached.where("hops = 0").unionByName(accused)
+
+
 def _error_surges(entries: DataFrame, naming: NodeNaming) -> DataFrame:
     """Per service and slot, by how many Poisson deviations its errors exceed its overall share of errors."""
     slotted = select(entries, node_id=naming.of_parent(), slot=floor_div("time_unix_nano", _SLOT), is_error=IS_ERROR)

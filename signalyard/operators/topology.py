@@ -10,7 +10,7 @@ from signalyard.operators.joins import lookup_join
 from signalyard.operators.ordered import last_per_key, with_previous
 from signalyard.operators.records import good_rows
 from signalyard.operators.topology_messages import SERVICE_LABEL, TRAFFIC_TYPE, decode_snapshots
-from signalyard.workspace import checkpoint
+from signalyard.workspace import checkpoint, checkpoint_and_measure
 
 # Of a project's snapshots, the greatest by this order is current.
 SNAPSHOT_ORDER = ("taken_at", "snapshot_id")
@@ -18,6 +18,8 @@ SNAPSHOT_ORDER = ("taken_at", "snapshot_id")
 # Labels that every service carries, and which therefore say nothing about its type.
 _GENERIC_LABELS = ("Base/Resource", SERVICE_LABEL)
 
+SERVICE_COLUMNS = ("service_name", "service_type", "environment", "attributes")
+
 _PROPERTIES = Json("_properties")
 
 
@@ -32,9 +34,29 @@ def graphs(snapshots: DataFrame, quarantine: str | None = None) -> DataFrame:
 
 
 def current_graphs(snapshots: DataFrame) -> DataFrame:
-    """Like :func:`graphs` for each project's latest well-formed snapshot; malformed ones are passed over."""
-    well_formed = decode_snapshots(snapshots).where("graph IS NOT NULL")
-    return checkpoint(last_per_key(well_formed, ["project"], SNAPSHOT_ORDER))
+    """Like :func:`graphs` for each project's latest well-formed snapshot.
+
+    Older snapshots are decoded only for the projects whose latest is malformed.
+    """
+    latest, measured = checkpoint_and_measure(_latest_graphs(snapshots), malformed="count_if(graph IS NULL)")
+    if not measured.malformed:
+        return latest
+    return latest.where("graph IS NOT NULL").unionByName(checkpoint(_stand_ins(snapshots, latest)))
+
+
+def current_graphs_on_demand(snapshots: DataFrame) -> DataFrame:
+    """The rows of :func:`current_graphs` for views: nothing runs now, and a filter on ``project`` reaches the scan."""
+    latest = _latest_graphs(snapshots)
+    return latest.where("graph IS NOT NULL").unionByName(_stand_ins(snapshots, latest))
+
+
+def _latest_graphs(snapshots: DataFrame) -> DataFrame:
+    return decode_snapshots(last_per_key(snapshots, ["project"], SNAPSHOT_ORDER))
+
+
+def _stand_ins(snapshots: DataFrame, latest: DataFrame) -> DataFrame:
+    history = snapshots.join(latest.where("graph IS NULL").select("project"), "project", "left_semi")
+    return last_per_key(decode_snapshots(history).where("graph IS NOT NULL"), ["project"], SNAPSHOT_ORDER)
 
 
 def _elements(graphs: DataFrame, kind: str) -> DataFrame:
@@ -72,7 +94,7 @@ def nodes(graphs: DataFrame) -> DataFrame:
     display_name = _PROPERTIES.first_string("Base/displayName", "displayName", "name")
     return select(
         _with_properties(_elements(graphs, "nodes")),
-        *("project", "snapshot_id", "position", "node_id", "labels"),
+        *("project", "snapshot_id", "position", "node_id", "labels", "non_finite"),
         service_name=coalesce(text.non_empty(display_name), _name_from_id("node_id")),
         service_type=text.non_empty(service_type),
         environment=text.non_empty(_PROPERTIES.first_string("Base/environment", "environment")),
@@ -84,20 +106,25 @@ def edges(graphs: DataFrame) -> DataFrame:
     """One row per edge, keyed by ``snapshot_id`` and ``position``, with its attributes and its ``error_rate``."""
     return select(
         _with_properties(_elements(graphs, "edges")),
-        *("project", "snapshot_id", "position", "source_id", "target_id", "edge_type", "labels"),
+        *("project", "snapshot_id", "position", "source_id", "target_id", "edge_type", "labels", "non_finite"),
         error_rate=_PROPERTIES["errorRate"].number,
         attributes=_attributes(),
     )
 
 
+def endpoints(nodes: DataFrame, *columns: str) -> DataFrame:
+    """The struct ``node`` with the named ``columns`` of each snapshot's last node with a given non-empty id."""
+    last = f"max_by(struct({', '.join(columns)}), position)"
+    return aggregate(nodes.where("node_id <> ''"), ["project", "snapshot_id", "node_id"], node=last)
+
+
 def join_endpoints(edges: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     """Add the structs ``source`` and ``target``: the named ``columns`` of the node at each end of an edge.
 
     An end is the snapshot's last node with that id. Every edge stays; an end without a node, or with an
     empty id, is null.
     """
-    named = nodes.where("node_id <> ''")
-    ends = aggregate(named, ["snapshot_id", "node_id"], node=f"max_by(struct({', '.join(columns)}), position)")
+    ends = endpoints(nodes, *columns).drop("project")
     for end in ("source", "target"):
         edges = lookup_join(edges, ends.toDF("snapshot_id", f"{end}_id", end), ["snapshot_id", f"{end}_id"])
     return edges
@@ -108,7 +135,12 @@ def service_dependencies(graphs: DataFrame) -> DataFrame:
 
     A snapshot shows one moment, so the window and the counters that other providers fill are null.
     """
-    joined = join_endpoints(edges(graphs), nodes(graphs), "service_name", "service_type", "environment", "attributes")
+    joined = join_endpoints(edges(graphs), nodes(graphs), *SERVICE_COLUMNS)
+    return select(joined, "project", "snapshot_id", "position", **dependency_columns())
+
+
+def dependency_columns() -> dict[str, str]:
+    """The 17 columns of an edge that has the :data:`SERVICE_COLUMNS` of its ``source`` and ``target``."""
     columns = {
         "provider": quote(schemas.PROVIDER),
         "source_service": coalesce("source.service_name", _name_from_id("source_id")),
@@ -121,7 +153,7 @@ def service_dependencies(graphs: DataFrame) -> DataFrame:
         "target_attributes": "target.attributes",
         "edge_attributes": "attributes",
     }
-    return select(joined, "project", "snapshot_id", "position", **schemas.completed(schemas.DEPENDENCIES, columns))
+    return schemas.completed(schemas.DEPENDENCIES, columns)
 
 
 def traffic_edges(graphs: DataFrame) -> DataFrame:

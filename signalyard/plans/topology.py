@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard import schemas
-from signalyard.functions.sql import aggregate, select
+from signalyard.functions.sql import aggregate, extend, select
 from signalyard.operators import alerts, attributes, graph, metrics, service_health, topology
 from signalyard.operators.filters import time_window
 from signalyard.operators.logs import distinct_entries
@@ -22,6 +22,10 @@ def _graphs(spark: SparkSession, folder: str) -> DataFrame:
     return topology.graphs(_snapshots(spark, folder), quarantine=new_folder(spark, "malformed-snapshots"))
 
 
+def _current_graphs(spark: SparkSession, folder: str) -> DataFrame:
+    return topology.current_graphs(Archive(spark, folder).stored("topology_snapshots"))
+
+
 def _call_graph(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(traffic_edges(spark, folder).select("source_id", "target_id"))
 
@@ -39,23 +43,25 @@ def read_service_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def topology_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The nodes of every snapshot with their service's name, type and environment."""
-    return topology.nodes(_graphs(spark, folder)).drop("project", "attributes")
+    return topology.nodes(_graphs(spark, folder)).drop("project", "attributes", "non_finite")
 
 
 def topology_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The edges of every snapshot as stored, with their error rate."""
-    return topology.edges(_graphs(spark, folder)).drop("project", "attributes")
+    return topology.edges(_graphs(spark, folder)).drop("project", "attributes", "non_finite")
 
 
 def topology_attribute_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per id, label list and property of every node and edge."""
     graphs = _graphs(spark, folder)
     elements = union_all(
-        rows.selectExpr("snapshot_id", f"'{element}' AS element", "position", "attributes")
+        rows.selectExpr("snapshot_id", f"'{element}' AS element", "position", "attributes", "non_finite")
         for element, rows in {"node": topology.nodes(graphs), "edge": topology.edges(graphs)}.items()
     )
-    return attributes.attribute_rows(elements, "attributes").selectExpr(
-        *("snapshot_id", "element", "position", "attribute", "json_type"),
+    rows = attributes.attribute_rows(elements, "attributes")
+    return extend(rows, number_value="IF(json_type = 'null', non_finite[attribute], number_value)").selectExpr(
+        *("snapshot_id", "element", "position", "attribute"),
+        "IF(number_value IS NULL, json_type, 'number') AS json_type",
         "IF(item_count IS NULL, text_value, NULL) AS text_value",
         *("number_value", "item_count", "json_value"),
     )
@@ -63,7 +69,7 @@ def topology_attribute_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The fleet's call graph, from each project's current snapshot."""
-    return topology.traffic_edges(topology.current_graphs(_snapshots(spark, folder)))
+    return topology.traffic_edges(_current_graphs(spark, folder))
 
 
 def topology_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +79,7 @@ def topology_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """The calls between named services that any provider knows of."""
-    own = topology.service_dependencies(topology.current_graphs(_snapshots(spark, folder)))
+    own = topology.service_dependencies(_current_graphs(spark, folder))
     peers = Archive(spark, folder).stored("peer_dependencies")
     return service_calls(union_telemetry(schemas.DEPENDENCIES, [own, peers]))
 
@@ -103,7 +109,7 @@ def dependency_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_root_causes(spark: SparkSession, folder: str) -> DataFrame:
-    """The five likeliest causes of each incident, with the evidence against them."""
+    """The likely causes of each incident in order, with the evidence against them."""
     archive = Archive(spark, folder)
     return service_health.root_causes(
         _call_graph(spark, folder),
@@ -112,3 +118,16 @@ def rank_root_causes(spark: SparkSession, folder: str) -> DataFrame:
         metrics.samples(archive.table("metric_series")),
         NODE_NAMING,
     )
+
+
+def correlate_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert storms as outages: incidents that opened within ten minutes on the same or on neighbouring services."""
+    incidents = alerts.current_incidents(Archive(spark, folder).table("alert_records"), "service_name", "opened_at")
+    return service_health.outages(_call_graph(spark, folder), incidents, NODE_NAMING)
+
+
+def reconcile_service_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls that traces show but the service map lacks, and the mapped calls that no trace shows."""
+    entries = distinct_entries(Archive(spark, folder).table("log_entries"), "service_name", "trace_id", "span_id")
+    calls = traffic_edges(spark, folder).select("source_id", "target_id")
+    return service_health.reconcile_calls(calls, entries, NODE_NAMING)

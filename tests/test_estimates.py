@@ -8,8 +8,9 @@ from datetime import date
 
 import pytest
 
+from signalyard import Archive
 from signalyard.instants import DAY, MINUTE
-from signalyard.operators import messages, metrics, service_health, sketches
+from signalyard.operators import alerts, messages, metrics, service_health, sketches
 from signalyard.operators.service_health import NodeNaming
 from signalyard.plans import logs as jobs
 from signalyard.plans import terms_sql, topology
@@ -174,14 +175,26 @@ def test_the_planted_cause_of_an_incident_ranks_first(spark):
     )
     suspects = tuples(ranked, "rank", "alert_name", "suspect_id", "error_surge > 0 AND metric_shift > 0")
     assert suspects[:2] == [(1, "outage", node_id("db"), True), (1, "unexplained", node_id("web"), False)]
-    assert len(suspects) == 8 and node_id("client") not in {suspect for _, _, suspect, _ in suspects}
+    assert node_id("client") not in {suspect for _, _, suspect, _ in suspects}
+    assert tuples(ranked.where("hops > 0 AND error_surge + metric_shift + other_incidents = 0")) == []
+
+
+def test_candidates_grow_with_the_evidence_and_not_with_what_lies_behind_a_hub(spark):
+    links = [(f"in{at}", "hub") for at in range(50)] + [("hub", f"out{at}") for at in range(200)]
+    calls = frame(spark, "source_id STRING, target_id STRING", links)
+    origins = spark.range(50).selectExpr("concat('in', id) AS node_id")
+    evidence = spark.range(7).selectExpr("concat('out', id) AS node_id")
+    found = service_health.suspects_within_reach(calls, origins, evidence)
+    assert tuples(found.groupBy("hops").count()) == [(0, 50), (2, 50 * 7)]
 
 
 def test_each_sample_incident_has_its_suspects_in_order(spark, sample):
     by_incident = defaultdict(list)
     for name, rank, score in tuples(topology.rank_root_causes(spark, str(sample)), "alert_name", "rank", "score"):
         by_incident[name].append((rank, score))
-    assert by_incident
-    for suspects in by_incident.values():
-        assert suspects == list(enumerate(sorted((score for _, score in suspects), reverse=True), 1))
-        assert len(suspects) <= 5
+    incidents = alerts.current_incidents(Archive(spark, str(sample)).table("alert_records"), "service_name")
+    services = dict(tuples(incidents, "alert_name", "service_name"))
+    assert by_incident.keys() == services.keys()
+    for name, suspects in by_incident.items():
+        in_order = list(enumerate(sorted((score for _, score in suspects), reverse=True), 1))
+        assert suspects == ([(None, None)] if services[name] is None else in_order)
