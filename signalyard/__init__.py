@@ -9,7 +9,7 @@ from signalyard.operators.logs import normalize_logs
 from signalyard.operators.metrics import normalize_metrics
 from signalyard.sinks.export import Export, ExportError, send_logs, send_metrics
 from signalyard.sinks.folder_transport import FolderTransport
-from signalyard.sources.catalog import attach, detach, register_sql
+from signalyard.sources.catalog import attach, detach
 from signalyard.sources.connection import Connection, application_default_token
 from signalyard.sources.files import Archive
 from signalyard.sources.listings import Narrowing
@@ -22,6 +22,7 @@ from signalyard.sources.readers import (
     read_service_dependencies,
 )
 from signalyard.sources.saved import SavedAnswers
+from signalyard.sources.table_functions import register_sql
 from signalyard.storage import StoredTable
 
 __all__ = [

@@ -1,5 +1,6 @@
 """Literals, small expressions, projections and aggregations written as SQL text."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def check_sql_name(name: str) -> None:
+    if not re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII):
+        raise ValueError(f"{name!r} cannot be part of a SQL name")
+
+
 def one_of(value: str, choices: Iterable[str | int]) -> str:
     """Whether ``value`` is among the literal ``choices``; false if there are none."""
     listed = ", ".join(quote(choice) for choice in choices)

@@ -49,9 +49,9 @@ def window_start(nanos: str, width: int) -> str:
     return f"timestamp_micros({floor_div(nanos, width)} * {width // 1000}L)"
 
 
-def period_end(nanos: str, period: int) -> str:
+def period_end(nanos: str, period: int | str) -> str:
     """The nanosecond that closes the period ``(end - period, end]`` around an instant; null beyond 64 bits."""
-    return f"try_add({nanos}, pmod(-({nanos} % {period}L), {period}L))"
+    return f"try_add({nanos}, pmod(-({nanos} % {period}), {period}))"
 
 
 def seconds_between(start: str, end: str) -> str:

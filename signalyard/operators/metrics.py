@@ -51,9 +51,10 @@ def resource_attributes(project: str, resource_type: str, labels_json: str) -> s
 
 
 def metric_attributes(labels_json: str, kind: str, value_type: str, aggregation: Mapping[str, str]) -> str:
-    """The ``metric_attributes`` of a point, ending with the ``aggregation`` settings that produced it."""
-    texts = {"metricKind": kind, "valueType": value_type} | {name: quote(value) for name, value in aggregation.items()}
-    return nested_json({"metric.labels": labels_json} | {name: json_string(value) for name, value in texts.items()})
+    """The ``metric_attributes`` of a point, ending with the ``aggregation`` settings that are not null."""
+    settings = {name: f"IF({value} IS NULL, NULL, {json_string(value)})" for name, value in aggregation.items()}
+    described = {"metric.labels": labels_json, "metricKind": json_string(kind), "valueType": json_string(value_type)}
+    return nested_json(described | settings)
 
 
 def _points() -> str:
@@ -90,7 +91,7 @@ def _series_format(aggregation: Mapping[str, str]) -> RecordFormat:
             coalesce(metric_labels.members_json, "'{}'"),
             coalesce(RECORD["metricKind"].string, "''"),
             coalesce(RECORD["valueType"].string, "''"),
-            aggregation,
+            {name: quote(value) for name, value in aggregation.items()},
         ),
         "points": _points(),
     }

@@ -7,18 +7,24 @@ _QUARTER = 900 * SECOND
 _HOUR_END = period_end("time_unix_nano", 3600 * SECOND)
 _IN_TIME_ORDER = f"(PARTITION BY {SERIES} ORDER BY time_unix_nano)"
 
-_INCREASES = f"""{SAMPLES}, increases AS (
+
+def increases_of(samples: str) -> str:
+    """``increases``: the hourly ``delta`` and ``rate`` of the counters in the table ``samples``."""
+    return f"""increases AS (
     SELECT {SERIES}, hour_end AS time_unix_nano, sum(increase) AS delta, sum(increase) / 3600 AS rate
     FROM (
-        SELECT {SERIES}, {_HOUR_END} AS hour_end, value AS increase FROM samples WHERE metric_kind = 'DELTA'
+        SELECT {SERIES}, {_HOUR_END} AS hour_end, value AS increase FROM {samples} WHERE metric_kind = 'DELTA'
         UNION ALL
         SELECT {SERIES}, {_HOUR_END},
             if(lag(start_time_unix_nano) OVER earlier IS DISTINCT FROM start_time_unix_nano,
                 value, value - lag(value) OVER earlier)
-        FROM samples WHERE metric_kind = 'CUMULATIVE'
+        FROM {samples} WHERE metric_kind = 'CUMULATIVE'
         WINDOW earlier AS {_IN_TIME_ORDER} QUALIFY row_number() OVER earlier > 1)
     GROUP BY ALL)"""
 
+
+_INCREASES = f"{SAMPLES}, {increases_of('samples')}"
+
 METRIC_SERIES_ATTRIBUTES = statement(
     POINTS,
     """SELECT record_id, service_name, service_namespace, service_instance_id, resource_attributes, metric_attributes
@@ -68,8 +74,7 @@ REQUEST_RATE_POINTS = statement(
         SELECT *, NULL::BIGINT AS start_time_unix_nano, NULL::VARCHAR AS unit, NULL::BIGINT AS int_value,
             nullif(service, '') AS service_name, NULL::VARCHAR AS service_namespace,
             NULL::VARCHAR AS service_instance_id,
-            json_object('cloud.provider', 'gcp', 'gcp.project', project, 'resource.labels', '{{}}'::JSON)::VARCHAR
-                AS resource_attributes,
+            json_object('cloud.provider', 'gcp', 'gcp.project', project)::VARCHAR AS resource_attributes,
             '{{"metric.labels":{{'
                 || concat_ws(',', '"response_class":' || to_json(class), '"service.name":' || to_json(service))
                 || '}},"metricKind":"GAUGE","valueType":"DOUBLE","alignmentPeriod":"3600s",'

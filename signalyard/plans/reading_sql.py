@@ -1,11 +1,18 @@
 """The jobs of :mod:`signalyard.plans.reading` in DuckDB SQL."""
 
+from signalyard.plans.metrics_sql import increases_of
+from signalyard.plans.settings import NOW, REQUEST_METRIC, SENT_BYTES_METRIC
 from signalyard.plans.terms_sql import (
+    ENTRIES,
     INCIDENT_COLUMNS,
     LOG_COLUMNS,
     METRIC_COLUMNS,
     POLICY_COLUMNS,
+    SAMPLES,
+    SECOND,
+    SERIES,
     entries_of,
+    filled,
     incidents_of,
     points_of,
     policies_of,
@@ -15,6 +22,7 @@ from signalyard.plans.terms_sql import (
 )
 
 _SCAN = "scan_id, kind, project"
+_TWO_DAYS_AGO = NOW - 48 * 3600 * SECOND
 
 _ANSWERS = f"""answers AS (
     SELECT * EXCLUDE (body), json_type(doc, '$.' || kind) AS array_type,
@@ -121,3 +129,41 @@ UNPACK_PAGES = statement(
         FROM answers WHERE status BETWEEN 200 AND 299 AND NOT misshapen)
     WHERE json_type(item) = 'OBJECT'""",
 )
+
+SQL_LOG_SEARCH = statement(
+    ENTRIES,
+    f"found AS (SELECT * FROM entries WHERE severity_number >= 13 AND time_unix_nano >= {_TWO_DAYS_AGO})",
+    f"""SELECT search, {LOG_COLUMNS} FROM (
+        SELECT 'all' AS search, * FROM found
+        UNION ALL (SELECT 'newest', * FROM found ORDER BY time_unix_nano DESC, entry_id LIMIT 20)
+        UNION ALL (SELECT 'oldest', * FROM found ORDER BY time_unix_nano, entry_id LIMIT 20))""",
+)
+
+
+def _service(label: str) -> str:
+    found = f"coalesce({filled(label, of='resource_labels')}, {filled(label, of='metric_labels')})"
+    return f"{found} AS {label.replace('.', '_')}"
+
+
+SQL_AGGREGATED_METRICS = statement(
+    SAMPLES,
+    f"recent AS (SELECT * FROM samples WHERE time_unix_nano BETWEEN {_TWO_DAYS_AGO} AND {NOW})",
+    increases_of("recent"),
+    f"""results AS (
+    SELECT {SERIES}, time_unix_nano, time_unix_nano - {3600 * SECOND} AS start_time_unix_nano, delta AS double_value,
+        'DELTA' AS kind, '"delta"' AS settings
+    FROM increases WHERE name = '{SENT_BYTES_METRIC}'
+    UNION ALL
+    SELECT project, name, concat('{{', '"service.name":' || (metric_labels -> '$."service.name"'), '}}'), '', '{{}}',
+        time_unix_nano, NULL, sum(rate), 'GAUGE', '"rate","crossSeriesReducer":"sum"'
+    FROM increases WHERE name = '{REQUEST_METRIC}' GROUP BY ALL)""",
+    f"""SELECT {METRIC_COLUMNS} FROM (
+        SELECT *, NULL::VARCHAR AS unit, NULL::BIGINT AS int_value,
+            {_service("service.name")}, {_service("service.namespace")}, {_service("service.instance.id")},
+            concat('{{"cloud.provider":"gcp","gcp.project":', to_json(project),
+                ',"gcp.resource_type":' || to_json(nullif(resource_type, '')),
+                ',"resource.labels":' || nullif(resource_labels, '{{}}'), '}}') AS resource_attributes,
+            concat('{{"metric.labels":', metric_labels, ',"metricKind":"', kind, '","valueType":"DOUBLE",',
+                '"alignmentPeriod":"3600s","perSeriesAligner":', settings, '}}') AS metric_attributes
+        FROM results)""",
+)

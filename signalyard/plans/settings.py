@@ -13,5 +13,6 @@ EXPORT_PROJECT = "central-sink"
 CPU_METRIC = "metrics.example/cpu/utilization"
 DISK_METRIC = "metrics.example/disk/used_ratio"
 REQUEST_METRIC = "metrics.example/http/request_count"
+SENT_BYTES_METRIC = "metrics.example/net/sent_bytes"
 
 NODE_NAMING = NodeNaming("//fleet.example")

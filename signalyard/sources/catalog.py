@@ -1,16 +1,13 @@
-"""Telemetry in SQL: one project's four tables as views, and the readers as table functions."""
+"""One project's four tables as SQL views, over an archive or a live connection."""
 
-import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard import schemas
-from signalyard.functions import text
-from signalyard.functions.sql import extend, lookup, quote
-from signalyard.functions.time import from_timestamp, parse_nanos
-from signalyard.instants import UNITS, resolve_window
-from signalyard.operators import alerts, logs, metrics, topology
+from signalyard.functions.sql import check_sql_name, extend, quote
+from signalyard.instants import resolve_window
+from signalyard.operators import alerts, logs, topology
 from signalyard.operators.filters import between
 from signalyard.operators.ordered import cap_rows
 from signalyard.operators.records import fail_on_bad_rows
@@ -80,15 +77,10 @@ def detach(spark: SparkSession, name: str) -> None:
 
 
 def _views(name: str) -> dict[str, str]:
-    _check_name(name)
+    check_sql_name(name)
     return {table: f"{name}_{table.replace('.', '_')}" for table in TABLES}
 
 
-def _check_name(name: str) -> None:
-    if not re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII):
-        raise ValueError(f"{name!r} cannot be part of a SQL name")
-
-
 def _settings(options: dict) -> dict:
     given = {option.lower(): value for option, value in options.items()}
     if len(given) < len(options):
@@ -112,7 +104,7 @@ def _stored_tables(archive: Archive, listing: LogListing) -> dict[str, DataFrame
     # An incident or a policy belongs to the project that polled it last, so all projects' records compete.
     incidents = alerts.current_incidents(archive.table("alert_records")).where(is_own)
     policies = alerts.current_policies(archive.table("policy_records")).where(is_own)
-    graph = topology.current_graphs(archive.stored("topology_snapshots").where(is_own))
+    graph = topology.current_graphs_on_demand(archive.stored("topology_snapshots").where(is_own))
     ordered = {
         "logs.entries": (entries, [by_time, "entry_id"]),
         "alerts.open": (alerts.open_incidents(incidents), ["record_id"]),
@@ -134,64 +126,3 @@ def _live_tables(spark: SparkSession, connection: Connection, listing: LogListin
         "alerts.policies": live_tables.live_policies(spark, PolicyListing(**shared), connection),
         "service_map.dependencies": cap_rows(dependencies, ["position"], listing.max_rows),
     }
-
-
-def register_sql(archive: Archive, prefix: str = "read", now: int | None = None) -> None:
-    """Make an archive readable through three SQL table functions that take named arguments::
-
-        read_logs(project, start_time => NULL, end_time => NULL, resource_names => NULL)
-        read_metrics(metric_type, project, start_time => '-15m', end_time => 'now')
-        read_service_dependencies(project)
-
-    Without a project they read all. Relative times count from ``now``, or from the start of each query.
-    """
-    _check_name(prefix)
-    clock = from_timestamp("current_timestamp()") if now is None else f"{now}L"
-    create = f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}"
-    archive.spark.sql(f"{create}_instant(bound STRING) RETURNS BIGINT RETURN {_instant('bound', clock)}")
-
-    def register(name: str, rows: DataFrame, schema: schemas.Schema, parameters: str, condition: str) -> None:
-        rows.createOrReplaceTempView(f"{prefix}_{name}_rows")
-        archive.spark.sql(f"""{create}_{name}({parameters}) RETURNS TABLE ({schemas.ddl(schema)})
-            RETURN SELECT {", ".join(schema)} FROM {prefix}_{name}_rows WHERE {condition}""")
-
-    start, end = f"{prefix}_instant(start_time)", f"{prefix}_instant(end_time)"
-    register(
-        "logs",
-        logs.normalize_logs(archive.table("log_entries")),
-        schemas.LOGS,
-        """project STRING DEFAULT NULL, start_time STRING DEFAULT NULL, end_time STRING DEFAULT NULL,
-            resource_names ARRAY<STRING> DEFAULT NULL""",
-        f"""IF(size(resource_names) > 0, array_contains(resource_names, parent),
-                project IS NULL OR parent = 'projects/' || project)
-            AND (start_time IS NULL OR time_unix_nano >= {start}) AND (end_time IS NULL OR time_unix_nano <= {end})""",
-    )
-    points = metrics.valid_points(metrics.check_series(archive.table("metric_series"), *metrics.SERIES_COLUMNS))
-    register(
-        "metrics",
-        metrics.as_point_table(points).withColumnRenamed("project", "owner"),
-        schemas.METRICS,
-        """metric_type STRING, project STRING DEFAULT NULL, start_time STRING DEFAULT '-15m',
-            end_time STRING DEFAULT 'now'""",
-        f"""name = IF(trim(metric_type) <> '', metric_type, raise_error('a metric_type is required'))
-            AND (project IS NULL OR owner = project) AND time_unix_nano <= {end}
-            AND time_unix_nano >= IF({start} < {end}, {start}, raise_error('start_time must be before end_time'))""",
-    )
-    dependencies = topology.service_dependencies(topology.current_graphs(archive.table("topology_snapshots")))
-    register(
-        "service_dependencies",
-        dependencies.withColumnRenamed("project", "owner"),
-        schemas.DEPENDENCIES,
-        "project STRING DEFAULT NULL",
-        "project IS NULL OR owner = project",
-    )
-
-
-def _instant(bound: str, now: str) -> str:
-    """The SQL twin of :func:`signalyard.instants.resolve_bound`."""
-    offset = f"CAST({text.extract(bound, '[0-9]+', 0)} AS BIGINT) * {lookup(f'right({bound}, 1)', UNITS)}"
-    refusal = f"raise_error(concat({bound}, ' is not now, an offset such as -15m or an RFC 3339 instant'))"
-    return f"""CASE WHEN {bound} IS NULL THEN NULL
-        WHEN lower({bound}) = 'now' THEN {now}
-        WHEN {text.matches(bound, "-[0-9]+[smhd]")} THEN {now} - {offset}
-        ELSE coalesce({parse_nanos(bound)}, {refusal}) END"""

@@ -3,21 +3,29 @@
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from signalyard import Archive, Connection, attach, detach, register_sql
+from signalyard import Archive, Connection, attach, detach, read_logs, register_sql, schemas
 from signalyard.instants import SECOND
+from signalyard.operators import alignment, metrics
 from signalyard.plans.settings import NOW
 from signalyard.sources.catalog import TABLES
 from signalyard.sources.connection import Answer
 from signalyard.sources.listings import LogListing
 from signalyard.sources.live_tables import PUSHDOWN_SETTING, live_logs
+from signalyard.sources.table_functions import TableFunctions
 from tests.builders import ago, edge, series, snapshot, write_archive
-from tests.compare import tuples
+from tests.compare import assert_same_rows, rows_of, tuples
 from tests.transports import Scripted
 
 ENTRIES = [
     {"timestamp": ago(age), "severity": severity, "textPayload": body}
     for age, severity, body in [(10, "INFO", "new"), (20, "ERROR", "failed"), (7200, "ERROR", "old")]
 ]
+OTHER = {"textPayload": "other", "logName": "audit", "jsonPayload": {"k": "v", "n": 1}, "httpRequest": {"status": 503}}
+SHARED = {"a": "x"}
+COUNTERS = [
+    series("c", (0, 9, 50), (30, 4, 50), (60, 7, 900), (400, 5, 900), (500, 1, 900), kind="CUMULATIVE", labels=SHARED),
+    series("c", (0, 2), (301, 3), kind="DELTA", labels=SHARED | {"b": "y"}, resource={"type": "vm", "labels": SHARED}),
+]
 ALERT, POLICY = {"name": "a", "policy": {"name": "disk"}}, {"name": "disk", "displayName": "Disk"}
 GRAPH = snapshot(edge("a", "b"), edge("b", "c"))
 
@@ -28,11 +36,12 @@ def archive(spark, tmp_path_factory):
         tmp_path_factory.mktemp("catalog"),
         log_entries=[
             *({"entry": entry} for entry in ENTRIES),
-            {"entry": {"textPayload": "other"}, "parent": "folders/1"},
+            {"entry": OTHER, "parent": "folders/1"},
         ],
         metric_series=[
             {"series": series("m", (0, 1), (900, 2), (901, 3))},
             {"series": series("m", (0, 4)), "project": "q"},
+            *({"series": counter} for counter in COUNTERS * 2),
         ],
         alert_records=[{"alert": ALERT}],
         policy_records=[{"policy": POLICY}],
@@ -117,6 +126,15 @@ def test_table_functions_take_named_arguments_with_defaults(spark, archive):
         "body FROM scan_logs()": ["failed", "new", "old", "other"],
         f"body FROM scan_logs(end_time => '{ago(20)}', start_time => '-1h', project => 'p')": ["failed"],
         "body FROM scan_logs('p', resource_names => array('folders/1'))": ["other"],
+        "body FROM scan_logs(min_severity => 'warning', max_rows => 1)": ["failed"],
+        "body FROM scan_logs(order_by => 'Timestamp ASC', max_rows => 2)": ["failed", "old"],
+        "body FROM scan_logs(max_rows => 1) WHERE severity_text = 'ERROR'": [],
+        "body FROM scan_logs(severities => array('INFO', 'error'))": ["new"],
+        """body FROM scan_logs(log_name => 'audit', payload => '{"k":"v"}', min_status => 503)""": ["other"],
+        """body FROM scan_logs(payload => '{"n":"1"}')""": [],
+        "body FROM scan_logs(max_status => 499)": [],
+        "int_value FROM scan_metrics('m', 'p', '-1d', max_rows => 2)": [1, 2],
+        "target_service FROM scan_service_dependencies(max_rows => 1)": ["b"],
         "int_value FROM scan_metrics('m')": [1, 2, 4],
         "int_value FROM scan_metrics(project => 'p', start_time => '-1d', metric_type => 'm')": [1, 2, 3],
         "target_service FROM scan_service_dependencies('p')": ["b", "c"],
@@ -134,7 +152,61 @@ def test_table_functions_take_named_arguments_with_defaults(spark, archive):
         "scan_metrics('')": "metric_type",
         "scan_metrics('m', start_time => 'now')": "before",
         "scan_logs(start_time => 'soon')": "RFC 3339",
+        "scan_logs(order_by => 'severity')": "order_by",
+        "scan_logs(min_severity => 'loud')": "min_severity",
+        "scan_logs(payload => 'k=v')": "JSON object",
+        "scan_logs(bogus => 1)": "bogus",
+        "scan_logs(max_rows => -1)": "max_rows",
+        "scan_metrics('m', max_rows => -1)": "max_rows",
+        "scan_service_dependencies(max_rows => -1)": "max_rows",
+        "scan_metrics(NULL)": "metric_type",
+        "scan_metrics('m', per_series_aligner => 'mean')": "need each other",
+        "scan_metrics('m', alignment_period => '0s', per_series_aligner => 'mean')": "duration",
+        "scan_metrics('m', alignment_period => '1h', per_series_aligner => 'median')": "must be one of",
+        "scan_metrics('m', alignment_period => '1h', per_series_aligner => 'rate')": "need a counter",
+        "scan_metrics('m', 'p', '-1h', 'now', '1h', 'sum', 'sum', array('zone'))": "group_by_fields",
     }
     for call, message in refused.items():
         with pytest.raises(PySparkException, match=message):
             spark.sql(f"SELECT * FROM {call}").count()
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [("5m", "delta"), ("1m", "last"), ("300s", "ALIGN_RATE", "sum", ["metric.labels.a"]), ("1h", "count", "max")],
+)
+def test_sql_aggregates_like_the_library(spark, archive, settings):
+    TableFunctions(archive, "scan", NOW).register_metrics()
+    arguments = ", ".join(f"array({value[0]!r})" if isinstance(value, list) else repr(value) for value in settings)
+    expected = rows_of(alignment.aggregate_points(metrics.samples(archive.table("metric_series"), "c"), *settings))
+    assert expected
+    assert_same_rows(rows_of(spark.sql(f"SELECT * FROM scan_metrics('c', 'p', '-1h', 'now', {arguments})")), expected)
+
+
+def test_registering_runs_no_job_and_arguments_reach_the_scans(spark, archive, set_conf):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "registering")
+    register_sql(archive, "scan", now=NOW)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("registering") == []
+
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    for call in ("service_dependencies('p')", "metrics('m', 'p', max_rows => 5)", "logs('p', max_rows => 5)"):
+        plan = spark.sql(f"SELECT * FROM scan_{call}")._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        assert scans and all("EqualTo(project,p)" in scan or "EqualTo(parent,projects/p)" in scan for scan in scans)
+        assert ("TakeOrderedAndProject" in plan) == ("max_rows" in call) and "NestedLoop" not in plan
+
+
+def test_a_live_view_maps_a_page_exactly_as_a_read_does(spark, tmp_path):
+    page = b""" {"a" : ["entries"], "entries" : [ 7, {"jsonPayload": {"price": 2.50, "n": [1e3]}} , {} ] } """
+    connection = Connection(Scripted(tmp_path, lambda request: Answer(200, page)))
+    read = tuples(read_logs(spark, connection, "p"), *schemas.LOGS)
+    assert tuples(live_logs(spark, LogListing(projects=["p"]), connection)) == read
+    assert '{"price":2.50,"n":[1e3]}' in read[1]
+
+
+def test_a_read_without_an_end_is_sliced_too(spark, service):
+    read_logs(spark, Connection(service), "p", start_time="-1d", slices=24, now=NOW)
+    filters = sorted(request["body"]["filter"] for request in service.requests())
+    assert len(filters) == 24 and filters[-1] == 'timestamp >= "2024-01-30T23:00:00Z"'
+    assert filters[0] == 'timestamp >= "2024-01-30T00:00:00Z" AND timestamp <= "2024-01-30T00:59:59.999999999Z"'

@@ -137,7 +137,7 @@ def test_aggregated_points_keep_the_named_labels_and_record_their_settings(spark
     assert by_value[6]["metric_attributes"].endswith(
         '"alignmentPeriod":"300s","perSeriesAligner":"ALIGN_MEAN","crossSeriesReducer":"REDUCE_MEAN"}'
     )
-    assert tuples(alignment.aggregate_points(fleet, "1h", "count"), "service_name", "int_value") == [
+    assert tuples(alignment.aggregate_points(fleet, "1h", "count"), "service_name", "double_value") == [
         ("api", 1),
         ("api", 1),
         ("api", 2),
