@@ -25,16 +25,16 @@ def attribute_counts(
     return aggregate(select(_parsed(rows, column), value=value), ["value"], entries="count(*)")
 
 
-def attribute_rows(rows: DataFrame, column: str) -> DataFrame:
+def attribute_rows(rows: DataFrame, column: str, outer: bool = False) -> DataFrame:
     """Replace the JSON ``column`` by one row per member, so that attributes can be searched and typed.
 
     The new columns are ``attribute_position`` from 0, ``attribute``, ``json_type``, ``text_value`` (a string
     itself, or the compact JSON of a boolean, object or array), ``number_value``, ``item_count`` (the size of
-    an object or array) and ``json_value``.
+    an object or array) and ``json_value``. With ``outer``, a row without members stays, with a null ``attribute``.
     """
     kept = [identifier(name) for name in rows.columns if name != column]
     members = _parsed(rows, column).selectExpr(
-        *kept, f"posexplode({_ATTRIBUTES.sql}) AS (attribute_position, _key, _value)"
+        *kept, f"posexplode{'_outer' if outer else ''}({_ATTRIBUTES.sql}) AS (attribute_position, _key, _value)"
     )
     value = Json("_value")
     return select(

@@ -196,6 +196,7 @@ _OTHER_FIELDS = {
     "log_name": RECORD["logName"].string,
     "resource_name": text.non_empty("_parent"),
     "log_id": _LOG_ID,
+    "resource_type": RECORD["resource"]["type"].string,
     "resource_key": resource_key(RECORD["resource"]["type"].string, _RESOURCE_LABELS.label_text),
     "is_request": _HTTP.present,
     "payload": _PAYLOAD.sql,
@@ -226,8 +227,8 @@ def entry_table(raw: DataFrame, *fields: str, column: str = "entry") -> DataFram
     """Replace the JSON ``column`` by just the named fields, parsing no more of each entry than they need.
 
     A field is any log column, any HTTP or origin attribute with ``_`` for ``.``, or one of ``insert_id``,
-    ``log_name``, its parts ``resource_name`` and ``log_id``, ``resource_key``, ``is_request``, ``payload``
-    and ``broken``.
+    ``log_name``, its parts ``resource_name`` and ``log_id``, ``resource_type``, ``resource_key``, ``is_request``,
+    ``payload`` and ``broken``.
     """
     return ENTRY_FORMAT.table(raw, column, dict.fromkeys(fields))
 

@@ -5,16 +5,26 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from signalyard.__main__ import jobs
-from signalyard.plans import exports_sql, incidents_sql, loading_sql, logs_sql, metrics_sql, reading_sql, streams_sql
+from signalyard.plans import (
+    exports_sql,
+    incidents_sql,
+    inventory_sql,
+    loading_sql,
+    logs_sql,
+    metrics_sql,
+    reading_sql,
+    streams_sql,
+)
 from tests import odd_rows
 from tests.builders import write_archive
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 JOBS = jobs()
+MODULES = (logs_sql, metrics_sql, incidents_sql, inventory_sql, reading_sql, loading_sql, exports_sql, streams_sql)
 
 STATEMENTS = {
     name.lower(): sql
-    for module in (logs_sql, metrics_sql, incidents_sql, reading_sql, loading_sql, exports_sql, streams_sql)
+    for module in MODULES
     for name, sql in vars(module).items()
     if name.isupper() and name.lower() in JOBS
 }
