@@ -9,6 +9,8 @@ from collections.abc import Iterator
 
 from pyarrow import fs
 
+from signalyard.storage import arrow_location
+
 # File systems on which a flushed line is visible before its file is closed. Object stores get a file per line.
 _FLUSHABLE = ("local", "hdfs")
 
@@ -17,10 +19,7 @@ class LineFiles:
     """A folder of text files, given by its full URI, to which each writer adds files of its own."""
 
     def __init__(self, uri: str):
-        if uri.startswith("file:"):
-            self._files, self._path = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            self._files, self._path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        self._files, self._path = arrow_location(uri)
         self._stream = None
 
     def read(self) -> Iterator[bytes]:

@@ -13,6 +13,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +27,13 @@ from signalyard.workspace import check_shared, checkpoint_and_measure, write_tab
 FOLDERS_PER_TIER = 8
 
 
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path by which Python reaches a URI from :meth:`Folder.create`."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """The few file operations that jobs need, on whichever file system Spark is configured for."""
 
