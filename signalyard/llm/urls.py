@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.sql import aggregate, extend, extend_once, first_match, lookup, quote, select
 from signalyard.functions.text import extract, lower
 from signalyard.llm.frames import look_up, small_or_shuffled
+from signalyard.operators.joins import lookup_join
 from signalyard.workspace import write_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -94,8 +95,8 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85
     """``host``, ``trust`` and ``distrust`` of all hosts within ``steps`` links of the ``seeds``.
 
     Every seed injects one unit at each step, and every host passes ``damping`` times its score on, split by edge
-    weight. Scores are thus in units of one seed and do not shrink as the graph grows. Repeated seeds count once;
-    seeds and edges with a null are ignored.
+    weight. Scores are thus in units of one seed and do not shrink as the graph grows. No trust enters a blocked seed
+    and no distrust a trusted one. Repeated seeds count once; seeds and edges with a null are ignored.
     """
     if not 0 < damping < 1 or steps < 0:
         raise ValueError("damping must lie between 0 and 1, and steps must not be negative")
@@ -103,10 +104,11 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85
     both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, receiver)"
     flows = usable.selectExpr(both_ways, "weight")
     totals = aggregate(flows, ["trusted", "host"], total="sum(weight)")
-    shared = flows.join(totals, ["trusted", "host"])
+    scores = injected = write_table(extend(seeds.select("trusted", "host").dropna().distinct(), score="1D"))
+    barred = select(injected, trusted="NOT trusted", receiver="host")
+    shared = lookup_join(flows, totals, ["trusted", "host"]).join(barred, ["trusted", "receiver"], "left_anti")
     shares = small_or_shuffled(select(shared, "trusted", "host", "receiver", share=f"{damping}D * weight / total"))
 
-    scores = injected = write_table(extend(seeds.select("trusted", "host").dropna().distinct(), score="1D"))
     for step in range(1, steps + 1):
         passed = select(scores.join(shares, ["trusted", "host"]), "trusted", host="receiver", score="score * share")
         scores = aggregate(passed.unionByName(injected), ["trusted", "host"], score="sum(score)")

@@ -59,9 +59,11 @@ def test_scores_equal_the_power_series_of_the_link_matrix(spark, set_conf):
     found = np.zeros((12, 2))
     for host, *both in tuples(scores):
         found[int(host)] = both
-    for side, (matrix, seeds) in enumerate([(weights, [0, 1]), (weights.T, [2])]):
+    for side, (matrix, seeds, barred) in enumerate([(weights, [0, 1], [2]), (weights.T, [2], [0, 1])]):
         step = 0.85 * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        assert found[:, side] == pytest.approx(sum(np.linalg.matrix_power(step, n)[seeds].sum(axis=0) for n in range(7)))
+        step[:, barred] = 0
+        series = sum(np.linalg.matrix_power(step, n) for n in range(7))
+        assert found[:, side] == pytest.approx(series[seeds].sum(axis=0))
 
 
 def test_linking_to_spam_blocks_a_host_unless_trust_or_a_rule_outweighs_it(spark):
