@@ -136,8 +136,9 @@ def _sum_terms(rows: DataFrame, terms: DataFrame, frequent_words: int) -> DataFr
             yield batch["doc_id"], batch["held_out"], np.diff(offsets), rare_words, *sums
 
     columns = ["doc_id BIGINT, held_out BOOLEAN, n_words BIGINT, rare ARRAY<STRING>", *(f"{t} DOUBLE" for t in _TERMS)]
+    summed = map_batches(rows, sum_frequent, ", ".join(columns))
     # The row numbers are fixed by being written.
-    partial = write_table(extend(map_batches(rows, sum_frequent, ", ".join(columns)), row="monotonically_increasing_id()"))
+    partial = write_table(extend(summed, row="monotonically_increasing_id()"))
     rare_terms = select(partial, "row", text="explode(rare)").join(terms, "text")
     rest = aggregate(rare_terms, ["row"], **{f"rare_{name}": f"sum({name})" for name in _TERMS})
     return extend(partial.join(rest, "row", "left"), **{name: f"{name} + nvl(rare_{name}, 0)" for name in _TERMS})

@@ -188,7 +188,8 @@ def _close_groups(leaves: DataFrame, sets: DataFrame, search: ChosenPath) -> Dat
             for distance in range(1, followers.max() + 1):
                 rows = rows[followers[rows] >= distance]
                 apart = rows[labels[rows] != labels[rows + distance]]
-                close = apart[np.count_nonzero(sketches[apart] == sketches[apart + distance], axis=1) >= least_agreement]
+                agreement = np.count_nonzero(sketches[apart] == sketches[apart + distance], axis=1)
+                close = apart[agreement >= least_agreement]
                 if len(close):
                     labels = local_components(len(batch), labels[close], labels[close + distance])[labels]
             names = np.zeros(len(batch), np.int64)

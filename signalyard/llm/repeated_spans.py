@@ -69,7 +69,7 @@ _PARCELS = "destination BIGINT, settled BOOLEAN, parcel BINARY"
 def find_repeated_spans(
     docs: DataFrame, *, min_bytes: int = 200, bucket_text_bytes: int = 8 * 1024 * 1024, fan_out: int = 8192
 ) -> DataFrame:
-    """Add ``repeated_spans``: the maximal runs of bytes covered by a string of ``min_bytes`` that also starts elsewhere.
+    """Add ``repeated_spans``: the longest runs of bytes covered by strings of ``min_bytes`` that also start elsewhere.
 
     Spans have a ``start`` and an ``end`` in UTF-8 bytes, and are in order. Every occurrence is covered, the first too.
     The other occurrence may overlap it or lie in any row, but no string reaches across two rows; so a repeated row is
@@ -330,4 +330,5 @@ def _maximal_spans(pieces: DataFrame) -> DataFrame:
     openings = "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"
     closings = "filter(ends, (stop, i) -> i = size(ends) - 1 OR stop < starts[i + 1])"
     spans = f"zip_with({openings}, {closings}, (start, stop) -> named_struct('start', start, 'end', stop))"
-    return select(aggregate(pieces, ["doc_id", "text_hash"], **sorted_ends), "doc_id", "text_hash", repeated_spans=spans)
+    key = list(document_key())
+    return select(aggregate(pieces, key, **sorted_ends), *key, repeated_spans=spans)

@@ -17,7 +17,7 @@ import hashlib
 import json
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain
 from pathlib import Path
@@ -27,7 +27,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +35,7 @@ from signalyard.llm.arrays import offsets_of, size_slices
 from signalyard.llm.frames import Columns, keyed_texts, map_batches, task_count, text_bytes, uniform
 from signalyard.llm.tokenizing import Encoder
 from signalyard.operators.ordered import sum_before, with_running
-from signalyard.storage import Folder
+from signalyard.storage import Folder, arrow_location
 from signalyard.workspace import write_and_measure
 
 MAGIC = b"TOKZSTD1"
@@ -80,7 +79,7 @@ class _Shards:
         """Store the documents of one task as one shard, and yield its row of the manifest."""
         if (first := next(batches, None)) is None:
             return
-        files, folder = FileSystem.from_uri(self.uri)
+        files, folder = arrow_location(self.uri)
         name, encoder = uuid.uuid4().hex, Encoder(definition)
         compressor = zstandard.ZstdCompressor(level, self._zstd_dictionary(), write_checksum=True, write_dict_id=False)
         doc_ids, lengths, n_tokens = [], [], []
@@ -89,7 +88,8 @@ class _Shards:
             for batch in chain([first], batches):
                 doc_ids += batch["doc_id"].to_pylist()
                 for ids in encoder.encode(batch["text"]):
-                    lengths.append(shard.write(compressor.compress(_pack(ids, self.format.end_id, self.format.id_type))))
+                    packed = _pack(ids, self.format.end_id, self.format.id_type)
+                    lengths.append(shard.write(compressor.compress(packed)))
                     n_tokens.append(len(ids) + 1)
         offsets = len(self.header) + offsets_of(np.array(lengths))[:-1]
         index = {"doc_id": pa.array(doc_ids, pa.int64()), "offset": offsets, "length": lengths, "n_tokens": n_tokens}
@@ -98,7 +98,7 @@ class _Shards:
 
     def read(self, name: str, start: int, doc_id: int | None = None) -> Iterator[tuple[Columns, list[np.ndarray]]]:
         """A shard's documents, or those with one id, a few at a time: their id, start and size, and their tokens."""
-        files, folder = FileSystem.from_uri(self.uri)
+        files, folder = arrow_location(self.uri)
         with files.open_input_file(f"{folder}/{name}.idx") as source:
             index = pq.ParquetFile(source).read(use_threads=False)
         index = index.append_column("start", [start + offsets_of(index["n_tokens"].to_numpy())[:-1]])
@@ -128,7 +128,7 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
         self.format = StoreFormat(**json.loads(folder.read_text("store.json")))
-        files, root = FileSystem.from_uri(uri := folder.create("."))
+        files, root = arrow_location(uri := folder.create("."))
         with files.open_input_file(f"{root}/dictionary.zstd") as source:
             self._shards = _Shards(f"{uri}/shards", self.format, source.read())
         if hashlib.sha256(self._shards.dictionary).hexdigest() != self.format.dictionary_sha256:
@@ -154,7 +154,7 @@ class TokenStore:
             for _, ids in self._shards.read(holder.shard, holder.start, doc_id):
                 yield from ids
 
-    def _scan(self, render, column: str) -> DataFrame:
+    def _scan(self, render: Callable[[list[np.ndarray]], pa.Array | list], column: str) -> DataFrame:
         shards = self._shards
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -203,7 +203,7 @@ def write_token_store(
     placed = with_running(listed, [], shard_order, stored_rows=measured.shards, start=sum_before("n_tokens"))
     extend(placed, start="nvl(start, 0)").write.parquet(f"{folder.uri}/manifest")
 
-    files, root = FileSystem.from_uri(folder.create("."))
+    files, root = arrow_location(folder.create("."))
     with files.open_output_stream(f"{root}/dictionary.zstd", compression=None) as sink:
         sink.write(dictionary)
     folder.publish_text("store.json", json.dumps(asdict(shards.format)))

@@ -32,9 +32,10 @@ def test_adjacent_turns_of_a_role_merge_and_only_the_assistants_texts_are_masked
 def test_hostile_texts_and_roles_survive_and_long_conversations_come_in_parts(spark, any_group_size):
     draw = random.Random(1)
     bits = [*ChatTemplate().controls, "<", "<|", "|>", "\\", "s>", "$1", "\n", "é😀", ""]
+    roles = ["user", "assistant", "assistant", "<|text|>\\"]
     conversations = {
         conv_id: [
-            (draw.choice(["user", "assistant", "assistant", "<|text|>\\"]), "".join(draw.choices(bits, k=draw.randrange(5))))
+            (draw.choice(roles), "".join(draw.choices(bits, k=draw.randrange(5))))
             for _ in range(draw.choice([1, 4, 5, 13]))
         ]
         for conv_id in range(30)
@@ -42,7 +43,8 @@ def test_hostile_texts_and_roles_survive_and_long_conversations_come_in_parts(sp
     rows = [(conv_id, 10 * n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
     formatted = format_conversations(frame(spark, TURNS, draw.sample(rows, len(rows))).repartition(3), max_turns=4)
     for part in rows_of(parse_conversations(formatted)):
-        assert [tuple(turn.values()) for turn in part["turns"]] == conversations[part["conv_id"]][4 * part["part"] :][:4]
+        own = conversations[part["conv_id"]][4 * part["part"] :][:4]
+        assert [tuple(turn.values()) for turn in part["turns"]] == own
 
     expected = []
     for conv_id, turns in conversations.items():

@@ -34,7 +34,8 @@ def test_the_solver_reaches_a_point_without_slope():
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(300, 4))
     targets = (draw.random(300) < sigmoid(matrix @ [2, -1, 0, 0.5])).astype(float)
-    weights = fit_logistic(np.tile(np.arange(4), 300), matrix.ravel(), np.arange(0, 1201, 4), targets, np.zeros(4), 0.01)
+    ragged = np.tile(np.arange(4), 300), matrix.ravel(), np.arange(0, 1201, 4)
+    weights = fit_logistic(*ragged, targets, np.zeros(4), 0.01)
     assert matrix.T @ (sigmoid(matrix @ weights) - targets) / 300 + 0.01 * weights == pytest.approx(0, abs=1e-3)
 
 
@@ -55,7 +56,8 @@ def test_odd_rows_without_any_label_are_judged_by_the_statistics_alone(spark):
 
 def test_noisy_labels_give_right_verdicts_and_matching_probabilities_on_unseen_rows(spark):
     draw = random.Random(3)
-    rows = [(n, prose(draw, 60).replace(" ", " " if n % 2 else draw.choice([" | ", "$$$ ", "!! "]))) for n in range(1400)]
+    separators = [" " if n % 2 else draw.choice([" | ", "$$$ ", "!! "]) for n in range(1400)]
+    rows = [(n, prose(draw, 60).replace(" ", separator)) for n, separator in enumerate(separators)]
     labels = [(n, n % 2 if draw.random() < 0.85 else 1 - n % 2) for n in range(1200)]
     docs = with_clashing(documents(spark, [*rows, rows[0]]), "quality", "held_out", "shard")
     model = train_quality_model(docs, frame(spark, LABELS, labels + labels[:5]), max_rows=1100)

@@ -56,7 +56,8 @@ def assert_exact(docs, rows: list[tuple], min_bytes: int = 200, **options) -> No
         for at in range(len(data) - min_bytes + 1):
             if counts[data[at : at + min_bytes]] > 1:
                 covered[at : at + min_bytes] = b"x" * min_bytes
-        assert [tuple(span.values()) for span in row["repeated_spans"]] == [m.span() for m in re.finditer(b"x+", covered)]
+        spans = [(span["start"], span["end"]) for span in row["repeated_spans"]]
+        assert spans == [run.span() for run in re.finditer(b"x+", covered)]
         assert row["kept_bytes"] == bytes(byte for byte, gone in zip(data, covered, strict=True) if not gone)
 
 
@@ -84,7 +85,7 @@ def test_a_line_in_every_document_is_anchored_anew_with_the_same_result(spark, m
     plans, plan = [], repeated_spans._avoid_overfull_buckets
     monkeypatch.setattr(repeated_spans, "_SAMPLE_SHARE", 1)
     monkeypatch.setattr(repeated_spans, "_OVERFULL_FACTOR", 1.2)
-    monkeypatch.setattr(repeated_spans, "_avoid_overfull_buckets", lambda *given: plans.append(plan(*given)) or plans[0])
+    monkeypatch.setattr(repeated_spans, "_avoid_overfull_buckets", lambda *args: plans.append(plan(*args)) or plans[0])
     draw = random.Random(3)
     line = prose(draw, 9)
     rows = [(doc_id, f"{prose(draw, 3)} {line} {prose(draw, 3)}") for doc_id in range(300)]
