@@ -54,16 +54,29 @@ class RecordFormat:
         rows = extend_once(rows, **{name: sql for name, sql in wanted.items() if name not in tested})
         return self._tidied(rows, raw, column, names)
 
+    def of_items(self, items: DataFrame, column: str, names: Collection[str]) -> DataFrame:
+        """Like :meth:`table` for a ``column`` of objects out of a larger text that was parsed with exact numbers.
+
+        These are valid and marked already, so each is read as it is and gives a row.
+        """
+        wanted = self._wanted(column, names)
+        steps, shape = self._needs(wanted)
+        rows = extend(extend_once(items, **{RECORD.sql: Json(column).parsed(shape).sql}), **steps)
+        return self._tidied(extend(rows, **wanted), items, column, names)
+
     def _wanted(self, column: str, names: Collection[str]) -> dict[str, str]:
         known = {**self.fields, "broken": f"NOT {RECORD.present}"}
         return {name: known[name] for name in names if name != column}
 
-    def _parsed(self, raw: DataFrame, column: str, wanted: dict[str, str]) -> DataFrame:
-        """The rows with :data:`RECORD` and the steps, leaving out the members and steps that no wanted field uses."""
+    def _needs(self, wanted: dict[str, str], also: str = "") -> tuple[dict[str, str], dict[str, Shape]]:
+        """The steps and the members that the wanted fields use."""
         steps = {name: sql for name, sql in self.steps.items() if name in _words(" ".join(wanted.values()))}
-        exact_if = self.copies_numbers if wanted.keys() & self.verbatim else None
-        used = " ".join([*steps.values(), *wanted.values(), exact_if or ""])
-        shape = {name: inner for name, inner in self.shape.items() if RECORD[name].sql in used}
+        used = " ".join([*steps.values(), *wanted.values(), also])
+        return steps, {name: inner for name, inner in self.shape.items() if RECORD[name].sql in used}
+
+    def _parsed(self, raw: DataFrame, column: str, wanted: dict[str, str]) -> DataFrame:
+        exact_if = self.copies_numbers if wanted.keys() & self.verbatim else ""
+        steps, shape = self._needs(wanted, exact_if)
         rows = parse_objects(raw, column, shape, RECORD.sql, exact_if)
         return extend(rows if "broken" in wanted else rows.where(RECORD.present), **steps)
 

@@ -35,6 +35,13 @@ def explode_items(pages: DataFrame) -> DataFrame:
     return select(items, *kept, "position", record=_ITEM.object_json)
 
 
+def page_objects(pages: DataFrame, kind: str) -> DataFrame:
+    """Replace ``body`` by each object of the array ``kind`` as a parsed ``item``, with its ``position``."""
+    kept = [identifier(name) for name in pages.columns if name != "body"]
+    parsed = parse_objects(pages, "body", {kind: [VALUE]}, _PAGE.sql, exact_if="true")
+    return parsed.selectExpr(*kept, f"posexplode({_PAGE[kind].sql}) AS (position, item)").where(Json("item").is_object)
+
+
 def unpack_pages(pages: DataFrame, quarantine: str | None = None) -> DataFrame:
     """The records of saved pages. A bad page fails the job, unless ``quarantine`` names a folder for it."""
     return explode_items(good_rows(check_pages(pages), "page", quarantine, *pages.columns))
