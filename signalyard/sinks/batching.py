@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
 
 from signalyard.functions.sql import aggregate, extend, quote, select
 from signalyard.operators.joins import lookup_join
@@ -51,27 +51,29 @@ def batch_logs(
     """Add ``lane``, ``request_no`` and the ``slot`` within the request to ``size`` frozen log rows.
 
     Each lane is filled in ``order``: a request closes when the next row would take it over either limit, and a row
-    that is too large by itself goes alone. A sum that starts over is no window frame, so this one pass is Python.
+    that is too large by itself goes alone. A sum that starts over is no window frame, so this one pass is Python;
+    it sees only the sizes.
     """
     lanes = lane_count(entries, size)
     dealt = extend(entries, lane=f"CAST(pmod(xxhash64(_row), {lanes}) AS INT)")
     queued = dealt.repartitionById(lanes, "lane").sortWithinPartitions(*order, "_row").drop("_row")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("request_no BIGINT, slot BIGINT")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         request_no, count, filled = 1, 0, 0
-        for batch in batches:
+        for estimates in batches:
             numbers, slots = [], []
-            for estimate in batch["estimated_bytes"].to_numpy().tolist():
+            for estimate in estimates.to_numpy().tolist():
                 if count == max_entries or (count and filled + estimate > max_bytes):
                     request_no, count, filled = request_no + 1, 0, 0
                 numbers.append(request_no)
                 slots.append(count)
                 count, filled = count + 1, filled + estimate
-            numbered = batch.append_column("request_no", pa.array(numbers, pa.int64()))
-            yield numbered.append_column("slot", pa.array(slots, pa.int64()))
+            yield pa.StructArray.from_arrays([numbers, slots], ["request_no", "slot"])
 
-    added = [StructField("request_no", LongType()), StructField("slot", LongType())]
-    return queued.mapInArrow(pack, StructType([*queued.schema.fields, *added]))
+    # A row's place depends on the rows before it, so Spark must neither move a filter below this nor drop the sort.
+    placed = queued.withColumn("_place", pack.asNondeterministic()("estimated_bytes"))
+    return placed.selectExpr("* EXCEPT (_place)", "_place.*")
 
 
 def batch_metrics(

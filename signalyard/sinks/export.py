@@ -191,7 +191,17 @@ class Export:
         part of a metric request; ``unknown`` after a 5xx or a lost answer; or ``pending``. Only pending rows are ever
         sent again. The ``reason`` explains all but ``ok``, and the other columns show what was sent.
         """
-        outcomes = last_per_key(self._journal(), _REQUEST_KEY, [f"status <> '{PENDING}'", "run_no"])
+        return self._receipts(self._journal())
+
+    def store_receipts(self) -> DataFrame:
+        """Like :meth:`receipts`, kept for good in a new Parquet table in the export's folder.
+
+        That table holds the outcome of each request. What was sent is in the stored plan, and is not written again.
+        """
+        return self._receipts(self._journal(f"{self.folder.uri}/receipts/{len(self.folder.names('receipts')) + 1:06d}"))
+
+    def _receipts(self, journal: DataFrame) -> DataFrame:
+        outcomes = last_per_key(journal, _REQUEST_KEY, [f"status <> '{PENDING}'", "run_no"])
         return (
             self.planned_rows()
             .join(outcomes, _REQUEST_KEY, "left")
@@ -207,10 +217,6 @@ class Export:
             )
         )
 
-    def store_receipts(self) -> DataFrame:
-        """Write the :meth:`receipts` as a new Parquet table in the export's folder, and return that table."""
-        return write_table(self.receipts(), f"{self.folder.uri}/receipts/{len(self.folder.names('receipts')) + 1:06d}")
-
     def _freeze(self, prepared: DataFrame) -> tuple[DataFrame, int]:
         if self.is_planned():
             raise FileExistsError(f"{self.folder.uri} holds another export; deliver that one, or choose a new folder")
@@ -231,7 +237,8 @@ class Export:
             raise FileNotFoundError(f"{self.folder.uri} holds no export")
         return _Description(**json.loads(self.folder.read_text(_DESCRIPTION_FILE)))
 
-    def _journal(self) -> DataFrame:
+    def _journal(self, path: str | None = None) -> DataFrame:
         """The records of all lanes. Each lane's files are listed and read by a task, as there may be millions."""
         uri, lanes = self.folder.create("journal"), self._description.lanes
-        return write_table(numbered_tasks(self.spark, lanes, lambda lane: Journal(uri, lane).records(), JOURNAL_SCHEMA))
+        records = numbered_tasks(self.spark, lanes, lambda lane: Journal(uri, lane).records(), JOURNAL_SCHEMA)
+        return write_table(records, path)
