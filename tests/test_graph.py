@@ -48,6 +48,16 @@ def test_cycles_are_the_groups_that_reach_each_other(spark, any_graph_size):
     assert tuples(graph.cycles(table(spark, edges))) == graph_model.cycles(edges)
 
 
+def test_connected_components_of_a_long_chain_and_a_random_graph(spark):
+    draw = random.Random(4)
+    pairs = [(at, at + 1) for at in range(30)] + [sorted(draw.sample(range(40, 160), 2)) for _ in range(90)]
+    links = {(f"{larger:03d}", f"{smaller:03d}") for smaller, larger in pairs}
+    both_ways = links | {link[::-1] for link in links}
+    least = {node: min(graph_model.hops_from(both_ways, node)) for node in graph_model.nodes_of(links)}
+    found = graph.connected_components(table(spark, links).toDF("node_id", "parent"), "node_id")
+    assert tuples(found) == [(node, parent) for node, parent in least.items() if node != parent]
+
+
 def test_a_long_cycle_needs_no_step_per_node(spark):
     ring = {(f"r{at:04d}", f"r{(at + 1) % 1000:04d}") for at in range(1000)}
     assert set(tuples(graph.cycles(table(spark, ring)), "cycle_id", "cycle_size")) == {("r0000", 1000)}
