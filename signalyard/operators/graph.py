@@ -21,7 +21,7 @@ _DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_LINK_BESIDES_IDS = 64
 
 
-class _Links:
+class Links:
     """A checkpointed table of links from ``node_id`` to ``next_id``, along which a loop passes values."""
 
     def __init__(self, links: DataFrame):
@@ -52,7 +52,7 @@ def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     An origin reaches itself in 0 hops. Each hop follows and stores only the pairs that are new.
     """
-    links = _Links(select(edges, node_id="source_id", next_id="target_id"))
+    links = Links(select(edges, node_id="source_id", next_id="target_id"))
     rings = [write_table(select(origins, origin_id="node_id", node_id="node_id", hops="0").distinct())]
     while True:
         reached = select(links.follow(rings[-1]), "origin_id", node_id="next_id").distinct()
@@ -75,7 +75,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     with_degree = lookup_join(edges, aggregate(edges, ["source_id"], degree="count(*)"), ["source_id"])
     shares = select(with_degree, node_id="source_id", next_id="target_id", share=f"{damping}D / degree")
     # A share of nothing from each node to itself keeps nodes without callers in the table.
-    links = _Links(union_all([shares, select(node_ids(edges), "node_id", next_id="node_id", share="0D")]))
+    links = Links(union_all([shares, select(node_ids(edges), "node_id", next_id="node_id", share="0D")]))
     ranks = select(links.table.where("share = 0"), "node_id", rank="1D", pending="1D")
     while True:
         for _ in range(_RANK_STEPS_PER_JOB):
@@ -119,7 +119,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     components = [select(edges.where("false"), node_id="source_id", component="source_id")]
     remaining = edges.select("source_id", "target_id").where("source_id <> target_id")
     while True:
-        links = _Links(_both_ways(_without_loose_ends(remaining)))
+        links = Links(_both_ways(_without_loose_ends(remaining)))
         if links.is_empty:
             return union_all(components)
         leaders = _leaders(links)
@@ -148,7 +148,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(f"inline(array({', '.join(links)}))").distinct()
 
 
-def _leaders(links: _Links) -> DataFrame:
+def _leaders(links: Links) -> DataFrame:
     """For each node, the leader among the nodes ``upstream`` and ``downstream`` of it, itself included.
 
     The node with the least hash leads, so that no order of names can make the passes peel one node at a time.
