@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.sql import aggregate, extend, extend_once, first_match, lookup, quote, select
 from signalyard.functions.text import extract, lower
 from signalyard.llm.frames import look_up, small_or_shuffled
+from signalyard.operators.graph import Links
 from signalyard.operators.joins import lookup_join
 from signalyard.workspace import write_table
 
@@ -101,20 +102,21 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85
     if not 0 < damping < 1 or steps < 0:
         raise ValueError("damping must lie between 0 and 1, and steps must not be negative")
     usable = edges.where("source IS NOT NULL AND target IS NOT NULL AND weight > 0")
-    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, receiver)"
-    flows = usable.selectExpr(both_ways, "weight")
-    totals = aggregate(flows, ["trusted", "host"], total="sum(weight)")
-    scores = injected = write_table(extend(seeds.select("trusted", "host").dropna().distinct(), score="1D"))
-    barred = select(injected, trusted="NOT trusted", receiver="host")
-    shared = lookup_join(flows, totals, ["trusted", "host"]).join(barred, ["trusted", "receiver"], "left_anti")
-    shares = small_or_shuffled(select(shared, "trusted", "host", "receiver", share=f"{damping}D * weight / total"))
+    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, node_id, next_id)"
+    flows, key = usable.selectExpr(both_ways, "weight"), ["trusted", "node_id"]
+    scores = injected = write_table(select(seeds, "trusted", node_id="host", score="1D").dropna().distinct())
+    barred = select(injected, trusted="NOT trusted", next_id="node_id")
+    shared = lookup_join(flows, aggregate(flows, key, total="sum(weight)"), key)
+    admitted = shared.join(barred, ["trusted", "next_id"], "left_anti")
+    links = Links(select(admitted, *key, "next_id", share=f"{damping}D * weight / total"))
 
     for step in range(1, steps + 1):
-        passed = select(scores.join(shares, ["trusted", "host"]), "trusted", host="receiver", score="score * share")
-        scores = aggregate(passed.unionByName(injected), ["trusted", "host"], score="sum(score)")
+        passed = select(links.follow(scores, "trusted"), "trusted", node_id="next_id", score="score * share")
+        scores = aggregate(passed.unionByName(injected), key, score="sum(score)")
         if step % _STEPS_BETWEEN_WRITES == 0:
             scores = write_table(scores)
-    return aggregate(scores, ["host"], trust="sum(IF(trusted, score, 0))", distrust="sum(IF(trusted, 0, score))")
+    by_kind = {"trust": "sum(IF(trusted, score, 0))", "distrust": "sum(IF(trusted, 0, score))"}
+    return aggregate(scores.withColumnRenamed("node_id", "host"), ["host"], **by_kind)
 
 
 def judge_pages(
