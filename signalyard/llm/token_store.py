@@ -9,8 +9,8 @@ id arrays. A store is a folder::
     manifest/         Parquet, a row per shard: its name, its range of ids, and how many tokens come before it
     store.json        the id type and the hashes of dictionary and tokenizer; written last
 
-Every attempt of a task writes under a name of its own, and the manifest lists only the attempts that Spark accepted.
-Files left by a lost executor are therefore never read.
+Names sort in the order of the documents. Every attempt of a task adds a suffix of its own, and the manifest lists only
+the attempts that Spark accepted. Files left by a lost executor are therefore never read.
 """
 
 import hashlib
@@ -27,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ _SAMPLE_CHARS = 4096
 _TOKENS_PER_READ = 1 << 20
 _SHARDS_PER_READER = 4
 
-_SHARD = "shard STRING, first_doc_id BIGINT, first_text_hash BIGINT, last_doc_id BIGINT, n_tokens BIGINT"
+_SHARD = "shard STRING, first_doc_id BIGINT, last_doc_id BIGINT, n_tokens BIGINT"
 _DOCUMENT = "doc_id BIGINT, start BIGINT, n_tokens BIGINT"
 
 
@@ -80,7 +81,7 @@ class _Shards:
         if (first := next(batches, None)) is None:
             return
         files, folder = arrow_location(self.uri)
-        name, encoder = uuid.uuid4().hex, Encoder(definition)
+        name, encoder = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}", Encoder(definition)
         compressor = zstandard.ZstdCompressor(level, self._zstd_dictionary(), write_checksum=True, write_dict_id=False)
         doc_ids, lengths, n_tokens = [], [], []
         with files.open_output_stream(f"{folder}/{name}.bin", buffer_size=1 << 20) as shard:
@@ -94,7 +95,7 @@ class _Shards:
         offsets = len(self.header) + offsets_of(np.array(lengths))[:-1]
         index = {"doc_id": pa.array(doc_ids, pa.int64()), "offset": offsets, "length": lengths, "n_tokens": n_tokens}
         pq.write_table(pa.table(index), f"{folder}/{name}.idx", filesystem=files, compression="zstd")
-        yield [name], doc_ids[:1], first["text_hash"][:1], [pc.max(index["doc_id"]).as_py()], [sum(n_tokens)]
+        yield [name], doc_ids[:1], [pc.max(index["doc_id"]).as_py()], [sum(n_tokens)]
 
     def read(self, name: str, start: int, doc_id: int | None = None) -> Iterator[tuple[Columns, list[np.ndarray]]]:
         """A shard's documents, or those with one id, a few at a time: their id, start and size, and their tokens."""
@@ -199,8 +200,7 @@ def write_token_store(
     ranged = texts.repartitionByRange(task_count(docs, text_bytes(docs), shard_text_bytes), *order)
     written = map_batches(ranged.sortWithinPartitions(*order), lambda own: shards.write(own, definition, level), _SHARD)
     listed, measured = write_and_measure(written, shards="count(*)")
-    shard_order = ["first_doc_id", "first_text_hash"]
-    placed = with_running(listed, [], shard_order, stored_rows=measured.shards, start=sum_before("n_tokens"))
+    placed = with_running(listed, [], ["shard"], stored_rows=measured.shards, start=sum_before("n_tokens"))
     extend(placed, start="nvl(start, 0)").write.parquet(f"{folder.uri}/manifest")
 
     files, root = arrow_location(folder.create("."))
