@@ -30,6 +30,7 @@ from signalyard.functions.sql import aggregate, select
 from signalyard.llm.arrays import (
     GOLDEN,
     Texts,
+    changes,
     expand,
     mix,
     repeated,
@@ -213,13 +214,13 @@ def _sort_locally(batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, widt
 
 
 def _gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """The same rows in arrays of at least ``size``, but for the last."""
+    """The same rows in arrays of ``size`` to twice that, but for the last."""
     held, count = [], 0
     for array in arrays:
         held.append(array)
         count += len(array)
         if count >= size:
-            yield np.concatenate(held)
+            yield from np.array_split(np.concatenate(held), count // size)
             held, count = [], 0
     if count:
         yield np.concatenate(held)
@@ -246,7 +247,7 @@ def _parcels(ordered: Sequence[Entry], target: int, width: int) -> Iterator[Colu
     yield [target * width + lottery % width], [False], [encode_run(run)]
     if settled:
         suffixes, _, contexts, places = zip(*settled, strict=True)
-        yield [lottery], [True], [_spans(places, _lengths(contexts), _lengths(suffixes)).tobytes()]
+        yield [lottery], [True], [_chained(_spans(places, _lengths(contexts), _lengths(suffixes))).tobytes()]
 
 
 def _received(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes], Iterator[Entry]]]:
@@ -324,6 +325,15 @@ def _spans(places: Sequence[bytes], before: np.ndarray, after: np.ndarray) -> np
     return np.rec.fromarrays([at["doc_id"], at["text_hash"], at["anchor"] - before, at["anchor"] + after], _SPAN)
 
 
+def _chained(spans: np.ndarray) -> np.ndarray:
+    """Join overlapping spans of different anchors. A text that repeats one character has an anchor at every byte."""
+    spans = spans[np.lexsort([spans[name] for name in ("start", "text_hash", "doc_id")])]
+    opens = changes(spans["doc_id"], spans["text_hash"]) | (spans["start"] > np.roll(spans["end"], 1))
+    joined = spans[opens]
+    joined["end"] = spans["end"][np.roll(opens, -1)]
+    return joined
+
+
 def _maximal_spans(pieces: DataFrame) -> DataFrame:
     """Join each document's pieces where they overlap or touch: a span begins where all earlier starts have ended."""
     sorted_ends = {f"{side}s": f"sort_array(collect_set(struct(start, `end`)).`{side}`)" for side in ("start", "end")}
