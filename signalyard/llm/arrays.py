@@ -95,6 +95,18 @@ def window_starts(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     return expand(offsets[:-1], counts), offsets_of(counts)
 
 
+def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the vertices ``0 .. size``, the least that the edges ``left[i] - right[i]`` connect it with."""
+    labels = np.arange(size)
+    while len(left):
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortened := labels[labels], labels):
+            labels = shortened
+        apart = labels[left] != labels[right]
+        left, right = labels[left[apart]], labels[right[apart]]
+    return labels
+
+
 def size_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose ``sizes`` add up to at most ``limit``; a larger row comes alone and whole."""
     offsets, start = offsets_of(sizes), 0

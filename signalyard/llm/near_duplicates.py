@@ -8,8 +8,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join",
 3. A small node compares all its sketches. Whatever is close is compared again on the full sets, and only that makes a
    link. A group reports a spanning forest of its links, never all pairs.
 4. Branching cannot thin out a *crowd*, a large node whose documents all resemble each other. It is cut into random
-   leaves, differently in each tree, which links its bulk in linear time. Only the members left outside are then
-   compared with all others, in tiles of bounded size.
+   leaves, differently in each tree, which links its bulk in linear time. :mod:`signalyard.llm.crowds` then
+   arranges the comparisons that the members left outside still need.
 """
 
 import math
@@ -24,10 +24,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.sql import aggregate, extend, select
-from signalyard.llm.arrays import SLICE_BYTES, Texts, mix, offsets_of, row_sums, size_slices, sliced, whole_groups
-from signalyard.llm.components import connected_components, local_components
-from signalyard.llm.frames import Columns, document_key, keyed_texts, look_up, map_batches, small_or_shuffled
+from signalyard.llm.arrays import (
+    SLICE_BYTES,
+    Texts,
+    local_components,
+    mix,
+    offsets_of,
+    row_sums,
+    size_slices,
+    sliced,
+    whole_groups,
+)
+from signalyard.llm.crowds import remaining_groups
+from signalyard.llm.frames import (
+    Columns,
+    document_key,
+    keyed_texts,
+    look_up,
+    map_batches,
+    small_or_shuffled,
+)
 from signalyard.llm.shingles import TOKENS, ShingleSets
+from signalyard.operators.graph import connected_components
 from signalyard.workspace import write_and_measure, write_table
 
 # Two children keep 2 * similarity of their parent's pairs, so from about here on branching saves too little.
@@ -64,6 +82,10 @@ class ChosenPath:
         if self.shingle_words < 1 or self.leaf_size < 2:
             raise ValueError("a shingle needs a word, and a leaf room for two documents")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     @property
     def trees(self) -> int:
         """A pair's common paths are a branching process, which dies out with probability ``((1 - s) / s) ** 2``."""
@@ -97,10 +119,10 @@ def group_near_duplicates(docs: DataFrame, search: ChosenPath = DEFAULT_SEARCH)
     found = extend(texts, member=_MEMBER).join(small_or_shuffled(wanted.distinct()), "member", "left_semi")
     candidates = write_table(found.where("doc_id IS NOT NULL").dropDuplicates(["member", "doc_id"]))
 
-    components = connected_components(_confirm(groups, candidates, search).unionByName(copies))
+    components = connected_components(_confirm(groups, candidates, search).unionByName(copies), "doc_id")
     if crowds is not None:
-        late_links = _confirm(_crowd_tiles(crowds, components), candidates, search)
-        components = connected_components(components.unionByName(late_links))
+        remaining = remaining_groups(crowds, components, candidates, search.shingle_words, search.exact_threshold)
+        components = connected_components(components.unionByName(_confirm(remaining, candidates, search)), "doc_id")
     placed = extend(sketches.join(components, "doc_id", "left"), component_id="nvl(parent, doc_id)")
     return select(placed, "doc_id", "text_hash", "n_shingles", "component_id", kept="parent IS NULL")
 
@@ -203,7 +225,7 @@ def _close_groups(leaves: DataFrame, sets: DataFrame, search: ChosenPath) -> Dat
 
 def _confirm(groups: DataFrame, candidates: DataFrame, search: ChosenPath) -> DataFrame:
     """Compare each group on its full sets, and link every document to the least ``parent`` it reaches there."""
-    threshold = Fraction(search.threshold).limit_denominator(10_000)
+    threshold = search.exact_threshold
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, bounds in whole_groups(batches, "group"):
@@ -220,23 +242,3 @@ def _confirm(groups: DataFrame, candidates: DataFrame, search: ChosenPath) -> Da
 
     gathered = groups.join(candidates, "member").select("group", "doc_id", "text").repartition("group")
     return map_batches(gathered.sortWithinPartitions("group", "doc_id"), compare, "doc_id BIGINT, parent BIGINT")
-
-
-def _crowd_tiles(crowds: DataFrame, components: DataFrame) -> DataFrame:
-    """Groups in which every member of a crowd that lies outside its main component meets all the others.
-
-    The same crowd turns up in several trees; naming it after its main component makes it one.
-    """
-    labelled = extend(crowds.join(components, "doc_id", "left"), label="nvl(parent, doc_id)")
-    votes = aggregate(labelled, ["node", "label"], size="count(*)")
-    named = labelled.join(aggregate(votes, ["node"], crowd="min_by(label, struct(-size, label))"), "node")
-    members = write_table(select(named, "crowd", "member", "load", inside="label = crowd").distinct())
-    blocks = aggregate(
-        members, ["crowd"], n_outer="ceil(sum(IF(inside, 0, load)))", n_inner="ceil(sum(IF(inside, load, 0)))"
-    )
-    placed = extend(
-        members.join(blocks.where("n_outer > 0"), "crowd"),
-        block="IF(inside, n_outer + pmod(member, n_inner), pmod(member, n_outer))",
-        facing="explode(sequence(0L, n_outer + IF(inside, 0, n_inner) - 1))",
-    )
-    return select(placed, "member", group="xxhash64(crowd, least(block, facing), greatest(block, facing))")

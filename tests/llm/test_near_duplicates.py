@@ -1,13 +1,15 @@
 """The similarity join and the components against all pairs in plain Python."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from signalyard.llm.components import connected_components
+from signalyard.llm import crowds
 from signalyard.llm.frames import BROADCAST_SETTING
 from signalyard.llm.near_duplicates import ChosenPath, drop_near_duplicates, group_near_duplicates
 from signalyard.llm.shingles import ShingleSets
@@ -29,11 +31,14 @@ def least_reachable(ids, links) -> dict[int, int]:
     return {doc_id: min(group) for doc_id, group in groups.items()}
 
 
+def links_of(texts: list[str | None]) -> list[tuple[int, int]]:
+    pairs = combinations(enumerate(map(shingles, texts)), 2)
+    return [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 75 * (len(a) + len(b) - len(a & b))]
+
+
 def brute_force(texts: list[str | None]) -> list[tuple]:
-    sets = list(map(shingles, texts))
-    pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 75 * (len(a) + len(b) - len(a & b))]
-    return [(i, len(sets[i]), least, i == least) for i, least in least_reachable(range(len(sets)), links).items()]
+    components = least_reachable(range(len(texts)), links_of(texts))
+    return [(at, len(shingles(texts[at])), least, at == least) for at, least in components.items()]
 
 
 def edited(draw: random.Random, text: str, edits: int) -> str:
@@ -72,6 +77,25 @@ def test_crowds_and_shared_passages_lose_no_link_when_leaves_are_tiny(spark, set
     assert grouped(documents(spark, list(enumerate(texts))), leaf_size=8) == brute_force(texts)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_every_link_of_an_outsider_lies_in_a_group_of_its_crowd(spark, monkeypatch, is_large):
+    monkeypatch.setattr(crowds, "_SMALL_CROWD_BLOCKS", 0 if is_large else 100)
+    draw = random.Random(4)
+    original = prose(draw, 100).split()
+    lengths = draw.choices([75, 85, 100], [1, 1, 20], k=300)
+    texts = [edited(draw, " ".join(original[:length]), draw.randrange(7)) for length in lengths]
+    rows = documents(spark, list(enumerate(texts))).selectExpr("*", "doc_id AS member", "0L AS node", "0.125D AS load")
+    inside = {0} | {at for at, text in enumerate(texts) if len(shingles(text) - shingles(" ".join(original))) <= 10}
+    components = frame(spark, "doc_id BIGINT, parent BIGINT", [(doc_id, 0) for doc_id in inside - {0}])
+    found = crowds.remaining_groups(rows.drop("text"), components, rows.select("member", "text"), 5, Fraction(3, 4))
+
+    groups = [members for (members,) in tuples(found.groupBy("group").agg(F.collect_list("member")).drop("group"))]
+    met = {pair for members in groups for pair in combinations(sorted(members), 2)}
+    assert set() != {link for link in links_of(texts) if not inside.issuperset(link)} <= met
+    spared = {pair for pair in combinations(range(300), 2) if not inside.issuperset(pair)} - met
+    assert max(map(len, groups)) < 50 and (len(spared) > len(met) if is_large else not spared)
+
+
 def test_repeated_rows_shared_ids_and_null_ids(spark):
     rows = [(1, "a"), (1, "a"), (2, "b"), (3, "a"), (3, "b"), (None, "a"), (4, None), (4, None), (5, "c"), (5, "d")]
     kept = drop_near_duplicates(with_clashing(documents(spark, rows), "kept", "row"))
@@ -90,10 +114,3 @@ def test_tokens_agree_as_often_as_the_sets_overlap():
     agreement = (tokens[::2] == tokens[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.75, abs=0.01)
     assert agreement.std() == pytest.approx(np.sqrt(0.75 * 0.25 / 128), rel=0.2)
-
-
-def test_components_of_a_long_chain_and_a_random_graph(spark):
-    draw = random.Random(4)
-    links = [(n + 1, n) for n in range(30)] + [sorted(draw.sample(range(40, 160), 2))[::-1] for _ in range(90)]
-    found = connected_components(frame(spark, "doc_id BIGINT, parent BIGINT", [tuple(link) for link in links]))
-    assert tuples(found) == [(n, least) for n, least in least_reachable(range(160), links).items() if n != least]
