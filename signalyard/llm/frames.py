@@ -20,7 +20,7 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-type Columns = Sequence[np.ndarray | pa.Array | list]
+Columns = Sequence[np.ndarray | pa.Array | list]
 
 
 def whole_text() -> Column:

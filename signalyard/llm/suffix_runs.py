@@ -10,7 +10,7 @@ import zstandard
 
 # A suffix, the length of the prefix it shares with the one before it, the bytes that precede it in its document, and
 # a fixed-size note of where it stands. These are plain tuples because every suffix is made into one twice.
-type Entry = tuple[bytes, int, bytes, bytes]
+Entry = tuple[bytes, int, bytes, bytes]
 
 _EXHAUSTED: Entry = (b"", -1, b"", b"")
 
