@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "4",
         # No result may depend on the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # As on a cluster, Python workers do not find the library in their working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     # Eight cores, and a second attempt for a failed task as on a cluster.
     session = local_session(cores="8,2", memory="6g", **settings)
