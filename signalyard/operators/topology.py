@@ -28,9 +28,14 @@ def graphs(snapshots: DataFrame, quarantine: str | None = None) -> DataFrame:
 
     A malformed snapshot fails the job, unless ``quarantine`` names a folder in which to list it.
     """
-    decoded = checkpoint(decode_snapshots(snapshots))
+    decoded, measured = checkpoint_and_measure(decode_snapshots(snapshots), malformed="count_if(graph IS NULL)")
     checked = extend(decoded, reason="IF(graph IS NULL, 'malformed', NULL)")
-    return good_rows(checked, "topology snapshot", quarantine, *decoded.drop("graph").columns)
+    if quarantine is not None:
+        return good_rows(checked, "topology snapshot", quarantine, *decoded.drop("graph").columns)
+    if measured.malformed:
+        # Fail here and once, not later in each of the stages that read the graphs.
+        fail_on_bad_rows(checked.where("graph IS NULL"), "topology snapshot", decoded.columns[0]).first()
+    return decoded
 
 
 def current_graphs(snapshots: DataFrame) -> DataFrame:
