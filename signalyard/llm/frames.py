@@ -89,8 +89,12 @@ def small_or_shuffled(rows: DataFrame) -> DataFrame:
         for field in rows.schema
     ]
     stored, measured = write_and_measure(rows, size=f"coalesce(sum(16L + {' + '.join(sizes)}), 0)")
+    return broadcast_if_small(stored, measured.size)
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if measured.size <= limit else stored
+    return F.broadcast(rows) if measured_bytes <= limit else rows
 
 
 def look_up(rows: DataFrame, facts: DataFrame, /, **keys: Column) -> DataFrame:

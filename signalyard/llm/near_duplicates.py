@@ -16,7 +16,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,7 @@ from signalyard.llm.arrays import (
 from signalyard.llm.crowds import remaining_groups
 from signalyard.llm.frames import (
     Columns,
+    broadcast_if_small,
     document_key,
     keyed_texts,
     look_up,
@@ -46,6 +46,8 @@ from signalyard.llm.frames import (
 )
 from signalyard.llm.shingles import TOKENS, ShingleSets
 from signalyard.operators.graph import connected_components
+from signalyard.operators.joins import lookup_join
+from signalyard.operators.union import union_all
 from signalyard.workspace import write_and_measure, write_table
 
 # Two children keep 2 * similarity of their parent's pairs, so from about here on branching saves too little.
@@ -53,6 +55,7 @@ _CROWD_SIMILARITY = 0.4
 _CROWD_PROBES = 16
 
 _LEAF_SHINGLES = 500_000
+_LEAVES_NEEDED = "ceil(sum(load))"
 
 # A document's name in the trees. Should two collide, they are merely compared more often than needed.
 _MEMBER = "xxhash64(doc_id, text_hash)"
@@ -149,53 +152,56 @@ def _distinct_sets(sketches: DataFrame, search: ChosenPath) -> tuple[DataFrame,
     """The first document with each set, with the share of a leaf that it takes as ``load``; and links to it."""
     digest = ["digest_high", "digest_low"]
     grouped = aggregate(sketches, digest, first="min(struct(doc_id, text_hash, n_shingles, sketch, detail))")
-    load = f"least(greatest(1 / {search.leaf_size}, n_shingles / {_LEAF_SHINGLES}), 0.5D)"
+    share = f"least(greatest(1 / {search.leaf_size}, n_shingles / {_LEAF_SHINGLES}), 0.5D)"
+    # Multiples of a power of two add up exactly in any order, so a task that is run again cuts the same leaves.
+    load = f"ceil({share} * 65536) / 65536"
     sets = write_table(extend(grouped.select(*digest, "first.*"), member=_MEMBER, load=load))
     copies = sketches.join(select(sets, *digest, parent="doc_id"), digest).where("doc_id != parent")
     return sets, copies.select("doc_id", "parent")
 
 
 def _grow_trees(sets: DataFrame, search: ChosenPath) -> tuple[DataFrame, DataFrame | None]:
-    """The members of the leaves, and those of the crowds if there are any. All trees grow together, a level a round."""
+    """The members of the leaves, and those of the crowds if there are any. All trees grow together.
+
+    Most documents are alone or in a leaf after one step, so that step moves no sketches. Later rounds take two steps.
+    """
     roots = ", ".join(f"xxhash64({search.seed}, {tree})" for tree in range(search.trees))
-    growing = extend(sets, node=f"explode(array({roots}))")
-    leaves, crowds = [], []
-    while True:
-        children = _branch(growing)
-        nodes = aggregate(children, ["node"], size="count(*)", n_leaves="ceil(sum(load) - 1e-9)").where("size > 1")
-        level, measured = write_and_measure(children.join(nodes, "node"), large="count_if(n_leaves > 1)")
-        leaves.append(level.where("n_leaves = 1").select("node", "member"))
-        if not measured.large:
-            break
-        large = write_table(sets.join(small_or_shuffled(level.where("n_leaves > 1").drop("load")), "member"))
-        verdicts, kinds = write_and_measure(_crowded(large), some="any(crowded)", every="every(crowded)")
-        judged = large.join(verdicts, "node")
-        if kinds.some:
-            crowds.append(judged.where("crowded").select("node", "member", "doc_id", "load"))
-            random_leaf = "xxhash64(node, pmod(xxhash64(node, member), n_leaves))"
-            leaves.append(select(judged.where("crowded"), node=random_leaf, member="member"))
-        if kinds.every:
-            break
-        growing = judged.where("NOT crowded")
-    return reduce(DataFrame.union, leaves), reduce(DataFrame.union, crowds) if crowds else None
+    children = _branch(extend(sets, node=f"explode(array({roots}))")).select("node", "member", "load")
+    nodes = aggregate(children, ["node"], size="count(*)", n_leaves=_LEAVES_NEEDED).where("size > 1")
+    level, counts = write_and_measure(lookup_join(children, nodes, ["node"], "inner"), large="count_if(n_leaves > 1)")
+    leaves, crowds = [level.where("n_leaves = 1").select("node", "member")], []
+    large = level.where("n_leaves > 1").select("node", "member")
+    growing = sets.join(broadcast_if_small(large, 32 * counts.large), "member")
+    while counts.large:
+        assessed, is_crowd = lookup_join(growing, _assess(growing), ["node"], "inner"), "NOT splits AND n_leaves > 1"
+        level, counts = write_and_measure(assessed, large="count_if(splits)", crowded=f"any({is_crowd})")
+        random_leaf = "xxhash64(node, pmod(xxhash64(node, member), n_leaves))"
+        leaves.append(select(level.where("NOT splits"), node=random_leaf, member="member"))
+        if counts.crowded:
+            crowds.append(level.where(is_crowd).select("node", "member", "doc_id", "load"))
+        growing = _branch(_branch(level.where("splits")))
+    return union_all(leaves), union_all(crowds) if crowds else None
 
 
 def _branch(members: DataFrame) -> DataFrame:
     """Send each member to two children of its node, one for its value of each token that the node picks."""
     picks = [f"int(pmod(xxhash64(node, {side}), {TOKENS}))" for side in range(2)]
-    children = [
+    children = ", ".join(
         f"xxhash64(node, {side}, substr(sketch, {pick} + 1, 1), substr(detail, 3 * {pick} + 1, 3))"
         for side, pick in enumerate(picks)
-    ]
-    return select(members, "member", "load", node=f"explode(array({', '.join(children)}))")
+    )
+    return select(members, "member", "doc_id", "load", "sketch", "detail", node=f"explode(array({children}))")
 
 
-def _crowded(members: DataFrame) -> DataFrame:
-    """Whether each node is a crowd, going by the sketches of a few random pairs."""
+def _assess(members: DataFrame) -> DataFrame:
+    """How many leaves each node would fill, and whether it ``splits``. A few random pairs tell if it is a crowd."""
     drawn = extend(members, probe=f"pmod(member, {_CROWD_PROBES})", draw="xxhash64(member, node)")
-    pairs = aggregate(drawn, ["node", "probe"], one="min_by(sketch, draw)", other="max_by(sketch, draw)")
+    pair = {"one": "min_by(sketch, draw)", "other": "max_by(sketch, draw)"}
+    probes = aggregate(drawn, ["node", "probe"], size="count(*)", load="sum(load)", **pair)
     agreeing = f"size(filter(sequence(1, {TOKENS}), i -> substr(one, i, 1) = substr(other, i, 1)))"
-    return aggregate(pairs, ["node"], crowded=f"avg({agreeing}) >= {_CROWD_SIMILARITY * TOKENS}")
+    totals = {"size": "sum(size)", "n_leaves": _LEAVES_NEEDED, "agreement": f"avg(IF(size > 1, {agreeing}, NULL))"}
+    splits = f"n_leaves > 1 AND nvl(agreement, {TOKENS}) < {_CROWD_SIMILARITY * TOKENS}"
+    return select(aggregate(probes, ["node"], **totals).where("size > 1"), "node", "n_leaves", splits=splits)
 
 
 def _close_groups(leaves: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFrame:
