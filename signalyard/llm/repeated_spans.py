@@ -52,6 +52,7 @@ from signalyard.llm.frames import (
     whole_text,
 )
 from signalyard.llm.suffix_runs import Entry, common_prefix, decode_run, encode_run, merge_runs
+from signalyard.workspace import write_and_measure
 
 _RUN_TEXT_BYTES = 32 * 1024 * 1024
 _RUN_SUFFIXES = 1 << 19
@@ -59,6 +60,7 @@ _RESOLVED_AT_ONCE = 1 << 15
 
 _SAMPLE_SHARE = 1 / 16
 _OVERFULL_FACTOR = 3
+_MAX_OVERFULL_BUCKETS = 20_000
 
 _PLACE = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("anchor", "<i4"), ("bucket", "<i4")])
 _SPAN = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("end", "<i4")])
@@ -168,16 +170,16 @@ def _avoid_overfull_buckets(texts: DataFrame, anchoring: _Anchoring) -> _Anchori
     sample = texts.where(uniform("doc_id", "text_hash", seed=0) < _SAMPLE_SHARE)
     limit = None
     for level in range(len(anchoring.grams) - 1):
-        loads = _distinct_contexts(sample, anchoring, level)
-        limit = limit or _OVERFULL_FACTOR * max(loads.mean(), 1 / _SAMPLE_SHARE)
-        overfull = level * anchoring.n_buckets + np.flatnonzero(loads > limit)
-        if not len(overfull):
+        loads, measured = write_and_measure(_distinct_contexts(sample, anchoring, level), total="nvl(sum(n), 0)")
+        limit = limit or _OVERFULL_FACTOR * max(measured.total / anchoring.n_buckets, 1 / _SAMPLE_SHARE)
+        fullest = loads.where(F.col("n") > limit).orderBy(F.desc("n")).limit(_MAX_OVERFULL_BUCKETS).collect()
+        if not fullest:
             break
-        anchoring = replace(anchoring, overfull=anchoring.overfull + overfull.tolist())
+        anchoring = replace(anchoring, overfull=anchoring.overfull + [row.bucket for row in fullest])
     return anchoring
 
 
-def _distinct_contexts(texts: DataFrame, anchoring: _Anchoring, level: int) -> np.ndarray:
+def _distinct_contexts(texts: DataFrame, anchoring: _Anchoring, level: int) -> DataFrame:
     """How many suffixes each bucket of one length of gram gets, not counting copies that a task settles itself."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -187,11 +189,9 @@ def _distinct_contexts(texts: DataFrame, anchoring: _Anchoring, level: int) -> n
             for anchors in anchoring.anchors(own):
                 anchors = anchors[anchors[:, 0] // anchoring.n_buckets == level]
                 contexts.update((bucket, hash(data[begin:end])) for bucket, begin, _, end in anchors.tolist())
-            buckets = np.array([bucket % anchoring.n_buckets for bucket, _ in contexts], np.int64)
-            yield np.unique(buckets, return_counts=True)
+            yield np.unique(np.array([bucket for bucket, _ in contexts], np.int64), return_counts=True)
 
-    loads = aggregate(map_batches(texts, count, "bucket BIGINT, n BIGINT"), ["bucket"], n="sum(n)").toArrow()
-    return np.bincount(loads["bucket"].to_numpy(), loads["n"].to_numpy(), anchoring.n_buckets)
+    return aggregate(map_batches(texts, count, "bucket BIGINT, n BIGINT"), ["bucket"], n="sum(n)")
 
 
 def _sort_locally(batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, width: int) -> Iterator[Columns]:
