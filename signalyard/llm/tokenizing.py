@@ -1,13 +1,15 @@
 """Turning texts into token ids inside a task, with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from signalyard.llm.arrays import expand, offsets_of, size_slices, split_words, text_slices
 
@@ -21,12 +23,16 @@ _SEPARATOR = "\N{DELETE}"
 
 _SPACING_PROBE = " It's  a\ttest,\n\nisn't it?\r\n12 34 \x0b\x0c Zoë — 東京 ... ! "
 
+_PLAIN_WORD = "^[A-Za-z]+[.,]?$"
+_PLAIN_PROBE = "The QUICK. brown, fox jumpsOverTheLazyDogAndRunsOnAndOnWithoutEverStopping s ll X,"
+
 
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
     If the tokenizer cuts at white space and discards it, a word's ids do not depend on its neighbours. Each distinct
-    word is then encoded only once, which is several times faster. Other tokenizers get whole texts.
+    word is then encoded only once, which is several times faster. Other tokenizers get whole texts. If all that
+    it does to a plain ASCII word is to lower it and split off a full stop or comma, such words skip its other steps.
     """
 
     def __init__(self, definition: str):
@@ -38,28 +44,18 @@ class Encoder:
         whole = self.tokenizer.encode(_SPACING_PROBE, add_special_tokens=False)
         apart = self.tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
         self.by_word = whole.ids == apart.ids
-        (self._separator,) = self._ids_of([_SEPARATOR])
+        self._bare = Tokenizer(self.tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        (usual,), (direct,) = _ids(self.tokenizer, [_PLAIN_PROBE]), _ids(self._bare, [_simplified(_PLAIN_PROBE)])
+        self.skips_steps = np.array_equal(usual, direct) and all(re.search("[^A-Za-z.,]", str(own)) for own in added)
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
         if self.by_word:
             return chain.from_iterable(self._from_words(texts[rows]) for rows in text_slices(texts, _LOOKUP_BYTES))
-        return chain.from_iterable(self._ids_of(texts[rows].to_pylist()) for rows in text_slices(texts))
-
-    def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, np.uint32) for encoding in encodings]
-
-    def _ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and how many each word has. One long text is encoded much faster than many short ones."""
-        if len(self._separator) == 1:
-            (ids,) = self._ids_of([f" {_SEPARATOR} ".join([*words, ""])])
-            ends = np.flatnonzero(ids == self._separator)
-            if len(ends) == len(words):
-                return ids[ids != self._separator], np.diff(ends, prepend=-1) - 1
-        each = self._ids_of(words)
-        return np.concatenate(each), np.array(list(map(len, each)))
+        return chain.from_iterable(_ids(self.tokenizer, texts[rows].to_pylist()) for rows in text_slices(texts))
 
     def _from_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, offsets = split_words(texts)
@@ -79,16 +75,40 @@ class Encoder:
         entries = np.full(len(words) + 1, -1, np.int32)
         entries[pc.index_in(self._words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self._words))
         unknown = np.flatnonzero(entries[:-1] < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-
-        new_words, ids, counts = words.take(unknown), [self._ids], [np.diff(self._offsets)]
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            new_ids, new_counts = self._ids_of_words(new_words[first : first + _WORDS_PER_CALL].to_pylist())
-            ids.append(new_ids)
-            counts.append(new_counts)
-        self._words = pa.concat_arrays([self._words, new_words])
+        is_plain = pc.match_substring_regex(words.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = unknown[is_plain & self.skips_steps], unknown[~(is_plain & self.skips_steps)]
+        in_order = np.concatenate([plain, others])
+        entries[in_order] = len(self._words) + np.arange(len(unknown))
+
+        ids, counts = zip(
+            (self._ids, np.diff(self._offsets)),
+            *_ids_of_words(self._bare, map(_simplified, words.take(plain).to_numpy(zero_copy_only=False))),
+            *_ids_of_words(self.tokenizer, words.take(others).to_numpy(zero_copy_only=False)),
+            strict=True,
+        )
+        self._words = pa.concat_arrays([self._words, words.take(in_order)])
         self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
         return entries[:-1]
 
     def _forget_words(self) -> None:
         self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    return [np.array(each.ids, np.uint32) for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some words at a time, their ids and how many each has. One long text is much faster than many short ones."""
+    (separator,) = _ids(tokenizer, [_SEPARATOR])
+    for some in batched(words, _WORDS_PER_CALL):
+        (ids,) = _ids(tokenizer, [f" {_SEPARATOR} ".join([*some, ""])])
+        if len(separator) == 1 and len(ends := np.flatnonzero(ids == separator)) == len(some):
+            yield np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        else:
+            each = _ids(tokenizer, list(some))
+            yield np.concatenate(each), np.array(list(map(len, each)))
+
+
+def _simplified(plain: str) -> str:
+    return plain.lower().replace(".", " .").replace(",", " ,")
