@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from signalyard.functions.sql import aggregate, extend, select
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.union import union_all
-from signalyard.workspace import checkpoint_and_measure, write_and_measure, write_table
+from signalyard.workspace import checkpoint_and_measure, task_count, write_and_measure, write_table
 
 _HOPS_PER_JOB = 4
 _RANK_STEPS_PER_JOB = 8
@@ -20,6 +20,12 @@ BROADCAST_BYTES_SETTING = "spark.signalyard.maxBroadcastGraphBytes"
 _DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_LINK_BESIDES_IDS = 64
 
+_LINKS_PER_FILE = 1_000_000
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
 
 class Links:
     """A checkpointed table of links from ``node_id`` to ``next_id``, along which a loop passes values."""
@@ -27,9 +33,8 @@ class Links:
     def __init__(self, links: DataFrame):
         size = f"sum(octet_length(node_id) + octet_length(next_id) + {_BYTES_PER_LINK_BESIDES_IDS})"
         self.table, measured = checkpoint_and_measure(links, size=f"coalesce({size}, 0)")
-        limit = int(links.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
         self.is_empty = measured.size == 0
-        self._broadcast = self.table.hint("broadcast") if measured.size <= limit else None
+        self._broadcast = self.table.hint("broadcast") if measured.size <= _broadcast_limit(links) else None
 
     def follow(self, values: DataFrame, *keys: str) -> DataFrame:
         """Each row of ``values`` once for every link that leaves its node."""
@@ -87,24 +92,28 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
 
 
 def connected_components(links: DataFrame, node: str) -> DataFrame:
-    """Rewire links from a ``node`` to a smaller ``parent`` until each has one parent, the least of its component.
+    """From links of a ``node`` to a smaller ``parent``, each node with the least of its component as its parent.
 
-    The least nodes themselves get no row. This alternates the two steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014, which need few rounds even on a long chain. Both are an aggregation and a join, so no
-    task gathers the neighbours of a hub.
+    The least nodes themselves get no row. In each step, a node's link to its least neighbour skips to that one's least
+    neighbour, and its other links are handed up to the least neighbours of both ends. Chains thus halve; see Liu and
+    Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019. A step is an aggregation and two
+    joins, so no task gathers the neighbours of a hub.
     """
+    links, measured = write_and_measure(links.select(node, "parent"), size="count(*)")
+    files = task_count(links, measured.size, _LINKS_PER_FILE)
+    open_bytes = f"nvl(sum(IF(open, 2 * octet_length(string(vertex)) + {_BYTES_PER_LINK_BESIDES_IDS}, 0)), 0)"
     while True:
-        links = write_table(links.select(node, "parent").distinct())
         ends = links.selectExpr(f"stack(2, {node}, parent, parent, parent) AS (vertex, lower)")
-        vertices = aggregate(ends, ["vertex"], least="min(lower)", degree="count(*)")
-        # The stars are finished when no node with a parent has a second link.
-        inner, measured = write_and_measure(vertices.where("least < vertex AND degree > 1"), size="count(*)")
+        # A node with a parent is finished once it has no other neighbour.
+        vertices = aggregate(ends, ["vertex"], least="min(lower)", open="min(lower) < max(lower)")
+        pointers, measured = write_and_measure(vertices.where("least < vertex").coalesce(files), size=open_bytes)
         if not measured.size:
-            return links
-        grandparents = select(inner, "least", parent="vertex")
-        lifted = select(links.join(grandparents, "parent", "left"), node, parent="nvl(least, parent)")
-        compared = lookup_join(lifted, aggregate(lifted, [node], least="min(parent)"), [node], "inner")
-        links = select(compared, **{node: f"IF(parent = least, {node}, parent)"}, parent="least")
+            return select(pointers, **{node: "vertex"}, parent="least")
+        moving = pointers.where("open").select("vertex", "least")
+        moving = moving.hint("broadcast") if measured.size <= _broadcast_limit(links) else moving
+        joined = links.join(moving.toDF(node, "own"), node, "left").join(moving.toDF("parent", "up"), "parent", "left")
+        moved = select(joined, one=f"IF(own < parent, own, {node})", other="nvl(up, parent)").where("one <> other")
+        links = write_table(select(moved, **{node: "greatest(one, other)"}, parent="least(one, other)"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_cycles_are_the_groups_that_reach_each_other(spark, any_graph_size):
     assert tuples(graph.cycles(table(spark, edges))) == graph_model.cycles(edges)
 
 
-def test_connected_components_of_a_long_chain_and_a_random_graph(spark):
+def test_connected_components_of_a_long_chain_and_a_random_graph(spark, any_graph_size):
     draw = random.Random(4)
     pairs = [(at, at + 1) for at in range(30)] + [sorted(draw.sample(range(40, 160), 2)) for _ in range(90)]
     links = {(f"{larger:03d}", f"{smaller:03d}") for smaller, larger in pairs}
