@@ -48,12 +48,13 @@ from signalyard.llm.shingles import TOKENS, ShingleSets
 from signalyard.operators.graph import connected_components
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.union import union_all
-from signalyard.workspace import write_and_measure, write_table
+from signalyard.workspace import task_count, write_and_measure, write_table
 
 # Two children keep 2 * similarity of their parent's pairs, so from about here on branching saves too little.
 _CROWD_SIMILARITY = 0.4
 _CROWD_PROBES = 16
 
+_DOCUMENTS_PER_FILE = 100_000
 _LEAF_SHINGLES = 500_000
 _LEAVES_NEEDED = "ceil(sum(load))"
 
@@ -113,13 +114,15 @@ def group_near_duplicates(docs: DataFrame, search: ChosenPath = DEFAULT_SEARCH)
     texts. A row without an id has no links and a null component, and is kept. Other columns are ignored.
     """
     texts = keyed_texts(docs)
-    sketches = write_table(map_batches(texts, lambda batches: _sketch(batches, search), _SKETCHES))
-    sets, copies = _distinct_sets(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), search)
-
-    leaves, crowds = _grow_trees(sets, search)
-    groups = write_table(_close_groups(leaves, sets, search))
-    wanted = groups.select("member") if crowds is None else groups.select("member").union(crowds.select("member"))
-    found = extend(texts, member=_MEMBER).join(small_or_shuffled(wanted.distinct()), "member", "left_semi")
+    sketched = map_batches(texts, lambda batches: _sketch(batches, search), _SKETCHES)
+    sketches, measured = write_and_measure(sketched, size="count(*)")
+    files = task_count(docs, measured.size, _DOCUMENTS_PER_FILE)
+    sets, copies = _distinct_sets(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), search, files)
+
+    leaves, crowds = _grow_trees(sets, search, files)
+    groups = write_table(_close_groups(leaves, sets, search).coalesce(files))
+    wanted = union_all([groups] if crowds is None else [groups, crowds]).select("member").distinct().coalesce(files)
+    found = extend(texts, member=_MEMBER).join(small_or_shuffled(wanted), "member", "left_semi")
     candidates = write_table(found.where("doc_id IS NOT NULL").dropDuplicates(["member", "doc_id"]))
 
     components = connected_components(_confirm(groups, candidates, search).unionByName(copies), "doc_id")
@@ -148,19 +151,20 @@ def _sketch(batches: Iterator[pa.RecordBatch], search: ChosenPath) -> Iterator[C
         yield batch["doc_id"], batch["text_hash"], sets.sizes, *sets.digests(), sketch, detail
 
 
-def _distinct_sets(sketches: DataFrame, search: ChosenPath) -> tuple[DataFrame, DataFrame]:
+def _distinct_sets(sketches: DataFrame, search: ChosenPath, files: int) -> tuple[DataFrame, DataFrame]:
     """The first document with each set, with the share of a leaf that it takes as ``load``; and links to it."""
-    digest = ["digest_high", "digest_low"]
-    grouped = aggregate(sketches, digest, first="min(struct(doc_id, text_hash, n_shingles, sketch, detail))")
+    digest, first = ["digest_high", "digest_low"], "min(struct(doc_id, text_hash, n_shingles, sketch, detail))"
+    grouped = aggregate(sketches, digest, first=first, n="count(*)")
     share = f"least(greatest(1 / {search.leaf_size}, n_shingles / {_LEAF_SHINGLES}), 0.5D)"
     # Multiples of a power of two add up exactly in any order, so a task that is run again cuts the same leaves.
     load = f"ceil({share} * 65536) / 65536"
-    sets = write_table(extend(grouped.select(*digest, "first.*"), member=_MEMBER, load=load))
-    copies = sketches.join(select(sets, *digest, parent="doc_id"), digest).where("doc_id != parent")
+    sets = write_table(extend(grouped.select(*digest, "first.*", "n"), member=_MEMBER, load=load).coalesce(files))
+    originals = small_or_shuffled(select(sets.where("n > 1"), *digest, parent="doc_id"))
+    copies = sketches.join(originals, digest).where("doc_id != parent")
     return sets, copies.select("doc_id", "parent")
 
 
-def _grow_trees(sets: DataFrame, search: ChosenPath) -> tuple[DataFrame, DataFrame | None]:
+def _grow_trees(sets: DataFrame, search: ChosenPath, files: int) -> tuple[DataFrame, DataFrame | None]:
     """The members of the leaves, and those of the crowds if there are any. All trees grow together.
 
     Most documents are alone or in a leaf after one step, so that step moves no sketches. Later rounds take two steps.
@@ -168,12 +172,14 @@ def _grow_trees(sets: DataFrame, search: ChosenPath) -> tuple[DataFrame, DataFra
     roots = ", ".join(f"xxhash64({search.seed}, {tree})" for tree in range(search.trees))
     children = _branch(extend(sets, node=f"explode(array({roots}))")).select("node", "member", "load")
     nodes = aggregate(children, ["node"], size="count(*)", n_leaves=_LEAVES_NEEDED).where("size > 1")
-    level, counts = write_and_measure(lookup_join(children, nodes, ["node"], "inner"), large="count_if(n_leaves > 1)")
+    sized = lookup_join(children, nodes, ["node"], "inner").coalesce(files)
+    level, counts = write_and_measure(sized, large="count_if(n_leaves > 1)")
     leaves, crowds = [level.where("n_leaves = 1").select("node", "member")], []
     large = level.where("n_leaves > 1").select("node", "member")
     growing = sets.join(broadcast_if_small(large, 32 * counts.large), "member")
+    is_crowd = "NOT splits AND n_leaves > 1"
     while counts.large:
-        assessed, is_crowd = lookup_join(growing, _assess(growing), ["node"], "inner"), "NOT splits AND n_leaves > 1"
+        assessed = lookup_join(growing, _assess(growing), ["node"], "inner").coalesce(files)
         level, counts = write_and_measure(assessed, large="count_if(splits)", crowded=f"any({is_crowd})")
         random_leaf = "xxhash64(node, pmod(xxhash64(node, member), n_leaves))"
         leaves.append(select(level.where("NOT splits"), node=random_leaf, member="member"))
