@@ -1,6 +1,5 @@
 """Adding columns to a table of documents without disturbing the columns it has, and without moving its texts."""
 
-import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -46,11 +45,6 @@ def uniform(*values: Column | str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
 
 
-def task_count(rows: DataFrame, size: int, size_per_task: int) -> int:
-    """Enough tasks to give each at most ``size_per_task``, and to give every core one."""
-    return max(math.ceil(size / size_per_task), rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.sql import extend
 from signalyard.llm.arrays import offsets_of, size_slices
-from signalyard.llm.frames import Columns, keyed_texts, map_batches, task_count, text_bytes, uniform
+from signalyard.llm.frames import Columns, keyed_texts, map_batches, uniform
 from signalyard.llm.tokenizing import Encoder
 from signalyard.operators.ordered import sum_before, with_running
 from signalyard.storage import Folder, arrow_location
-from signalyard.workspace import write_and_measure
+from signalyard.workspace import task_count, write_and_measure
 
 MAGIC = b"TOKZSTD1"
 
@@ -191,13 +191,14 @@ def write_token_store(
     encoder = Encoder(definition)
     id_type = "<u2" if max(end_id, *encoder.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
 
-    samples = [_pack(ids, end_id, id_type) for ids in encoder.encode(_sample(texts))]
+    beginnings, estimated_bytes = _sample(texts)
+    samples = [_pack(ids, end_id, id_type) for ids in encoder.encode(beginnings)]
     dictionary = _train_dictionary(samples, dictionary_bytes, level)
     digests = (hashlib.sha256(content).hexdigest() for content in (dictionary, definition.encode()))
     shards = _Shards(folder.create("shards"), StoreFormat(id_type, end_id, *digests), dictionary)
 
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    ranged = texts.repartitionByRange(task_count(docs, text_bytes(docs), shard_text_bytes), *order)
+    ranged = texts.repartitionByRange(task_count(docs, estimated_bytes, shard_text_bytes), *order)
     written = map_batches(ranged.sortWithinPartitions(*order), lambda own: shards.write(own, definition, level), _SHARD)
     listed, measured = write_and_measure(written, shards="count(*)")
     placed = with_running(listed, [], ["shard"], stored_rows=measured.shards, start=sum_before("n_tokens"))
@@ -214,12 +215,12 @@ def _pack(ids: np.ndarray, end_id: int, id_type: str) -> bytes:
     return ids.astype(id_type).tobytes() + np.array(end_id, id_type).tobytes()
 
 
-def _sample(texts: DataFrame) -> pa.Array:
-    drawn = texts.select(uniform("doc_id", seed=0).alias("draw"), "text")
-    likely = drawn.where(F.col("draw") * texts.count() < 2 * _SAMPLE_DOCUMENTS)
-    beginnings = likely.withColumn("text", F.left("text", F.lit(_SAMPLE_CHARS)))
-    rows = beginnings.orderBy("draw", "text").limit(_SAMPLE_DOCUMENTS).collect()
-    return pa.array([row.text for row in rows], pa.string())
+def _sample(texts: DataFrame) -> tuple[pa.Array, int]:
+    """The beginnings of some texts, and what their whole lengths suggest for the bytes of all texts."""
+    count, draw = texts.count(), uniform("doc_id", "text_hash", seed=0).alias("draw")
+    drawn = texts.select(draw, F.left("text", F.lit(_SAMPLE_CHARS)).alias("text"), F.octet_length("text").alias("size"))
+    rows = drawn.where(F.col("draw") * count < 2 * _SAMPLE_DOCUMENTS).orderBy("draw").limit(_SAMPLE_DOCUMENTS).collect()
+    return pa.array([row.text for row in rows], pa.string()), sum(row.size for row in rows) * count // max(len(rows), 1)
 
 
 def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:

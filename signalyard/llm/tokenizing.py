@@ -2,37 +2,41 @@
 
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers import Tokenizer, pre_tokenizers
 
 from signalyard.llm.arrays import expand, offsets_of, size_slices, split_words, text_slices
 
 _LOOKUP_BYTES = 8 * 1024 * 1024
-_WORDS_AT_ONCE = 1 << 15
-_WORDS_PER_CALL = 1 << 8
+_WORDS_AT_ONCE = 1 << 13
+_WORDS_PER_CALL = 1 << 7
 _MAX_KNOWN_WORDS = 1 << 21
 
 # A word that most vocabularies spell with one id, and that texts hardly ever hold.
 _SEPARATOR = "\N{DELETE}"
 
+# A plain word is Latin-1 letters and at most one of the marks.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = ".,"
+
 _SPACING_PROBE = " It's  a\ttest,\n\nisn't it?\r\n12 34 \x0b\x0c Zoë — 東京 ... ! "
+_PLAIN_PROBE = "The QUICK. brown, fox jumpsOverTheLazyDogAndRunsOnAndOnWithoutEverStopping s ll Größe, ÉTÉ."
 
-_PLAIN_WORD = "^[A-Za-z]+[.,]?$"
-_PLAIN_PROBE = "The QUICK. brown, fox jumpsOverTheLazyDogAndRunsOnAndOnWithoutEverStopping s ll X,"
+# The ids of several words in one array, and how many each word has.
+Spellings = tuple[np.ndarray, np.ndarray]
 
 
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    If the tokenizer cuts at white space and discards it, a word's ids do not depend on its neighbours. Each distinct
-    word is then encoded only once, which is several times faster. Other tokenizers get whole texts. If all that
-    it does to a plain ASCII word is to lower it and split off a full stop or comma, such words skip its other steps.
+    Two shortcuts make that several times faster. Each is taken only if a probe shows that it suits the tokenizer.
+    ``by_word``: it cuts at white space and discards it, so each distinct word is encoded only once. ``by_stem``: all it
+    does to a plain word before its model runs is to lower it and split off the mark, which is cheaper done here.
     """
 
     def __init__(self, definition: str):
@@ -41,15 +45,16 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole = self.tokenizer.encode(_SPACING_PROBE, add_special_tokens=False)
-        apart = self.tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-        self.by_word = whole.ids == apart.ids
-        self._bare = Tokenizer(self.tokenizer.model)
-        self._bare.pre_tokenizer = WhitespaceSplit()
+        model_only = Tokenizer(self.tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        model_only.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        self._words, self._stems = _Glossary(self.tokenizer), _Glossary(model_only)
+
+        self.by_stem = False
+        self.by_word = self._agrees_on(_SPACING_PROBE)
         added = self.tokenizer.get_added_tokens_decoder().values()
-        (usual,), (direct,) = _ids(self.tokenizer, [_PLAIN_PROBE]), _ids(self._bare, [_simplified(_PLAIN_PROBE)])
-        self.skips_steps = np.array_equal(usual, direct) and all(re.search("[^A-Za-z.,]", str(own)) for own in added)
-        self._forget_words()
+        self.by_stem = self.by_word and all(re.search(f"[^{_LETTERS}{_MARKS}]", token.content) for token in added)
+        self.by_stem = self.by_stem and self._agrees_on(_PLAIN_PROBE)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -57,58 +62,74 @@ class Encoder:
             return chain.from_iterable(self._from_words(texts[rows]) for rows in text_slices(texts, _LOOKUP_BYTES))
         return chain.from_iterable(_ids(self.tokenizer, texts[rows].to_pylist()) for rows in text_slices(texts))
 
+    def _agrees_on(self, text: str) -> bool:
+        return np.array_equal(*self._from_words(pa.array([text])), *_ids(self.tokenizer, [text]))
+
     def _from_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, offsets = split_words(texts)
         coded = words.dictionary_encode()
-        entries = self._entries(coded.dictionary)[coded.indices.to_numpy()]
+        ids, counts = self._spell(coded.dictionary) if self.by_stem else self._words.spell(coded.dictionary)
+        tokens, firsts = coded.indices.to_numpy(), offsets_of(counts).astype(np.int32)
         for rows in size_slices(np.diff(offsets), _WORDS_AT_ONCE):
             bounds = offsets[rows.start : rows.stop + 1]
-            own = entries[bounds[0] : bounds[-1]]
-            firsts = self._offsets[own]
-            counts = self._offsets[own + 1] - firsts
-            yield from np.split(self._ids[expand(firsts, counts)], offsets_of(counts)[bounds[1:-1] - bounds[0]])
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The numbers of distinct ``words`` among the known ones, after encoding those that are new."""
-        if len(self._words) > _MAX_KNOWN_WORDS:
-            self._forget_words()
-        entries = np.full(len(words) + 1, -1, np.int32)
-        entries[pc.index_in(self._words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self._words))
-        unknown = np.flatnonzero(entries[:-1] < 0)
-        is_plain = pc.match_substring_regex(words.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        plain, others = unknown[is_plain & self.skips_steps], unknown[~(is_plain & self.skips_steps)]
-        in_order = np.concatenate([plain, others])
-        entries[in_order] = len(self._words) + np.arange(len(unknown))
-
-        ids, counts = zip(
-            (self._ids, np.diff(self._offsets)),
-            *_ids_of_words(self._bare, map(_simplified, words.take(plain).to_numpy(zero_copy_only=False))),
-            *_ids_of_words(self.tokenizer, words.take(others).to_numpy(zero_copy_only=False)),
-            strict=True,
-        )
-        self._words = pa.concat_arrays([self._words, words.take(in_order)])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
-        return entries[:-1]
-
-    def _forget_words(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+            own = tokens[bounds[0] : bounds[-1]].astype(np.intp)
+            sizes = counts.take(own)
+            yield from np.split(ids.take(expand(firsts.take(own), sizes)), offsets_of(sizes)[bounds[1:-1] - bounds[0]])
+
+    def _spell(self, words: pa.Array) -> Spellings:
+        """Every word is a stem and a rest: a plain word's mark, or all of any other word."""
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$")
+        stems, rests = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), ""), ""
+        for mark in _MARKS:
+            rests = pc.if_else(pc.ends_with(words, mark), mark, rests)
+        stem_ids, stem_counts = self._stems.spell(stems)
+        rest_ids, rest_counts = self._words.spell(pc.if_else(is_plain, rests, words))
+        return np.insert(stem_ids, np.repeat(np.cumsum(stem_counts), rest_counts), rest_ids), stem_counts + rest_counts
+
+
+class _Glossary:
+    """The words that a tokenizer has encoded so far, up to a bounded number."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        (self._separator,) = _ids(tokenizer, [_SEPARATOR])
+        self._forget()
+
+    def spell(self, words: pa.Array) -> Spellings:
+        if len(self._known) > _MAX_KNOWN_WORDS:
+            self._forget()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        # The many known words are looked up among the few wanted, which needs the smaller hash table.
+        entries = np.full(len(distinct) + 1, -1, np.int32)
+        entries[pc.index_in(self._known, distinct).fill_null(len(distinct)).to_numpy()] = np.arange(len(self._known))
+        new = np.flatnonzero(entries[:-1] < 0)
+        entries[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(new))
+
+        wanted = entries[coded.indices.to_numpy()]
+        return self._ids[expand(offsets_of(self._counts)[wanted], self._counts[wanted])], self._counts[wanted]
+
+    def _learn(self, words: pa.Array) -> None:
+        """One long text is encoded much faster than many short ones, so words are joined by the separator."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words)).astype(np.int32)
+        groups = pa.ListArray.from_arrays(bounds, words)
+        ids, counts = [self._ids], [self._counts]
+        for group, joined in zip(groups, pc.binary_join(groups, f" {_SEPARATOR} ").to_pylist(), strict=True):
+            (together,) = _ids(self._tokenizer, [f"{joined} {_SEPARATOR}"])
+            if len(self._separator) == 1 and len(ends := np.flatnonzero(together == self._separator)) == len(group):
+                ids.append(together[together != self._separator])
+                counts.append(np.diff(ends, prepend=-1) - 1)
+            else:
+                apart = _ids(self._tokenizer, group.as_py())
+                ids += apart
+                counts.append(list(map(len, apart)))
+        self._known = pa.concat_arrays([self._known, words])
+        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts, dtype=np.int32)
+
+    def _forget(self) -> None:
+        self._known, self._ids, self._counts = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int32)
 
 
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
     return [np.array(each.ids, np.uint32) for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _ids_of_words(tokenizer: Tokenizer, words: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For some words at a time, their ids and how many each has. One long text is much faster than many short ones."""
-    (separator,) = _ids(tokenizer, [_SEPARATOR])
-    for some in batched(words, _WORDS_PER_CALL):
-        (ids,) = _ids(tokenizer, [f" {_SEPARATOR} ".join([*some, ""])])
-        if len(separator) == 1 and len(ends := np.flatnonzero(ids == separator)) == len(some):
-            yield np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        else:
-            each = _ids(tokenizer, list(some))
-            yield np.concatenate(each), np.array(list(map(len, each)))
-
-
-def _simplified(plain: str) -> str:
-    return plain.lower().replace(".", " .").replace(",", " ,")

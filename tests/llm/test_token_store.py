@@ -36,7 +36,8 @@ def test_encoding_word_by_word_is_used_only_where_it_changes_nothing(monkeypatch
     monkeypatch.setattr(tokenizing, "_MAX_KNOWN_WORDS", 150)
     encoder = tokenizing.Encoder(tokenizer_path(name).read_text(encoding="utf-8"))
     texts = [*AWKWARD, "Ab. aB, AB., a.b"] + [prose(random.Random(seed), 40) for seed in range(20)]
-    assert encoder.by_word == encoder.skips_steps == by_word
+    texts += [f"{char} A{char}, {char}{char}b." for char in map(chr, range(0x180))]
+    assert encoder.by_word == encoder.by_stem == by_word
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [
         encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts
     ]
