@@ -3,8 +3,8 @@
 After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join", 2018.
 
 1. Documents with equal shingle sets are linked at once, and one of them stands for all.
-2. In each of several trees, a node picks two minwise tokens and deals its documents to one child per token value,
-   until the node is small. Similar documents tend to stay together along some path.
+2. In each of several trees, a node picks a few minwise tokens and deals its documents to one child per token
+   value, until the node is small. Similar documents tend to stay together along some path.
 3. A small node compares all its sketches. Whatever is close is compared again on the full sets, and only that makes a
    link. A group reports a spanning forest of its links, never all pairs.
 4. Branching cannot thin out a *crowd*, a large node whose documents all resemble each other. It is cut into random
@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,8 @@ from signalyard.operators.joins import lookup_join
 from signalyard.operators.union import union_all
 from signalyard.workspace import task_count, write_and_measure, write_table
 
-# Two children keep 2 * similarity of their parent's pairs, so from about here on branching saves too little.
-_CROWD_SIMILARITY = 0.4
+# A node's children keep branches * similarity of its pairs. From this share on, branching saves too little.
+_CROWD_PAIRS_KEPT = 0.8
 _CROWD_PROBES = 16
 
 _DOCUMENTS_PER_FILE = 100_000
@@ -81,7 +82,7 @@ class ChosenPath:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0.5 < self.threshold < 1 and 0 < self.recall < 1):
+        if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must lie between 0.5 and 1, and recall between 0 and 1")
         if self.shingle_words < 1 or self.leaf_size < 2:
             raise ValueError("a shingle needs a word, and a leaf room for two documents")
@@ -91,16 +92,28 @@ class ChosenPath:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     @property
-    def trees(self) -> int:
-        """A pair's common paths are a branching process, which dies out with probability ``((1 - s) / s) ** 2``."""
-        return math.ceil(math.log((1 - self.recall) / 2) / (2 * math.log((1 - self.threshold) / self.threshold)))
+    def least_agreement(self) -> int:
+        """Sketches are close from so many equal tokens on. That uses up half of the permitted misses."""
+        return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) / 2))
 
     @property
-    def least_agreement(self) -> int:
-        """How many tokens a link must be allowed to get by with, for the other half of the permitted misses."""
+    def branches(self) -> int:
+        """How many tokens a node picks: enough for close sketches to share more than one child on average."""
+        return TOKENS // self.least_agreement + 1
+
+    @property
+    def trees(self) -> int:
+        """Enough for the other half. In each tree, a pair's common paths are a branching process that may die out."""
+        agreement, dies_out = np.arange(self.least_agreement, TOKENS + 1) / TOKENS, 0
+        for _ in range(1000):
+            dies_out = (1 - agreement + agreement * dies_out) ** self.branches
+        chances = self._agreement_chances()[self.least_agreement :]
+        return next(trees for trees in count(1) if chances @ dies_out**trees <= (1 - self.recall) / 2)
+
+    def _agreement_chances(self) -> np.ndarray:
+        """How likely a pair at the threshold is to agree on 0, 1, 2 ... tokens."""
         agree, differ = self.threshold, 1 - self.threshold
-        chances = [math.comb(TOKENS, n) * agree**n * differ ** (TOKENS - n) for n in range(TOKENS + 1)]
-        return int(np.searchsorted(np.cumsum(chances), (1 - self.recall) / 2))
+        return np.array([math.comb(TOKENS, n) * agree**n * differ ** (TOKENS - n) for n in range(TOKENS + 1)])
 
 
 DEFAULT_SEARCH = ChosenPath()
@@ -170,7 +183,7 @@ def _grow_trees(sets: DataFrame, search: ChosenPath, files: int) -> tuple[DataFr
     Most documents are alone or in a leaf after one step, so that step moves no sketches. Later rounds take two steps.
     """
     roots = ", ".join(f"xxhash64({search.seed}, {tree})" for tree in range(search.trees))
-    children = _branch(extend(sets, node=f"explode(array({roots}))")).select("node", "member", "load")
+    children = _branch(extend(sets, node=f"explode(array({roots}))"), search).select("node", "member", "load")
     nodes = aggregate(children, ["node"], size="count(*)", n_leaves=_LEAVES_NEEDED).where("size > 1")
     sized = lookup_join(children, nodes, ["node"], "inner").coalesce(files)
     level, counts = write_and_measure(sized, large="count_if(n_leaves > 1)")
@@ -179,19 +192,19 @@ def _grow_trees(sets: DataFrame, search: ChosenPath, files: int) -> tuple[DataFr
     growing = sets.join(broadcast_if_small(large, 32 * counts.large), "member")
     is_crowd = "NOT splits AND n_leaves > 1"
     while counts.large:
-        assessed = lookup_join(growing, _assess(growing), ["node"], "inner").coalesce(files)
+        assessed = lookup_join(growing, _assess(growing, search), ["node"], "inner").coalesce(files)
         level, counts = write_and_measure(assessed, large="count_if(splits)", crowded=f"any({is_crowd})")
         random_leaf = "xxhash64(node, pmod(xxhash64(node, member), n_leaves))"
         leaves.append(select(level.where("NOT splits"), node=random_leaf, member="member"))
         if counts.crowded:
             crowds.append(level.where(is_crowd).select("node", "member", "doc_id", "load"))
-        growing = _branch(_branch(level.where("splits")))
+        growing = _branch(_branch(level.where("splits"), search), search)
     return union_all(leaves), union_all(crowds) if crowds else None
 
 
-def _branch(members: DataFrame) -> DataFrame:
-    """Send each member to two children of its node, one for its value of each token that the node picks."""
-    picks = [f"int(pmod(xxhash64(node, {side}), {TOKENS}))" for side in range(2)]
+def _branch(members: DataFrame, search: ChosenPath) -> DataFrame:
+    """Send each member to one child of its node for its value of each token that the node picks."""
+    picks = [f"int(pmod(xxhash64(node, {side}), {TOKENS}))" for side in range(search.branches)]
     children = ", ".join(
         f"xxhash64(node, {side}, substr(sketch, {pick} + 1, 1), substr(detail, 3 * {pick} + 1, 3))"
         for side, pick in enumerate(picks)
@@ -199,14 +212,14 @@ def _branch(members: DataFrame) -> DataFrame:
     return select(members, "member", "doc_id", "load", "sketch", "detail", node=f"explode(array({children}))")
 
 
-def _assess(members: DataFrame) -> DataFrame:
+def _assess(members: DataFrame, search: ChosenPath) -> DataFrame:
     """How many leaves each node would fill, and whether it ``splits``. A few random pairs tell if it is a crowd."""
     drawn = extend(members, probe=f"pmod(member, {_CROWD_PROBES})", draw="xxhash64(member, node)")
     pair = {"one": "min_by(sketch, draw)", "other": "max_by(sketch, draw)"}
     probes = aggregate(drawn, ["node", "probe"], size="count(*)", load="sum(load)", **pair)
     agreeing = f"size(filter(sequence(1, {TOKENS}), i -> substr(one, i, 1) = substr(other, i, 1)))"
     totals = {"size": "sum(size)", "n_leaves": _LEAVES_NEEDED, "agreement": f"avg(IF(size > 1, {agreeing}, NULL))"}
-    splits = f"n_leaves > 1 AND nvl(agreement, {TOKENS}) < {_CROWD_SIMILARITY * TOKENS}"
+    splits = f"n_leaves > 1 AND nvl(agreement, {TOKENS}) < {_CROWD_PAIRS_KEPT / search.branches * TOKENS}"
     return select(aggregate(probes, ["node"], **totals).where("size > 1"), "node", "n_leaves", splits=splits)
 
 
@@ -247,7 +260,7 @@ def _confirm(groups: DataFrame, candidates: DataFrame, search: ChosenPath) -> Da
                 sets, doc_ids = ShingleSets.of(part["text"], search.shingle_words), part["doc_id"].to_numpy()
                 labels = [
                     start + local_components(end - start, *sets.rows(start, end).similar_pairs(threshold))
-                    for start, end in zip(offsets[:-1], offsets[1:], strict=True)
+                    for start, end in pairwise(offsets)
                 ]
                 parents = doc_ids[np.concatenate(labels)]
                 yield doc_ids[parents != doc_ids], parents[parents != doc_ids]

@@ -103,6 +103,13 @@ def test_repeated_rows_shared_ids_and_null_ids(spark):
     assert tuples(kept, "doc_id", "text") == [(None, "a"), (1, "a"), (4, None), (5, "c"), (5, "d")]
 
 
+def test_a_lower_threshold_branches_wider_and_a_higher_recall_grows_more_trees(spark):
+    assert ChosenPath(recall=0.9).trees < ChosenPath().trees < ChosenPath(recall=0.999999).trees
+    assert (ChosenPath().branches, ChosenPath(threshold=0.5).branches) == (2, 4)
+    docs = documents(spark, [(1, "a b c"), (2, "b c d"), (3, "c d e f")])
+    assert grouped(docs, shingle_words=1, threshold=0.5) == [(1, 3, 1, True), (2, 3, 1, False), (3, 4, 3, True)]
+
+
 def test_an_empty_table(spark):
     assert grouped(documents(spark, [])) == []
 
