@@ -71,7 +71,13 @@ def map_batches(
     """``mapInArrow`` for a ``task`` that yields plain columns in the order of ``schema``."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in task(batches)), struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, arrow_schema) for columns in task(batches))
+        # The worker lives on, and Arrow would hold on to all that this task once needed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, struct)
 
 
 def small_or_shuffled(rows: DataFrame) -> DataFrame:

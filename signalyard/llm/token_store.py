@@ -78,7 +78,7 @@ class _Shards:
 
     def write(self, batches: Iterator[pa.RecordBatch], definition: str, level: int) -> Iterator[Columns]:
         """Store the documents of one task as one shard, and yield its row of the manifest."""
-        if (first := next(batches, None)) is None:
+        if (batch := next(batches, None)) is None:
             return
         files, folder = arrow_location(self.uri)
         name, encoder = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}", Encoder(definition)
@@ -86,12 +86,14 @@ class _Shards:
         doc_ids, lengths, n_tokens = [], [], []
         with files.open_output_stream(f"{folder}/{name}.bin", buffer_size=1 << 20) as shard:
             shard.write(self.header)
-            for batch in chain([first], batches):
+            while batch is not None:
                 doc_ids += batch["doc_id"].to_pylist()
                 for ids in encoder.encode(batch["text"]):
                     packed = _pack(ids, self.format.end_id, self.format.id_type)
                     lengths.append(shard.write(compressor.compress(packed)))
                     n_tokens.append(len(ids) + 1)
+                pa.default_memory_pool().release_unused()
+                batch = next(batches, None)
         offsets = len(self.header) + offsets_of(np.array(lengths))[:-1]
         index = {"doc_id": pa.array(doc_ids, pa.int64()), "offset": offsets, "length": lengths, "n_tokens": n_tokens}
         pq.write_table(pa.table(index), f"{folder}/{name}.idx", filesystem=files, compression="zstd")

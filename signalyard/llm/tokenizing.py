@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from signalyard.llm.arrays import expand, offsets_of, size_slices, split_words, text_slices
 
-_LOOKUP_BYTES = 8 * 1024 * 1024
+_LOOKUP_BYTES = 6 * 1024 * 1024
 _WORDS_AT_ONCE = 1 << 13
 _WORDS_PER_CALL = 1 << 7
 _MAX_KNOWN_WORDS = 1 << 21
@@ -55,6 +55,9 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.by_stem = self.by_word and all(re.search(f"[^{_LETTERS}{_MARKS}]", token.content) for token in added)
         self.by_stem = self.by_stem and self._agrees_on(_PLAIN_PROBE)
+        if self.by_word and hasattr(self.tokenizer.model, "_resize_cache"):
+            # No word reaches the model twice, and its cache would stay in the worker's memory after every task.
+            self.tokenizer.model._resize_cache(_WORDS_PER_CALL)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
