@@ -2,10 +2,11 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, NumericType, StructType
@@ -17,6 +18,8 @@ from signalyard.workspace import write_and_measure
 BROADCAST_SETTING = "spark.signalyard.maxBroadcastLookupBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -80,6 +83,21 @@ def map_batches(
     return rows.mapInArrow(run, struct)
 
 
+@contextmanager
+def batches_of(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    """Within the block, the session hands Python about ``batch_bytes`` at a time; a larger row comes whole.
+
+    A batch lies outside the executor's heap several times over: in the JVM's growing buffer, and in the worker beside
+    the batch before it. Spark's own limit makes that hundreds of megabytes for each core.
+    """
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 def small_or_shuffled(rows: DataFrame) -> DataFrame:
     """Store ``rows`` for a join, and mark them for broadcast if their measured size allows it."""
     sizes = [

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.sql import extend
 from signalyard.llm.arrays import offsets_of, size_slices
-from signalyard.llm.frames import Columns, keyed_texts, map_batches, uniform
+from signalyard.llm.frames import Columns, batches_of, keyed_texts, map_batches, uniform
 from signalyard.llm.tokenizing import Encoder
 from signalyard.operators.ordered import sum_before, with_running
 from signalyard.storage import Folder, arrow_location
@@ -45,6 +45,7 @@ MAGIC = b"TOKZSTD1"
 _SAMPLE_DOCUMENTS = 1000
 _SAMPLE_CHARS = 4096
 
+_TEXT_BYTES_PER_BATCH = 5 * 1024 * 1024
 _TOKENS_PER_READ = 1 << 20
 _SHARDS_PER_READER = 4
 
@@ -202,7 +203,8 @@ def write_token_store(
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     ranged = texts.repartitionByRange(task_count(docs, estimated_bytes, shard_text_bytes), *order)
     written = map_batches(ranged.sortWithinPartitions(*order), lambda own: shards.write(own, definition, level), _SHARD)
-    listed, measured = write_and_measure(written, shards="count(*)")
+    with batches_of(spark, _TEXT_BYTES_PER_BATCH):
+        listed, measured = write_and_measure(written, shards="count(*)")
     placed = with_running(listed, [], ["shard"], stored_rows=measured.shards, start=sum_before("n_tokens"))
     extend(placed, start="nvl(start, 0)").write.parquet(f"{folder.uri}/manifest")
 
