@@ -1,6 +1,6 @@
 """Raw metric time series to the flat 17-column point table, and to one sample per series and time."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -8,13 +8,19 @@ from signalyard import schemas
 from signalyard.functions.json import OBJECT, VALUE, Json, json_string, may_mention, nested_json, parse_objects, values
 from signalyard.functions.sql import coalesce, extend, extend_once, first_match, identifier, quote, select, struct
 from signalyard.functions.text import non_empty
+from signalyard.operators.joins import lookup_join
 from signalyard.operators.logs import RESOURCE_TYPE_ATTRIBUTE
 from signalyard.operators.ordered import last_per_key
 from signalyard.operators.records import RECORD, RecordFormat, good_rows
+from signalyard.workspace import write_table
 
 # What tells one series from another. Labels are sorted JSON text, so their order never splits a series.
 SERIES_KEY = ("project", "name", "metric_labels", "resource_type", "resource_labels")
 
+# The first 16 bytes of the key's SHA-256, which stand in for it within summarize_samples.
+SERIES_ID = "series_id"
+_SERIES_DIGEST = f"unhex(left(sha2(to_json(array({', '.join(SERIES_KEY)})), 256), 32))"
+
 # Of the points that polls report for one series and time, the greatest by this order holds.
 POLL_ORDER = ("fetched_at", "record_id", "-position")
 
@@ -185,9 +191,14 @@ def valid_points(records: DataFrame) -> DataFrame:
     return explode_points(records.where("reason IS NULL").drop("reason"))
 
 
+def series_key_of(points: DataFrame) -> tuple[str, ...]:
+    """The columns that tell the series of ``points`` apart: the series key, or the id that stands in for it."""
+    return SERIES_KEY if "metric_labels" in points.columns else (SERIES_ID,)
+
+
 def dedupe_points(points: DataFrame) -> DataFrame:
     """One point per series and time. Polls overlap, and a later one may correct a value."""
-    return last_per_key(points, ["time_unix_nano", *SERIES_KEY], POLL_ORDER)
+    return last_per_key(points, ["time_unix_nano", *series_key_of(points)], POLL_ORDER)
 
 
 def samples(raw: DataFrame, metric_type: str | None = None) -> DataFrame:
@@ -199,6 +210,18 @@ def samples(raw: DataFrame, metric_type: str | None = None) -> DataFrame:
     return _finite_values(dedupe_points(points))
 
 
+def summarize_samples(raw: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``summarize(samples(raw))``, without sorting and shuffling the labels with every point.
+
+    ``summarize`` gets samples that have a :data:`SERIES_ID` in place of the series key, and must keep that column. The
+    key is joined to its result. The parsed records are stored for that, so that their JSON is read only once.
+    """
+    records = write_table(extend(keyed_series(raw).where("reason IS NULL"), **{SERIES_ID: _SERIES_DIGEST}))
+    summary = summarize(_finite_values(dedupe_points(explode_points(records.drop("reason", *SERIES_KEY)))))
+    labelled = lookup_join(summary, records.select(SERIES_ID, *SERIES_KEY).distinct(), [SERIES_ID])
+    return labelled.select(*SERIES_KEY, *map(identifier, summary.drop(SERIES_ID).columns))
+
+
 def with_series_key(table: DataFrame) -> DataFrame:
     """Add the series key and ``metric_kind`` to a 17-column point table, reading them from its attributes."""
     resource, metric = Json("_resource"), Json("_metric")
@@ -224,7 +247,7 @@ def table_samples(table: DataFrame) -> DataFrame:
 
 
 def _finite_values(points: DataFrame) -> DataFrame:
-    kept = (*SERIES_KEY, "metric_kind", "time_unix_nano", "start_time_unix_nano")
+    kept = (*series_key_of(points), "metric_kind", "time_unix_nano", "start_time_unix_nano")
     return select(points, *kept, value="coalesce(CAST(int_value AS DOUBLE), double_value)").where(is_finite("value"))
 
 

@@ -1,6 +1,7 @@
 """Reports over metric samples: silences, threshold breaches, anomalies and trends.
 
-The input is :func:`signalyard.operators.metrics.samples`. One series may hold most of it.
+The input is :func:`signalyard.operators.metrics.samples`, or what ``summarize_samples`` of that module passes on. One
+series may hold most of it.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from signalyard.functions.sql import aggregate, extend, select
 from signalyard.functions.time import floor_div, seconds_between, shifted
 from signalyard.instants import MINUTE
 from signalyard.operators.joins import lookup_join
-from signalyard.operators.metrics import SERIES_KEY
+from signalyard.operators.metrics import series_key_of
 from signalyard.operators.ordered import group_sum, max_before, sum_before, with_previous, with_running
 from signalyard.workspace import checkpoint_and_count
 
@@ -24,14 +25,15 @@ def gaps(samples: DataFrame, now: int, longer_than: int = 15 * MINUTE) -> DataFr
 
     No gap fits inside a slot of that length, so the window needs only the ends of each slot, however dense the series.
     """
+    key = series_key_of(samples)
     slots = aggregate(
         extend(samples.where(f"time_unix_nano <= {now}"), slot=floor_div("time_unix_nano", longer_than)),
-        [*SERIES_KEY, "slot"],
+        [*key, "slot"],
         first_time_unix_nano="min(time_unix_nano)",
         last_time_unix_nano="max(time_unix_nano)",
     )
-    following = f"lead(first_time_unix_nano) OVER (PARTITION BY {', '.join(SERIES_KEY)} ORDER BY slot)"
-    silences = select(slots, *SERIES_KEY, "last_time_unix_nano", next_time_unix_nano=following)
+    following = f"lead(first_time_unix_nano) OVER (PARTITION BY {', '.join(key)} ORDER BY slot)"
+    silences = select(slots, *key, "last_time_unix_nano", next_time_unix_nano=following)
     end = f"coalesce(next_time_unix_nano, {now})"
     long_silences = silences.where(f"{end} > {shifted('last_time_unix_nano', longer_than)}")
     return extend(long_silences, gap_seconds=seconds_between("last_time_unix_nano", end))
@@ -39,13 +41,14 @@ def gaps(samples: DataFrame, now: int, longer_than: int = 15 * MINUTE) -> DataFr
 
 def threshold_episodes(samples: DataFrame, threshold: float, lasting: int, max_gap: int = 15 * MINUTE) -> DataFrame:
     """The runs of samples above ``threshold`` that last at least ``lasting``; a gap over ``max_gap`` ends a run."""
-    paired = with_previous(samples.select(*SERIES_KEY, "time_unix_nano", "value"), SERIES_KEY, _BY_TIME, "value")
+    key = series_key_of(samples)
+    paired = with_previous(samples.select(*key, "time_unix_nano", "value"), key, _BY_TIME, "value")
     continues = f"previous.value > {threshold}D AND time_unix_nano <= {shifted('previous.time_unix_nano', max_gap)}"
     above = extend(paired.where(f"value > {threshold}D"), opens=f"IF({continues}, NULL, time_unix_nano)")
-    in_runs = with_running(above.drop("previous"), SERIES_KEY, _BY_TIME, opened=max_before("opens"))
+    in_runs = with_running(above.drop("previous"), key, _BY_TIME, opened=max_before("opens"))
     runs = aggregate(
         extend(in_runs, start_time_unix_nano="coalesce(opens, opened)"),
-        [*SERIES_KEY, "start_time_unix_nano"],
+        [*key, "start_time_unix_nano"],
         end_time_unix_nano="max(time_unix_nano)",
         samples="count(*)",
         peak="max(value)",
@@ -59,15 +62,16 @@ def anomalies(samples: DataFrame, learn_until: int, min_samples: int = 12, limit
     A series' ``baseline`` is the median of its earlier samples and its ``spread`` their median distance from it,
     so earlier outliers do not move either. Series with too few samples, or with no spread, are not scored.
     """
-    stored, size = checkpoint_and_count(samples.select(*SERIES_KEY, "time_unix_nano", "value"))
+    key = series_key_of(samples)
+    stored, size = checkpoint_and_count(samples.select(*key, "time_unix_nano", "value"))
     earlier, later = stored.where(f"time_unix_nano < {learn_until}"), stored.where(f"time_unix_nano >= {learn_until}")
 
     middle_values = _middle_rows(earlier, "value", size).where(f"size >= {min_samples}")
-    baselines = aggregate(middle_values, SERIES_KEY, baseline="avg(value)")
-    distances = extend(lookup_join(earlier, baselines, SERIES_KEY, "inner"), distance="abs(value - baseline)")
-    normal = aggregate(_middle_rows(distances, "distance"), [*SERIES_KEY, "baseline"], spread="avg(distance)")
+    baselines = aggregate(middle_values, key, baseline="avg(value)")
+    distances = extend(lookup_join(earlier, baselines, key, "inner"), distance="abs(value - baseline)")
+    normal = aggregate(_middle_rows(distances, "distance"), [*key, "baseline"], spread="avg(distance)")
 
-    compared = lookup_join(later, normal.where("spread > 0"), SERIES_KEY, "inner")
+    compared = lookup_join(later, normal.where("spread > 0"), key, "inner")
     scored = extend(compared, score=f"try_divide({_NORMAL_CONSISTENCY}D * (value - baseline), spread)")
     return scored.where(f"abs(score) > {limit}D")
 
@@ -75,7 +79,7 @@ def anomalies(samples: DataFrame, learn_until: int, min_samples: int = 12, limit
 def _middle_rows(rows: DataFrame, column: str, stored_rows: int | None = None) -> DataFrame:
     """Each series' one or two middle rows by ``column``, with its ``size``; their mean is the exact median."""
     counts = {"below": sum_before("1"), "size": group_sum("1")}
-    ranked = with_running(rows, SERIES_KEY, [column], stored_rows=stored_rows, **counts)
+    ranked = with_running(rows, series_key_of(rows), [column], stored_rows=stored_rows, **counts)
     return ranked.where("coalesce(below, 0) IN ((size - 1) div 2, size div 2)")
 
 
@@ -85,7 +89,7 @@ def fill_forecast(
     """A least-squares line through each series, and the hours from ``now`` until a rising one reaches ``capacity``."""
     lines = aggregate(
         extend(samples, hours=f"{seconds_between(str(now), 'time_unix_nano')} / 3600"),
-        SERIES_KEY,
+        series_key_of(samples),
         samples="count(*)",
         slope_per_hour="regr_slope(value, hours)",
         level_now="regr_intercept(value, hours)",

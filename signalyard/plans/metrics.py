@@ -1,5 +1,7 @@
 """Jobs over the archive's raw metric series: selection, alignment and reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions.severity import IS_ERROR
@@ -17,10 +19,14 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return Archive(spark, folder).table("metric_series")
 
 
-def _samples(spark: SparkSession, folder: str, metric_type: str | None = None) -> DataFrame:
+def _samples(spark: SparkSession, folder: str, metric_type: str) -> DataFrame:
     return metrics.samples(_records(spark, folder), metric_type)
 
 
+def _counters(samples: DataFrame) -> DataFrame:
+    return samples.where(one_of("metric_kind", alignment.COUNTER_KINDS))
+
+
 def metric_series_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's service and its resource and metric attributes, whatever its points hold."""
     fields = (*metrics.SERVICE_LABELS, "resource_attributes", "metric_attributes")
@@ -44,17 +50,18 @@ def select_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_series(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mean, sum, minimum, maximum, count and last value of every series."""
-    return alignment.align_series(_samples(spark, folder), HOUR)
+    return metrics.summarize_samples(_records(spark, folder), partial(alignment.align_series, period=HOUR))
 
 
 def align_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly increase and rate of every counter, allowing for resets."""
-    return alignment.align_counters(_samples(spark, folder).where(one_of("metric_kind", alignment.COUNTER_KINDS)), HOUR)
+    records = _records(spark, folder)
+    return metrics.summarize_samples(records, lambda samples: alignment.align_counters(_counters(samples), HOUR))
 
 
 def reduce_series(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly means combined across the instances of each project, metric and service."""
-    aligned = extend(alignment.align_series(_samples(spark, folder), HOUR), value="mean_value")
+    aligned = extend(align_series(spark, folder), value="mean_value")
     return alignment.reduce_series(aligned, ["metric.labels.service.name"]).selectExpr(
         *("project", "name", f"{metrics.label_map('metric_labels')}['service.name'] AS service_label"),
         *("time_unix_nano", "mean_value", "sum_value", "min_value", "max_value", "series_count"),
@@ -64,28 +71,34 @@ def reduce_series(spark: SparkSession, folder: str) -> DataFrame:
 def request_rate_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each service's hourly request rate by response class, as the point table that a live read would give."""
     by_class = ["metric.labels.service.name", "metric.labels.response_class"]
-    counters = _samples(spark, folder, REQUEST_METRIC).where(one_of("metric_kind", alignment.COUNTER_KINDS))
+    counters = _counters(_samples(spark, folder, REQUEST_METRIC))
     return alignment.aggregate_points(counters, "3600s", "ALIGN_RATE", "REDUCE_SUM", by_class)
 
 
 def metric_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of over 15 minutes in which a series did not report, up to now."""
-    return series_reports.gaps(_samples(spark, folder), NOW)
+    return metrics.summarize_samples(_records(spark, folder), partial(series_reports.gaps, now=NOW))
 
 
 def threshold_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """A backtest of the alert condition "CPU above 80% for ten minutes"."""
-    return series_reports.threshold_episodes(_samples(spark, folder, CPU_METRIC), 0.8, lasting=10 * MINUTE)
+    episodes = partial(series_reports.threshold_episodes, threshold=0.8, lasting=10 * MINUTE)
+    return metrics.summarize_samples(metrics.of_metric(_records(spark, folder), CPU_METRIC), episodes)
 
 
 def metric_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The last day's gauge samples that lie far from their series' earlier level."""
-    return series_reports.anomalies(_samples(spark, folder).where("metric_kind = 'GAUGE'"), LAST_DAY_START)
+
+    def anomalies(samples: DataFrame) -> DataFrame:
+        return series_reports.anomalies(samples.where("metric_kind = 'GAUGE'"), LAST_DAY_START)
+
+    return metrics.summarize_samples(_records(spark, folder), anomalies)
 
 
 def disk_fill_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each disk's trend, and the hours until it is full."""
-    return series_reports.fill_forecast(_samples(spark, folder, DISK_METRIC), NOW)
+    disks = metrics.of_metric(_records(spark, folder), DISK_METRIC)
+    return metrics.summarize_samples(disks, partial(series_reports.fill_forecast, now=NOW))
 
 
 def errors_with_cpu(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,6 +78,26 @@ def test_a_later_poll_corrects_a_sample_even_into_nothing(spark):
     assert tuples(samples(spark, first, second), AGE, "value") == [(0, 2.0), (120, 1.0)]
 
 
+def test_summaries_by_series_id_keep_similar_series_apart_and_take_corrections(spark):
+    records = [
+        series("m", (0, 1.0), (60, 1.0), (120, 4.0), labels={"a": "1", "b": "2"}),
+        series("m", (0, 2.0), (60, "NaN"), labels={"b": "2", "a": "1"}),
+        series("m", (0, 16.0), labels={"a": '1","b":"2'}),
+        series("m{}", (0, 32.0)),
+        series("only infinite", (0, "Infinity")),
+        "not json",
+    ]
+
+    def hourly(own):
+        assert not set(metrics.SERIES_KEY) & set(own.columns)
+        return alignment.align_series(own, HOUR)
+
+    summary = metrics.summarize_samples(raw(spark, "metric_series", *records), hourly)
+    assert sorted(tuples(summary, "sum_value", "name")) == [(6.0, "m"), (16.0, "m"), (32.0, "m{}")]
+    assert tuples(summary) == tuples(alignment.align_series(samples(spark, *records), HOUR))
+    assert tuples(metrics.summarize_samples(raw(spark, "metric_series"), hourly)) == []
+
+
 def test_a_repeated_label_name_fails_nothing(spark):
     record = json.dumps(series("m", (0, 1), labels={"a": "first", "b": "second"})).replace('"b"', '"a"')
     assert tuples(samples(spark, record), "metric_labels") == [('{"a":"first"}',)]
