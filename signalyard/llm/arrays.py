@@ -167,6 +167,11 @@ class Texts:
         offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def column(self, large_type: pa.DataType) -> pa.Array:
+        """The inverse of :meth:`of`, as large strings or large binaries."""
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(large_type, len(self.offsets) - 1, buffers)
+
     def lower(self) -> "Texts":
         """With A to Z in lower case."""
         return Texts(self.data + (self.data - np.uint8(ord("A")) < 26) * np.uint8(32), self.offsets)

@@ -110,9 +110,13 @@ def small_or_shuffled(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, measured.size)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes of a lookup table may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if measured_bytes <= limit else rows
+    return F.broadcast(rows) if measured_bytes <= broadcast_limit(rows.sparkSession) else rows
 
 
 def look_up(rows: DataFrame, facts: DataFrame, /, **keys: Column) -> DataFrame:
