@@ -12,8 +12,10 @@ from signalyard.llm import (
     lm_scoring,
     mixing,
     near_duplicates,
+    neighbours,
     quality,
     repeated_spans,
+    token_alignment,
     token_store,
     urls,
 )
@@ -24,6 +26,10 @@ from signalyard.workspace import new_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+
+QUERY_SPACING = 50
+NEIGHBOURS = 5
 
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -137,3 +143,17 @@ def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     planned = planned_mix(read_table(spark, corpus, "documents"))
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def tokenizer_agreement(spark: SparkSession, corpus: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    files = (tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER_FILE, PIECE_MODEL_FILE))
+    aligned = token_alignment.align_tokens(read_table(spark, corpus, "documents"), *files)
+    joined = aligned.checksums().join(aligned.link_support().drop("doc_id"), "row_id")
+    return joined.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_neighbours(spark: SparkSession, corpus: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest by cosine for every fiftieth id."""
+    embeddings = read_table(spark, corpus, "embeddings")
+    return neighbours.build_index(embeddings).search(embeddings.where(f"vec_id % {QUERY_SPACING} = 0"), NEIGHBOURS)
