@@ -5,7 +5,7 @@ arithmetic. No result depends on the session's time zone.
 """
 
 from signalyard.functions.text import extract, matches
-from signalyard.instants import INSTANT_PATTERN, SECOND
+from signalyard.instants import DAY, INSTANT_PATTERN, SECOND
 
 
 def parse_nanos(text: str, prefix: str = "") -> str:
@@ -34,6 +34,11 @@ def floor_div(value: str, divisor: int | str) -> str:
     return f"({value} div {divisor} - IF({value} % {divisor} < 0, 1, 0))"
 
 
+def day_text(nanos: str) -> str:
+    """The date of an instant in UTC, as ``YYYY-MM-DD``."""
+    return f"CAST(date_from_unix_date(CAST({floor_div(nanos, DAY)} AS INT)) AS STRING)"
+
+
 def to_timestamp(nanos: str) -> str:
     """A Spark timestamp, without the digits below a microsecond."""
     return f"timestamp_micros({floor_div(nanos, 1000)})"

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 
 from signalyard import schemas
 from signalyard.functions.sql import extend, identifier, select
-from signalyard.functions.time import floor_div, from_timestamp
-from signalyard.instants import DAY, format_instant
+from signalyard.functions.time import day_text, from_timestamp
+from signalyard.instants import format_instant
 from signalyard.operators import alerts, logs, metrics
 from signalyard.operators.filters import between
 from signalyard.operators.ordered import last_per_key, with_previous, with_row_number
 from signalyard.operators.records import fail_on_bad_rows
+from signalyard.operators.sieve import Sieve
 from signalyard.storage import StoredTable
-from signalyard.workspace import checkpoint_and_measure
+from signalyard.workspace import checkpoint_and_measure, write_and_measure
 
 QUARANTINE = "quarantine"
 
 # Copies and corrections share their time, so they always meet in the same daily partition.
-BY_DAY = f"coalesce(CAST(date_from_unix_date(CAST({floor_div('time_unix_nano', DAY)} AS INT)) AS STRING), 'undated')"
+BY_DAY = f"coalesce({day_text('time_unix_nano')}, 'undated')"
 
 POLICY_SETTINGS = ("display_name", "enabled", "severity", "combiner", "condition_count", "notification_channels")
 
@@ -67,18 +68,19 @@ def ingest_logs(table: StoredTable, raw: DataFrame, load: str, column: str = "en
 def append_new_logs(table: StoredTable, checked: DataFrame, load: str, lateness: int | None = None) -> None:
     """Append the rows of :func:`checked_logs`, with their ``insert_id``, except copies of an entry that is stored.
 
-    Copies share their time, so only the key columns of the days that the load touches are read. An entry that lands
-    more than ``lateness`` nanoseconds after its time brings no further day into that comparison, and may be stored
-    again. No row is ever dropped for being late.
+    Copies share their time. So only key columns are read, only around the load's own times, and only the stored rows
+    that pass the load's :class:`Sieve` are joined. An entry that lands more than ``lateness`` nanoseconds after its
+    time is not looked for, and may be stored again. No row is ever dropped for being late.
     """
     if table.has_load(load):
         return
     delay = f"try_subtract({from_timestamp('landed_at')}, time_unix_nano)"
-    is_late = "false" if lateness is None else f"{delay} > {lateness}"
-    rows, touched = checkpoint_and_measure(checked, days=f"collect_set(IF({is_late}, NULL, {BY_DAY}))")
-    keyed = logs.dedupe_logs(rows.where(logs.HAS_COPY_KEY))
-    if table.partitions():
-        keyed = keyed.join(table.read(only=list(touched.days)), list(logs.COPY_KEY), "left_anti")
+    is_sought = logs.HAS_COPY_KEY + ("" if lateness is None else f" AND ({delay} > {lateness}) IS NOT TRUE")
+    rows, sought = write_and_measure(checked, size="count(*)", days=f"collect_set(IF({is_sought}, {BY_DAY}, NULL))")
+    keyed, days = logs.dedupe_logs(rows.where(logs.HAS_COPY_KEY)), set(sought.days)
+    if not days.isdisjoint(table.partitions()):
+        sieve = Sieve.of(rows.where(is_sought), logs.COPY_KEY, sought.size, len(days))
+        keyed = keyed.join(sieve(table.read(only=days).select(*logs.COPY_KEY)), list(logs.COPY_KEY), "left_anti")
     table.append(rows.where(f"NOT {logs.HAS_COPY_KEY}").unionByName(keyed), load, or_quarantine(BY_DAY))
 
 
@@ -104,12 +106,13 @@ def points_or_refusal(records: DataFrame) -> DataFrame:
 def merge_logs(table: StoredTable, raw: DataFrame, load: str) -> None:
     """Merge deliveries into a log archive that holds each entry once, whichever load its copies come in."""
     entries = logs.normalize_logs(raw.select("entry_id", "parent", "entry"), "insert_id")
-    table.merge(entries, load, BY_DAY, logs.dedupe_logs)
+    table.merge(logs.dedupe_logs(entries), load, BY_DAY, [*logs.COPY_KEY, logs.LONE_ID], logs.COPY_ORDER)
 
 
 def merge_points(table: StoredTable, raw: DataFrame, load: str) -> None:
     """Merge polls into a table of one point per series and time, in which later polls correct earlier ones."""
-    table.merge(metrics.valid_points(metrics.keyed_series(raw)), load, BY_DAY, metrics.dedupe_points)
+    points = metrics.dedupe_points(metrics.valid_points(metrics.keyed_series(raw)))
+    table.merge(points, load, BY_DAY, ["time_unix_nano", *metrics.SERIES_KEY], metrics.POLL_ORDER, greatest=True)
 
 
 def merge_incidents(table: StoredTable, raw: DataFrame, load: str) -> None:

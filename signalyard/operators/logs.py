@@ -216,6 +216,7 @@ COPY_KEY = ("time_unix_nano", "insert_id", "parent")
 COPY_ORDER = ("observed_time_unix_nano", "entry_id")
 COPY_FIELDS = ("time_unix_nano", "observed_time_unix_nano", "insert_id")
 HAS_COPY_KEY = "(time_unix_nano IS NOT NULL AND insert_id IS NOT NULL)"
+LONE_ID = f"IF({HAS_COPY_KEY}, NULL, entry_id)"
 
 
 def normalize_logs(raw: DataFrame, *extra_fields: str, column: str = "entry") -> DataFrame:
@@ -241,6 +242,29 @@ def entry_fields(raw: DataFrame, *fields: str, column: str = "entry", where: str
     return ENTRY_FORMAT.values(raw, column, dict.fromkeys(fields), where)
 
 
+def with_origin(logs: DataFrame) -> DataFrame:
+    """Add to a flat log table what its attributes still tell of the raw entries. Spark computes only what is used.
+
+    That is the ``log_name``, the ``http_response_status_code``, and the ``string_attributes`` as pairs, which include
+    the payload's members. A table that lacks them also gets its logs' ``parent``, and a hash for an ``entry_id``.
+    """
+
+    def attribute(column: str, name: str) -> str:
+        return f"get_json_object({column}, {quote(f"$['{name}']")})"
+
+    owners = (f"'{kind}/' || {attribute('resource_attributes', name)}" for kind, name in PARENT_ATTRIBUTES.items())
+    identity = {"parent": coalesce(*owners), "entry_id": f"xxhash64({', '.join(schemas.LOGS)})"}
+    members = "map_entries(try_variant_get(try_parse_json(log_attributes), '$', 'MAP<STRING, VARIANT>'))"
+    strings = f"filter({members}, _m -> schema_of_variant(_m.value) = 'STRING')"
+    return extend(
+        logs,
+        **{name: value for name, value in identity.items() if name not in logs.columns},
+        log_name=f"{identity['parent']} || '/logs/' || {attribute('resource_attributes', LOG_ID_ATTRIBUTE)}",
+        http_response_status_code=f"try_cast({attribute('log_attributes', 'http.response.status_code')} AS BIGINT)",
+        string_attributes=f"nvl(CAST({strings} AS ARRAY<STRUCT<key: STRING, value: STRING>>), array())",
+    )
+
+
 def possibly_with(raw: DataFrame, member: str, column: str = "entry") -> DataFrame:
     """The raw entries except those that certainly lack ``member``, found without parsing."""
     return raw.where(may_mention(identifier(column), member))
@@ -252,7 +276,7 @@ def dedupe_logs(logs: DataFrame) -> DataFrame:
     The service hides such copies from queries but not from exports. Entries without a time or an id cannot
     be told apart from their neighbours, so all of them stay.
     """
-    keyed = extend(logs, _alone=f"IF({HAS_COPY_KEY}, NULL, entry_id)")
+    keyed = extend(logs, _alone=LONE_ID)
     return first_per_key(keyed, [*COPY_KEY, "_alone"], COPY_ORDER).drop("_alone")
 
 

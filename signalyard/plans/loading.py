@@ -8,12 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard import schemas
+from signalyard.instants import HOUR
 from signalyard.operators import loads
 from signalyard.operators.alerts import IS_OPEN
 from signalyard.operators.metrics import SERIES_KEY
+from signalyard.plans.settings import MAIN_PROJECT, NOW
 from signalyard.sources.files import Archive
+from signalyard.sources.polling import DeliveredLogs, LogSync
 from signalyard.storage import StoredTable
-from signalyard.workspace import new_folder
+from signalyard.workspace import new_folder, write_table
 
 Merge = Callable[[StoredTable, DataFrame, str], None]
 
@@ -63,3 +66,15 @@ def upsert_incidents(spark: SparkSession, folder: str) -> DataFrame:
 def policy_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which settings each policy had when."""
     return _merged(spark, folder, "policy_records", "polled_at", loads.merge_policy_history).drop("record_id")
+
+
+def sync_log_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The log archive after two days of twelve-hourly polls, of which the main project misses the second."""
+    archive, polls = Archive(spark, folder), [NOW - hours * HOUR for hours in (36, 24, 12, 0)]
+    source = DeliveredLogs(archive.table("log_entries"), outages=[(f"projects/{MAIN_PROJECT}", polls[1])])
+    parents, path = write_table(archive.stored("log_entries").select("parent").distinct()), new_folder(spark, "logs")
+    for instant in polls:
+        LogSync(StoredTable(spark, path), start=NOW - 48 * HOUR).poll(source, parents, instant)
+    poll_no = f"int(array_position(array({', '.join(map(str, polls))}), polled_unix_nano)) AS poll_no"
+    stored = loads.loaded_rows(StoredTable(spark, path))
+    return stored.selectExpr("entry_id", "parent", "insert_id", poll_no, *schemas.LOGS)

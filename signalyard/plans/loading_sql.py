@@ -1,5 +1,6 @@
 """The jobs of :mod:`signalyard.plans.loading` in DuckDB SQL."""
 
+from signalyard.plans.settings import MAIN_PROJECT, NOW
 from signalyard.plans.terms_sql import (
     CURRENT_INCIDENTS,
     DISTINCT_ENTRIES,
@@ -9,10 +10,12 @@ from signalyard.plans.terms_sql import (
     METRIC_COLUMNS,
     POINTS,
     POLICIES,
+    SECOND,
     SERIES,
     statement,
 )
 
+_HOUR = 3600 * SECOND
 _SETTINGS = "display_name, enabled, severity, combiner, condition_count, notification_channels"
 
 INGEST_LOG_FILES = statement(ENTRIES, f"SELECT entry_id, {LOG_COLUMNS} FROM entries")
@@ -50,3 +53,19 @@ POLICY_HISTORY = statement(
         lead(valid_from) OVER in_order AS valid_to
     FROM changes WINDOW in_order AS (PARTITION BY policy_id ORDER BY valid_from)""",
 )
+
+SYNC_LOG_ARCHIVE = statement(
+    ENTRIES,
+    f"""polls AS (
+    SELECT parent, poll_no::INT AS poll_no, {NOW} - (4 - poll_no) * 12 * {_HOUR} AS instant,
+        lag(instant, 1, {NOW - 48 * _HOUR}) OVER (PARTITION BY parent ORDER BY poll_no) AS mark
+    FROM (SELECT DISTINCT parent FROM log_entries), range(1, 5) AS numbers(poll_no)
+    WHERE NOT (poll_no = 2 AND parent = 'projects/{MAIN_PROJECT}'))""",
+    f"""SELECT entry_id, parent, insert_id, poll_no, {LOG_COLUMNS}
+    FROM entries JOIN (SELECT entry_id, epoch_us(landed_at) AS landed FROM log_entries) USING (entry_id)
+    JOIN polls USING (parent)
+    WHERE landed <= instant // 1000 AND time_unix_nano BETWEEN mark - {_HOUR} AND instant
+        AND (insert_id IS NOT NULL OR time_unix_nano > mark)
+    QUALIFY insert_id IS NULL OR row_number() OVER (
+        PARTITION BY parent, time_unix_nano, insert_id ORDER BY poll_no, observed_time_unix_nano, entry_id) = 1""",
+)

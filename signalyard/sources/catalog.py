@@ -8,7 +8,9 @@ from signalyard import schemas
 from signalyard.functions.sql import check_sql_name, extend, quote
 from signalyard.instants import resolve_window
 from signalyard.operators import alerts, logs, topology
+from signalyard.operators.cutoff import first_rows
 from signalyard.operators.filters import between
+from signalyard.operators.loads import loaded_rows
 from signalyard.operators.ordered import cap_rows
 from signalyard.operators.records import fail_on_bad_rows
 from signalyard.operators.topology_messages import decode_snapshots
@@ -98,20 +100,23 @@ def _settings(options: dict) -> dict:
 def _stored_tables(archive: Archive, listing: LogListing) -> dict[str, DataFrame]:
     (project,) = listing.projects
     is_own = f"project = {quote(project)}"
-    delivered = archive.table("log_entries").where(f"parent = {quote(f'projects/{project}')}")
-    entries = between(logs.normalize_logs(delivered), listing.start, listing.end).where(listing.filter or "true")
-    by_time = "time_unix_nano DESC" if listing.order_by.lower().endswith("desc") else "time_unix_nano"
+    if archive.logs:
+        in_window = logs.with_origin(loaded_rows(archive.logs, listing.start, listing.end))
+    else:
+        in_window = between(logs.normalize_logs(archive.table("log_entries")), listing.start, listing.end)
+    entries = in_window.where(f"parent = {quote(f'projects/{project}')}").where(listing.filter or "true")
+    by_time = "~time_unix_nano" if listing.newest_first else "time_unix_nano"
     # An incident or a policy belongs to the project that polled it last, so all projects' records compete.
     incidents = alerts.current_incidents(archive.table("alert_records")).where(is_own)
     policies = alerts.current_policies(archive.table("policy_records")).where(is_own)
     graph = topology.current_graphs_on_demand(archive.stored("topology_snapshots").where(is_own))
     ordered = {
-        "logs.entries": (entries, [by_time, "entry_id"]),
+        "logs.entries": (entries, ["time_unix_nano IS NULL", by_time, "entry_id"]),
         "alerts.open": (alerts.open_incidents(incidents), ["record_id"]),
         "alerts.policies": (policies, ["record_id"]),
         "service_map.dependencies": (topology.service_dependencies(graph), ["position"]),
     }
-    return {table: cap_rows(rows, order, listing.max_rows) for table, (rows, order) in ordered.items()}
+    return {table: first_rows(rows, order, listing.max_rows) for table, (rows, order) in ordered.items()}
 
 
 def _live_tables(spark: SparkSession, connection: Connection, listing: LogListing) -> dict[str, DataFrame]:

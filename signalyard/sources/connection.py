@@ -16,7 +16,10 @@ SCOPE_PREFIX = "https://www.googleapis.com/auth/"
 
 @dataclass(frozen=True)
 class Request:
-    """One call. ``method`` is ``GET``, ``POST`` or ``GRPC``; ``key`` is a page's cursor or a write's request id."""
+    """One call. ``method`` is ``GET``, ``POST`` or ``GRPC``; ``key`` is a page's cursor or a write's request id.
+
+    For transports that record or replay, a page names its ``scan`` by id, kind and project. ``attempt`` counts from 0.
+    """
 
     method: str
     url: str
@@ -24,6 +27,8 @@ class Request:
     key: str | None = None
     timeout: float = 60
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    scan: tuple[int, str, str] | None = None
+    attempt: int = 0
 
 
 @dataclass(frozen=True)
@@ -206,7 +211,7 @@ class Client:
     def _send(self, request: Request, is_passing: Callable[[Answer], bool]) -> Answer:
         attempts, renewed = 0, False
         while True:
-            signed = replace(request, headers=self._headers(), timeout=self._patience.timeout)
+            signed = replace(request, headers=self._headers(), timeout=self._patience.timeout, attempt=attempts)
             answer = self.connection.transport.send(signed)
             attempts += 1
             self.answers += answer.failure != FATAL

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard import schemas
 from signalyard.functions.sql import quote, select
-from signalyard.storage import Folder
+from signalyard.storage import Folder, StoredTable
 
 # Input below this size per core is spread over the cores; anything larger has enough splits of its own.
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
@@ -17,10 +17,16 @@ _BYTES_PER_TASK = 48 * 1024
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder with one Parquet table ``<name>.parquet`` for each kind of raw telemetry in ``schemas.ARCHIVE``."""
+    """A folder with one Parquet table ``<name>.parquet`` for each kind of raw telemetry in ``schemas.ARCHIVE``.
+
+    ``logs`` and ``points`` are tables into which the raw entries and series have been ingested. Where they are given,
+    SQL reads them instead: it then parses nothing, and skips the days, files and pages outside its time bounds.
+    """
 
     spark: SparkSession
     folder: str
+    logs: StoredTable | None = None
+    points: StoredTable | None = None
 
     def stored(self, name: str) -> DataFrame:
         """A table as its files split it."""

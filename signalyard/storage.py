@@ -10,7 +10,7 @@ import hashlib
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyarrow import fs
@@ -18,14 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalyard.functions.sql import aggregate, extend, quote, select
-from signalyard.operators.union import union_all
-from signalyard.workspace import check_shared, checkpoint_and_measure, write_table
+from signalyard.functions.sql import aggregate, extend, identifier, select, struct
+from signalyard.operators.sieve import TIME, Sieve
+from signalyard.workspace import check_shared, write_and_measure
 
 # So many folders of one tier are rewritten as one of the next. A row is thus rewritten, and a commit grows, only with
 # the logarithm of the number of loads.
 FOLDERS_PER_TIER = 8
 
+# Each row group gets the smallest Bloom filter that is still selective when a thousand values are looked up in it.
+_BLOOM_FILTERS = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(4 * 1024 * 1024),
+    "parquet.bloom.filter.enabled#{column}": "true",
+    "parquet.bloom.filter.candidates.number#{column}": "10",
+    "parquet.bloom.filter.fpp#{column}": "0.00001",
+}
+
+# The folders of each partition with their tiers, oldest first.
+_Folders = Mapping[str, Sequence[tuple[str, int]]]
+
 
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path by which Python reaches a URI from :meth:`Folder.create`."""
@@ -88,13 +100,17 @@ class Folder:
 
 @dataclass
 class _Commit:
-    """The table after its load ``number``. Each partition lists its folders with their tiers, oldest first."""
+    """The table after its load ``number``: the folders of its ``partitions``, without the ``retired`` files."""
 
     number: int = 0
     load: str | None = None
     partitions: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
     schema: dict | None = None
     key: Sequence[str] = ()
+    retired: Sequence[str] = ()
+
+    def folders(self, names: Collection[str]) -> _Folders:
+        return {name: self.partitions[name] for name in sorted(self.partitions.keys() & set(names))}
 
 
 def _commit_file(number: int) -> str:
@@ -109,7 +125,11 @@ class StoredTable:
     """A partitioned Parquet table with one writer at a time.
 
     A ``partition`` is a SQL expression with a modest number of values, such as days, made of letters, digits and
-    dashes. A table is kept either by :meth:`append` and :meth:`merge`, or by :meth:`upsert`.
+    dashes. A table is kept either by :meth:`append` and :meth:`merge`, or by :meth:`upsert`. Rows with the same key
+    must fall into the same partition.
+
+    Files are sorted by the first column of an upsert's key, or else by ``time_unix_nano``, and have Bloom filters on
+    that column. A load thus finds the stored rows with its keys without reading most of the others.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -123,15 +143,25 @@ class StoredTable:
     def has_load(self, load: str) -> bool:
         return self._is_taken(self._latest(), load)
 
+    def last_load(self, prefix: str) -> str | None:
+        """The name of the latest load that starts with ``prefix``."""
+        names = (self._commit(number).load for number in range(self._latest().number, 0, -1))
+        return next((name for name in names if name.startswith(prefix)), None)
+
     def partitions(self) -> list[str]:
         return sorted(self._latest().partitions)
 
     def read(self, only: Collection[str] | None = None, without: Collection[str] = ()) -> DataFrame:
         """The current rows, of all partitions or a choice of them."""
+        return self.read_partitioned(only, without).drop("part")
+
+    def read_partitioned(self, only: Collection[str] | None = None, without: Collection[str] = ()) -> DataFrame:
+        """Like :meth:`read` with each row's partition in ``part``. Spark prunes folders by conditions on it."""
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"{self.folder.uri} holds no table")
-        return self._read(commit, set(commit.partitions if only is None else only) - set(without))
+        names = set(commit.partitions if only is None else only) - set(without)
+        return self._rows(commit, commit.folders(names)).drop("_load")
 
     def append(self, rows: DataFrame, load: str, partition: str = "'all'") -> None:
         """Add ``rows``, unless a load of this name was taken before."""
@@ -139,36 +169,69 @@ class StoredTable:
         if not self._is_taken(commit, load):
             self._publish(commit, _partitioned(rows, partition), load)
 
-    def merge(self, rows: DataFrame, load: str, partition: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``rows`` fall into by ``combine`` of their old rows and the new ones.
+    def merge(
+        self,
+        rows: DataFrame,
+        load: str,
+        partition: str,
+        key: Sequence[str],
+        rank: Sequence[str],
+        greatest: bool = False,
+    ) -> None:
+        """Add ``rows``, which have one row per ``key``. Where a key is stored already, the least ``rank`` stays.
 
-        Other partitions are neither read nor written, so a load costs in proportion to what it touches.
+        Key and rank are expressions; with ``greatest`` the greatest rank stays, and a tie keeps the stored row. Only
+        their columns are read to pick the winners. What is written is the load's winners, and the remaining rows of
+        the files that lose one. Files cover short ranges of the key's first column, so that these are few.
         """
         commit = self._latest()
         if self._is_taken(commit, load):
             return
-        touched = []
-        if commit.partitions:
-            rows, measured = checkpoint_and_measure(_partitioned(rows, partition), touched="collect_set(part)")
-            touched = list(measured.touched)
-            rows = rows.drop("part").unionByName(self._read(commit, touched), allowMissingColumns=True)
-        self._publish(commit, _partitioned(combine(rows), partition), load, replaced=touched)
-
-    def upsert(self, rows: DataFrame, load: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        rows, folders, sieve = self._staged(commit, rows, partition, key)
+        same_key, retired = F.expr(f"_key = {_packed(key)}"), []
+        if sieve:
+            stored = sieve(self._scan(commit, _paths(folders), with_file=True))
+            pairs = select(stored, "_file", _key=_packed(key), _rank=_packed(rank)).join(rows, same_key)
+            duels = select(pairs, "_file", "_key", _is_ousted=f"{_packed(rank)} {'>' if greatest else '<'} _rank")
+            duels, measured = write_and_measure(duels, files="collect_set(IF(_is_ousted, _file, NULL))")
+            rows = rows.join(duels.where("NOT _is_ousted"), same_key, "left_anti")
+            if retired := sorted(measured.files):
+                kept = self._scan(commit, retired).join(duels.where("_is_ousted"), same_key, "left_anti")
+                rows = rows.unionByName(kept, allowMissingColumns=True)
+        self._publish(commit, _in_ranges(rows, key[0]), load, retired=retired)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        load: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        partition: str = "'all'",
+    ) -> None:
         """Replace the rows of each ``key`` in ``rows`` by ``combine`` of its old rows and the new ones.
 
         ``combine`` must leave every key a row. Only its result is written; when the table is read, a key's rows of the
-        latest load hide the earlier ones. However the keys are spread, no other row is rewritten.
+        latest load hide the earlier ones. However the keys are spread, no other row is shuffled or rewritten.
         """
         commit = self._latest()
         if self._is_taken(commit, load):
             return
         if commit.partitions:
-            rows = write_table(rows)
-            own = select(rows, _key=_packed(key)).distinct()
-            old = self._read(commit, commit.partitions).join(own, F.expr(f"{_packed(key)} = _key"), "left_semi")
-            rows = rows.unionByName(old, allowMissingColumns=True)
-        self._publish(commit, extend(combine(rows), _load=f"{commit.number + 1}L", part="'all'"), load, key=key)
+            rows, folders, sieve = self._staged(commit, rows, partition, key)
+            if sieve:
+                own = select(rows, _key=_packed(key)).distinct()
+                old = self._rows(commit, folders, sieve).join(own, F.expr(f"{_packed(key)} = _key"), "left_semi")
+                rows = rows.unionByName(old.drop("_load"), allowMissingColumns=True)
+        combined = extend(combine(rows.drop("part")), _load=f"{commit.number + 1}L")
+        self._publish(commit, _partitioned(combined, partition), load, key=key)
+
+    def _staged(
+        self, commit: _Commit, rows: DataFrame, partition: str, key: Sequence[str]
+    ) -> tuple[DataFrame, _Folders, Sieve | None]:
+        """A load as a working table, the stored folders that it touches, and a sieve for them if there are any."""
+        rows, measured = write_and_measure(_partitioned(rows, partition), size="count(*)", parts="collect_set(part)")
+        folders = commit.folders(list(measured.parts))
+        return rows, folders, Sieve.of(rows, key, measured.size, len(measured.parts)) if folders else None
 
     def _is_taken(self, commit: _Commit, load: str) -> bool:
         return load == commit.load or self.folder.has(_load_file(load))
@@ -183,42 +246,56 @@ class StoredTable:
             beyond *= 2
         return self._commit(bisect_left(range(1, beyond), True, key=lambda at: not self.folder.has(_commit_file(at))))
 
-    def _read(self, commit: _Commit, partitions: Collection[str]) -> DataFrame:
-        return self._rows(commit, [listed for name in sorted(partitions) for listed in commit.partitions.get(name, [])])
-
-    def _rows(self, commit: _Commit, folders: Sequence[tuple[str, int]], keep_load: bool = False) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        paths = [f"{self.folder.uri}/{folder}" for folder, _ in folders]
-        rows = reader.parquet(*paths)
-        if commit.key and len(paths) > 1:
-            # The oldest folder, which is the large one, hides nothing.
-            later = extend(reader.parquet(*paths[1:]), _key=_packed(commit.key))
+    def _scan(self, commit: _Commit, paths: Sequence[str], with_file: bool = False) -> DataFrame:
+        """All rows of some folders or files, optionally with the path of their ``_file`` within the table."""
+        retired, listed = set(commit.retired), []
+        thinned = {_folder_of(file) for file in retired}
+        for path in paths:
+            listed += [f"{path}/{name}" for name in self.folder.names(path)] if path in thinned else [path]
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema).add("write", "string").add("part", "string"))
+        uris = (f"{self.folder.uri}/{path}" for path in listed if path not in retired)
+        rows = reader.option("basePath", f"{self.folder.uri}/data").parquet(*uris)
+        file = {"_file": "concat('data/write=', write, '/part=', part, '/', _metadata.file_name)"} if with_file else {}
+        return extend(rows, **file).drop("write")
+
+    def _rows(
+        self, commit: _Commit, folders: _Folders, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows that no later load hides. ``narrow`` may drop whole keys before that is worked out."""
+        rows = narrow(self._scan(commit, _paths(folders)))
+        # A partition's oldest folder, which is the large one, hides nothing.
+        if commit.key and (newer := _paths({name: own[1:] for name, own in folders.items()})):
+            later = extend(narrow(self._scan(commit, newer)), _key=_packed(commit.key))
             is_hidden = F.expr(f"{_packed(commit.key)} = _key AND _load < _latest")
             rows = rows.join(aggregate(later, ["_key"], _latest="max(_load)"), is_hidden, "left_anti")
-        return rows if keep_load else rows.drop("_load")
+        return rows
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, sorted_by: str | None) -> dict[str, str]:
         """Store rows that have a ``part``; returns each partition's new folder."""
-        data = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy("part").parquet(f"{self.folder.uri}/{data}")
+        data, writer = f"data/write={uuid.uuid4().hex}", rows.write
+        if sorted_by:
+            options = {name.format(column=sorted_by): value for name, value in _BLOOM_FILTERS.items()}
+            writer = rows.sortWithinPartitions("part", sorted_by).write.options(**options)
+        writer.partitionBy("part").parquet(f"{self.folder.uri}/{data}")
         return {written.removeprefix("part="): f"{data}/{written}" for written in self.folder.names(data)}
 
     def _publish(
-        self, before: _Commit, rows: DataFrame, load: str, replaced: Collection[str] = (), key: Sequence[str] = ()
+        self, before: _Commit, rows: DataFrame, load: str, retired: Sequence[str] = (), key: Sequence[str] = ()
     ) -> None:
         if before.number and list(key) != before.key:
             raise ValueError(f"{self.folder.uri} is kept by the key {before.key}, not {list(key)}")
-        partitions = {name: folders for name, folders in before.partitions.items() if name not in replaced}
-        commit = _Commit(before.number + 1, load, partitions, rows.drop("part").schema.jsonValue(), key)
-        for name, folder in self._write(rows).items():
-            partitions.setdefault(name, []).append((folder, 0))
-        self._compact(commit)
+        schema, retired = rows.drop("part").schema, [*before.retired, *retired]
+        commit = _Commit(before.number + 1, load, before.partitions, schema.jsonValue(), key, retired)
+        sorted_by = next((name for name in (*key, TIME) if name in schema.names), None)
+        for name, folder in self._write(rows, sorted_by).items():
+            commit.partitions.setdefault(name, []).append((folder, 0))
+        self._compact(commit, sorted_by)
         # A commit names only its own load, so the one before is put on record first.
         if before.number and not self.folder.has(_load_file(before.load)):
             self.folder.publish_text(_load_file(before.load), before.load)
         self.folder.publish_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
-    def _compact(self, commit: _Commit) -> None:
+    def _compact(self, commit: _Commit, sorted_by: str | None) -> None:
         tier = 0
         while full := {
             name: folders[-FOLDERS_PER_TIER:]
@@ -226,15 +303,32 @@ class StoredTable:
             if sum(own == tier for _, own in folders) == FOLDERS_PER_TIER
         }:
             tier += 1
-            parts = (extend(self._rows(commit, full[name], keep_load=True), part=quote(name)) for name in full)
-            for name, folder in self._write(union_all(parts)).items():
-                commit.partitions[name][-FOLDERS_PER_TIER:] = [(folder, tier)]
+            rows = self._rows(commit, full)
+            written = self._write(_in_ranges(rows, sorted_by) if sorted_by else rows, sorted_by)
+            for name in full:
+                commit.partitions[name][-FOLDERS_PER_TIER:] = [(written[name], tier)] if name in written else []
+        remaining = set(_paths(commit.partitions))
+        commit.retired = [file for file in commit.retired if _folder_of(file) in remaining]
+
+
+def _paths(folders: _Folders) -> list[str]:
+    return [path for own in folders.values() for path, _ in own]
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]
 
 
 def _partitioned(rows: DataFrame, partition: str) -> DataFrame:
     return extend(rows, part=f"CAST({partition} AS STRING)")
 
 
+def _in_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """Give each task, and so each file, a range of ``column``. The hash splits a value that many rows share."""
+    hashable = [name for name, type_ in rows.dtypes if "map<" not in type_]
+    return rows.repartitionByRange("part", F.expr(column), F.xxhash64(*map(identifier, hashable)))
+
+
 def _packed(key: Sequence[str]) -> str:
     """Within a struct, null equals null."""
-    return f"struct({', '.join(key)})"
+    return struct({f"_{number}": value for number, value in enumerate(key)})

@@ -13,6 +13,7 @@ from signalyard.streaming.arrivals import for_each_batch, output_table
 
 _SERVICE = ["parent", "service_name"]
 _SERVICE_DAY = [*_SERVICE, "day"]
+_SERVICE_WINDOW = [*_SERVICE, "window_start"]
 
 
 def stream_logs(raw: DataFrame, folder: str, lateness: int | None = None) -> DataStreamWriter:
@@ -36,17 +37,17 @@ def stream_error_counts(raw: DataFrame, folder: str, width: int = 5 * MINUTE) ->
     """Keep a table of entries and errors per service and window.
 
     Counts add up, so each batch's are merged into the stored ones. That needs no state and no watermark: an entry
-    updates its own window however late it is, and only the days that a batch touches are rewritten.
+    updates its own window however late it is, and only the windows that a batch touches are written.
     """
     window = window_start("time_unix_nano", width)
     ones = select(_timed_entries(raw), *_SERVICE, window_start=window, entries="1L", errors=f"IF({IS_ERROR}, 1L, 0L)")
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return aggregate(counts, [*_SERVICE, "window_start"], entries="sum(entries)", errors="sum(errors)")
+        return aggregate(counts, _SERVICE_WINDOW, entries="sum(entries)", errors="sum(errors)")
 
     def merge(batch: DataFrame, load: str) -> None:
         by_day = "unix_seconds(window_start) div 86400"
-        output_table(batch.sparkSession, folder).merge(add_up(batch), load, by_day, add_up)
+        output_table(batch.sparkSession, folder).upsert(add_up(batch), load, _SERVICE_WINDOW, add_up, by_day)
 
     return for_each_batch(ones, folder, merge)
 
@@ -68,7 +69,7 @@ def stream_error_runs(raw: DataFrame, folder: str, max_gap: int = 5 * MINUTE) ->
 
     def merge(batch: DataFrame, load: str) -> None:
         table = output_table(batch.sparkSession, folder)
-        table.upsert(batch, load, _SERVICE_DAY, lambda runs: join_runs(runs, _SERVICE_DAY, max_gap))
+        table.upsert(batch, load, _SERVICE_DAY, lambda runs: join_runs(runs, _SERVICE_DAY, max_gap), partition="day")
 
     return for_each_batch(singles, folder, merge)
 

@@ -36,10 +36,10 @@ def test_a_load_is_taken_once_and_one_that_fails_leaves_no_trace(spark, table):
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
-    table.merge(spark.range(20), "first", "id div 10", lambda rows: rows.distinct())
+    table.merge(spark.range(20).selectExpr("id", "2 AS rank"), "first", "id div 10", ["id"], ["rank"])
     before = table.read()
-    table.merge(spark.range(15, 25), "second", "id div 10", lambda rows: rows.distinct())
-    assert column(table.read(), "id") == list(range(25))
+    table.merge(spark.range(15, 25).selectExpr("id", "1 AS rank"), "second", "id div 10", ["id"], ["rank"])
+    assert tuples(table.read()) == [(key, 2 if key < 15 else 1) for key in range(25)]
     assert set(before.inputFiles()) & set(table.read().inputFiles()) == set(table.read(only=["0"]).inputFiles())
     assert before.count() == 20
 

@@ -1,12 +1,16 @@
 """Transports that answer from a script, in the same process and without a network."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from pathlib import Path
 from time import time_ns
 
+from pyspark import TaskContext
+
+from signalyard.instants import parse_instant
 from signalyard.sources.connection import Answer, Request
 
 
@@ -20,9 +24,32 @@ class Scripted:
     def send(self, request: Request) -> Answer:
         self.folder.mkdir(parents=True, exist_ok=True)
         noted = asdict(request) | {"body": json.loads(request.body) if request.method == "POST" else None}
+        noted["task"] = (context := TaskContext.get()) and context.taskAttemptId()
         (self.folder / f"{time_ns()}-{uuid.uuid4().hex}").write_text(json.dumps(noted))
         answer = self.script(request)
         return Answer(200, json.dumps(answer).encode()) if isinstance(answer, dict) else answer
 
     def requests(self) -> list[dict]:
         return [json.loads(file.read_text()) for file in sorted(self.folder.glob("*"))]
+
+
+def listing_of(entries: dict[str, list[dict]]) -> Callable[[Request], Answer | dict]:
+    """A script that lists the entries of each parent by a request's time bounds, severities, order and page size."""
+
+    def answer(request: Request) -> Answer | dict:
+        asked = json.loads(request.body)
+        terms = asked.get("filter", "")
+        if not set(asked["resourceNames"]) <= entries.keys():
+            return Answer(403, b"no such parent")
+        start = max(map(parse_instant, re.findall('timestamp >= "(.*?)"', terms)), default=-(2**63))
+        end = min(map(parse_instant, re.findall('timestamp <= "(.*?)"', terms)), default=2**63)
+        severities = re.findall('severity = "(.*?)"', terms)
+        own = (entry for parent in asked["resourceNames"] for entry in entries[parent])
+        timed = [(parse_instant(entry["timestamp"]), entry) for entry in own]
+        timed.sort(key=lambda pair: pair[0], reverse=asked["orderBy"].endswith("desc"))
+        found = [entry for time, entry in timed if start <= time <= end]
+        found = [entry for entry in found if not severities or entry.get("severity") in severities]
+        stop = (first := int(asked.get("pageToken", 0))) + asked["pageSize"]
+        return {"entries": found[first:stop]} | ({"nextPageToken": str(stop)} if stop < len(found) else {})
+
+    return answer
