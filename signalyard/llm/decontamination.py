@@ -5,25 +5,29 @@ By the q-gram lemma, a passage of ``n`` characters that occurs with at most ``e`
 overlapping diagonal bands, and only bands that reach the bound are aligned. The filter loses no match. After
 Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006.
 
-The benchmark goes to the documents in blocks of bounded size; the documents are scanned where they lie.
+The benchmark is indexed in blocks of bounded size. The documents are read once, where they lie, and meet all blocks.
 """
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.sql import aggregate
 from signalyard.llm.arrays import (
+    SLICE_BYTES,
     changes,
     expand,
     hash_buckets,
+    mix,
     offsets_of,
     owners,
     run_offsets,
@@ -32,12 +36,19 @@ from signalyard.llm.arrays import (
     window_hashes,
 )
 from signalyard.llm.frames import Columns, document_key, keyed_texts, look_up, map_batches, small_or_shuffled
-from signalyard.workspace import write_table
+from signalyard.storage import Folder, arrow_location
+from signalyard.workspace import new_folder, write_table
 
 _BLANK = ord(" ")
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 1 << 14
 
+# A task loads the stored blocks, one after the other, for so much text.
+_TEXT_BYTES_PER_PASS = 8 * 1024 * 1024
+
+# The scripts before this code point, where Thai begins, put blanks between their words.
+_UNSPACED_SCRIPTS = 0x0E00
+
 _LEAKS = """doc_id BIGINT, text_hash BIGINT, item_id BIGINT, start BIGINT, end BIGINT,
     item_share DOUBLE, edits BIGINT"""
 
@@ -48,28 +59,37 @@ class Matching:
 
     Items are cut into passages of ``passage_chars``, one every ``stride`` characters and one at the very end, so any
     copied stretch of ``passage_chars + stride`` characters holds a whole passage. A passage matches with up to
-    ``error_rate`` edits per character. A shorter item is one passage; below ``min_item_chars`` it would occur in
-    innocent texts, and is ignored.
+    ``error_rate`` edits per character. A shorter item is one passage, and is sought with shorter q-grams where the
+    lemma needs them. One of fewer than ``q`` characters does not count within a longer word. Only items without a
+    letter or digit are ignored, unless ``min_item_chars`` is raised.
     """
 
     passage_chars: int = 64
     stride: int = 16
     error_rate: float = 0.08
     q: int = 8
-    min_item_chars: int = 32
+    min_item_chars: int = 1
 
     def __post_init__(self) -> None:
-        lengths = np.arange(self.min_item_chars, self.passage_chars + 1)
-        if min(self.stride, self.q, len(lengths)) < 1 or self.error_rate < 0:
-            raise ValueError("stride and q must be positive, and min_item_chars at most passage_chars")
-        if self.least_shared(lengths).min() < 1:
-            raise ValueError("a match might share no q-gram; lower q or error_rate, or raise min_item_chars")
+        if min(self.stride, self.q, self.min_item_chars) < 1 or self.error_rate < 0:
+            raise ValueError("stride, q and min_item_chars must be positive, and error_rate must not be negative")
+        if self.gram(self.passage_chars) < self.q:
+            raise ValueError("a match might share no q-gram; lower q or error_rate")
 
     def edit_budget(self, chars: np.ndarray | int) -> np.ndarray:
         return np.floor(self.error_rate * chars + 1e-9).astype(np.int64)
 
+    def gram(self, chars: np.ndarray | int) -> np.ndarray:
+        """The longest grams, up to ``q``, of which every match of such a passage shares one."""
+        return np.minimum(chars // (self.edit_budget(chars) + 1), self.q)
+
     def least_shared(self, chars: np.ndarray) -> np.ndarray:
-        return chars + 1 - self.q * (self.edit_budget(chars) + 1)
+        return chars + 1 - self.gram(chars) * (self.edit_budget(chars) + 1)
+
+    @property
+    def reach(self) -> int:
+        """No match is longer."""
+        return self.passage_chars + self.diagonals
 
     @property
     def diagonals(self) -> int:
@@ -86,25 +106,28 @@ def find_leaks(
     """One row for each document row and each benchmark item, of ``item_id`` and ``text``, with a passage in it.
 
     ``start`` and ``end`` enclose the matches in the original text, in code points and to within their edits.
-    ``item_share`` is the share of the item's passages found and ``edits`` the distance of the closest. The documents
-    are read once for each ``block_chars`` characters of the benchmark. Null and repeated items are ignored.
+    ``item_share`` is the share of the item's passages found and ``edits`` the distance of the closest. A task holds the
+    index of about ``block_chars`` characters of the benchmark at a time. Null and repeated items are ignored.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
-    blocks = max(math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars), 1)
-
-    def search(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        item_ids, index = own["item_id"].combine_chunks(), PassageIndex(own["text"].to_pylist(), matching)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in sliced(batches):
-                row, item, *measures = index.search(batch["text"].to_pylist())
-                if len(row):
-                    yield batch["doc_id"].take(row), batch["text_hash"].take(row), item_ids.take(item), *measures
-
-        return write_table(map_batches(keyed_texts(docs), scan, _LEAKS))
-
-    return reduce(DataFrame.unionByName, map(search, range(blocks)))
+    n_blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
+    matcher = Matcher(matching)
+    if n_blocks > 1:
+        blocks, pass_bytes = _stored_blocks(items.repartition(n_blocks), matcher), _TEXT_BYTES_PER_PASS
+    else:
+        only = _block(items.toArrow(), matcher)
+        blocks, pass_bytes = lambda: [only], SLICE_BYTES
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches, pass_bytes):
+            slices = [(rows, matcher.fold(rows["text"].to_pylist())) for rows in sliced([batch])]
+            for item_ids, indexes in blocks():
+                for (rows, texts), index in product(slices, indexes):
+                    row, item, *measures = index.search(texts)
+                    if len(row):
+                        yield rows["doc_id"].take(row), rows["text_hash"].take(row), item_ids.take(item), *measures
+
+    return write_table(map_batches(keyed_texts(docs), scan, _LEAKS))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
@@ -126,17 +149,105 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return filled.withColumn("contaminated", F.col("n_leaked_items") > 0)
 
 
-class PassageIndex:
-    """The q-grams and passages of one block of benchmark items."""
+@dataclass(frozen=True)
+class Folded:
+    """The folded characters of some texts, where each came from, and where each text starts and ends.
+
+    More zeros stand between two texts than any alignment can afford to skip.
+    """
+
+    chars: np.ndarray
+    origins: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def spaced(self) -> np.ndarray:
+        """The characters with blanks between the texts, so that every word has one on either side."""
+        return np.maximum(self.chars, _BLANK)
+
+    def unrepeated(self, reach: int) -> np.ndarray:
+        """Marks the first and the last occurrence, within each text, of every stretch of ``reach`` characters."""
+        places = np.arange(len(self.chars))
+        stretches = window_hashes(np.pad(self.chars, (0, reach - 1)), reach)
+        stretches ^= mix(np.searchsorted(self.ends, places, "right"))
+        order = np.argsort(stretches, kind="stable")
+        runs, opened = run_offsets(stretches[order]), np.full(len(places), -reach)
+        outermost = order[np.concatenate([runs[:-1], runs[1:] - 1])]
+        opened[outermost] = outermost
+        return places - np.maximum.accumulate(opened) < reach
+
+
+class Matcher:
+    """Prepares texts and items for each other."""
 
-    def __init__(self, items: Sequence[str], matching: Matching):
+    def __init__(self, matching: Matching):
         self.matching = matching
         self.folding = _case_folding()
-        self.chars, _, starts, ends = self._normalise(items)
-        starts += self.chars[starts] == _BLANK
-        ends -= self.chars[ends - 1] == _BLANK
-        lengths = np.where(ends - starts >= matching.min_item_chars, ends - starts, 0)
 
+    def fold(self, texts: Sequence[str]) -> Folded:
+        gap = self.matching.diagonals + 1
+        joined = ("\0" * gap).join(["", *texts, ""])
+        chars = self.folding.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"), mode="clip")
+        gaps = offsets_of(np.array([gap + len(text) for text in texts], np.int64))
+        chars[gaps[:, None] + np.arange(gap)] = 0
+        origins = np.flatnonzero((chars != _BLANK) | (np.roll(chars, 1) != _BLANK))
+        bounds = np.searchsorted(origins, gaps)
+        return Folded(chars[origins], origins, bounds[:-1] + gap, bounds[1:])
+
+    def index(self, items: Sequence[str]) -> list["PassageIndex"]:
+        """An index for the items of each length of gram, and others for those that count only as whole words."""
+        matching, folded = self.matching, self.fold(items)
+        starts = folded.starts + (folded.chars[folded.starts] == _BLANK)
+        ends = folded.ends - (folded.chars[folded.ends - 1] == _BLANK)
+        numbers, chars = np.flatnonzero(ends - starts >= matching.min_item_chars), folded.spaced()
+        starts, ends = starts[numbers], ends[numbers]
+        is_word = ends - starts < matching.q
+        starts -= is_word & (chars[starts] < _UNSPACED_SCRIPTS)
+        lengths = ends + (is_word & (chars[ends - 1] < _UNSPACED_SCRIPTS)) - starts
+        kinds = 2 * matching.gram(np.minimum(lengths, matching.passage_chars)) + is_word
+        indexes = []
+        for own in (kinds == kind for kind in np.unique(kinds)):
+            joined = chars[expand(starts[own], lengths[own])]
+            indexes.append(PassageIndex(joined, lengths[own], numbers[own], is_word[own][0], matching))
+        return indexes
+
+
+# The ids of some items, and their indexes.
+_Block = tuple[pa.Array, list["PassageIndex"]]
+
+
+def _block(items: pa.Table, matcher: Matcher) -> _Block:
+    return items["item_id"].combine_chunks(), matcher.index(items["text"].to_pylist())
+
+
+def _stored_blocks(items: DataFrame, matcher: Matcher) -> Callable[[], Iterable[_Block]]:
+    """Index each partition in a task of its own, and keep it in the shared folder. Returns how a task loads them."""
+    uri = Folder(items.sparkSession, new_folder(items.sparkSession, "benchmark")).create(".")
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if held := list(batches):
+            (files, folder), name = arrow_location(uri), uuid.uuid4().hex
+            with files.open_output_stream(f"{folder}/{name}") as sink:
+                cloudpickle.dump(_block(pa.Table.from_batches(held), matcher), sink)
+            yield [[name]]
+
+    names = [row.name for row in map_batches(items, store, "name STRING").collect()]
+
+    def load() -> Iterator[_Block]:
+        files, folder = arrow_location(uri)
+        for name in names:
+            with files.open_input_stream(f"{folder}/{name}") as source:
+                yield cloudpickle.loads(source.read())
+
+    return load
+
+
+class PassageIndex:
+    """The q-grams and passages of some items, whose folded ``chars`` follow each other and have these ``lengths``."""
+
+    def __init__(self, chars: np.ndarray, lengths: np.ndarray, numbers: np.ndarray, as_words: bool, matching: Matching):
+        self.chars, self.numbers, self.as_words, self.matching = chars, numbers, as_words, matching
+        starts = offsets_of(lengths)[:-1]
         widths = np.minimum(lengths, matching.passage_chars)
         self.passages_of_item = -((widths - lengths) // matching.stride) + (lengths > 0)
         self.item = owners(offsets_of(self.passages_of_item))
@@ -145,8 +256,9 @@ class PassageIndex:
         self.width = widths[self.item]
         self.least_shared = matching.least_shared(self.width)
 
-        positions = expand(starts, np.maximum(lengths - matching.q + 1, 0))
-        grams = window_hashes(self.chars, matching.q)[positions]
+        self.q = int(matching.gram(widths[0]))
+        positions = expand(starts, lengths - self.q + 1)
+        grams = window_hashes(self.chars, self.q)[positions]
         order = np.argsort(grams)
         self.positions, self.gram_offsets = positions[order].astype(np.int32), run_offsets(grams[order])
         self.grams = grams[order][self.gram_offsets[:-1]]
@@ -154,11 +266,12 @@ class PassageIndex:
         self.sieve = np.zeros(1 << self.sieve_bits, bool)
         self.sieve[hash_buckets(self.grams, self.sieve_bits)] = True
 
-    def search(self, texts: Sequence[str]) -> Columns:
+    def search(self, texts: Folded) -> Columns:
         """For each pair of a text and an item that match: their numbers, start, end, share of passages and edits."""
-        chars, origins, text_starts, text_ends = self._normalise(texts)
+        chars = texts.spaced() if self.as_words else texts.chars
+        origins, text_starts, text_ends = texts.origins, texts.starts, texts.ends
         matches = [np.zeros((3, 0), np.int64)]
-        for passages, bands in self._candidates(chars):
+        for passages, bands in self._candidates(chars, texts):
             for first in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
                 some = slice(first, first + _ALIGNMENTS_AT_ONCE)
                 matches.append(self._align(chars, passages[some], bands[some]))
@@ -174,37 +287,24 @@ class PassageIndex:
         item = self.item[passage[pairs]]
         return (
             row[pairs],
-            item,
+            self.numbers[item],
             np.minimum.reduceat(first_char[order], pairs),
             np.maximum.reduceat(last_char[order], pairs) + 1,
             np.add.reduceat(changes(row, passage), pairs, dtype=np.int64) / self.passages_of_item[item],
             np.minimum.reduceat(edits[order], pairs),
         )
 
-    def _normalise(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The folded characters of all texts, where each came from, and where each text starts and ends.
-
-        More zeros stand between two texts than any alignment can afford to skip.
-        """
-        gap = self.matching.diagonals
-        joined = ("\0" * gap).join(["", *texts, ""])
-        chars = self.folding.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"), mode="clip")
-        gaps = offsets_of(np.array([gap + len(text) for text in texts], np.int64))
-        chars[gaps[:, None] + np.arange(gap)] = 0
-        origins = np.flatnonzero((chars != _BLANK) | (np.roll(chars, 1) != _BLANK))
-        bounds = np.searchsorted(origins, gaps)
-        return chars[origins], origins, bounds[:-1] + gap, bounds[1:].copy()
-
-    def _candidates(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _candidates(self, chars: np.ndarray, texts: Folded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of passage and band that pass the filter, for one stretch of the text at a time."""
-        grams = window_hashes(chars, self.matching.q)
+        grams, reach = window_hashes(chars, self.q), self.matching.reach
         places = np.flatnonzero(self.sieve[hash_buckets(grams, self.sieve_bits)])
         entries = np.minimum(np.searchsorted(self.grams, grams[places]), len(self.grams) - 1)
-        shared = self.grams[entries] == grams[places]
-        places, entries = places[shared], entries[shared]
         firsts = self.gram_offsets[entries]
-        counts = self.gram_offsets[entries + 1] - firsts
-        reach = self.matching.passage_chars + self.matching.diagonals
+        counts = (self.gram_offsets[entries + 1] - firsts) * (self.grams[entries] == grams[places])
+        # So many hits mean that a text repeats itself, and a repeated stretch holds no new match.
+        if counts.sum() > len(chars):
+            counts *= texts.unrepeated(reach)[places]
+        places, firsts, counts = places[counts > 0], firsts[counts > 0], counts[counts > 0]
         for stretch in size_slices(counts, _HITS_AT_ONCE):
             # Stretches overlap by the length of a match, so that each match lies wholly in one of them.
             own = slice(stretch.start, np.searchsorted(places, places[stretch.stop - 1] + reach))
@@ -213,7 +313,7 @@ class PassageIndex:
 
     def _full_bands(self, diagonals: np.ndarray, in_items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count the hits of each passage in each band, and keep those that reach the lemma's bound."""
-        size, q = len(self.chars), self.matching.q
+        size, q = len(self.chars), self.q
         upper = diagonals // self.matching.diagonals * size + in_items
         hits = np.sort(np.concatenate([upper, upper - size]))
         fewest = int(self.least_shared.min())

@@ -2,14 +2,16 @@
 
 import random
 import re
+import time
 
 import pytest
 
 from signalyard.llm import decontamination
-from signalyard.llm.decontamination import Matching, PassageIndex, find_leaks, flag_contamination
+from signalyard.llm.decontamination import Matcher, Matching, find_leaks, flag_contamination
 from signalyard.llm.frames import BROADCAST_SETTING
 from tests.builders import frame
 from tests.compare import tuples
+from tests.costs import measured
 from tests.llm.corpus import documents, prose, with_clashing
 
 
@@ -45,24 +47,54 @@ def brute_force(texts: list[str], items: list[str], matching: Matching) -> list[
     return found
 
 
-@pytest.mark.parametrize("hits_at_once", [1 << 19, 7])
-def test_the_filter_loses_no_match_and_the_alignment_adds_none(monkeypatch, hits_at_once):
+def search(texts: list[str], items: list[str], matching: Matching = Matching()) -> list[tuple]:
+    """Row, item, start, end, share and edits of each match."""
+    matcher = Matcher(matching)
+    return sorted(row for index in matcher.index(items) for row in zip(*index.search(matcher.fold(texts)), strict=True))
+
+
+@pytest.mark.parametrize(("hits_at_once", "min_item_chars"), [(1 << 19, 12), (7, 12), (1 << 19, 3), (7, 3)])
+def test_the_filter_loses_no_match_and_the_alignment_adds_none(monkeypatch, hits_at_once, min_item_chars):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
-    draw, matching = random.Random(1), Matching(passage_chars=20, stride=6, error_rate=0.15, q=3, min_item_chars=12)
+    draw = random.Random(1)
+    matching = Matching(passage_chars=20, stride=6, error_rate=0.15, q=3, min_item_chars=min_item_chars)
     items = ["".join(draw.choices("abcdÉ ,", k=length)) for length in (0, 5, 16, 24, 45)] + ["a" * 25, " ."]
-    texts = ["", "a" * 17, "\0"]
+    items += ["abc", "dab cad", "ab" * 12]
+    texts = ["", "a" * 17, "\0", "a" * 90, "ab" * 40 + "c" + "ab" * 40]
     for _ in range(40):
         around = ["".join(draw.choices("abcd ", k=draw.choice([0, 0, 12]))) for _ in range(2)]
         texts.append(corrupted(draw, draw.choice(items)[draw.randrange(4) :], draw.randrange(6)).join(around))
 
-    row, item, _, _, share, edits = PassageIndex(items, matching).search(texts)
+    found = [(row, item, share, edits) for row, item, _, _, share, edits in search(texts, items, matching)]
     expected = brute_force(texts, items, matching)
-    assert list(zip(row, item, share, edits, strict=True)) == expected and len(expected) > 10
+    assert found == expected and len(expected) > 10
+
+
+def test_items_of_every_length_are_found_within_their_edit_budget():
+    draw = random.Random(4)
+    items = ["".join(draw.choices("abcdefgh", k=length)) for length in range(8, 40)]
+    texts = [f"xy{corrupted(draw, item, edits)}z" for item in items for edits in (1, 2)]
+    found = [(row, item, share, edits) for row, item, _, _, share, edits in search(texts, items)]
+    assert found == brute_force(texts, items, Matching()) and len(found) > 30
+
+
+def test_short_items_count_unless_they_lie_within_a_word_or_a_minimum_is_set():
+    items = ["What is the capital of France?", "中国的首都是哪里？", "猫", "Yes", "?!"]
+    texts = ["what is the capitol of france", "请问中国的首都是哪里呢", "一只猫咪", "eyes, yesterday", "yes", "Eyes? Yes!", "?!"]
+    assert [match[:2] for match in search(texts, items)] == [(0, 0), (1, 1), (2, 2), (4, 3), (5, 3)]
+    assert [match[:2] for match in search(texts, items, Matching(min_item_chars=9))] == [(0, 0)]
+
+
+def test_a_megabyte_that_repeats_itself_takes_seconds():
+    started = time.process_time()
+    ((_, _, start, end, share, edits),) = search(["x " + "0 " * 500_000 + "y"], ["0 " * 150])
+    assert (share, edits) == (1, 0) and start <= 2 and end >= 1_000_000
+    assert time.process_time() - started < 20
 
 
 def test_a_passage_cut_in_two_by_the_end_of_a_document_is_no_match():
     item = prose(random.Random(2), 30)[:60]
-    assert not len(PassageIndex([item], Matching()).search([item[:30], item[30:]])[0])
+    assert search([item[:30], item[30:]], [item]) == []
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
@@ -70,7 +102,7 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark, set_conf, broadcast_b
     set_conf(BROADCAST_SETTING, broadcast_bytes)
     draw = random.Random(3)
     item, clean = prose(draw, 40), prose(draw, 60_000)
-    benchmark = frame(spark, "item_id BIGINT, text STRING", [(1, item), (1, item), (2, None), (3, ""), (4, "he")])
+    benchmark = frame(spark, "item_id BIGINT, text STRING", [(1, item), (1, item), (2, None), (3, ""), (4, "?!")])
     rows = [(1, None), (2, ""), (3, clean), (4, f"{clean} {item.upper()}"), (5, item[50:150]), (5, "other")]
     rows += [(None, item.replace(" ", ",\n"))] * 2
     flagged = flag_contamination(with_clashing(documents(spark, rows), "Contaminated", "text_hash"), benchmark)
@@ -87,6 +119,16 @@ def test_a_benchmark_in_several_blocks_gives_every_leak_with_its_place(spark):
     assert tuples(leaks, "doc_id", "item_id", "start", "`end`") == [(n, n, 7, 7 + len(text)) for n, text in items]
 
 
+def test_ten_blocks_need_one_scan_of_the_documents(spark, tmp_path):
+    items = [(number, prose(random.Random(number), 20)[:100]) for number in range(10)]
+    documents(spark, [(number, items[number % 10][1]) for number in range(2000)]).write.parquet(str(tmp_path / "docs"))
+    docs, benchmark = spark.read.parquet(str(tmp_path / "docs")), frame(spark, "item_id BIGINT, text STRING", items)
+    with measured(spark) as costs:
+        leaks = find_leaks(docs, benchmark, block_chars=100)
+    assert costs.read == 2000
+    assert tuples(leaks, "doc_id", "item_id") == [(number, number % 10) for number in range(2000)]
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, "item_id BIGINT, text STRING", [])
     assert tuples(flag_contamination(documents(spark, [(1, "some text")]), nothing), "contaminated") == [(False,)]
