@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.sql import aggregate, bind, extend, extend_once, quote, select
 from signalyard.functions.text import replace, substitute
 from signalyard.llm.frames import look_up, small_or_shuffled
-from signalyard.operators.ordered import with_row_number
+from signalyard.operators.ordered import max_before, sum_before, with_running
 
 _ESCAPE = "\\"
 
@@ -57,36 +57,36 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, *, loss_role: str = "assistant", max_turns: int = 256
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, *, loss_role: str = "assistant", part_turns: int = 256
 ) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one training text per conversation.
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one training text per conversation, however long.
 
-    Returns ``conv_id``, ``part``, ``n_parts``, ``formatted`` and ``loss_spans``. The spans give the ``start``, from 0,
-    and the ``length`` in code points of each escaped text of ``loss_role``. Adjacent turns of one role become one
-    message. A conversation of more than ``max_turns`` rows is cut into parts, numbered from 0, that each stand
-    alone, so no task ever gathers more rows than that and none is dropped.
+    Returns ``conv_id``, ``formatted`` and ``loss_spans``. The spans give the ``start``, from 0, and the ``length`` in
+    code points of each escaped text of ``loss_role``. Adjacent turns of one role become one message. ``part_turns``
+    only spreads the work; see :func:`format_in_parts`.
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows are all written. A null role or text
     is empty, rows without a ``conv_id`` form one conversation, other columns are ignored, and no rows give no rows.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be at least 1")
-    plain = select(turns, "conv_id", "turn", role="nvl(string(role), '')", text="nvl(string(text), '')")
-    in_order = "sort_array(collect_list(struct(turn IS NULL AS unnumbered, turn, role, text)))"
-    gathered = aggregate(_in_parts(plain, max_turns), ["conv_id", "part", "n_parts"], turns=in_order)
+    short, long = (_rendered(rows, template, loss_role) for rows in _in_parts(turns, part_turns))
+    before = "int(sum(length(formatted)) OVER (PARTITION BY conv_id ORDER BY part) - length(formatted))"
+    moved = "transform(loss_spans, span -> named_struct('start', span.start + before, 'length', span.length))"
+    placed = extend(extend(extend_once(long, formatted="formatted"), before=before), loss_spans=moved)
+    parts = aggregate(placed, ["conv_id"], parts="sort_array(collect_list(struct(part, formatted, loss_spans)))")
+    whole = {"formatted": "array_join(parts.formatted, '')", "loss_spans": "flatten(parts.loss_spans)"}
+    return short.drop("part").unionByName(select(parts, "conv_id", **whole))
 
-    openers = "filter(sequence(0, size(turns) - 1), i -> i = 0 OR turns[i].role != turns[i - 1].role)"
-    own_turns = "slice(turns, opener + 1, nvl(get(openers, m + 1), size(turns)) - opener)"
-    message = f"""named_struct(
-        'trained', turns[opener].role = {quote(loss_role)},
-        'head', concat({quote(template.role)}, {template.escaped("turns[opener].role")}, {quote(template.text)}),
-        'texts', transform({own_turns}, turn -> {template.escaped("turn.text")}))"""
-    merged = extend_once(gathered, messages=bind(openers, "openers", f"transform(openers, (opener, m) -> {message})"))
 
-    rendered = f"concat(m.head, array_join(m.texts, {quote(template.joiner)}), {quote(template.message_end)})"
-    body = f"array_join(transform(messages, m -> {rendered}), '')"
-    formatted = f"concat({quote(template.begin)}, {body}, {quote(template.end)})"
-    return select(merged, "conv_id", "part", "n_parts", formatted=formatted, loss_spans=_loss_spans(template))
+def format_in_parts(
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, *, loss_role: str = "assistant", part_turns: int = 256
+) -> DataFrame:
+    """The texts of :func:`format_conversations`, cut after every ``part_turns`` turns, so that no task gathers more.
+
+    Each row has its ``part``, from 0, and spans that count from its own start. This suits conversations that are too
+    long for one row.
+    """
+    short, long = (_rendered(rows, template, loss_role) for rows in _in_parts(turns, part_turns))
+    return short.unionByName(long)
 
 
 def parse_conversations(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -96,66 +96,75 @@ def parse_conversations(formatted: DataFrame, template: ChatTemplate = DEFAULT_T
     role = template.unescaped(f"substring_index(message, {quote(template.text)}, 1)")
     body = f"substring_index(substring_index(message, {quote(template.message_end)}, 1), {quote(template.text)}, -1)"
     turn = f"named_struct('role', {role}, 'text', {template.unescaped('written')})"
-    masked = template.unescaped("substr(formatted, span.start + 1, span.length)")
+    # In UTF-32 a span is found without counting characters. The decoder drops one leading byte order mark.
+    span = "decode(concat(X'0000FEFF', substr(wide, 4 * span.start + 1, 4 * span.length)), 'UTF-32')"
+    masked = f"array_join(transform(loss_spans, span -> {template.unescaped(span)}), '')"
     turns = f"flatten(transform({messages}, message -> transform({_split(body, template.joiner)}, written -> {turn})))"
-    loss_text = f"array_join(transform(loss_spans, span -> {masked}), '')"
+    loss_text = bind("encode(formatted, 'UTF-32')", "wide", masked)
     return formatted.withColumns({"turns": F.expr(turns), "loss_text": F.expr(loss_text)})
 
 
 def conversation_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Counts and checksums of what each formatted conversation reads back as, to compare with its source.
-
-    SHA-256 cannot be computed in pieces, so this audit does bring the parts of a long conversation together.
-    """
-    transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
-    parts = select(
-        parse_conversations(extend_once(formatted, formatted="formatted"), template),
-        "conv_id",
-        "part",
-        "n_parts",
-        "loss_text",
-        transcript=transcript,
-        n_turns="bigint(size(turns))",
-        formatted_chars="bigint(length(formatted))",
-    )
-    texts = {
-        name: f"array_join(sort_array(collect_list(struct(part, {name}))).{name}, '')"
-        for name in ("loss_text", "transcript")
-    }
-    counts = {name: f"sum({name})" for name in ("n_turns", "formatted_chars")}
-    rejoined = aggregate(parts.where("n_parts > 1"), ["conv_id"], **texts, **counts)
+    """Counts and checksums of what each formatted conversation reads back as, to compare with its source."""
+    parsed = parse_conversations(extend_once(formatted, formatted="formatted"), template)
     return select(
-        parts.where("n_parts = 1").drop("part", "n_parts").unionByName(rejoined),
+        parsed,
         "conv_id",
-        "n_turns",
-        turns_sha256="sha2(transcript, 256)",
+        n_turns="bigint(size(turns))",
+        turns_sha256=r"sha2(array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), ''), 256)",
         loss_chars="bigint(length(loss_text))",
         loss_sha256="sha2(loss_text, 256)",
-        formatted_chars="formatted_chars",
+        formatted_chars="bigint(length(formatted))",
     )
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only the rows of long conversations have to be ranked for that."""
-    sizes = aggregate(turns, ["conv_id"], n_parts=f"ceil(count(*) / {max_turns})")
-    marked = look_up(turns, small_or_shuffled(sizes.where("n_parts > 1")), conv_id=F.col("conv_id"))
-    ranked = with_row_number(marked.where("n_parts IS NOT NULL"), ["conv_id"], ["turn", "role", "text"], "part")
-    short = extend(marked.where("n_parts IS NULL"), part="0L", n_parts="1L")
-    return short.unionByName(extend(ranked, part=f"(part - 1) DIV {max_turns}"))
+def _in_parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of short and of long conversations with their ``part``. Only the latter have to be ranked for that.
+
+    A row also says whether its part ``is_last``, and the first of a part names the ``role_before`` it.
+    """
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
+    plain = select(turns, "conv_id", "turn", role="nvl(string(role), '')", text="nvl(string(text), '')")
+    sizes = aggregate(plain, ["conv_id"], n_parts=f"ceil(count(*) / {part_turns})")
+    marked = look_up(plain, small_or_shuffled(sizes.where("n_parts > 1")), conv_id=F.col("conv_id"))
+    short = extend(marked.where("n_parts IS NULL"), part="0L", is_last="true", role_before="string(NULL)")
+
+    totals = {"rank": sum_before("1"), "previous": max_before("struct(turn IS NULL, turn, role)")}
+    ranked = with_running(marked.where("n_parts IS NOT NULL"), ["conv_id"], ["turn", "role", "text"], **totals)
+    part, role_before = f"nvl(rank, 0) DIV {part_turns}", f"IF(rank % {part_turns} = 0, previous.role, NULL)"
+    return short, extend(ranked, part=part, is_last=f"{part} = n_parts - 1", role_before=role_before)
+
+
+def _rendered(turns: DataFrame, template: ChatTemplate, loss_role: str) -> DataFrame:
+    """A message is written with all that leads up to its first text, so a part can go on with the one before it."""
+    in_order = "sort_array(collect_list(struct(turn IS NULL AS unnumbered, turn, role, text)))"
+    gathered = aggregate(turns, ["conv_id", "part", "is_last"], turns=in_order, role_before="max(role_before)")
+
+    openers = "filter(sequence(0, size(turns) - 1), i -> i = 0 OR turns[i].role != turns[i - 1].role)"
+    own_turns, role = "slice(turns, opener + 1, nvl(get(openers, m + 1), size(turns)) - opener)", "turns[opener].role"
+    closing = f"IF(m = 0 AND part = 0, {quote(template.begin)}, {quote(template.message_end)})"
+    opening = f"concat({closing}, {quote(template.role)}, {template.escaped(role)}, {quote(template.text)})"
+    message = f"""named_struct(
+        'trained', {role} = {quote(loss_role)},
+        'head', IF(m = 0 AND {role} = role_before, {quote(template.joiner)}, {opening}),
+        'texts', transform({own_turns}, turn -> {template.escaped("turn.text")}))"""
+    merged = extend_once(gathered, messages=bind(openers, "openers", f"transform(openers, (opener, m) -> {message})"))
+
+    body = f"array_join(transform(messages, m -> concat(m.head, array_join(m.texts, {quote(template.joiner)}))), '')"
+    formatted = f"concat({body}, IF(is_last, {quote(template.message_end + template.end)}, ''))"
+    return select(merged, "conv_id", "part", formatted=formatted, loss_spans=_loss_spans(template))
 
 
 def _loss_spans(template: ChatTemplate) -> str:
-    """Walk the texts of ``messages`` with a running position; each knows how much is written before and after it."""
+    """Walk the texts of ``messages`` with a running position; each knows how much is written before it."""
     placed = f"""flatten(transform(messages, m -> transform(m.texts, (text, i) -> named_struct(
-        'trained', m.trained,
-        'before', IF(i = 0, length(m.head), {len(template.joiner)}),
-        'length', length(text),
-        'after', IF(i = size(m.texts) - 1, {len(template.message_end)}, 0)))))"""
+        'trained', m.trained, 'before', IF(i = 0, length(m.head), {len(template.joiner)}), 'length', length(text)))))"""
     no_spans = "CAST(array() AS ARRAY<STRUCT<start: INT, length: INT>>)"
     span = "named_struct('start', walk.position + text.before, 'length', text.length)"
-    return f"""aggregate({placed}, named_struct('position', {len(template.begin)}, 'spans', {no_spans}),
+    return f"""aggregate({placed}, named_struct('position', 0, 'spans', {no_spans}),
         (walk, text) -> named_struct(
-            'position', walk.position + text.before + text.length + text.after,
+            'position', walk.position + text.before + text.length,
             'spans', IF(text.trained, array_append(walk.spans, {span}), walk.spans)),
         walk -> walk.spans)"""
 

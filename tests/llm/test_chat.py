@@ -2,10 +2,17 @@
 
 import hashlib
 import random
+from collections import defaultdict
 
 import pytest
 
-from signalyard.llm.chat import ChatTemplate, conversation_digests, format_conversations, parse_conversations
+from signalyard.llm.chat import (
+    ChatTemplate,
+    conversation_digests,
+    format_conversations,
+    format_in_parts,
+    parse_conversations,
+)
 from tests.builders import frame
 from tests.compare import rows_of, tuples
 from tests.llm.corpus import with_clashing
@@ -29,9 +36,9 @@ def test_adjacent_turns_of_a_role_merge_and_only_the_assistants_texts_are_masked
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_hostile_texts_and_roles_survive_and_long_conversations_come_in_parts(spark, any_group_size):
+def test_hostile_texts_and_roles_survive_and_parts_join_into_the_same_text(spark, any_group_size):
     draw = random.Random(1)
-    bits = [*ChatTemplate().controls, "<", "<|", "|>", "\\", "s>", "$1", "\n", "é😀", ""]
+    bits = [*ChatTemplate().controls, "<", "<|", "|>", "\\", "s>", "$1", "\n", "é😀", "\ufeff", ""]
     roles = ["user", "assistant", "assistant", "<|text|>\\"]
     conversations = {
         conv_id: [
@@ -41,10 +48,14 @@ def test_hostile_texts_and_roles_survive_and_long_conversations_come_in_parts(sp
         for conv_id in range(30)
     }
     rows = [(conv_id, 10 * n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
-    formatted = format_conversations(frame(spark, TURNS, draw.sample(rows, len(rows))).repartition(3), max_turns=4)
-    for part in rows_of(parse_conversations(formatted)):
-        own = conversations[part["conv_id"]][4 * part["part"] :][:4]
-        assert [tuple(turn.values()) for turn in part["turns"]] == own
+    shuffled = frame(spark, TURNS, draw.sample(rows, len(rows))).repartition(3)
+    formatted = format_conversations(shuffled, part_turns=4)
+    for row in rows_of(parse_conversations(formatted)):
+        assert [tuple(turn.values()) for turn in row["turns"]] == conversations[row["conv_id"]]
+    uncut = tuples(format_conversations(shuffled))
+    assert tuples(formatted) == uncut
+    parts = tuples(format_in_parts(shuffled, part_turns=3), "conv_id", "part", "formatted")
+    assert "".join(text for _, _, text in parts) == "".join(text for _, text, _ in uncut)
 
     expected = []
     for conv_id, turns in conversations.items():
@@ -54,6 +65,24 @@ def test_hostile_texts_and_roles_survive_and_long_conversations_come_in_parts(sp
     assert tuples(conversation_digests(formatted).drop("formatted_chars")) == expected
 
 
+def test_a_conversation_of_thousands_of_turns_is_one_text(spark):
+    sizes = {1: 257, 2: 16_000}
+    rows = [(conv_id, turn, "assistant", "x") for conv_id, size in sizes.items() for turn in range(size)]
+    formatted = format_conversations(frame(spark, TURNS, rows))
+    assert tuples(parse_conversations(formatted), "conv_id", "formatted", "loss_text") == [
+        (conv_id, f"<s><|role|>assistant<|text|>{'<|more|>'.join('x' * size)}<|end|></s>", "x" * size)
+        for conv_id, size in sizes.items()
+    ]
+
+
+def test_the_sample_conversations_read_back_unchanged(spark, sample):
+    turns, transcripts = spark.read.parquet(f"{sample}/conversations.parquet"), defaultdict(str)
+    for conv_id, _, role, text in tuples(turns, "conv_id", "turn", "role", "nvl(text, '')"):
+        transcripts[conv_id] += f"{role}\n{text}\n"
+    digests = tuples(conversation_digests(format_conversations(turns)), "conv_id", "turns_sha256")
+    assert digests == [(conv_id, sha256(transcript)) for conv_id, transcript in transcripts.items()]
+
+
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "word " * 200_000
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, None, None)]
