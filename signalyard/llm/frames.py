@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from signalyard.functions.sql import identifier
-from signalyard.llm.arrays import text_slices
+from signalyard.llm.arrays import SLICE_BYTES, text_slices
 from signalyard.workspace import write_and_measure
 
 BROADCAST_SETTING = "spark.signalyard.maxBroadcastLookupBytes"
@@ -53,14 +53,16 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def annotate(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` derives from a few hundred kilobytes of texts at a time."""
+def annotate(
+    docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Add the columns of ``schema``, which ``compute`` derives from about ``slice_bytes`` of texts at a time."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
     def annotations(texts: pa.Array) -> pa.Array:
-        parts = [_batch(compute(texts[rows]), arrow_schema) for rows in text_slices(texts)]
+        parts = [_batch(compute(texts[rows]), arrow_schema) for rows in text_slices(texts, slice_bytes)]
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
     # Spark would otherwise copy the call into any later filter, and compute everything twice.

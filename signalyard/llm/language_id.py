@@ -15,14 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.arrays import Texts, expand, hash_buckets, offsets_of, owners, row_sums, sliced
+from signalyard.functions.sql import aggregate
+from signalyard.llm.arrays import SLICE_BYTES, Texts, expand, hash_buckets, offsets_of, row_sums, sliced
 from signalyard.llm.frames import Columns, annotate, map_batches, whole_text
 
 UNDETERMINED = "und"
 
-# These bound the model, which every task holds, at 32 MiB.
-MAX_LANGUAGES = 128
 _BUCKET_BITS = 16
+_BUCKETS = 1 << _BUCKET_BITS
+
+# A task holds the dense tables of so many languages at a time. With more, it also takes less text at a time.
+_LANGUAGES_AT_ONCE = 32
 
 # A byte takes part in two bigrams, three trigrams and four 4-grams, but is only one piece of evidence.
 _NGRAMS_PER_BYTE = 9
@@ -37,44 +40,65 @@ _SCHEMA = "lang_pred STRING, lang_score DOUBLE, lang_shares MAP<STRING, DOUBLE>"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of each hashed n-gram, one column for each of the ``languages``."""
+    """For each of any number of ``languages``, the ``buckets`` of the n-grams seen and their ``log_probabilities``.
+
+    All other n-grams have the log-probability ``unseen``. A language thus takes at most 384 KiB, and a rare one less.
+    """
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    buckets: list[np.ndarray]
+    log_probabilities: list[np.ndarray]
+    unseen: float
 
     def word_likelihoods(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row per language and a column per word, relative to the word's best language; and the offsets by text."""
         ngrams, letter_offsets, word_offsets = _word_ngrams(column)
-        by_letter = sum(self.log_probabilities.take(buckets, axis=0) for buckets in ngrams)
-        by_word = row_sums(np.ascontiguousarray(by_letter.T), letter_offsets) / np.float32(_NGRAMS_PER_BYTE)
+        by_letter = (sum(table.take(buckets, axis=0) for buckets in ngrams) for table in self._dense_tables())
+        by_word = np.concatenate([row_sums(np.ascontiguousarray(block.T), letter_offsets) for block in by_letter])
+        by_word /= _NGRAMS_PER_BYTE
         return np.exp(np.maximum(by_word - by_word.max(axis=0), _LEAST_LOG_RATIO)), word_offsets
 
+    def _dense_tables(self) -> Iterator[np.ndarray]:
+        for first in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
+            block = range(first, min(first + _LANGUAGES_AT_ONCE, len(self.languages)))
+            table = np.full((_BUCKETS, len(block)), self.unseen, np.float32)
+            for language in block:
+                table[self.buckets[language], language - first] = self.log_probabilities[language]
+            yield table
+
 
 def train_language_model(labelled: DataFrame, *, smoothing: float = 0.01) -> LanguageModel:
     """Count the n-grams of every ``text`` whose ``lang`` is not null; a repeated row counts again.
 
-    ``smoothing`` is the share of each language's probability that is spread evenly over all n-grams.
+    ``smoothing`` is the share of each language's probability that is spread evenly over all n-grams. A language whose
+    texts have no letter is not learned.
     """
     rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
-    languages = sorted(row.lang for row in rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    shape = (1 << _BUCKET_BITS, len(languages))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        cells = np.zeros(shape, np.int64).ravel()
-        for batch in sliced(batches):
-            ngrams, letter_offsets, word_offsets = _word_ngrams(batch["text"])
-            language = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()[owners(letter_offsets[word_offsets])]
-            for buckets in ngrams:
-                np.add.at(cells, buckets * len(languages) + language, 1)
-        yield np.flatnonzero(cells), cells[cells > 0]
-
-    totals = map_batches(rows, count, "cell BIGINT, n BIGINT").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(shape)
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    probabilities = (1 - smoothing) * counts / np.maximum(counts.sum(axis=0), 1) + smoothing / shape[0]
-    return LanguageModel(languages, np.log(probabilities).astype(np.float32))
+    partial = map_batches(rows, _count_ngrams, "lang STRING, bucket INT, n BIGINT")
+    totals = aggregate(partial, ["lang", "bucket"], n="sum(n)")
+    listed = aggregate(totals, ["lang"], seen="collect_list(struct(bucket, n))").toArrow().sort_by("lang")
+    buckets, log_probabilities, floor = [], [], smoothing / _BUCKETS
+    for seen in listed["seen"]:
+        own, counts = (column.to_numpy() for column in seen.values.flatten())
+        buckets.append(own.astype(np.uint16))
+        log_probabilities.append(np.log((1 - smoothing) * counts / counts.sum() + floor).astype(np.float32))
+    return LanguageModel(listed["lang"].to_pylist(), buckets, log_probabilities, np.log(floor))
+
+
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    tallies: dict[str, np.ndarray] = {}
+
+    def released(language: str) -> Columns:
+        buckets = np.flatnonzero(counts := tallies.pop(language))
+        return pa.repeat(language, len(buckets)), buckets, counts[buckets]
+
+    for batch in sliced(batches):
+        for language in batch["lang"].unique().to_pylist():
+            ngrams, _, _ = _word_ngrams(batch["text"].filter(pc.equal(batch["lang"], language)))
+            tallies[language] = sum((np.bincount(own, minlength=_BUCKETS) for own in ngrams), tallies.pop(language, 0))
+            if len(tallies) > _LANGUAGES_AT_ONCE:
+                yield released(next(iter(tallies)))
+    yield from map(released, list(tallies))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float = 2.0) -> DataFrame:
@@ -88,6 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float
     knows no language. Every row comes back once; the added columns replace any of the same name.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
+    slice_bytes = SLICE_BYTES * _LANGUAGES_AT_ONCE // max(len(model.languages), _LANGUAGES_AT_ONCE)
 
     def identify(column: pa.Array) -> Columns:
         main, scores = np.full(len(column), len(model.languages)), np.zeros(len(column))
@@ -105,7 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float
         listed = pa.MapArray.from_arrays(bounds, pa.array(names[language], pa.string()), shares[language, text])
         return names[main], scores, listed
 
-    return annotate(docs, identify, _SCHEMA)
+    return annotate(docs, identify, _SCHEMA, slice_bytes)
 
 
 def _word_ngrams(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -150,7 +175,7 @@ def _select_languages(likelihoods: np.ndarray, offsets: np.ndarray, alone: np.nd
     cost = penalty * np.log1p(n_words)
     unrestricted, ceiling = _fit_mixture(likelihoods, offsets, np.ones(alone.shape, bool))
     rank = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
-    best, shares = alone.max(axis=0), np.eye(len(alone))[:, alone.argmax(axis=0)]
+    best, shares = alone.max(axis=0), 1.0 * (np.arange(len(alone))[:, None] == alone.argmax(axis=0))
     for extra in range(1, len(alone)):
         hopeful = np.flatnonzero(ceiling - extra * cost > best)
         if not len(hopeful):

@@ -1,7 +1,11 @@
 """Language identification on held-out texts of three made-up languages."""
 
+import math
 import random
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from signalyard.llm.language_id import identify_languages, train_language_model
@@ -34,6 +38,38 @@ def test_the_penalty_decides_whether_a_loan_word_is_a_second_language(spark, mod
     assert list(map(len, found)) == [1, 2]
 
 
+def best_mixture(likelihoods: np.ndarray, languages: list[str]) -> dict[str, float]:
+    """Plain expectation-maximisation for every set of languages, and the shares of the best after the penalty."""
+    candidates = []
+    for size in range(1, len(languages) + 1):
+        for chosen in map(list, combinations(range(len(languages)), size)):
+            shares = np.full(size, 1 / size)
+            for _ in range(200):
+                shares *= (likelihoods[chosen] / (shares @ likelihoods[chosen])).mean(axis=1)
+            penalised = np.log(shares @ likelihoods[chosen]).sum() - 2 * (size - 1) * math.log1p(likelihoods.shape[1])
+            candidates.append((penalised, {languages[row]: share for row, share in zip(chosen, shares, strict=True)}))
+    return max(candidates, key=lambda candidate: candidate[0])[1]
+
+
+def test_the_selected_set_is_the_best_of_all_sets(spark, model):
+    draw = random.Random(4)
+    counts = ([draw.choice([0, 1, 2, 5, 40]) + (language == "north") for language in SYLLABLES] for _ in range(40))
+    texts = [" ".join(map(prose, [draw] * 3, own, SYLLABLES)) for own in counts]
+    found = identify_languages(documents(spark, list(enumerate(texts))), model).collect()
+    assert {len(row.lang_shares) for row in found} == {1, 2, 3}
+    for row in found:
+        likelihoods, _ = model.word_likelihoods(pa.array([row.text]))
+        assert row.lang_shares == pytest.approx(best_mixture(likelihoods, model.languages), abs=1e-3)
+
+
+def test_two_hundred_languages_are_told_apart(spark):
+    draw = random.Random(5)
+    lexicons = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)] for _ in range(200)]
+    tables = ([(n, " ".join(draw.choices(own, k=k)), f"l{n}") for n, own in enumerate(lexicons)] for k in (200, 15))
+    known, unseen = (documents(spark, rows, "lang STRING") for rows in tables)
+    assert tuples(identify_languages(unseen, train_language_model(known)), "lang_pred = lang") == [(True,)] * 200
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 … 😀"), (4, "THERON"), (4, "THERON"), (None, "кожи")]
     found = identify_languages(with_clashing(documents(spark, rows), "lang", "lang_pred"), model)
