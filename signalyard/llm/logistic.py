@@ -1,7 +1,8 @@
-"""L2-regularised logistic regression on a sparse matrix that fits one task, by limited-memory BFGS."""
+"""L2-regularised logistic regression on sparse rows, by limited-memory BFGS. The rows may lie in many tasks."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,22 +17,36 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_logistic(
-    columns: np.ndarray, values: np.ndarray, offsets: np.ndarray, targets: np.ndarray, prior: np.ndarray, l2: float
-) -> np.ndarray:
+class SparseRows(NamedTuple):
+    """Ragged lists of ``columns`` and ``values`` with their ``offsets`` by row, and ``targets`` between 0 and 1."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+    targets: np.ndarray
+
+
+def log_loss(parts: Iterable[SparseRows], weights: np.ndarray) -> np.ndarray:
+    """The gradient of the summed log loss, followed by that loss. The results for different rows add up."""
+    total = np.zeros(len(weights) + 1)
+    for columns, values, offsets, targets in parts:
+        margins = row_sums(weights.take(columns) * values, offsets)
+        total += np.bincount(columns, np.repeat(sigmoid(margins) - targets, np.diff(offsets)) * values, len(total))
+        total[-1] += np.sum(np.logaddexp(0, margins) - targets * margins)
+    return total
+
+
+def fit_logistic(loss_at: Callable[[np.ndarray], np.ndarray], n_rows: int, prior: np.ndarray, l2: float) -> np.ndarray:
     """The weights that minimise the mean log loss plus ``l2 / 2`` times their squared distance from ``prior``.
 
-    The rows are ragged lists of ``columns`` and ``values``; ``targets`` lie between 0 and 1.
+    ``loss_at`` gives the :func:`log_loss` of all ``n_rows`` for some weights.
     """
-    sizes = np.diff(offsets)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins, shift = row_sums(weights[columns] * values, offsets), weights - prior
-        loss = np.mean(np.logaddexp(0, margins) - targets * margins) + l2 / 2 * (shift @ shift)
-        errors = np.repeat((sigmoid(margins) - targets) / len(targets), sizes)
-        return loss, np.bincount(columns, errors * values, len(weights)) + l2 * shift
+        mean, shift = loss_at(weights) / n_rows, weights - prior
+        return mean[-1] + l2 / 2 * (shift @ shift), mean[:-1] + l2 * shift
 
-    return _minimise(objective, prior) if len(targets) else prior
+    return _minimise(objective, prior) if n_rows else prior
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Quality filtering by plain text statistics and a calibrated classifier over hashed n-grams."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,13 @@ from signalyard.llm.arrays import (
     repeated,
     row_sums,
     run_offsets,
-    text_slices,
-    whole_groups,
+    sliced,
     window_hashes,
     window_starts,
 )
 from signalyard.llm.frames import Columns, annotate, map_batches, uniform, whole_text
-from signalyard.llm.logistic import fit_logistic, sigmoid
-from signalyard.workspace import write_and_measure
+from signalyard.llm.logistic import SparseRows, fit_logistic, log_loss, sigmoid
+from signalyard.workspace import write_and_measure, write_table
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 8
@@ -44,8 +43,6 @@ _BIAS = (len(_WORD_ORDERS) + len(_CHARACTER_ORDERS)) << _BUCKET_BITS
 # An n-gram's value is its count over all of its kind plus this many, so that a few words make no strong case.
 _PSEUDO_COUNT = 20
 
-_SHARD_BYTES = 4 * 1024 * 1024
-
 _STATISTICS = "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT"
 
 
@@ -64,39 +61,36 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, *, max_rows: int = 10_000, calibration_share: float = 0.2, l2: float = 1e-5
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_rows: int = 10_000,
+    calibration_share: float = 0.2,
+    l2: float = 1e-5,
+    shard_bytes: int = 32 * 1024 * 1024,
 ) -> QualityModel:
     """Fit a classifier to the documents that ``labels``, of ``doc_id`` and ``quality``, calls good (1) or bad (0).
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their id. Tasks fit logistic regressions to
-    shards of a few megabytes, and their weights are averaged. A ``calibration_share`` is held out, and maps the margins
-    to probabilities by Platt scaling.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of their id. One logistic regression is fitted to
+    all of them; ``shard_bytes`` of text go to a task, which does not affect the result. A ``calibration_share`` is held
+    out, and maps the margins to probabilities by Platt scaling.
 
     Null labels and ids are ignored and several labels of one id averaged; of several texts with one id, the least is
     used. Without any label, the model gives every text a probability of one half.
     """
     examples = _examples(docs, labels, max_rows).withColumn("held_out", uniform("doc_id", seed=1) < calibration_share)
-    examples, training = write_and_measure(
+    examples, measured = write_and_measure(
         examples, n_rows="count_if(NOT held_out)", size="nvl(sum(IF(held_out, 0, octet_length(text))), 0)"
     )
-    shards = max(math.ceil(training.size / _SHARD_BYTES), 1)
-    n_rows = training.n_rows
-
-    def fit_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch, bounds in whole_groups(batches, "shard"):
-            for start, end in pairwise(bounds):
-                shard = batch[start:end]
-                matrix = _feature_matrix(shard["text"])
-                weights = fit_logistic(*matrix, shard["quality"].to_numpy(), np.zeros(_BIAS + 1), l2)
-                yield np.flatnonzero(weights), weights[weights != 0] * len(shard) / n_rows
-
-    dealt = examples.where("NOT held_out").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    ranged = dealt.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "doc_id")
-    fitted = map_batches(ranged, fit_shards, "feature BIGINT, weight DOUBLE")
-    averaged = aggregate(fitted, ["feature"], weight="sum(weight)").toArrow()
-    model = QualityModel(np.zeros(_BIAS + 1))
-    model.weights[averaged["feature"].to_numpy()] = averaged["weight"].to_numpy()
-    return _calibrated(model, examples.where("held_out"))
+    shards = max(math.ceil(measured.size / shard_bytes), 1)
+    training = examples.where("NOT held_out").repartition(shards).sortWithinPartitions("doc_id")
+    fit = partial(fit_logistic, n_rows=measured.n_rows, prior=np.zeros(_BIAS + 1), l2=l2)
+    if shards == 1:
+        weights = _summed(training, lambda batches: fit(partial(log_loss, list(map(_features, sliced(batches))))))[:-1]
+    else:
+        stored = _stored_features(training)
+        weights = fit(lambda at: _summed(stored, lambda batches: log_loss(map(_restored, batches), at)))
+    return _calibrated(QualityModel(weights), examples.where("held_out"))
 
 
 def judge_quality(
@@ -135,6 +129,31 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return aggregate(texts, ["doc_id", "quality"], text="min(text)")
 
 
+def _summed(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The sum over all partitions of a vector that has an entry for each weight, and may have one for the loss."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        vector = compute(batches)
+        yield np.flatnonzero(vector), vector[vector != 0]
+
+    sums = aggregate(map_batches(rows, entries, "entry INT, value DOUBLE"), ["entry"], value="sum(value)").toArrow()
+    return np.bincount(sums["entry"].to_numpy(), sums["value"].to_numpy(), _BIAS + 2).astype(np.float64)
+
+
+def _stored_features(examples: DataFrame) -> DataFrame:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for *lists, offsets, targets in map(_features, sliced(batches)):
+            yield *(pa.LargeListArray.from_arrays(offsets, values) for values in lists), targets
+
+    return write_table(map_batches(examples, extract, "features ARRAY<INT>, amounts ARRAY<FLOAT>, quality DOUBLE"))
+
+
+def _restored(batch: pa.RecordBatch) -> SparseRows:
+    features, amounts, quality = batch.columns
+    offsets = offsets_of(features.value_lengths().to_numpy())
+    return SparseRows(features.flatten().to_numpy(), amounts.flatten().to_numpy(), offsets, quality.to_numpy())
+
+
 def _calibrated(model: QualityModel, held_out: DataFrame) -> QualityModel:
     """Fit a slope and an intercept to the margins of unseen rows, and fold them into the weights."""
     scored = annotate(held_out, lambda column: [model.margins(*_parse(column))], "margin DOUBLE")
@@ -143,8 +162,8 @@ def _calibrated(model: QualityModel, held_out: DataFrame) -> QualityModel:
     good, bad = labels.sum(), (1 - labels).sum()
     targets = labels * (good + 1) / (good + 2) + (1 - labels) / (bad + 2)
     values = np.column_stack([margins, np.ones(len(margins))]).ravel()
-    matrix = np.tile([0, 1], len(margins)), values, np.arange(0, len(values) + 1, 2)
-    slope, intercept = fit_logistic(*matrix, targets, prior=np.array([1.0, 0.0]), l2=1 / (len(margins) + 1))
+    rows = SparseRows(np.tile([0, 1], len(margins)), values, np.arange(0, len(values) + 1, 2), targets)
+    slope, intercept = fit_logistic(partial(log_loss, [rows]), len(margins), np.array([1.0, 0]), 1 / (len(margins) + 1))
     weights = slope * model.weights
     weights[_BIAS] += intercept
     return QualityModel(weights)
@@ -165,24 +184,19 @@ def _ngrams(texts: Texts, words: Words, hashes: np.ndarray) -> Iterator[tuple[np
         yield hash_buckets(window_hashes(units, order)[starts], _BUCKET_BITS) + (kind << _BUCKET_BITS), offsets
 
 
-def _feature_matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features of each text, their values, and their offsets by text."""
-    columns, values, sizes = [], [], []
-    for own in text_slices(column):
-        n_texts = own.stop - own.start
-        cells, amounts = [np.arange(n_texts) * (_BIAS + 1) + _BIAS], [np.ones(n_texts)]
-        for features, offsets in _ngrams(*_parse(column[own])):
-            row = owners(offsets)
-            occurrences = np.sort(row * (_BIAS + 1) + features)
-            runs = run_offsets(occurrences)
-            cells.append(occurrences[runs[:-1]])
-            amounts.append(np.diff(runs) / (np.diff(offsets) + _PSEUDO_COUNT)[row[runs[:-1]]])
-        order = np.argsort(np.concatenate(cells), kind="stable")
-        row, feature = np.divmod(np.concatenate(cells)[order], _BIAS + 1)
-        columns.append(feature)
-        values.append(np.concatenate(amounts)[order])
-        sizes.append(np.bincount(row))
-    return np.concatenate(columns), np.concatenate(values), offsets_of(np.concatenate(sizes))
+def _features(examples: pa.RecordBatch) -> SparseRows:
+    """The distinct features of each ``text`` with their values, and its ``quality``."""
+    cells, amounts = [np.arange(len(examples)) * (_BIAS + 1) + _BIAS], [np.ones(len(examples))]
+    for features, offsets in _ngrams(*_parse(examples["text"])):
+        row = owners(offsets)
+        occurrences = np.sort(row * (_BIAS + 1) + features)
+        runs = run_offsets(occurrences)
+        cells.append(occurrences[runs[:-1]])
+        amounts.append(np.diff(runs) / (np.diff(offsets) + _PSEUDO_COUNT)[row[runs[:-1]]])
+    order = np.argsort(np.concatenate(cells), kind="stable")
+    row, feature = np.divmod(np.concatenate(cells)[order], _BIAS + 1)
+    values = np.concatenate(amounts)[order].astype(np.float32)
+    return SparseRows(feature.astype(np.int32), values, offsets_of(np.bincount(row)), examples["quality"].to_numpy())
 
 
 def _statistics(texts: Texts, words: Words, hashes: np.ndarray) -> Columns:

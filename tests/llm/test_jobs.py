@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from signalyard.llm import jobs, jobs_sql
+from signalyard.llm import jobs, jobs_sql, quality
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -51,6 +51,15 @@ def test_quality_verdicts(spark, sample, database):
     assert np.mean([row["kept"] == labels[row["doc_id"]] for row in judged]) > 0.98
 
 
+def test_quality_verdicts_hold_for_labels_that_the_model_never_saw(spark, sample):
+    docs, labels = (jobs.read_table(spark, str(sample), name) for name in ("documents", "labels"))
+    model = quality.train_quality_model(docs, labels.where(~jobs.in_fold(0, 3)))
+    unseen = quality.judge_quality(docs.join(labels.where(jobs.in_fold(0, 3)), "doc_id"), model)
+    rows = rows_of(unseen.where("NOT base_failed").select("kept", "quality"))
+    assert {row["quality"] for row in rows} == {0, 1}
+    assert np.mean([row["kept"] == row["quality"] for row in rows]) > 0.95
+
+
 def test_language_model_scores(spark, sample, database):
     rows = rows_of(jobs.language_model_scores(spark, str(sample)))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 10 == 0) for row in rows)

@@ -2,14 +2,17 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from signalyard.llm.logistic import fit_logistic, sigmoid
+from signalyard.llm import quality
+from signalyard.llm.logistic import SparseRows, fit_logistic, log_loss, sigmoid
 from signalyard.llm.quality import judge_quality, train_quality_model
 from tests.builders import frame
-from tests.compare import rows_of, tuples
+from tests.compare import column, rows_of, tuples
 from tests.llm.corpus import documents, prose, with_clashing, words_of
 
 LABELS = "doc_id BIGINT, quality INT"
@@ -35,10 +38,36 @@ def test_the_solver_reaches_a_point_without_slope():
     matrix = draw.normal(size=(300, 4))
     targets = (draw.random(300) < sigmoid(matrix @ [2, -1, 0, 0.5])).astype(float)
     ragged = np.tile(np.arange(4), 300), matrix.ravel(), np.arange(0, 1201, 4)
-    weights = fit_logistic(*ragged, targets, np.zeros(4), 0.01)
+    weights = fit_logistic(partial(log_loss, [SparseRows(*ragged, targets)]), 300, np.zeros(4), 0.01)
     assert matrix.T @ (sigmoid(matrix @ weights) - targets) / 300 + 0.01 * weights == pytest.approx(0, abs=1e-3)
 
 
+def test_hashed_features_have_the_products_of_exact_ngram_counts():
+    def exact(text: str) -> Counter:
+        features = Counter()
+        for units, order in [(words_of(text), 1), (words_of(text), 2), (text, 2), (text, 3), (text, 4)]:
+            grams = [repr(units[start : start + order]) for start in range(len(units) - order + 1)]
+            features.update({gram: count / (len(grams) + 20) for gram, count in Counter(grams).items()})
+        return features
+
+    texts = ["", "a", "the cat the cat", "a cat\nthé 😀😀 hat", "hat the"]
+    columns, values, offsets, _ = quality._features(pa.record_batch({"text": texts, "quality": [1.0] * len(texts)}))
+    dense = np.zeros((len(texts), columns.max() + 1))
+    dense[np.repeat(range(len(texts)), np.diff(offsets)), columns] = values
+    counts = list(map(exact, texts))
+    with_bias = [[1 + sum(one[gram] * other[gram] for gram in one) for other in counts] for one in counts]
+    assert dense @ dense.T == pytest.approx(np.array(with_bias))
+
+
+def test_one_shard_and_five_give_the_same_probabilities(spark):
+    draw = random.Random(4)
+    docs = documents(spark, [(n, prose(draw, 30).replace(" ", " " if n % 2 else " | ")) for n in range(100)])
+    labels = frame(spark, LABELS, [(n, n % 2 if n % 7 else 1) for n in range(100)])
+    models = (train_quality_model(docs, labels, l2=0.01, shard_bytes=size) for size in (1 << 20, 3500))
+    whole, sharded = (column(judge_quality(docs, model), "quality_probability") for model in models)
+    assert sharded == pytest.approx(whole, abs=1e-6) and max(whole) - min(whole) > 0.2
+
+
 def test_odd_rows_without_any_label_are_judged_by_the_statistics_alone(spark):
     draw = random.Random(2)
     texts = [None, "", " \n \n", "a\r\na\na\n\n\n<é>😀 #", "x " * 8, "x " * 9, prose(draw, 60_000)]
