@@ -70,7 +70,8 @@ def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
 def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a token store in the shared folder; returns a checksum of each document read back, and the store's path."""
     path = new_folder(docs.sparkSession, "tokens")
-    store = token_store.write_token_store(docs, path, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), end_id=END_ID)
+    tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    store = token_store.write_token_store(docs, path, tokenizer, end_id=END_ID, by_stem=True)
     return store.checksums().withColumn("store", F.lit(path))
 
 
@@ -127,10 +128,14 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     return identified.selectExpr("doc_id", "held_out", "lang_pred", "lang_score AS score", n_languages)
 
 
-def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
-    """Allow or block each page: by the longest fitting rule, else by the trust and distrust that reach its host."""
+def url_verdicts(spark: SparkSession, corpus: str, seeds: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page: by the longest fitting rule, else by the trust and distrust that reach its host.
+
+    ``seeds`` says of some ``host`` names whether they are ``trusted``. Without it, the rules and the names tell.
+    """
     pages = read_table(spark, corpus, "pages")
-    scores = urls.propagate_trust(urls.host_edges(pages), urls.seeds_from_rules(pages, URL_RULES, BLOCKED_HOST_WORDS))
+    seeds = urls.seeds_from_rules(pages, URL_RULES, BLOCKED_HOST_WORDS) if seeds is None else seeds
+    scores = urls.propagate_trust(urls.host_edges(pages), seeds)
     judged = urls.judge_pages(pages, URL_RULES, scores)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 

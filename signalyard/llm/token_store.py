@@ -3,7 +3,7 @@
 Each document is one zstandard frame. A frame that short compresses badly alone, so all share a dictionary trained on
 id arrays. A store is a folder::
 
-    dictionary.zstd   the shared dictionary; empty if there was too little data to train one
+    dictionary.zstd   the shared dictionary; empty if fewer than eight documents fit the sample
     shards/NAME.bin   MAGIC, the dictionary's SHA-256, then the frames; ids are little-endian unsigned integers
     shards/NAME.idx   Parquet, a row per frame: doc_id, byte offset, byte length, n_tokens
     manifest/         Parquet, a row per shard: its name, its range of ids, and how many tokens come before it
@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -41,9 +42,13 @@ from signalyard.workspace import task_count, write_and_measure
 
 MAGIC = b"TOKZSTD1"
 
-# The dictionary affects only the size of the store. It learns from the beginnings of a bounded number of documents.
-_SAMPLE_DOCUMENTS = 1000
-_SAMPLE_CHARS = 4096
+# What a sampled document counts for besides its text, so that a sample of empty ones is bounded too.
+_BYTES_PER_SAMPLE = 32
+
+# The least that the zstandard trainer takes, and how many times larger than the dictionary its samples should be.
+_MIN_SAMPLES = 8
+_MIN_DICTIONARY_BYTES = 256
+_SAMPLE_BYTES_PER_DICTIONARY_BYTE = 8
 
 _TEXT_BYTES_PER_BATCH = 5 * 1024 * 1024
 _TOKENS_PER_READ = 1 << 20
@@ -77,12 +82,14 @@ class _Shards:
     def header(self) -> bytes:
         return MAGIC + hashlib.sha256(self.dictionary).digest()
 
-    def write(self, batches: Iterator[pa.RecordBatch], definition: str, level: int) -> Iterator[Columns]:
+    def write(
+        self, batches: Iterator[pa.RecordBatch], new_encoder: Callable[[], Encoder], level: int
+    ) -> Iterator[Columns]:
         """Store the documents of one task as one shard, and yield its row of the manifest."""
         if (batch := next(batches, None)) is None:
             return
         files, folder = arrow_location(self.uri)
-        name, encoder = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}", Encoder(definition)
+        name, encoder = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}", new_encoder()
         compressor = zstandard.ZstdCompressor(level, self._zstd_dictionary(), write_checksum=True, write_dict_id=False)
         doc_ids, lengths, n_tokens = [], [], []
         with files.open_output_stream(f"{folder}/{name}.bin", buffer_size=1 << 20) as shard:
@@ -178,31 +185,39 @@ def write_token_store(
     end_id: int,
     shard_text_bytes: int = 96 * 1024 * 1024,
     dictionary_bytes: int = 64 * 1024,
+    sample_bytes: int = 2 * 1024 * 1024,
     level: int = 3,
+    by_stem: bool = False,
 ) -> TokenStore:
     """Encode every whole text, append ``end_id``, and store the documents in the new folder ``path`` by ascending id.
 
     A null or empty text is stored as the end id alone. Repeated rows are stored as often as they occur, rows that share
     an id in an order fixed by their texts, and rows without an id last. Other columns are ignored. An empty table
     gives a store without shards. A shard holds the tokens of about ``shard_text_bytes`` of text.
+
+    The dictionary learns from the whole id arrays of random documents with up to ``sample_bytes`` of text in all, and
+    is sized to them, up to ``dictionary_bytes``. For ``by_stem``, see :class:`signalyard.llm.tokenizing.Encoder`.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
     folder = Folder(spark, path)
     if folder.has("."):
         raise FileExistsError(f"{path} exists already")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = Encoder(definition)
+    new_encoder = partial(Encoder, definition, by_stem)
+    encoder = new_encoder()
     id_type = "<u2" if max(end_id, *encoder.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
 
-    beginnings, estimated_bytes = _sample(texts)
-    samples = [_pack(ids, end_id, id_type) for ids in encoder.encode(beginnings)]
+    sized = extend(texts, size=f"octet_length(text) + {_BYTES_PER_SAMPLE}L")
+    total_bytes = sized.agg(F.sum("size")).first()[0] or 0
+    samples = [_pack(ids, end_id, id_type) for ids in encoder.encode(_sample(sized, total_bytes, sample_bytes))]
     dictionary = _train_dictionary(samples, dictionary_bytes, level)
     digests = (hashlib.sha256(content).hexdigest() for content in (dictionary, definition.encode()))
     shards = _Shards(folder.create("shards"), StoreFormat(id_type, end_id, *digests), dictionary)
 
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    ranged = texts.repartitionByRange(task_count(docs, estimated_bytes, shard_text_bytes), *order)
-    written = map_batches(ranged.sortWithinPartitions(*order), lambda own: shards.write(own, definition, level), _SHARD)
+    ranged = texts.repartitionByRange(task_count(docs, total_bytes, shard_text_bytes), *order)
+    write_shard = partial(shards.write, new_encoder=new_encoder, level=level)
+    written = map_batches(ranged.sortWithinPartitions(*order), write_shard, _SHARD)
     with batches_of(spark, _TEXT_BYTES_PER_BATCH):
         listed, measured = write_and_measure(written, shards="count(*)")
     placed = with_running(listed, [], ["shard"], stored_rows=measured.shards, start=sum_before("n_tokens"))
@@ -219,16 +234,20 @@ def _pack(ids: np.ndarray, end_id: int, id_type: str) -> bytes:
     return ids.astype(id_type).tobytes() + np.array(end_id, id_type).tobytes()
 
 
-def _sample(texts: DataFrame) -> tuple[pa.Array, int]:
-    """The beginnings of some texts, and what their whole lengths suggest for the bytes of all texts."""
-    count, draw = texts.count(), uniform("doc_id", "text_hash", seed=0).alias("draw")
-    drawn = texts.select(draw, F.left("text", F.lit(_SAMPLE_CHARS)).alias("text"), F.octet_length("text").alias("size"))
-    rows = drawn.where(F.col("draw") * count < 2 * _SAMPLE_DOCUMENTS).orderBy("draw").limit(_SAMPLE_DOCUMENTS).collect()
-    return pa.array([row.text for row in rows], pa.string()), sum(row.size for row in rows) * count // max(len(rows), 1)
+def _sample(sized: DataFrame, total_bytes: int, sample_bytes: int) -> pa.Array:
+    """Whole texts, in a random order that reruns repeat, while they fit. One that would crowd out the rest is skipped.
+
+    About twice as many bytes are drawn where the texts lie, so only these are put in order.
+    """
+    drawn = sized.withColumn("draw", uniform("doc_id", "text_hash", seed=0))
+    candidates = drawn.where(f"draw * {total_bytes} < {2 * sample_bytes} AND size * {_MIN_SAMPLES} <= {sample_bytes}")
+    filling = extend(candidates.distinct(), filled="sum(size) OVER (ORDER BY draw)")
+    chosen = filling.where(f"filled <= {sample_bytes}").select("draw", "text").toArrow()
+    return chosen.sort_by("draw")["text"].combine_chunks()
 
 
-def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
-    """The trainer refuses a handful of samples, and a dictionary larger than its samples would not pay."""
-    if len(samples) < 16 or sum(map(len, samples)) < size:
+def _train_dictionary(samples: list[bytes], most_bytes: int, level: int) -> bytes:
+    if len(samples) < _MIN_SAMPLES:
         return b""
-    return zstandard.train_dictionary(size, samples, k=256, d=6, level=level).as_bytes()
+    size = max(min(sum(map(len, samples)) // _SAMPLE_BYTES_PER_DICTIONARY_BYTE, most_bytes), _MIN_DICTIONARY_BYTES)
+    return zstandard.train_dictionary(size, samples, k=_MIN_DICTIONARY_BYTES, d=6, level=level).as_bytes()

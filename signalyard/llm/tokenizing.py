@@ -36,10 +36,11 @@ class Encoder:
 
     Two shortcuts make that several times faster. Each is taken only if a probe shows that it suits the tokenizer.
     ``by_word``: it cuts at white space and discards it, so each distinct word is encoded only once. ``by_stem``: all it
-    does to a plain word before its model runs is to lower it and split off the mark, which is cheaper done here.
+    does to a plain word before its model runs is to lower it and split off the mark, which is cheaper done here. A
+    probe cannot prove that of an unknown tokenizer, so the caller has to ask for it.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_stem: bool = False):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
@@ -53,9 +54,10 @@ class Encoder:
         self.by_stem = False
         self.by_word = self._agrees_on(_SPACING_PROBE)
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.by_stem = self.by_word and all(re.search(f"[^{_LETTERS}{_MARKS}]", token.content) for token in added)
+        has_plain_tokens = any(re.fullmatch(f"[{_LETTERS}{_MARKS}]*", token.content) for token in added)
+        self.by_stem = by_stem and self.by_word and not has_plain_tokens
         self.by_stem = self.by_stem and self._agrees_on(_PLAIN_PROBE)
-        if self.by_word and hasattr(self.tokenizer.model, "_resize_cache"):
+        if self.by_stem and hasattr(self.tokenizer.model, "_resize_cache"):
             # No word reaches the model twice, and its cache would stay in the worker's memory after every task.
             self.tokenizer.model._resize_cache(_WORDS_PER_CALL)
 

@@ -34,7 +34,7 @@ def write(docs, folder, **options) -> TokenStore:
 def test_encoding_word_by_word_is_used_only_where_it_changes_nothing(monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "_LOOKUP_BYTES", 500)
     monkeypatch.setattr(tokenizing, "_MAX_KNOWN_WORDS", 150)
-    encoder = tokenizing.Encoder(tokenizer_path(name).read_text(encoding="utf-8"))
+    encoder = tokenizing.Encoder(tokenizer_path(name).read_text(encoding="utf-8"), by_stem=True)
     texts = [*AWKWARD, "Ab. aB, AB., a.b"] + [prose(random.Random(seed), 40) for seed in range(20)]
     texts += [f"{char} A{char}, {char}{char}b." for char in map(chr, range(0x180))]
     assert encoder.by_word == encoder.by_stem == by_word
@@ -77,6 +77,20 @@ def test_the_dictionary_pays_for_short_documents_and_files_are_tied_to_it(spark,
         TokenStore(spark, str(tmp_path / "store"))
 
 
+def test_one_line_documents_get_a_dictionary_of_a_fitting_size(spark, tmp_path, encode):
+    for count, sizes in [(20, range(1, 257)), (50_000, range(4096, 65_537))]:
+        lines = spark.range(count).selectExpr("id AS doc_id", "concat('order ', id, ' has been shipped today') AS text")
+        store = write(lines, tmp_path / str(count))
+        assert (tmp_path / f"{count}/dictionary.zstd").stat().st_size in sizes
+        assert [ids.tolist() for ids in store.fetch(7)] == [encode("order 7 has been shipped today")]
+
+
+@pytest.mark.parametrize("text", ["", "same", "a " * 200])
+def test_the_trainer_copes_with_documents_that_are_all_alike(spark, tmp_path, encode, text):
+    store = write(documents(spark, [(doc_id, text) for doc_id in range(8)]), tmp_path / "store")
+    assert tuples(store.read(), "ids") == [(encode(text),)] * 8
+
+
 def test_an_empty_table_gives_an_empty_store_which_is_not_overwritten(spark, tmp_path):
     assert tuples(write(documents(spark, []), tmp_path / "store").checksums()) == []
     with pytest.raises(FileExistsError):
