@@ -95,20 +95,21 @@ def seeds_from_rules(pages: DataFrame, rules: Sequence[UrlRule], blocked_words:
 def propagate_trust(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, steps: int = 20) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of all hosts within ``steps`` links of the ``seeds``.
 
-    Every seed injects one unit at each step, and every host passes ``damping`` times its score on, split by edge
-    weight. Scores are thus in units of one seed and do not shrink as the graph grows. No trust enters a blocked seed
-    and no distrust a trusted one. Repeated seeds count once; seeds and edges with a null are ignored.
+    Every seed injects one unit at each step, so scores do not shrink as the graph grows. A link carries ``damping``
+    times its share of its source's weight: trust forwards, and distrust backwards. A host's distrust is thus the chance
+    that a surfer who starts there comes to a blocked seed, and stays the same however many others link to that seed.
+    No trust enters a blocked seed, and no distrust any seed. Repeated seeds count once; seeds and edges with a null are
+    ignored.
     """
     if not 0 < damping < 1 or steps < 0:
         raise ValueError("damping must lie between 0 and 1, and steps must not be negative")
-    usable = edges.where("source IS NOT NULL AND target IS NOT NULL AND weight > 0")
+    usable = edges.select("source", "target", "weight").dropna().where("weight > 0")
+    shared = lookup_join(usable, aggregate(usable, ["source"], total="sum(weight)"), ["source"])
     both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, node_id, next_id)"
-    flows, key = usable.selectExpr(both_ways, "weight"), ["trusted", "node_id"]
+    flows, key = select(shared, both_ways, share=f"{damping}D * weight / total"), ["trusted", "node_id"]
     scores = injected = write_table(select(seeds, "trusted", node_id="host", score="1D").dropna().distinct())
-    barred = select(injected, trusted="NOT trusted", next_id="node_id")
-    shared = lookup_join(flows, aggregate(flows, key, total="sum(weight)"), key)
-    admitted = shared.join(barred, ["trusted", "next_id"], "left_anti")
-    links = Links(select(admitted, *key, "next_id", share=f"{damping}D * weight / total"))
+    barred = select(injected, trusted="explode(array(false, NOT trusted))", next_id="node_id")
+    links = Links(flows.join(barred, ["trusted", "next_id"], "left_anti"))
 
     for step in range(1, steps + 1):
         passed = select(links.follow(scores, "trusted"), "trusted", node_id="next_id", score="score * share")
@@ -120,7 +121,7 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85
 
 
 def judge_pages(
-    pages: DataFrame, rules: Sequence[UrlRule], scores: DataFrame, *, max_distrust: float = 1.0
+    pages: DataFrame, rules: Sequence[UrlRule], scores: DataFrame, *, max_distrust: float = 0.5
 ) -> DataFrame:
     """Add the columns of :func:`apply_rules` and the host's ``trust`` and ``distrust`` from :func:`propagate_trust`.
 

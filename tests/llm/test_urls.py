@@ -8,6 +8,7 @@ import pytest
 from signalyard.llm.frames import BROADCAST_SETTING
 from signalyard.llm.jobs import URL_RULES
 from signalyard.llm.urls import UrlRule, apply_rules, host_edges, judge_pages, propagate_trust, seeds_from_rules
+from signalyard.operators.graph import BROADCAST_BYTES_SETTING
 from tests.builders import frame
 from tests.compare import rows_of, tuples
 from tests.llm.corpus import with_clashing
@@ -45,8 +46,9 @@ def test_edges_count_pages_that_link_to_other_hosts_and_tie_subdomains_to_their_
     ]
 
 
-def test_scores_equal_the_power_series_of_the_link_matrix(spark, set_conf):
-    set_conf(BROADCAST_SETTING, "0")
+def test_scores_on_a_shuffled_graph_equal_the_power_series_of_the_link_matrix(spark, set_conf):
+    set_conf(BROADCAST_BYTES_SETTING, "0")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     draw, weights = random.Random(1), np.zeros((12, 12))
     for _ in range(30):
         weights[tuple(draw.sample(range(12), 2))] = draw.randint(1, 5)
@@ -59,8 +61,9 @@ def test_scores_equal_the_power_series_of_the_link_matrix(spark, set_conf):
     found = np.zeros((12, 2))
     for host, *both in tuples(scores):
         found[int(host)] = both
-    for side, (matrix, seeds, barred) in enumerate([(weights, [0, 1], [2]), (weights.T, [2], [0, 1])]):
-        step = 0.85 * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+    shares = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    for side, (matrix, seeds, barred) in enumerate([(shares, [0, 1], [2]), (shares.T, [2], [0, 1, 2])]):
+        step = 0.85 * matrix
         step[:, barred] = 0
         series = sum(np.linalg.matrix_power(step, n) for n in range(7))
         assert found[:, side] == pytest.approx(series[seeds].sum(axis=0))
@@ -85,6 +88,18 @@ def test_linking_to_spam_blocks_a_host_unless_trust_or_a_rule_outweighs_it(spark
     assert judged.where("verdict = 'allow'").count() == 7
 
 
+def test_link_farms_of_any_size_are_blocked_and_a_host_with_one_bad_link_is_not(spark, set_conf):
+    set_conf(BROADCAST_SETTING, "0")
+    farms = {f"f{size}-{n}.test": [f"casino{size}.test"] for size in (1, 10, 1000) for n in range(size)}
+    farms["feeder.test"] = ["f1000-1.test", "f1000-2.test"]
+    honest = {"blog.test": ["casino1.test", "a.test", "b.test"], "uni.test": ["casino10.test"]}
+    links = [(f"http://{host}/", "".join(f"<a href=//{to}>" for to in own)) for host, own in (farms | honest).items()]
+    seeds = frame(spark, SEEDS, [("uni.test", True), *((f"casino{size}.test", False) for size in (1, 10, 1000))])
+    pages = frame(spark, PAGES, links)
+    judged = judge_pages(pages, [], propagate_trust(host_edges(pages), seeds, steps=3))
+    assert dict(tuples(judged, "host", "verdict")) == dict.fromkeys(farms, "block") | dict.fromkeys(honest, "allow")
+
+
 def test_no_pages_and_no_rules(spark):
     pages = frame(spark, PAGES, [])
     scores = propagate_trust(host_edges(pages), seeds_from_rules(pages, [], []), steps=1)
