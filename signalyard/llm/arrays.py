@@ -125,6 +125,16 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
 
 
+def recut(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`sliced`, with cuts that depend only on the rows and not on the batches in which they came."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        *full, last = sliced([pa.concat_batches([*held, batch]) if held else batch], limit)
+        yield from full
+        held = [last]
+    yield from held
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches sorted by an integer ``key`` so that no group spans two; each comes with its groups' offsets."""
     held: list[pa.RecordBatch] = []

@@ -12,13 +12,17 @@ exchange takes several steps, so that runs never get short.
 Two things keep a popular passage from flooding a bucket. Copies that meet in a run are settled there, and only one
 travels on. And where a sample shows a bucket overfull with different contexts, its windows are anchored anew by a
 longer gram, in the end by their whole content.
+
+What meets in a run depends on the order of the rows. So every task sorts its input and cuts it by content alone. One
+that Spark runs again then sends the very same parcels, and the outputs of its attempts can be mixed.
 """
 
 import hashlib
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +37,7 @@ from signalyard.llm.arrays import (
     changes,
     expand,
     mix,
+    recut,
     repeated,
     run_offsets,
     size_slices,
@@ -96,13 +101,14 @@ def find_repeated_spans(
         widths.insert(0, widths[0] * fan_out)
 
     def exchanged(parcels: DataFrame) -> DataFrame:
-        return parcels.repartitionById(n_buckets, F.col("destination").cast("int")).sortWithinPartitions("destination")
+        return parcels.repartitionById(n_buckets, F.col("destination").cast("int"))
 
-    parcels = map_batches(texts, lambda batches: _sort_locally(batches, anchoring, widths[0]), _PARCELS)
+    parcels = _sent(texts, list(key), partial(_sort_locally, anchoring=anchoring, width=widths[0]))
     for width in widths[1:]:
-        parcels = map_batches(exchanged(parcels), lambda batches, width=width: _forward(batches, width), _PARCELS)
+        parcels = _sent(exchanged(parcels), parcels.columns, partial(_forward, width=width))
+    received = exchanged(parcels).sortWithinPartitions("destination")
     schema = "doc_id BIGINT, text_hash BIGINT, start INT, end INT"
-    pieces = map_batches(exchanged(parcels), lambda batches: _merge_and_match(batches, anchoring), schema)
+    pieces = map_batches(received, partial(_merge_and_match, anchoring=anchoring), schema)
 
     found = look_up(docs, small_or_shuffled(_maximal_spans(pieces)), **key)
     return found.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array()))
@@ -194,8 +200,13 @@ def _distinct_contexts(texts: DataFrame, anchoring: _Anchoring, level: int) -> D
     return aggregate(map_batches(texts, count, "bucket BIGINT, n BIGINT"), ["bucket"], n="sum(n)")
 
 
+def _sent(rows: DataFrame, order: list[str], task: Callable[..., Iterator[Columns]]) -> DataFrame:
+    """The parcels that ``task`` makes of each partition. Rows that tie in ``order`` must be equal."""
+    return map_batches(rows.sortWithinPartitions(*order), task, _PARCELS)
+
+
 def _sort_locally(batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, width: int) -> Iterator[Columns]:
-    for batch in sliced(batches, _RUN_TEXT_BYTES):
+    for batch in recut(batches, _RUN_TEXT_BYTES):
         texts = Texts.of(batch["text"])
         data = texts.data.tobytes()
         for anchors in _gathered(anchoring.anchors(texts), _RUN_SUFFIXES):

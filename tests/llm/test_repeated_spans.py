@@ -8,10 +8,12 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from signalyard.llm import repeated_spans, suffix_runs
 from signalyard.llm.repeated_spans import remove_repeated_spans
 from signalyard.llm.suffix_runs import decode_run, encode_run, merge_runs
+from signalyard.workspace import write_table
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, with_clashing
 
@@ -93,5 +95,25 @@ def test_a_line_in_every_document_is_anchored_anew_with_the_same_result(spark, m
     assert {bucket // plans[0].n_buckets for bucket in plans[0].overfull} == {0, 1}
 
 
+@pytest.mark.parametrize("fan_out", [8192, 3])
+def test_receivers_may_get_their_parcels_from_different_attempts_of_a_task(spark, monkeypatch, set_conf, fan_out):
+    send = repeated_spans._sent
+
+    def sent_twice(rows, order, task):
+        attempts = []
+        for attempt, batch_rows in enumerate([2, 7]):
+            set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+            reordered = rows.sortWithinPartitions(F.rand(attempt)).checkpoint()
+            attempts.append(write_table(send(reordered, order, task)).where(f"destination % 2 = {attempt}"))
+        return attempts[0].union(attempts[1])
+
+    monkeypatch.setattr(repeated_spans, "_sent", sent_twice)
+    monkeypatch.setattr(repeated_spans, "_RUN_TEXT_BYTES", 400)
+    draw = random.Random(4)
+    lines = [prose(draw, 6) for _ in range(12)]
+    rows = [(doc_id, f"{prose(draw, 2)} {draw.choice(lines)} {prose(draw, 2)}") for doc_id in range(60)]
+    assert_exact(documents(spark, rows).checkpoint(), rows, 20, bucket_text_bytes=500, fan_out=fan_out)
+
+
 def test_an_empty_table(spark):
     assert_exact(documents(spark, []), [])
