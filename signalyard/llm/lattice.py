@@ -3,6 +3,7 @@
 After Kudo, "Subword Regularization", 2018. All words of a batch advance through the recursion together.
 """
 
+import math
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -18,6 +19,10 @@ _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _STOP = 256
 _SYMBOLS = 257
 
+# A step for all words costs as much as one for so many single words. The last few therefore finish one by one.
+_FEW_WORDS = 8
+_POSITIONS_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -102,11 +107,31 @@ class Lattice:
         longest_first = np.argsort(-self.lengths, kind="stable")
         origins = (self.starts if forward else self.ends)[longest_first]
         unfinished = np.searchsorted(-self.lengths[longest_first], -np.arange(1, self.lengths.max() + 1), "right")
-        for distance, count in enumerate(unfinished, 1):
+        together = unfinished[unfinished > _FEW_WORDS]
+        for distance, count in enumerate(together, 1):
             sizes = np.arange(1, min(distance, len(self.pieces)) + 1)[:, None]
             here = origins[:count] + (distance if forward else -distance)
             there = here - sizes if forward else here + sizes
             terms = paths[there] + self.weights[self.pieces[sizes - 1, there if forward else here]]
             peak = terms.max(axis=0)
             paths[here] = peak + np.log(np.exp(terms - peak).sum(axis=0))
+        for origin, length in zip(origins[:_FEW_WORDS], self.lengths[longest_first[:_FEW_WORDS]], strict=True):
+            for first in range(len(together) + 1, length + 1, _POSITIONS_AT_ONCE):
+                distances = np.arange(first, min(first + _POSITIONS_AT_ONCE, length + 1))
+                self._advance_alone(paths, origin, distances, forward)
         return paths
+
+    def _advance_alone(self, paths: np.ndarray, origin: int, distances: np.ndarray, forward: bool) -> None:
+        """Fill in the ``paths`` at consecutive distances from one word's origin, by one piece after the other."""
+        sizes, direction = np.arange(1, len(self.pieces) + 1), 1 if forward else -1
+        ends, lengths = np.nonzero(distances[:, None] >= sizes)
+        ends, lengths = distances[ends], sizes[lengths]
+        pieces = self.pieces[lengths - 1, origin + ends - lengths if forward else origin - ends]
+        ends, lengths, weights = ends[pieces >= 0], lengths[pieces >= 0], self.weights[pieces[pieces >= 0]]
+
+        known = np.arange(max(distances[0] - len(sizes), 0), distances[0])
+        sums = paths[origin + direction * known].tolist() + [-math.inf] * len(distances)
+        for end, length, weight in zip((ends - known[0]).tolist(), lengths.tolist(), weights.tolist(), strict=True):
+            term, total = sums[end - length] + weight, sums[end]
+            sums[end] = max(term, total) + math.log1p(math.exp(-abs(term - total)))
+        paths[origin + direction * distances] = sums[len(known) :]

@@ -47,7 +47,8 @@ def score_documents(
     probability of all segmentations into the pieces of ``vocabulary``, times that of the end. The pieces are never
     changed. Their weights start from the vocabulary's scores, which count as much as ``prior_pieces`` observed ones,
     and are adapted to the corpus by ``em_rounds`` of expectation-maximisation; 0 uses them as they are.
-    ``base_score`` is the log10 probability under word counts with additive ``smoothing``.
+    ``base_score`` is the log10 probability under word counts with additive ``smoothing``. Texts and words of any length
+    are scored whole, in log space, where nothing underflows.
 
     Returns, for each input row, repeated or not: ``doc_id``, ``held_out`` (null counts as false), ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` and ``score``. Other columns are ignored.

@@ -37,7 +37,8 @@ def plan_mix(
     ``weights`` is a table of ``source`` and ``weight``, in which repeated sources add up and missing ones weigh
     nothing, or a list that is dealt to the sources in code point order and starts over when it runs out. The null
     source is a source of its own and comes last. ``size`` counts a document's tokens, by default its words; null
-    is 0. A source without tokens gets no copies.
+    is 0. A source without tokens gets no copies. A text of any length is counted and copied whole, so a source of a few
+    very long ones can miss its target. The added columns replace any of the same name, and no rows give no rows.
     """
     if budget < 0 or max_repeats <= 0:
         raise ValueError("budget must not be negative and max_repeats must be positive")

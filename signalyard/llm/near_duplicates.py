@@ -71,8 +71,9 @@ _SKETCHES = """doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, digest_high B
 class ChosenPath:
     """Links are pairs whose sets of ``shingle_words`` have a Jaccard similarity of ``threshold`` or more.
 
-    A pair right at the threshold is found with the probability ``recall``, and a closer one more surely. No false link
-    is ever made. A leaf has at most ``leaf_size`` documents, and fewer if they are long.
+    A pair right at the threshold is found with the probability ``recall``, and a closer one more surely. Links are
+    confirmed on the full sets, in which a shingle is a 64-bit hash; only a collision of those could make a false one.
+    A leaf has at most ``leaf_size`` documents, and fewer if they are long.
     """
 
     shingle_words: int = 5
