@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus. Its result is
 written as Parquet to the shared folder and read back, so a lost executor costs at most part of one stage.
+
+Every stage reads texts of any length whole, and gives no rows for none. Ties go to the least id or the first name. All
+but the last return the columns that they got, unchanged, also those named like an operator's own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
