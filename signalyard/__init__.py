@@ -13,7 +13,9 @@ from signalyard.sources.catalog import attach, detach
 from signalyard.sources.connection import Connection, application_default_token
 from signalyard.sources.files import Archive
 from signalyard.sources.listings import Narrowing
+from signalyard.sources.live_functions import register_live_sql
 from signalyard.sources.paging import ScanError
+from signalyard.sources.polling import LiveLogs, LogSync
 from signalyard.sources.readers import (
     read_alert_policies,
     read_logs,
@@ -22,7 +24,9 @@ from signalyard.sources.readers import (
     read_service_dependencies,
 )
 from signalyard.sources.saved import SavedAnswers
+from signalyard.sources.scan_runner import failed_scans
 from signalyard.sources.table_functions import register_sql
+from signalyard.sources.transports import IndexedAnswers, RecordingTransport
 from signalyard.storage import StoredTable
 
 __all__ = [
@@ -31,13 +35,18 @@ __all__ = [
     "Export",
     "ExportError",
     "FolderTransport",
+    "IndexedAnswers",
+    "LiveLogs",
+    "LogSync",
     "Narrowing",
+    "RecordingTransport",
     "SavedAnswers",
     "ScanError",
     "StoredTable",
     "application_default_token",
     "attach",
     "detach",
+    "failed_scans",
     "normalize_alerts",
     "normalize_logs",
     "normalize_metrics",
@@ -47,6 +56,7 @@ __all__ = [
     "read_metrics",
     "read_open_alerts",
     "read_service_dependencies",
+    "register_live_sql",
     "register_sql",
     "send_logs",
     "send_metrics",

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.plans import exports, incidents, inventory, loading, logs, metrics, reading, streams, topology
+from signalyard.plans import exports, incidents, inventory, live, loading, logs, metrics, reading, streams, topology
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -15,7 +15,7 @@ def jobs() -> dict[str, Job]:
     """Every ready-made job by name."""
     return {
         name: member
-        for module in (logs, metrics, incidents, topology, inventory, reading, loading, exports, streams)
+        for module in (logs, metrics, incidents, topology, inventory, reading, live, loading, exports, streams)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,3 +88,27 @@ def _all_but(rows: DataFrame, replaced: Mapping[str, str]) -> list[str]:
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """``groupBy(keys).agg(...)`` with the aggregates given as SQL."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{value} AS {identifier(name)}") for name, value in aggregates.items()))
+
+
+@dataclass(frozen=True)
+class Query:
+    """SQL text that a mapping takes in place of a DataFrame, to become the body of a view or a SQL function.
+
+    ``shape`` is any DataFrame with the same columns. It is never run.
+    """
+
+    sql: str
+    shape: DataFrame
+
+    @property
+    def columns(self) -> list[str]:
+        return self.shape.columns
+
+    def selectExpr(self, *values: str) -> "Query":
+        return Query(f"SELECT {', '.join(values)} FROM ({self.sql})", self.shape.selectExpr(*values))
+
+    def where(self, condition: str) -> "Query":
+        return Query(f"SELECT * FROM ({self.sql}) WHERE {condition}", self.shape)
+
+    def drop(self, *names: str) -> "Query":
+        return self.selectExpr(*(identifier(name) for name in self.columns if name not in names))

@@ -92,14 +92,19 @@ def _name_from_id(node_id: str) -> str:
 
 def nodes(graphs: DataFrame) -> DataFrame:
     """One row per node, keyed by ``snapshot_id`` and ``position``, with its service and its attributes."""
+    own = ("project", "snapshot_id", "position", "node_id", "labels", "non_finite")
+    return with_services(_elements(graphs, "nodes")).selectExpr(*own, *SERVICE_COLUMNS)
+
+
+def with_services(nodes: DataFrame) -> DataFrame:
+    """Add the :data:`SERVICE_COLUMNS` to rows with a ``node_id``, ``labels`` and ``properties``."""
     telling_label = f"try_element_at(filter(labels, _label -> NOT {one_of('_label', _GENERIC_LABELS)}), -1)"
     service_type = coalesce(
         text.substitute(telling_label, r"\ABase/", ""), _PROPERTIES.first_string("Base/resourceType", "resourceType")
     )
     display_name = _PROPERTIES.first_string("Base/displayName", "displayName", "name")
-    return select(
-        _with_properties(_elements(graphs, "nodes")),
-        *("project", "snapshot_id", "position", "node_id", "labels", "non_finite"),
+    return extend(
+        _with_properties(nodes),
         service_name=coalesce(text.non_empty(display_name), _name_from_id("node_id")),
         service_type=text.non_empty(service_type),
         environment=text.non_empty(_PROPERTIES.first_string("Base/environment", "environment")),

@@ -32,7 +32,7 @@ _ANSWERS = f"""answers AS (
     FROM (SELECT *, {unbroken("body")} AS doc FROM api_pages))"""
 
 # Each request's last answer, then the requests that each scan makes, as ``steps`` numbered from 1.
-_STEPS = f"""{_ANSWERS}, tried AS (
+SCAN_STEPS = f"""{_ANSWERS}, tried AS (
     SELECT *, row_number() OVER request AS attempt, count(*) FILTER (status = 401) OVER request AS refusals
     FROM answers WINDOW request AS (PARTITION BY {_SCAN}, page_token ORDER BY fetched_at, page_id)),
 settled AS (
@@ -57,7 +57,7 @@ steps AS (
         AND settled.project = chain.project AND page_token IS NOT DISTINCT FROM token)"""
 
 
-def _records(kind: str, steps: str = "steps") -> str:
+def page_records(kind: str, steps: str = "steps") -> str:
     """The objects on the pages of the scans that did not fail."""
     return f"""SELECT * FROM (
         SELECT scan_id, project, step, page_id, (generate_subscripts(listed, 1) - 1)::INT AS item, unnest(listed) AS doc
@@ -67,7 +67,7 @@ def _records(kind: str, steps: str = "steps") -> str:
 
 
 SCAN_OUTCOMES = statement(
-    _STEPS,
+    SCAN_STEPS,
     f"""SELECT {_SCAN},
         arg_max(CASE WHEN is_read IS NOT TRUE THEN 'failed' WHEN next_token IS NULL THEN 'complete'
             ELSE 'repeated_cursor' END, step) AS outcome,
@@ -76,24 +76,24 @@ SCAN_OUTCOMES = statement(
 )
 
 READ_LOGS = statement(
-    _STEPS, entries_of(_records("entries")), f"SELECT page_id, item AS position, {LOG_COLUMNS} FROM entries"
+    SCAN_STEPS, entries_of(page_records("entries")), f"SELECT page_id, item AS position, {LOG_COLUMNS} FROM entries"
 )
 
 READ_LOGS_NARROWED = statement(
-    _STEPS,
-    entries_of(_records("entries")),
+    SCAN_STEPS,
+    entries_of(page_records("entries")),
     """SELECT page_id, item AS position, time_unix_nano, severity_text, service_name, body FROM entries
     WHERE time_unix_nano >= epoch_ns(TIMESTAMP '2024-01-29 03:00:00.25')
         AND time_unix_nano < epoch_ns(TIMESTAMP '2024-01-30 21:00:00.75') AND severity_text IN ('ERROR', 'CRITICAL')""",
 )
 
 READ_LOGS_CAPPED = statement(
-    _STEPS,
+    SCAN_STEPS,
     f"""needed AS (
     SELECT * FROM steps
     QUALIFY coalesce(sum(len([i FOR i IN listed IF json_type(i) = 'OBJECT'])) OVER (
         PARTITION BY {_SCAN} ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) < 10)""",
-    entries_of(_records("entries", "needed")),
+    entries_of(page_records("entries", "needed")),
     """SELECT * FROM (
         SELECT scan_id, (row_number() OVER (PARTITION BY scan_id, project ORDER BY step, item))::INT AS row_no,
             page_id, item AS position, time_unix_nano, severity_number, service_name, body
@@ -101,24 +101,26 @@ READ_LOGS_CAPPED = statement(
     WHERE row_no <= 10 AND severity_number >= 13""",
 )
 
-READ_METRICS = statement(
-    _STEPS,
-    points_of(_records("timeSeries"), "page_id, item"),
-    """spoilt AS (
+SCANNED_POINTS = f"""{SCAN_STEPS}, {points_of(page_records("timeSeries"), "page_id, item")},
+spoilt AS (
     SELECT scan_id, project FROM series WHERE name IS NULL OR listed IS NULL
-    UNION SELECT scan_id, project FROM all_points WHERE flaw IS NOT NULL)""",
-    f"""SELECT page_id, item AS series_position, position, {METRIC_COLUMNS}
-    FROM points ANTI JOIN spoilt USING (scan_id, project)""",
+    UNION SELECT scan_id, project FROM all_points WHERE flaw IS NOT NULL),
+scanned_points AS (SELECT * FROM points ANTI JOIN spoilt USING (scan_id, project))"""
+
+READ_METRICS = statement(
+    SCANNED_POINTS, f"SELECT page_id, item AS series_position, position, {METRIC_COLUMNS} FROM scanned_points"
 )
 
 READ_OPEN_ALERTS = statement(
-    _STEPS,
-    incidents_of(_records("alerts")),
+    SCAN_STEPS,
+    incidents_of(page_records("alerts")),
     f"SELECT page_id, item AS position, {INCIDENT_COLUMNS} FROM incidents WHERE is_open",
 )
 
 READ_ALERT_POLICIES = statement(
-    _STEPS, policies_of(_records("alertPolicies")), f"SELECT page_id, item AS position, {POLICY_COLUMNS} FROM policies"
+    SCAN_STEPS,
+    policies_of(page_records("alertPolicies")),
+    f"SELECT page_id, item AS position, {POLICY_COLUMNS} FROM policies",
 )
 
 UNPACK_PAGES = statement(

@@ -10,6 +10,7 @@ LAST_DAY_START = parse_instant("2024-01-30T00:00:00Z")
 MAIN_PROJECT = "harbor-prod"
 EXPORT_PROJECT = "central-sink"
 
+FLEET_METRICS = 'metric.type = starts_with("metrics.example/")'
 CPU_METRIC = "metrics.example/cpu/utilization"
 DISK_METRIC = "metrics.example/disk/used_ratio"
 REQUEST_METRIC = "metrics.example/http/request_count"

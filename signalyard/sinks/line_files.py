@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Iterator
 
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalyard.storage import arrow_location
 
@@ -45,3 +47,10 @@ class LineFiles:
         if self._stream is not None:
             self._stream.close()
             self._stream = None
+
+
+def read_json_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The whole JSON lines under a folder, read by Spark."""
+    lines = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
+    whole = lines.where("try_parse_json(value) IS NOT NULL")
+    return whole.select(F.from_json("value", schema).alias("line")).select("line.*")

@@ -17,8 +17,10 @@ from signalyard.operators.topology_messages import decode_snapshots
 from signalyard.sources import live_tables
 from signalyard.sources.connection import Connection, Patience
 from signalyard.sources.files import Archive
-from signalyard.sources.listings import LogListing, OpenAlertListing, PolicyListing
+from signalyard.sources.listings import LogListing, OpenAlertListing, PolicyListing, project_list
 from signalyard.sources.readers import fetch_snapshots
+from signalyard.sources.scan_runner import ScanRunner
+from signalyard.sources.transports import saved_answers_of
 
 TABLES = {
     "logs.entries": schemas.LOGS,
@@ -43,19 +45,31 @@ _DEFAULTS = {
 
 
 def attach(
-    spark: SparkSession, name: str, source: Archive | Connection, /, now: int | None = None, **options: str | int
+    spark: SparkSession,
+    name: str,
+    source: Archive | Connection,
+    /,
+    now: int | None = None,
+    quarantine: str | None = None,
+    **options: str | int,
 ) -> dict[str, str]:
     """Register a project's four tables as read-only views, such as ``<name>_logs_entries``; returns the view of each.
 
     Option names may have any case. ``filter``, ``start_time``, ``end_time``, ``order_by`` and ``page_size`` apply
     to the logs, and ``max_rows``, ``retries`` and ``timeout`` to all four tables. For an archive ``filter`` is a
     Spark SQL condition on the log columns; for a connection it is text in the service's query language.
+
+    A live view asks anew for each query. Its time bounds and exact severities are added to the log requests, except
+    under ``max_rows``. A scan that fails ends the query, unless ``quarantine`` names a folder for
+    :func:`signalyard.failed_scans`. Saved answers need no project; without one, all their scans answer.
     """
-    views = _views(name)
-    settings = _settings(options)
+    views, settings = _views(name), _settings(options)
+    projects = project_list(settings["project"] or None)
+    if not projects and (isinstance(source, Archive) or not saved_answers_of(source.transport)):
+        raise ValueError("a project is required")
     start, end = resolve_window(settings["start_time"], settings["end_time"], now)
     listing = LogListing(
-        projects=[settings["project"]],
+        projects=projects,
         start=start,
         end=end,
         patience=Patience(settings["retries"], settings["timeout"]),
@@ -63,9 +77,12 @@ def attach(
     )
     if isinstance(source, Archive):
         tables = _stored_tables(source, listing)
+        live_tables.drop_view(spark, views["logs.entries"])
     else:
         endpoint = settings["app_topology_endpoint"] or source.topology_endpoint
-        tables = _live_tables(spark, replace(source, topology_endpoint=endpoint), listing)
+        runner = ScanRunner.of(spark, replace(source, topology_endpoint=endpoint), quarantine)
+        tables = _other_live_tables(spark, runner, listing)
+        live_tables.create_log_view(spark, views["logs.entries"], listing, runner)
 
     for table, rows in tables.items():
         rows.selectExpr(*TABLES[table]).createOrReplaceTempView(views[table])
@@ -75,7 +92,7 @@ def attach(
 def detach(spark: SparkSession, name: str) -> None:
     """Forget the views that :func:`attach` registered under ``name``."""
     for view in _views(name).values():
-        spark.catalog.dropTempView(view)
+        live_tables.drop_view(spark, view)
 
 
 def _views(name: str) -> dict[str, str]:
@@ -92,8 +109,6 @@ def _settings(options: dict) -> dict:
             raise ValueError(f"unknown option {option!r}; the options are {', '.join(_DEFAULTS)}")
         if not isinstance(value, type(_DEFAULTS[option])):
             raise ValueError(f"{option} must be of type {type(_DEFAULTS[option]).__name__}, not {value!r}")
-    if not given.get("project", "").strip():
-        raise ValueError("a project is required")
     return _DEFAULTS | given
 
 
@@ -119,15 +134,20 @@ def _stored_tables(archive: Archive, listing: LogListing) -> dict[str, DataFrame
     return {table: first_rows(rows, order, listing.max_rows) for table, (rows, order) in ordered.items()}
 
 
-def _live_tables(spark: SparkSession, connection: Connection, listing: LogListing) -> dict[str, DataFrame]:
+def _other_live_tables(spark: SparkSession, runner: ScanRunner, listing: LogListing) -> dict[str, DataFrame]:
     shared = {"projects": listing.projects, "max_rows": listing.max_rows, "patience": listing.patience}
+    return {
+        "alerts.open": live_tables.live_open_alerts(spark, OpenAlertListing(**shared), runner),
+        "alerts.policies": live_tables.live_policies(spark, PolicyListing(**shared), runner),
+        "service_map.dependencies": _live_dependencies(spark, runner.connection, listing),
+    }
+
+
+def _live_dependencies(spark: SparkSession, connection: Connection, listing: LogListing) -> DataFrame:
+    if not listing.projects:
+        return spark.createDataFrame([], schemas.ddl(schemas.DEPENDENCIES))
     # Nodes and edges both read this shuffle, so a query fetches the graph once.
     fetched = fetch_snapshots(spark, connection, listing.projects, listing.patience).repartition("snapshot_id")
     decoded = extend(decode_snapshots(fetched), reason="coalesce(reason, IF(graph IS NULL, 'malformed', NULL))")
     dependencies = topology.service_dependencies(fail_on_bad_rows(decoded, "topology snapshot", "project"))
-    return {
-        "logs.entries": live_tables.live_logs(spark, listing, connection),
-        "alerts.open": live_tables.live_open_alerts(spark, OpenAlertListing(**shared), connection),
-        "alerts.policies": live_tables.live_policies(spark, PolicyListing(**shared), connection),
-        "service_map.dependencies": cap_rows(dependencies, ["position"], listing.max_rows),
-    }
+    return cap_rows(dependencies, ["position"], listing.max_rows)

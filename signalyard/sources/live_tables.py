@@ -1,22 +1,27 @@
 """The services as Spark data sources: tables that ask anew whenever they are queried."""
 
 import json
-import re
 import uuid
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterator
+from contextlib import closing
+from dataclasses import asdict, replace
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
 
 from signalyard import schemas
-from signalyard.functions.sql import extend_once
-from signalyard.instants import parse_instant
+from signalyard.functions.sql import Query, extend_once, quote
 from signalyard.operators import alerts, logs
-from signalyard.sources.connection import Client, Connection
-from signalyard.sources.listings import Listing, LogListing, Narrowing, OpenAlertListing, PolicyListing
-from signalyard.sources.paging import ScanError, walk
+from signalyard.sinks.line_files import LineFiles
+from signalyard.sources.connection import Connection
+from signalyard.sources.listings import Listing, LogListing, Narrowing, OpenAlertListing, PolicyListing, Scan
+from signalyard.sources.paging import entry_time
+from signalyard.sources.scan_runner import Item, ScanRunner
+from signalyard.sources.transports import saved_answers_of
+from signalyard.storage import Folder
 from signalyard.tasks import to_batches
+from signalyard.workspace import new_folder
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 
@@ -24,7 +29,7 @@ PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 _SCHEMA = "time_unix_nano BIGINT, severity_text STRING, record STRING"
 _ARROW_SCHEMA = pa.schema([("time_unix_nano", pa.int64()), ("severity_text", pa.string()), ("record", pa.string())])
 
-_SEPARATORS = re.compile(r"[\s,:]*")
+_TABLES_OF_VIEWS: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
 
 
 def narrowing_of(conditions: list[datasource.Filter]) -> Narrowing:
@@ -51,66 +56,78 @@ def narrowing_of(conditions: list[datasource.Filter]) -> Narrowing:
 
 
 class _Reader(datasource.DataSourceReader):
-    def __init__(self, listing: Listing, connection: Connection):
+    """A partition is one scan, or the name of a file of saved answers with all the scans that start in it."""
+
+    def __init__(self, listing: Listing, runner: ScanRunner):
         self.listing = listing
-        self.connection = connection
+        self.runner = runner
+        self.saved = saved_answers_of(runner.connection.transport)
 
     def partitions(self) -> list[datasource.InputPartition]:
-        return [datasource.InputPartition(scan) for scan in self.listing.scans()]
+        parts = [name for _, name in self.saved.files] if self.saved else self.listing.scans()
+        return list(map(datasource.InputPartition, parts))
 
     def read(self, partition: datasource.InputPartition | None) -> Iterator[pa.RecordBatch]:
-        return to_batches(self._records(partition) if partition else (), _ARROW_SCHEMA)
-
-    def _records(self, partition: datasource.InputPartition) -> Iterator[dict]:
-        listing = self.listing
-        with Client(self.connection, listing.scope, listing.patience) as client:
-            for step in walk(client, listing, 0, partition.value):
-                if step.get("outcome") == "failed":
-                    raise ScanError(f"the scan of {listing.kind} in {step['project']} failed: {step['reason']}")
-                rows = step.get("rows_before")
-                for item, text in _items(step.get("body", "{}"), listing.kind):
-                    if isinstance(item, dict) and not 0 < listing.max_rows <= rows:
-                        rows += listing.rows_in(item)
-                        yield _record(item, text)
-
-
-def _items(page: str, kind: str) -> Iterator[tuple[object, str]]:
-    """The items of a valid page with their exact text, which the mappings then read like any stored record."""
-    decode, at = json.JSONDecoder().raw_decode, page.index("{") + 1
-    while page[at := _SEPARATORS.match(page, at).end()] != "}":
-        name, at = decode(page, at)
-        at = _SEPARATORS.match(page, at).end()
-        if name == kind and page[at] == "[":
-            at += 1
-            while page[start := _SEPARATORS.match(page, at).end()] != "]":
-                item, at = decode(page, start)
-                yield item, page[start:at]
-            return
-        _, at = decode(page, at)
-
-
-def _record(item: dict, text: str) -> dict:
-    time, severity = item.get("timestamp"), item.get("severity")
-    return {
-        "time_unix_nano": parse_instant(time) if isinstance(time, str) else None,
-        "severity_text": severity if isinstance(severity, str) else None,
-        "record": text,
-    }
+        listing = self._narrowed()
+        scans = self._scans(listing, partition.value) if partition and not listing.is_void() else []
+        items = (item for scan_id, scan in scans for item in self.runner.items(listing, scan_id, scan))
+        return to_batches(map(_record, items), _ARROW_SCHEMA)
+
+    def _narrowed(self) -> Listing:
+        return self.listing
+
+    def _scans(self, listing: Listing, part: Scan | str) -> list[tuple[int, Scan]]:
+        if self.saved:
+            return [(scan_id, listing.scan_of(project)) for scan_id, project in self.saved.scans_in(part, listing)]
+        return [(0, part)]
 
 
 class _NarrowingReader(_Reader):
+    """Narrows by the conditions of one use, and so may have no second."""
+
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
         self.listing = replace(self.listing, narrowing=narrowing_of(filters))
         return filters
 
 
-def _live_records(
-    spark: SparkSession, listing: Listing, connection: Connection, reader_class: type[_Reader] = _Reader
-) -> DataFrame:
-    source_name = f"signalyard_{listing.kind}_{uuid.uuid4().hex}"
+class _StatementReader(_Reader):
+    """Serves all uses of a table within one statement, for which Spark keeps a single reader.
+
+    Each use notes its conditions in the folder ``demands`` while it is planned. The tasks then ask for what any needs.
+    """
+
+    def __init__(self, listing: LogListing, runner: ScanRunner, demands: str):
+        super().__init__(listing, runner)
+        self.demands = demands
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        with closing(LineFiles(self.demands)) as lines:
+            lines.append(json.dumps(asdict(narrowing_of(filters))).encode())
+        return filters
+
+    def _narrowed(self) -> LogListing:
+        noted = [Narrowing(**json.loads(line)) for line in LineFiles(self.demands).read()]
+        return replace(self.listing, narrowing=Narrowing.covering(noted))
+
+    def _scans(self, listing: LogListing, part: Scan | str) -> list[tuple[int, Scan]]:
+        return [(scan_id, cut) for scan_id, scan in super()._scans(listing, part) if (cut := listing.narrowed(scan))]
+
+
+def _record(item: Item) -> dict:
+    severity = severity if isinstance(severity := item.members.get("severity"), str) else None
+    return {"time_unix_nano": entry_time(item.members), "severity_text": severity, "record": item.text}
+
+
+def _register(spark: SparkSession, reader_of: Callable[[str], _Reader]) -> str:
+    """The name of a new data source. ``reader_of`` gets an id that differs each time Spark loads the source."""
+    source_name = f"signalyard_{uuid.uuid4().hex}"
 
     # The connection is part of the class rather than an option, because options are shown in plans.
     class Source(datasource.DataSource):
+        def __init__(self, options: dict[str, str]):
+            super().__init__(options)
+            self.load_id = uuid.uuid4().hex
+
         @classmethod
         def name(cls) -> str:
             return source_name
@@ -119,10 +136,18 @@ def _live_records(
             return _SCHEMA
 
         def reader(self, schema) -> _Reader:
-            return reader_class(listing, connection)
+            return reader_of(self.load_id)
 
     spark.dataSource.register(Source)
-    return spark.read.format(source_name).load()
+    return source_name
+
+
+def _live_records(spark: SparkSession, reader: _Reader) -> DataFrame:
+    return spark.read.format(_register(spark, lambda load_id: reader)).load()
+
+
+def _log_rows(records: DataFrame | Query) -> DataFrame | Query:
+    return logs.entry_table(records, *(name for name in schemas.LOGS if name not in records.columns), column="record")
 
 
 def live_logs(
@@ -131,23 +156,50 @@ def live_logs(
     """The log table of a listing, or the rows of it that meet any Spark condition ``where``.
 
     With ``spark.sql.python.filterPushdown.enabled`` set, the terms of ``where`` on ``time_unix_nano`` and
-    ``severity_text`` narrow the requests. Spark still applies all of it, so the result does not change.
-
-    Conditions added to the result later narrow nothing, on purpose. Spark keeps one reader per loaded source, so
-    two uses of the table with different conditions would both get the requests of one, and lose rows.
+    ``severity_text`` narrow the requests, before these are cut into slices. Spark still applies all of it, so the
+    result does not change. Conditions added to the result later narrow nothing.
     """
     narrows = where is not None and spark.conf.get(PUSHDOWN_SETTING) == "true"
-    records = _live_records(spark, listing, connection, _NarrowingReader if narrows else _Reader)
-    rows = logs.entry_table(records, *(name for name in schemas.LOGS if name not in records.columns), column="record")
+    reader = (_NarrowingReader if narrows else _Reader)(listing, ScanRunner.of(spark, connection))
+    rows = _log_rows(_live_records(spark, reader))
     if where is not None:
         rows = extend_once(rows.where(where), time_unix_nano="time_unix_nano", severity_text="severity_text")
     return rows.select(*schemas.LOGS)
 
 
-def live_open_alerts(spark: SparkSession, listing: OpenAlertListing, connection: Connection) -> DataFrame:
-    records = _live_records(spark, listing, connection).select("record")
+def create_log_view(spark: SparkSession, view: str, listing: LogListing, runner: ScanRunner) -> None:
+    """A view of the log table whose requests are narrowed by the WHERE of each statement, and of no other.
+
+    A view over a DataFrame would give all statements one reader. This one is SQL text over a catalog table, which
+    Spark loads anew for each. Spark's filter pushdown for Python sources is switched on, unless the session has set it.
+    """
+    spark.conf.set(PUSHDOWN_SETTING, spark.conf.get(PUSHDOWN_SETTING, None) or "true")
+    folder = Folder(spark, new_folder(spark, "live-view"))
+    if spark.conf.get(PUSHDOWN_SETTING) == "true" and folder.is_open_to_python("demands"):
+        demands = folder.create("demands")
+        source = _register(spark, lambda load_id: _StatementReader(listing, runner, f"{demands}/{load_id}"))
+    else:
+        source = _register(spark, lambda load_id: _Reader(listing, runner))
+    drop_view(spark, view)
+    table = f"spark_catalog.default.{source}"
+    spark.sql(f"CREATE TABLE {table} ({_SCHEMA}) USING {source} LOCATION {quote(folder.uri)}")
+    # Spark tells a reader of a use only if that has a condition, so every use gets one.
+    records = Query(f"SELECT * FROM {table} WHERE record IS NOT NULL", spark.createDataFrame([], _SCHEMA))
+    spark.sql(f"CREATE TEMPORARY VIEW {view} AS {_log_rows(records).selectExpr(*schemas.LOGS).sql}")
+    _TABLES_OF_VIEWS.setdefault(spark, {})[view.lower()] = table
+
+
+def drop_view(spark: SparkSession, view: str) -> None:
+    """Forget a view, and the catalog table that :func:`create_log_view` made for it in this session."""
+    spark.catalog.dropTempView(view)
+    if table := _TABLES_OF_VIEWS.get(spark, {}).pop(view.lower(), None):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def live_open_alerts(spark: SparkSession, listing: OpenAlertListing, runner: ScanRunner) -> DataFrame:
+    records = _live_records(spark, _Reader(listing, runner)).select("record")
     return alerts.open_incidents(alerts.normalize_alerts(records, "record"))
 
 
-def live_policies(spark: SparkSession, listing: PolicyListing, connection: Connection) -> DataFrame:
-    return alerts.normalize_policies(_live_records(spark, listing, connection).select("record"), "record")
+def live_policies(spark: SparkSession, listing: PolicyListing, runner: ScanRunner) -> DataFrame:
+    return alerts.normalize_policies(_live_records(spark, _Reader(listing, runner)).select("record"), "record")

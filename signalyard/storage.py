@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -78,6 +78,15 @@ class Folder:
         self._files.mkdirs(self._path(subfolder))
         return self._files.resolvePath(self._path(subfolder)).toString()
 
+    def is_open_to_python(self, subfolder: str) -> bool:
+        """Whether :func:`arrow_location` finds a subfolder. It lacks some of Spark's stores, and all its settings."""
+        uri = self.create(subfolder)
+        try:
+            files, path = arrow_location(uri)
+            return files.get_file_info(path).type == fs.FileType.Directory
+        except (ArrowException, OSError):
+            return False
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -9,6 +9,7 @@ from signalyard.plans import (
     exports_sql,
     incidents_sql,
     inventory_sql,
+    live_sql,
     loading_sql,
     logs_sql,
     metrics_sql,
@@ -20,7 +21,10 @@ from tests.builders import write_archive
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 JOBS = jobs()
-MODULES = (logs_sql, metrics_sql, incidents_sql, inventory_sql, reading_sql, loading_sql, exports_sql, streams_sql)
+MODULES = (
+    *(logs_sql, metrics_sql, incidents_sql, inventory_sql),
+    *(reading_sql, live_sql, loading_sql, exports_sql, streams_sql),
+)
 
 STATEMENTS = {
     name.lower(): sql
