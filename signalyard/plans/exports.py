@@ -4,18 +4,20 @@ They post through a transport that stores and accepts every request, so they can
 checked afterwards. Bad rows are quarantined: they stay in the export's plan, and their receipts give the reason.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions.sql import aggregate, extend, select
 from signalyard.instants import MINUTE
 from signalyard.operators import loads, logs, metrics
+from signalyard.operators.joins import lookup_join
 from signalyard.operators.ordered import with_row_number
 from signalyard.operators.records import fail_on_bad_rows, good_rows
 from signalyard.operators.union import union_all
 from signalyard.plans.settings import EXPORT_PROJECT, NOW
-from signalyard.sinks import derived, export, log_entries, points
+from signalyard.sinks import derived, export, log_entries, points, read_back
 from signalyard.sinks.export import Export
 from signalyard.sinks.faults import FaultyTransport
 from signalyard.sinks.folder_transport import FolderTransport
@@ -282,23 +284,67 @@ def resume_metric_export(spark: SparkSession, folder: str) -> DataFrame:
     return in_order.selectExpr("point_id", "deliveries", "series_seq", "run_no")
 
 
+@dataclass(frozen=True)
+class _Outage:
+    """An export of one ``signal`` that went through a failing service, and the ``outbox`` with what that stored."""
+
+    signal: str
+    key: str
+    kind: str
+    folder: str
+    outbox: FolderTransport
+
+    @property
+    def source(self) -> tuple[str, str]:
+        return f"'{self.signal}' AS signal", f"{self.key} AS source_id"
+
+    def read_back(self, spark: SparkSession) -> DataFrame:
+        """The destination's log or point table, with the request that brought each row."""
+        items = self.outbox.items(spark)
+        written = select(items, "request_id", "accepted_unix_nano", "record", project=f"'{EXPORT_PROJECT}'")
+        return (logs.normalize_logs if self.kind == "entries" else metrics.normalize_metrics)(written, column="record")
+
+    def with_arrivals(self, receipts: DataFrame, *keys: str, **count: str) -> DataFrame:
+        """Add a ``count`` over the stored items that have a receipt's identity and ``keys``."""
+        table = self.read_back(receipts.sparkSession)
+        stored = read_back.identities(table, self.kind, "request_id", "accepted_unix_nano")
+        same = [*keys, *read_back.IDENTITY[self.kind]]
+        joined = lookup_join(receipts, aggregate(stored, same, **count), same)
+        return extend(joined, **{name: f"nvl({name}, 0)" for name in count})
+
+
+def _outages(spark: SparkSession, folder: str) -> Iterator[_Outage]:
+    signals = [
+        ("log", "row_id", "entries", _planned_logs, 0.6),
+        ("metric", "point_id", "timeSeries", _planned_points, 0.2),
+    ]
+    for *described, plan, share in signals:
+        planned, outbox = plan(spark, folder), _outbox(spark)
+        failing = Connection(FaultyTransport(outbox, share), wait=lambda seconds: None)
+        planned.deliver(failing, strict=False, max_unknown=0)
+        yield _Outage(*described, planned.folder.uri, outbox)
+
+
 def send_with_lost_answers(spark: SparkSession, folder: str) -> DataFrame:
     """A rehearsal of both exports through a failing service: each row's receipt, and how often it really arrived.
 
     Clear refusals are retried. A request whose answer is lost is not sent again, and its rows are ``unknown``.
     """
 
-    def rehearse(signal: str, key: str, plan: Callable[[SparkSession, str], Export], share: float) -> DataFrame:
-        planned, outbox = plan(spark, folder), _outbox(spark)
-        failing = Connection(FaultyTransport(outbox, share), wait=lambda seconds: None)
-        planned.deliver(failing, strict=False, max_unknown=0)
-        arrivals = aggregate(outbox.requests(spark), ["request_id"], arrivals="count(*)")
-        return select(
-            planned.store_receipts().join(arrivals, "request_id", "left"),
-            *(f"'{signal}' AS signal", f"{key} AS source_id", "status", "reason", "request_id", "attempts"),
-            arrivals="coalesce(arrivals, 0)",
-        )
-
-    return union_all(
-        [rehearse("log", "row_id", _planned_logs, 0.6), rehearse("metric", "point_id", _planned_points, 0.2)]
-    )
+    def audited(outage: _Outage) -> DataFrame:
+        receipts = Export(spark, outage.folder).store_receipts()
+        counted = outage.with_arrivals(receipts, "request_id", arrivals="count(DISTINCT accepted_unix_nano)")
+        return counted.selectExpr(*outage.source, "status", "reason", "request_id", "attempts", "arrivals")
+
+    return union_all(map(audited, _outages(spark, folder)))
+
+
+def settle_failed_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """That rehearsal brought to its end: which rows were kept, found or sent, and how often each is then stored."""
+
+    def settled(outage: _Outage) -> DataFrame:
+        receipts = Export(spark, outage.folder).settle(outage.read_back(spark), Connection(outage.outbox))
+        counted = outage.with_arrivals(receipts.where("outcome IS NOT NULL"), stored_copies="count(*)")
+        return counted.selectExpr(*outage.source, "first_status", "outcome", "stored_copies")
+
+    return union_all(map(settled, _outages(spark, folder)))

@@ -23,6 +23,9 @@ MAX_ENTRIES = 1000
 MAX_ESTIMATED_BYTES = 8 * 1024 * 1024
 MAX_SERIES = 200
 
+# The columns that packing adds.
+PLACE = ("lane", "request_no", "slot", "series_seq")
+
 # A small export gets up to a lane per core, but never more than this; a large one gets a lane per so many rows.
 _MAX_LANES_OF_SMALL_EXPORT = 256
 _ROWS_PER_LANE = 1_000_000

@@ -8,6 +8,9 @@ from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from signalyard.sinks.line_files import LineFiles
 from signalyard.sources.connection import FATAL, UNSENT, Answer, Client, Connection, Patience, Request
 
@@ -17,6 +20,8 @@ UNKNOWN = "unknown"
 REFUSED = "refused"
 PENDING = "pending"
 
+INTERRUPTED = "the task that was to send this request was lost"
+
 JOURNAL_SCHEMA = "lane INT, request_no BIGINT, run_no INT, status STRING, attempts INT, detail STRING"
 
 # Refusals that say nothing against the request itself: credentials, permission, address and quota.
@@ -52,6 +57,11 @@ def status_of(answer: Answer) -> str:
     return PENDING if answer.status < 400 or answer.status in _NOT_THE_REQUESTS_FAULT else REFUSED
 
 
+def in_lanes(requests: DataFrame, lanes: int) -> DataFrame:
+    """Give each lane a task, with its requests in order."""
+    return requests.repartitionById(lanes, "lane").sortWithinPartitions("lane", "request_no")
+
+
 class Journal:
     """How each request of one lane ended, as JSON lines in a folder of its own."""
 
@@ -70,11 +80,7 @@ class Journal:
 
 @dataclass(frozen=True)
 class Courier:
-    """Posts requests that come sorted by lane and number, and yields the records of those that were not accepted.
-
-    Each outcome goes into the lane's journal before the next request leaves, and a lane starts by reading its
-    journal. So a task that Spark runs again repeats at most the one request that was under way.
-    """
+    """Posts requests that come sorted by lane and number."""
 
     destination: Destination
     connection: Connection
@@ -84,38 +90,45 @@ class Courier:
     max_unknown: int
 
     def __call__(self, requests: Iterator[dict]) -> Iterator[dict]:
+        """Yields the records of the requests that were not accepted.
+
+        Each outcome goes into the lane's journal before the next request leaves, and a lane starts by reading its
+        journal. So a task that Spark runs again repeats at most the one request that was under way.
+        """
+        for lane, queue in groupby(requests, itemgetter("lane")):
+            with closing(Journal(self.journal_uri, lane)) as journal:
+                settled = 0
+                for record in journal.records():
+                    if record["status"] != PENDING:
+                        settled = max(settled, record["request_no"])
+                        if record["status"] != OK and record["run_no"] == self.run_no:
+                            yield record
+                for record in self._post_lane(request for request in queue if request["request_no"] > settled):
+                    journal.add(record)
+                    if record["status"] != OK:
+                        yield record
+
+    def post_once(self, requests: Iterator[dict]) -> Iterator[dict]:
+        """Without a journal: yields a record for every request, and posts only in a task's first attempt."""
+        if TaskContext.get().attemptNumber():
+            yield from (self._record(request, UNKNOWN, None, INTERRUPTED) for request in requests)
+        for _, queue in groupby(requests, itemgetter("lane")):
+            yield from self._post_lane(queue)
+            yield from (self._record(request, PENDING, None, None) for request in queue)
+
+    def _post_lane(self, queue: Iterator[dict]) -> Iterator[dict]:
+        url, unknown_in_a_row = self.connection.url(self.destination.service, self.destination.path), 0
         with Client(self.connection, f"{self.destination.service}.write", self.patience) as client:
-            for lane, queue in groupby(requests, itemgetter("lane")):
-                with closing(Journal(self.journal_uri, lane)) as journal:
-                    yield from self._post_lane(client, journal, queue)
-
-    def _post_lane(self, client: Client, journal: Journal, queue: Iterator[dict]) -> Iterator[dict]:
-        url = self.connection.url(self.destination.service, self.destination.path)
-        settled = unknown_in_a_row = 0
-        for record in journal.records():
-            if record["status"] != PENDING:
-                settled = max(settled, record["request_no"])
-                if record["status"] != OK and record["run_no"] == self.run_no:
-                    yield record
-        for request in queue:
-            lane, request_no = request["lane"], request["request_no"]
-            if request_no <= settled:
-                continue
-            answers_before = client.answers
-            answer = client.write(Request("POST", url, request["body"], key=f"{lane}-{request_no}"))
-            status = status_of(answer)
-            record = {
-                "lane": lane,
-                "request_no": request_no,
-                "run_no": self.run_no,
-                "status": status,
-                "attempts": client.answers - answers_before,
-                "detail": None if answer.ok else client.describe(answer),
-            }
-            journal.add(record)
-            if status != OK:
-                yield record
-            unknown_in_a_row = unknown_in_a_row + 1 if status == UNKNOWN else 0
-            # Going on past a pending request would let later points of a series overtake it.
-            if status == PENDING or 0 < self.max_unknown <= unknown_in_a_row:
-                return
+            for request in queue:
+                answers_before, key = client.answers, f"{request['lane']}-{request['request_no']}"
+                answer = client.write(Request("POST", url, request["body"], key=key))
+                status, detail = status_of(answer), None if answer.ok else client.describe(answer)
+                yield self._record(request, status, client.answers - answers_before, detail)
+                unknown_in_a_row = unknown_in_a_row + 1 if status == UNKNOWN else 0
+                # Going on past a pending request would let later points of a series overtake it.
+                if status == PENDING or 0 < self.max_unknown <= unknown_in_a_row:
+                    return
+
+    def _record(self, request: dict, status: str, attempts: int | None, detail: str | None) -> dict:
+        place = {"lane": request["lane"], "request_no": request["request_no"], "run_no": self.run_no}
+        return place | {"status": status, "attempts": attempts, "detail": detail}

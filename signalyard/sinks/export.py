@@ -4,6 +4,9 @@ An export lives in a shared folder. First the whole input is mapped, checked and
 a bad row stops the job before anything is sent, and times and ids never change afterwards. Then executors post the
 plan's requests and keep a **journal**. The **receipts** are the plan joined with the journal. Sending is an action
 rather than a column, because Spark may evaluate a column any number of times.
+
+An export with doubtful outcomes is **settled** by reading the destination back. The rows that are missing there become
+a second export in the subfolder ``rest``.
 """
 
 import json
@@ -16,11 +19,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from signalyard.functions.sql import aggregate, extend, identifier
+from signalyard.functions.sql import aggregate, extend, first_match, identifier, one_of, select
+from signalyard.functions.time import parse_nanos
+from signalyard.operators.joins import lookup_join
 from signalyard.operators.ordered import last_per_key, with_row_number
 from signalyard.operators.union import union_all
-from signalyard.sinks import batching, log_entries, points
-from signalyard.sinks.delivery import JOURNAL_SCHEMA, PENDING, Courier, Destination, Journal
+from signalyard.sinks import batching, log_entries, points, read_back
+from signalyard.sinks.delivery import (
+    JOURNAL_SCHEMA,
+    OK,
+    PENDING,
+    REFUSED,
+    UNKNOWN,
+    Courier,
+    Destination,
+    Journal,
+    in_lanes,
+)
+from signalyard.sinks.line_files import read_json_files
+from signalyard.sinks.waves import Waves
 from signalyard.sources.connection import Connection, Patience, check_range
 from signalyard.storage import Folder
 from signalyard.tasks import map_partitions, numbered_tasks
@@ -42,6 +59,10 @@ _SHOWN = {
 
 _REQUEST_KEY = ["lane", "request_no"]
 _DESCRIPTION_FILE = "export.json"
+_IS_DOUBTFUL = one_of("status", [UNKNOWN, REFUSED])
+
+# The column by which a row of the rest names its place in the export before.
+_FORMER_PLACE = "former_place"
 
 
 class ExportError(RuntimeError):
@@ -153,15 +174,20 @@ class Export:
         max_unknown: int = 3,
         retries: int = 4,
         timeout: int = 60,
+        wave_requests: int = 500,
         strict: bool = True,
     ) -> None:
         """Send the requests that are still pending, or only the first ``max_requests`` of them.
 
         After ``max_unknown`` unknown outcomes in a row a lane takes the service to be down and leaves the rest
         pending; 0 never does. If any request is not accepted, :class:`ExportError` is raised at the end, unless
-        ``strict`` is off.
+        ``strict`` is off. In a store that only Spark can open, outcomes are put on record after every ``wave_requests``
+        of a lane; see :mod:`signalyard.sinks.waves`.
         """
         check_range("max_requests", max_requests, 0)
+        check_range("wave_requests", wave_requests, 1)
+        if self.rest.is_planned():
+            raise ExportError(f"{self.folder.uri} is being settled, which has taken over its pending rows")
         patience, description = Patience(retries, timeout), self._description
         if self.spark.conf.get("spark.speculation", "false") == "true":
             warnings.warn("spark.speculation is on, so two attempts of a task may send the same requests", stacklevel=2)
@@ -178,8 +204,11 @@ class Export:
             due = due.join(queue.where(f"turn <= {max_requests}"), _REQUEST_KEY, "left_semi")
         # Bodies are built by all tasks, so that the task of a long series has nothing to do but post.
         bodies = extend(batching.request_bodies(due, description.kind), body="CAST(body AS BINARY)")
-        queued = bodies.repartitionById(description.lanes, "lane").sortWithinPartitions(*_REQUEST_KEY)
-        unaccepted = map_partitions(queued, courier, JOURNAL_SCHEMA)
+        if self.folder.is_open_to_python("journal"):
+            unaccepted = map_partitions(in_lanes(bodies, description.lanes), courier, JOURNAL_SCHEMA)
+        else:
+            records = Waves(self.spark, self.folder).deliver(bodies, courier, description.lanes, wave_requests)
+            unaccepted = records.where(f"status <> '{OK}'")
         trouble = aggregate(unaccepted, [], requests="count(*)", example="min(detail)").first()
         if strict and trouble.requests:
             raise ExportError(f"{trouble.requests} requests of {self.folder.uri} were not accepted: {trouble.example}")
@@ -200,21 +229,67 @@ class Export:
         """
         return self._receipts(self._journal(f"{self.folder.uri}/receipts/{len(self.folder.names('receipts')) + 1:06d}"))
 
-    def _receipts(self, journal: DataFrame) -> DataFrame:
+    def doubtful_window(self) -> tuple[int, int] | None:
+        """The first and the last instant of the rows that :meth:`settle` will look for; None if there are none."""
+        time = parse_nanos("entry_time") if self._description.kind == "entries" else "time_unix_nano"
+        first, last = self.receipts().where(_IS_DOUBTFUL).selectExpr(f"min({time})", f"max({time})").first()
+        return None if first is None else (first, last)
+
+    def settle(self, arrived: DataFrame, connection: Connection, **options: int | bool) -> DataFrame:
+        """Finish the export without writing a row twice. ``arrived`` is the destination's log or point table.
+
+        An ``unknown`` or ``refused`` row whose identity is in that table is ``found``; see :mod:`.read_back`. The
+        others and the pending rows are ``sent``, with their old times and ids and the ``options`` of :meth:`deliver`.
+        Only the first call looks at ``arrived``; a later one goes on with the same rows. Should these end in doubt too,
+        settle :attr:`rest`.
+
+        Returns the stored receipts with each row's ``first_status`` and that ``outcome``, or ``kept`` if it was ok.
+        """
+        description, rest = self._description, self.rest
+        rows = extend(self._with_outcomes(self._journal()), _place="struct(lane, request_no, slot)")
+        if not rest.is_planned():
+            identities = extend(read_back.identities(arrived, description.kind).distinct(), _found="true")
+            doubtful = lookup_join(rows.where(_IS_DOUBTFUL), identities, read_back.IDENTITY[description.kind])
+            missing = union_all([doubtful.where("_found IS NULL"), rows.where(f"status = '{PENDING}'")])
+            parts = [name for name in self.planned_rows().columns if name not in (*batching.PLACE, _FORMER_PLACE)]
+            rest._plan_again(description, select(missing, *map(identifier, parts), **{_FORMER_PLACE: "_place"}))
+        rest.deliver(connection, **options)
+
+        again = select(rest.receipts(), _place=_FORMER_PLACE, _again="struct(status, reason)")
+        settled = select(
+            rows.join(again, "_place", "left"),
+            *map(identifier, description.keep),
+            *_SHOWN[description.kind],
+            first_status="status",
+            outcome=first_match({"sent": "_again IS NOT NULL", "found": _IS_DOUBTFUL, "kept": f"status = '{OK}'"}),
+            status=f"nvl(_again.status, IF({_IS_DOUBTFUL}, '{OK}', status))",
+            reason=f"IF(status = '{REJECTED}', reason, _again.reason)",
+        )
+        return write_table(settled, f"{self.folder.uri}/settled/{len(self.folder.names('settled')) + 1:06d}")
+
+    @cached_property
+    def rest(self) -> "Export":
+        """The export of the rows that :meth:`settle` sends."""
+        return Export(self.spark, f"{self.folder.uri}/rest")
+
+    def _plan_again(self, former: _Description, missing: DataFrame) -> None:
+        frozen, size = self._freeze(extend(missing, reason="string(NULL)"))
+        pack = batching.batch_logs if former.kind == "entries" else batching.batch_metrics
+        keep = list(dict.fromkeys([*former.keep, _FORMER_PLACE]))
+        self._store_plan(former.kind, former.project, keep, pack(frozen, size, [_FORMER_PLACE]), frozen, size)
+
+    def _with_outcomes(self, journal: DataFrame) -> DataFrame:
         outcomes = last_per_key(journal, _REQUEST_KEY, [f"status <> '{PENDING}'", "run_no"])
-        return (
-            self.planned_rows()
-            .join(outcomes, _REQUEST_KEY, "left")
-            .selectExpr(
-                *map(identifier, self._description.keep),
-                f"IF(reason IS NULL, coalesce(status, '{PENDING}'), '{REJECTED}') AS status",
-                "coalesce(reason, detail) AS reason",
-                *_SHOWN[self._description.kind],
-                "concat(CAST(lane AS STRING), '-', CAST(request_no AS STRING)) AS request_id",
-                "slot",
-                "run_no",
-                "attempts",
-            )
+        status = f"IF(reason IS NULL, coalesce(status, '{PENDING}'), '{REJECTED}')"
+        joined = self.planned_rows().join(outcomes, _REQUEST_KEY, "left")
+        return extend(joined, status=status, reason="coalesce(reason, detail)")
+
+    def _receipts(self, journal: DataFrame) -> DataFrame:
+        return self._with_outcomes(journal).selectExpr(
+            *map(identifier, self._description.keep),
+            *("status", "reason", *_SHOWN[self._description.kind]),
+            "concat(CAST(lane AS STRING), '-', CAST(request_no AS STRING)) AS request_id",
+            *("slot", "run_no", "attempts"),
         )
 
     def _freeze(self, prepared: DataFrame) -> tuple[DataFrame, int]:
@@ -240,5 +315,10 @@ class Export:
     def _journal(self, path: str | None = None) -> DataFrame:
         """The records of all lanes. Each lane's files are listed and read by a task, as there may be millions."""
         uri, lanes = self.folder.create("journal"), self._description.lanes
-        records = numbered_tasks(self.spark, lanes, lambda lane: Journal(uri, lane).records(), JOURNAL_SCHEMA)
+        if self.folder.is_open_to_python("journal"):
+            records = numbered_tasks(self.spark, lanes, lambda lane: Journal(uri, lane).records(), JOURNAL_SCHEMA)
+        else:
+            records = read_json_files(self.spark, f"{self.folder.uri}/journal", JOURNAL_SCHEMA)
+        if self.folder.has("waves"):
+            records = records.unionByName(Waves(self.spark, self.folder).records())
         return write_table(records, path)

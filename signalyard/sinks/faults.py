@@ -1,13 +1,16 @@
 """Injecting failures into a transport, to rehearse how an export and those who run it cope with an outage."""
 
+import json
 import zlib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from signalyard.sources.connection import LOST, UNSENT, Answer, Request, Transport
 
-# Failures after which the request has certainly had no effect, and those that hide a request which did go through.
+# Failures after which a request has had no effect, one that hides its whole effect, and those that leave a part of it.
 _CLEAR_REFUSALS = (Answer(429, retry_after=0), Answer(401), Answer(None, b"connection refused", failure=UNSENT))
-_LOST_ANSWERS = (Answer(503), Answer(None, b"connection reset", failure=LOST))
+_LOST_ANSWER = Answer(None, b"connection reset", failure=LOST)
+_PARTIAL_FAILURES = (Answer(503), Answer(400))
+_FAILURES = (*_CLEAR_REFUSALS, _LOST_ANSWER, *_PARTIAL_FAILURES)
 
 
 @dataclass
@@ -15,21 +18,24 @@ class FaultyTransport:
     """Passes requests on to ``inner``, but spoils the first attempt of about ``share`` of them.
 
     Which requests are hit, and how, depends only on their ids and the ``seed``, so a rehearsal can be repeated.
+    After a 400 or a 503 the gauge points of a metric request get through; a log request is all or nothing.
     """
 
     inner: Transport
     share: float
     seed: int = 0
-    _last_key: str | None = field(default=None, init=False, repr=False)
 
     def send(self, request: Request) -> Answer:
-        is_retry, self._last_key = request.key == self._last_key, request.key
-        draw, kind = divmod(zlib.crc32(f"{self.seed}/{request.key}".encode()), len(_CLEAR_REFUSALS + _LOST_ANSWERS))
-        if is_retry or draw % 1000 >= self.share * 1000:
+        draw, kind = divmod(zlib.crc32(f"{self.seed}/{request.key}".encode()), len(_FAILURES))
+        if request.attempt or draw % 1000 >= self.share * 1000:
             return self.inner.send(request)
-        if kind >= len(_CLEAR_REFUSALS):
+        if (failure := _FAILURES[kind]) == _LOST_ANSWER:
             self.inner.send(request)
-        return (_CLEAR_REFUSALS + _LOST_ANSWERS)[kind]
+        elif failure in _PARTIAL_FAILURES:
+            series = json.loads(request.body).get("timeSeries", [])
+            if gauges := [item for item in series if item["metricKind"] == "GAUGE"]:
+                self.inner.send(replace(request, body=json.dumps({"timeSeries": gauges}).encode()))
+        return failure
 
     def close(self) -> None:
         if hasattr(self.inner, "close"):

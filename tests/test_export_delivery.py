@@ -166,6 +166,6 @@ def test_a_rehearsed_outage_doubles_nothing(spark, sample):
     assert {(row["status"], row["attempts"], row["arrivals"]) for row in rows} == {
         ("ok", 1, 1),
         ("ok", 2, 1),
-        ("unknown", 1, 1),
+        *((status, 1, arrivals) for status in ("unknown", "refused") for arrivals in (0, 1)),
         ("rejected", None, 0),
     }
