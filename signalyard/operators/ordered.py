@@ -46,7 +46,7 @@ def _pick_per_key(pick: str, rows: DataFrame, keys: Sequence[str], rank: Sequenc
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate for :func:`with_running`, made by :func:`sum_before`, :func:`max_before` or :func:`group_sum`."""
+    """An aggregate for :func:`with_running`, made by :func:`sum_before`, :func:`group_sum` and their like."""
 
     function: str
     value: str
@@ -61,8 +61,8 @@ class Running:
         """The result in a group that was cut up, from that within the row's ``own`` piece and that over the pieces."""
         if self.whole_group:
             return f"coalesce({carried}, {own})"
-        if self.function == "max":
-            return f"greatest({own}, {carried})"
+        if self.function != "sum":
+            return f"{'greatest' if self.function == 'max' else 'least'}({own}, {carried})"
         return f"coalesce({own} + {carried}, {own}, {carried})"
 
 
@@ -76,6 +76,11 @@ def max_before(value: str) -> Running:
     return Running("max", value)
 
 
+def min_before(value: str) -> Running:
+    """The least ``value`` of the group's earlier rows; null on its first."""
+    return Running("min", value)
+
+
 def group_sum(value: str) -> Running:
     """The sum of ``value`` over the whole group."""
     return Running("sum", value, whole_group=True)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.operators import alerts, incident_reports
-from signalyard.operators.logs import entry_fields
+from signalyard.operators import alerts, bursts, incident_reports
+from signalyard.operators.logs import distinct_entries, entry_fields
 from signalyard.operators.ordered import with_row_number
-from signalyard.plans.settings import NOW
+from signalyard.plans.settings import NODE_NAMING, NOW
 from signalyard.sources.files import Archive
 
 
@@ -59,3 +59,11 @@ def policy_noise(spark: SparkSession, folder: str) -> DataFrame:
     """Noisy and silent policies: each one's incidents, time to close and total time firing."""
     incidents = _incidents(spark, folder, "policy_id", "state", "opened_at", "closed_at")
     return incident_reports.policy_noise(incidents, _policies(spark, folder), NOW)
+
+
+def alert_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's bursts of errors with the incidents that covered them, to find trouble that raised no alert."""
+    raw = Archive(spark, folder).table("log_entries").where("startswith(parent, 'projects/')")
+    entries = distinct_entries(raw, "severity_number", "service_name").where("service_name <> ''")
+    incidents = _incidents(spark, folder, "service_name", "opened_at", "closed_at")
+    return bursts.alert_coverage(bursts.find_bursts(entries), incidents, NODE_NAMING, NOW)

@@ -4,12 +4,14 @@ from signalyard.plans.settings import NOW
 from signalyard.plans.terms_sql import (
     CURRENT_INCIDENTS,
     CURRENT_POLICIES,
+    DISTINCT_ENTRIES,
     ENTRIES,
     INCIDENT_COLUMNS,
     INCIDENTS,
     POLICIES,
     POLICY_COLUMNS,
     SECOND,
+    floored,
     statement,
 )
 
@@ -65,3 +67,28 @@ POLICY_NOISE = statement(
         SELECT policy_id, sum(stretch) / 1e6 AS firing_seconds FROM sweep
         WHERE firing > 0 GROUP BY policy_id) USING (policy_id)""",
 )
+
+ALERT_COVERAGE = statement(
+    DISTINCT_ENTRIES,
+    CURRENT_INCIDENTS,
+    f"""marked AS (
+    SELECT *, coarse - lag(coarse) OVER (PARTITION BY parent, service_name ORDER BY coarse) > {300 * SECOND} AS breaks
+    FROM (SELECT parent, service_name, time_unix_nano, {floored("time_unix_nano", 1000)} AS coarse FROM distinct_entries
+        WHERE severity_number >= 17 AND time_unix_nano IS NOT NULL AND service_name <> ''
+            AND starts_with(parent, 'projects/')))""",
+    """bursts AS (
+    SELECT parent, service_name, min(time_unix_nano) AS start_time_unix_nano, max(time_unix_nano) AS end_time_unix_nano,
+        count(*) AS errors
+    FROM (
+        SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY parent, service_name ORDER BY coarse) AS run FROM marked)
+    GROUP BY parent, service_name, run HAVING count(*) >= 3)""",
+    f"""spans AS (
+    SELECT 'projects/' || project || '/services/' || service_name AS node, alert_name,
+        1000::HUGEINT * epoch_us(opened_at) AS opening, coalesce(1000::HUGEINT * epoch_us(closed_at), {NOW}) AS closing
+    FROM current_incidents WHERE opening <= closing)""",
+    f"""SELECT bursts.*, count(node) AS incidents, first(alert_name ORDER BY opening, alert_name) AS alert_name,
+        TRY_CAST(min(opening - start_time_unix_nano) AS BIGINT) AS detect_nanos
+    FROM bursts LEFT JOIN spans ON node = parent || '/services/' || service_name
+        AND closing >= start_time_unix_nano AND opening - {600 * SECOND} <= end_time_unix_nano
+    GROUP BY ALL""",
+)

@@ -8,12 +8,12 @@ from signalyard.functions.sql import aggregate, extend, select
 from signalyard.functions.time import floor_div, window_start
 from signalyard.instants import DAY, MINUTE
 from signalyard.operators import loads
+from signalyard.operators.bursts import SERVICE, join_runs, single_errors
 from signalyard.operators.logs import entry_fields
 from signalyard.streaming.arrivals import for_each_batch, output_table
 
-_SERVICE = ["parent", "service_name"]
-_SERVICE_DAY = [*_SERVICE, "day"]
-_SERVICE_WINDOW = [*_SERVICE, "window_start"]
+_SERVICE_DAY = [*SERVICE, "day"]
+_SERVICE_WINDOW = [*SERVICE, "window_start"]
 
 
 def stream_logs(raw: DataFrame, folder: str, lateness: int | None = None) -> DataStreamWriter:
@@ -40,7 +40,7 @@ def stream_error_counts(raw: DataFrame, folder: str, width: int = 5 * MINUTE) ->
     updates its own window however late it is, and only the windows that a batch touches are written.
     """
     window = window_start("time_unix_nano", width)
-    ones = select(_timed_entries(raw), *_SERVICE, window_start=window, entries="1L", errors=f"IF({IS_ERROR}, 1L, 0L)")
+    ones = select(_timed_entries(raw), *SERVICE, window_start=window, entries="1L", errors=f"IF({IS_ERROR}, 1L, 0L)")
 
     def add_up(counts: DataFrame) -> DataFrame:
         return aggregate(counts, _SERVICE_WINDOW, entries="sum(entries)", errors="sum(errors)")
@@ -58,14 +58,7 @@ def stream_error_runs(raw: DataFrame, folder: str, max_gap: int = 5 * MINUTE) ->
     Runs of any size are kept, because a late entry may extend one or join two; see :func:`error_bursts`. They end at
     midnight, so that a batch recomputes only the days of the services that it has errors of.
     """
-    singles = select(
-        _timed_entries(raw).where(IS_ERROR),
-        *_SERVICE,
-        day=floor_div("time_unix_nano", DAY),
-        start_time_unix_nano="time_unix_nano",
-        end_time_unix_nano="time_unix_nano",
-        errors="1L",
-    )
+    singles = extend(single_errors(_timed_entries(raw)), day=floor_div("start_time_unix_nano", DAY))
 
     def merge(batch: DataFrame, load: str) -> None:
         table = output_table(batch.sparkSession, folder)
@@ -74,30 +67,10 @@ def stream_error_runs(raw: DataFrame, folder: str, max_gap: int = 5 * MINUTE) ->
     return for_each_batch(singles, folder, merge)
 
 
-def join_runs(runs: DataFrame, key: list[str], max_gap: int) -> DataFrame:
-    """Join the runs of each ``key`` that overlap or lie within ``max_gap`` of each other, to the microsecond.
-
-    Runs that start in the same slot of that length belong together, so they are aggregated first. The window then
-    sees one row per slot, however many errors a service throws.
-    """
-    gap = max_gap // 1000
-    start, end = floor_div("start_time_unix_nano", 1000), floor_div("end_time_unix_nano", 1000)
-    totals = {
-        "start_time_unix_nano": "min(start_time_unix_nano)",
-        "end_time_unix_nano": "max(end_time_unix_nano)",
-        "errors": "sum(errors)",
-    }
-    slots = aggregate(extend(runs, slot=floor_div(start, gap)), [*key, "slot"], **totals)
-    earlier = f"PARTITION BY {', '.join(key)} ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING"
-    opened = extend(slots, opens=f"({start} - max({end}) OVER ({earlier} AND 1 PRECEDING) <= {gap}) IS NOT TRUE")
-    numbered = extend(opened, run=f"count_if(opens) OVER ({earlier} AND CURRENT ROW)")
-    return aggregate(numbered, [*key, "run"], **totals).drop("run")
-
-
 def error_bursts(spark: SparkSession, folder: str, min_errors: int = 3, max_gap: int = 5 * MINUTE) -> DataFrame:
     """The runs of :func:`stream_error_runs` with the same ``max_gap``, joined across midnight, that are bursts."""
     runs = output_table(spark, folder).read().drop("day")
     margin = max_gap + 1000
     near_midnight = f"least(pmod(start_time_unix_nano, {DAY}), {DAY} - pmod(end_time_unix_nano, {DAY})) <= {margin}"
-    joined = runs.where(f"NOT {near_midnight}").unionByName(join_runs(runs.where(near_midnight), _SERVICE, max_gap))
+    joined = runs.where(f"NOT {near_midnight}").unionByName(join_runs(runs.where(near_midnight), SERVICE, max_gap))
     return joined.where(f"errors >= {min_errors}")
