@@ -17,6 +17,8 @@ from signalyard.workspace import write_table
 # What tells one series from another. Labels are sorted JSON text, so their order never splits a series.
 SERIES_KEY = ("project", "name", "metric_labels", "resource_type", "resource_labels")
 
+_CHECKED_FIELDS = ("broken", "name", "points")
+
 # The first 16 bytes of the key's SHA-256, which stand in for it within summarize_samples.
 SERIES_ID = "series_id"
 _SERIES_DIGEST = f"unhex(left(sha2(to_json(array({', '.join(SERIES_KEY)})), 256), 32))"
@@ -147,7 +149,16 @@ def check_series(
 
     One bad point spoils its record: a series with holes in unknown places is worse than none.
     """
-    records = series_fields(raw, "broken", "name", "points", *fields, column=column, aggregation=aggregation)
+    return _with_reason(series_fields(raw, *_CHECKED_FIELDS, *fields, column=column, aggregation=aggregation))
+
+
+def check_series_items(items: DataFrame, column: str, aggregation: Mapping[str, str]) -> DataFrame:
+    """:func:`check_series` with all :data:`SERIES_COLUMNS`, for the objects of a page that is parsed already."""
+    fields = dict.fromkeys([*_CHECKED_FIELDS, *SERIES_COLUMNS])
+    return _with_reason(extend_once(_series_format(aggregation).of_items(items, column, fields), points="points"))
+
+
+def _with_reason(records: DataFrame) -> DataFrame:
     reasons = {
         "broken": "broken",
         "metric_type": "name IS NULL",
