@@ -5,7 +5,8 @@ import math
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHARED_MOUNTS_SETTING = "spark.signalyard.sharedMounts"
 
+_WORKING_FOLDER_PROPERTY = "signalyard.workingFolder"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -49,7 +52,26 @@ def check_shared(spark: SparkSession, uri: str) -> None:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other job uses."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_WORKING_FOLDER_PROPERTY) or shared_root(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """Keep the working tables that this thread makes within the block in one new folder, and remove it at the end.
+
+    Results are read from those tables, so store them elsewhere before the block ends. Spark removes checkpoints itself
+    if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, "job")
+    outer = context.getLocalProperty(_WORKING_FOLDER_PROPERTY)
+    context.setLocalProperty(_WORKING_FOLDER_PROPERTY, folder)
+    try:
+        yield folder
+    finally:
+        context.setLocalProperty(_WORKING_FOLDER_PROPERTY, outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def task_count(rows: DataFrame, size: int, size_per_task: int) -> int:
