@@ -195,3 +195,32 @@ def test_dropping_a_label_merges_a_series_with_one_that_never_had_it(run):
     records = [{"series": series("m", (0, 1), labels=own)} for own in labels]
     found = run(inventory.metric_label_cardinality, metric_series=records)
     assert tuples(found.drop("project", "name", "side")) == [("pod", 4, 3, 3, "", 1, 2), ("zone", 4, 4, 2, "a", 3, 4)]
+
+
+def test_the_inventory_joins_the_signals_of_a_resource_whatever_the_order_of_its_labels(run):
+    one, reordered = ({"type": "vm", "labels": own} for own in ({"a": "1", "b": "2"}, {"b": "2", "a": "1", "n": 3}))
+    alert = {"name": "i", "state": "CLOSED", "resource": one, "metadata": {"userLabels": {"service": "db"}}}
+    found = run(
+        inventory.resource_inventory,
+        *[entry(30, "web", resource=one, insertId="x")] * 2,
+        entry(None, "", resource=reordered),
+        entry(5, "web", resource={"labels": {"a": "1"}}),
+        metric_series=[{"series": series("m", (60, 1), (0, 2), resource=own)} for own in (reordered, {"type": "VM"})],
+        alert_records=[{"alert": alert}],
+    )
+    assert tuples(found) == [
+        ("VM", "{}", 0, 1, 0, 0, [], NOW - MINUTE, None, NOW),
+        ("vm", '{"a":"1","b":"2"}', 2, 1, 1, 0, ["db", "web"], NOW - MINUTE, NOW - 30 * SECOND, NOW),
+    ]
+
+
+def test_the_schema_profile_shows_a_member_that_changes_its_type(run):
+    payloads = {40: {"n": 1}, 30: {"n": 2, "gone": None}, 20: {"n": "3"}, 10: {"n": None}, 0: {}}
+    entries = (
+        {"timestamp": ago(age), "resource": {"labels": {"job": "api"}}, "jsonPayload": payload}
+        for age, payload in payloads.items()
+    )
+    assert tuples(run(inventory.log_schema_profile, *entries)) == [
+        ("api", "gone", 1, 0.2, ["null"], "null", 0, NOW - 30 * SECOND, NOW - 30 * SECOND),
+        ("api", "n", 4, 0.8, ["null", "number", "string"], "number", 1, NOW - 40 * SECOND, NOW - 10 * SECOND),
+    ]
