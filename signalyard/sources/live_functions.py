@@ -3,6 +3,9 @@
 Each is a SQL body around three small Python table functions. The first checks a call's arguments and lists its scans.
 Those are dealt out across the cluster, the second runs each, and the third opens its pages a chunk at a time. The
 records are then mapped by the same expressions as stored ones.
+
+Log scans run in waves: one whose pages keep coming hands back the rest of its time in stretches, which are dealt out
+again. A statement cannot loop, so the number of waves is fixed, and the last reads all that is left.
 """
 
 import json
@@ -24,7 +27,8 @@ from signalyard.operators.topology_messages import GraphDecoder
 from signalyard.sources.connection import Connection, Patience, check_range
 from signalyard.sources.listings import Listing, LogListing, SeriesListing, project_list
 from signalyard.sources.readers import fetch_snapshot
-from signalyard.sources.scan_runner import ScanRunner
+from signalyard.sources.scan_runner import ScanRunner, Stretch
+from signalyard.sources.transports import saved_answers_of
 
 _SHARED_PARAMETERS = {"max_rows": "BIGINT", "retries": "INT", "timeout": "INT", "scan_id": "BIGINT"}
 _SELECTION = dict.fromkeys(("project", "filter", "start_time", "end_time"), "STRING")
@@ -36,8 +40,13 @@ _AGGREGATION = {
 }
 
 _SCAN = "call STRING, part INT, scan_id BIGINT, project STRING"
+_OF_SCAN = "scan.call, scan.part, scan.scan_id, scan.project"
+_WINDOW = "low BIGINT, high BIGINT"
 _ITEM = "record STRING, room BIGINT"
 
+# Each wave but the last can cut a stretch into 16, so one slice may become some four thousand.
+_WAVES = 4
+
 # An edge comes as up to three rows: its own labels and properties, and those of the nodes at its ends.
 _EDGE_KEY = "position, source_id, target_id, edge_type"
 _EDGE_PARTS = """position INT, source_id STRING, target_id STRING, edge_type STRING, role STRING,
@@ -54,7 +63,8 @@ def register_live_sql(
 ) -> None:
     """Make the services readable through three SQL table functions that take named arguments::
 
-        live_logs(project, filter, start_time, end_time, resource_names, log_view, order_by, page_size, slices)
+        live_logs(project, filter, start_time, end_time, resource_names, log_view, order_by, page_size, slices,
+                  split_after)
         live_metrics(project, filter, start_time, end_time,
                      alignment_period, per_series_aligner, cross_series_reducer, group_by_fields, page_size, slices)
         live_service_dependencies(project, app_topology_endpoint)
@@ -64,7 +74,8 @@ def register_live_sql(
     aggregations go out unchanged, and only the service evaluates them.
 
     ``FROM projects p, LATERAL live_logs(p.name)`` makes a call for each row of a table. All calls are checked before
-    the first request, and their scans run in parallel. Nothing is sent until a query runs, and every run asks anew. A
+    the first request, and their scans run in parallel. Nothing is sent until a query runs, and each query asks anew. A
+    log scan of more than ``split_after`` pages is spread over further tasks, and fails if any of them does. A
     scan that fails ends the query, unless ``quarantine`` names a folder for :func:`signalyard.failed_scans`.
     """
     functions = LiveFunctions(spark, connection, prefix, now=now, quarantine=quarantine)
@@ -92,8 +103,10 @@ class LiveFunctions:
 
     def register_logs(self) -> None:
         own = {"resource_names": "ARRAY<STRING>", "log_view": "STRING", "order_by": "STRING"}
-        parameters = _SELECTION | own | _PAGING | _SHARED_PARAMETERS
-        records = self._records("logs", parameters, _log_listing)
+        parameters = _SELECTION | own | _PAGING | _SHARED_PARAMETERS | {"split_after": "INT"}
+        # Saved answers are found by their cursors, whatever time is asked for, so their scans cannot be split.
+        is_saved = saved_answers_of(self.runner.connection.transport) is not None
+        records = self._records("logs", parameters, _log_listing, in_waves=not is_saved)
         self._create("logs", parameters, schemas.LOGS, logs.normalize_logs(records, column="record").sql)
 
     def register_metrics(self) -> None:
@@ -118,12 +131,14 @@ class LiveFunctions:
         columns = ", ".join(f"{value} AS {name}" for name, value in topology.dependency_columns().items())
         self._create("service_dependencies", parameters, schemas.DEPENDENCIES, f"SELECT {columns} FROM ({edges})")
 
-    def _records(self, name: str, parameters: Mapping[str, str], listing_of: Callable[..., Listing]) -> Query:
+    def _records(
+        self, name: str, parameters: Mapping[str, str], listing_of: Callable[..., Listing], in_waves: bool = False
+    ) -> Query:
         runner = self.runner
 
         def scans(call: str) -> Iterator[tuple]:
             for part, scan in enumerate(listing_of(**_options(call, "scan_id")).scans()):
-                yield call, part, json.loads(call).get("scan_id", 0), scan.project
+                yield call, part, json.loads(call).get("scan_id", 0), scan.project, *scan.window
 
         def chunks(call: str, part: int, scan_id: int) -> Iterable[tuple]:
             listing = listing_of(**_options(call, "scan_id"))
@@ -132,14 +147,42 @@ class LiveFunctions:
         def items(call: str, chunk: str) -> Iterable[tuple]:
             return [(item.text, item.room) for item in runner.items_of(listing_of(**_options(call, "scan_id")), chunk)]
 
-        # Adaptive execution would give one task all of so few bytes, unless the number of tasks is fixed.
-        dealt = f"""SELECT /*+ REPARTITION({self.spark.sparkContext.defaultParallelism}) */ *
-            FROM {self._python(f"{name}_scans", _SCAN, scans)}({self._call(parameters)})"""
-        opened = f"""SELECT scan.*, item.* FROM ({dealt}) AS scan,
-            LATERAL {self._python(f"{name}_chunks", "chunk STRING", chunks)}(scan.call, part, scan.scan_id) AS run,
-            LATERAL {self._python(f"{name}_items", _ITEM, items)}(scan.call, run.chunk) AS item"""
+        listed = f"SELECT * FROM {self._python(f'{name}_scans', f'{_SCAN}, {_WINDOW}', scans)}({self._call(parameters)})"
+        if in_waves:
+            read = self._chunks_in_waves(listed)
+        else:
+            read = f"""SELECT {_OF_SCAN}, chunk FROM ({self._dealt(listed)}) AS scan,
+                LATERAL {self._python(f"{name}_chunks", "chunk STRING", chunks)}(scan.call, part, scan.scan_id)"""
+        opened = f"""SELECT {_OF_SCAN}, item.* FROM ({read}) AS scan,
+            LATERAL {self._python(f"{name}_items", _ITEM, items)}(scan.call, scan.chunk) AS item"""
         return self._query(opened, f"{_SCAN}, {_ITEM}")
 
+    def _chunks_in_waves(self, scans: str) -> str:
+        """The chunks of the log scans of which no stretch failed, dealt out anew for parsing."""
+        runner = self.runner
+
+        def stretches(call: str, part: int, scan_id: int, low: int, high: int, wave: int, began: int) -> list[Stretch]:
+            if wave is None:
+                return [Stretch(low, high)]
+            listing = _log_listing(**_options(call, "scan_id") | ({"split_after": 0} if wave == _WAVES else {}))
+            scan = replace(listing.scans()[part], window=(low, high))
+            return runner.stretches(listing, scan_id, scan, key=json.dumps([began, call, part, low, high]))
+
+        advance = self._python("logs_stretches", f"{_WINDOW}, chunks ARRAY<STRING>", stretches)
+        rows = f"SELECT *, CAST(NULL AS ARRAY<STRING>) AS chunks FROM ({scans})"
+        for wave in range(1, _WAVES + 1):
+            rows = f"""SELECT {_OF_SCAN}, run.low, run.high, coalesce(scan.chunks, run.chunks) AS chunks
+                FROM ({self._dealt(rows)}) AS scan, LATERAL {advance}(scan.call, scan.part, scan.scan_id, scan.low,
+                    scan.high, IF(scan.chunks IS NULL, {wave}, NULL), unix_micros(current_timestamp())) AS run"""
+        if runner.report_uri is not None:
+            judged = f"SELECT *, min(size(chunks)) OVER (PARTITION BY call, part) AS fewest FROM ({rows})"
+            rows = f"SELECT * FROM ({judged}) WHERE fewest > 0"
+        return self._dealt(f"SELECT {_OF_SCAN}, explode(scan.chunks) AS chunk FROM ({rows}) AS scan")
+
+    def _dealt(self, rows: str) -> str:
+        """Adaptive execution would give one task all of so few bytes, unless the number of tasks is fixed."""
+        return f"SELECT /*+ REPARTITION({self.spark.sparkContext.defaultParallelism}) */ * FROM ({rows})"
+
     def _of_sound_scans(self, series: Query) -> Query:
         """One malformed series fails its scan."""
         if (runner := self.runner).report_uri is None:

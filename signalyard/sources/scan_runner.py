@@ -4,6 +4,7 @@ Half a scan would pass for a whole one. So a scan that fails either fails the qu
 For the latter its pages are held back until it has ended, all but the last megabyte of them in the shared folder.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterable, Iterator
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.sinks.line_files import LineFiles, read_json_files
 from signalyard.sources.connection import Client, Connection
-from signalyard.sources.listings import Listing, Scan
-from signalyard.sources.paging import SCAN_KEY, ScanError, page_items, walk
+from signalyard.sources.listings import Listing, LogListing, Scan, Window
+from signalyard.sources.paging import SCAN_KEY, ScanError, page_items, until_crowded, walk
 from signalyard.sources.transports import saved_answers_of
 from signalyard.storage import Folder, arrow_location
 from signalyard.workspace import new_folder
@@ -36,6 +37,14 @@ class Item(NamedTuple):
     room: int | None
 
 
+class Stretch(NamedTuple):
+    """A part of a scan's time, both ends included. Its ``chunks`` are None until it is read, and empty if that failed."""
+
+    low: int | None
+    high: int | None
+    chunks: list[str] | None = None
+
+
 @dataclass(frozen=True)
 class ScanRunner:
     connection: Connection
@@ -53,27 +62,29 @@ class ScanRunner:
     def items(self, listing: Listing, scan_id: int, scan: Scan) -> Iterator[Item]:
         """A scan's items. Where a failure would end the query anyway, they are passed on as they come."""
         if self.report_uri is None:
-            return _items(listing, self._pages(listing, scan_id, scan))
+            return _items(listing, (_page(step) for step in self._trail(listing, scan_id, scan) if "body" in step))
         return chain.from_iterable(self.items_of(listing, chunk) for chunk in self.chunks(listing, scan_id, scan))
 
     def chunks(self, listing: Listing, scan_id: int, scan: Scan) -> list[str]:
         """Run a scan to its end. Returns short texts that :meth:`items_of` opens, or none if the scan failed."""
-        stored, held, size = [], [], 0
-        for page in self._pages(listing, scan_id, scan):
-            if page is None:
-                return []
-            held.append(page)
-            if (size := size + len(page[1])) >= CHUNK_CHARS:
-                stored.append(self._store(held))
-                held, size = [], 0
-        return [json.dumps(chunk) for chunk in (*stored, held)]
+        return [json.dumps(chunk) for chunk in self._gather(self._trail(listing, scan_id, scan))[0]]
+
+    def stretches(self, listing: LogListing, scan_id: int, scan: Scan, key: str) -> list[Stretch]:
+        """Run a log scan until it pays to split. Returns the stretch that was read, followed by those that are left.
+
+        A late entry would move the cut, so that the stretches of two attempts of a task would not fit together. The
+        first result for a ``key`` is therefore kept in the shared folder, and later attempts repeat it without asking.
+        """
+        files, folder = arrow_location(self.chunk_uri)
+        name = f"{hashlib.sha256(key.encode()).hexdigest()}.json.zst"
+        if not files.get_file_info(f"{folder}/{name}").is_file:
+            draft = self._store(self._split(listing, scan_id, scan))
+            if not files.get_file_info(f"{folder}/{name}").is_file:
+                files.move(f"{folder}/{draft}", f"{folder}/{name}")
+        return [Stretch(*stretch) for stretch in self._load(name)]
 
     def items_of(self, listing: Listing, chunk: str) -> Iterator[Item]:
-        if isinstance(pages := json.loads(chunk), str):
-            files, folder = arrow_location(self.chunk_uri)
-            with files.open_input_stream(f"{folder}/{pages}") as stream:
-                pages = json.load(stream)
-        return _items(listing, pages)
+        return _items(listing, self._load(pages) if isinstance(pages := json.loads(chunk), str) else pages)
 
     def report(self, scan_id: int, kind: str, project: str, reason: str) -> None:
         if self.report_uri is None:
@@ -81,30 +92,58 @@ class ScanRunner:
         with closing(LineFiles(self.report_uri)) as lines:
             lines.append(json.dumps({"scan_id": scan_id, "kind": kind, "project": project, "reason": reason}).encode())
 
-    def _pages(self, listing: Listing, scan_id: int, scan: Scan) -> Iterator[_Page | None]:
-        """Ends with None after a failure has been reported."""
+    def _trail(self, listing: Listing, scan_id: int, scan: Scan, splits: bool = False) -> Iterator[dict]:
+        """Breaks off without an outcome after a failure has been reported."""
         with Client(self.connection, listing.scope, listing.patience) as client:
-            for step in walk(client, listing, scan_id, scan):
+            trail = walk(client, listing, scan_id, scan)
+            for step in until_crowded(trail, client, listing, scan) if splits else trail:
                 is_spoilt = step.get("has_strays") and not listing.tolerates_strays
                 if is_spoilt or step.get("outcome") == "failed":
                     self.report(*map(step.get, SCAN_KEY), step.get("reason") or "a page is no list of objects")
-                    yield None
                     return
-                if "body" in step:
-                    yield step["rows_before"], step["body"]
+                yield step
 
-    def _store(self, pages: list[_Page]) -> str:
+    def _gather(self, trail: Iterator[dict]) -> tuple[list[str | list[_Page]], list[Window]]:
+        """The names of a trail's stored chunks followed by its last pages, and the windows that it left unread."""
+        stored, held, size = [], [], 0
+        for step in trail:
+            if "outcome" in step:
+                return [*stored, held], step.get("pieces", [])
+            held.append(_page(step))
+            if (size := size + len(step["body"])) >= CHUNK_CHARS:
+                stored.append(self._store(held))
+                held, size = [], 0
+        return [], []
+
+    def _split(self, listing: LogListing, scan_id: int, scan: Scan) -> list[Stretch]:
+        """All pages are stored, so that only their names pass through the shuffles which follow."""
+        (chunks, unread), (low, high) = self._gather(self._trail(listing, scan_id, scan, splits=True)), scan.window
+        if unread:
+            low, high = (unread[-1][1] + 1, high) if listing.newest_first else (low, unread[0][0] - 1)
+        names = [json.dumps(chunk if isinstance(chunk, str) else self._store(chunk)) for chunk in chunks]
+        return [Stretch(low, high, names), *(Stretch(*window) for window in unread)]
+
+    def _store(self, content: list) -> str:
         files, folder = arrow_location(self.chunk_uri)
         with files.open_output_stream(f"{folder}/{(name := f'{uuid.uuid4().hex}.json.zst')}") as stream:
-            stream.write(json.dumps(pages).encode())
+            stream.write(json.dumps(content).encode())
         return name
 
+    def _load(self, name: str) -> list:
+        files, folder = arrow_location(self.chunk_uri)
+        with files.open_input_stream(f"{folder}/{name}") as stream:
+            return json.load(stream)
+
 
 def failed_scans(spark: SparkSession, quarantine: str) -> DataFrame:
     """``scan_id``, ``kind``, ``project`` and ``reason`` of each failure that views and functions have reported."""
     return read_json_files(spark, quarantine, "scan_id BIGINT, kind STRING, project STRING, reason STRING").distinct()
 
 
+def _page(step: dict) -> _Page:
+    return step["rows_before"], step["body"]
+
+
 def _items(listing: Listing, pages: Iterable[_Page]) -> Iterator[Item]:
     for rows, body in pages:
         for members, text in page_items(body, listing.kind):

@@ -1,6 +1,8 @@
 """The live SQL functions and views against a scripted service. Entries and tokens are made up for the tests."""
 
 import json
+from collections import Counter
+from itertools import pairwise
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -11,7 +13,7 @@ from signalyard.instants import SECOND
 from signalyard.plans.settings import NOW
 from signalyard.sources import scan_runner
 from signalyard.sources.connection import FATAL, Answer, Request
-from signalyard.sources.listings import Narrowing
+from signalyard.sources.listings import LogListing, Narrowing
 from signalyard.sources.live_functions import LiveFunctions
 from tests.builders import ago, edge, node, series, snapshot, table_rows
 from tests.compare import tuples
@@ -21,6 +23,10 @@ from tests.transports import Scripted, listing_of
 SEVERITIES = ("INFO", "WARNING", "ERROR")
 ENTRIES = [{"timestamp": ago(60 * n), "severity": SEVERITIES[n % 3], "textPayload": f"{n:02d}"} for n in range(90)]
 
+# A quiet day, a burst within one minute of it, and more entries at one instant than fit on a page.
+AGES = [*range(0, 86_400, 7200), *(40_000 + step / 10 for step in range(600)), *[40_030] * 50]
+BURST = [{"timestamp": ago(age), "textPayload": str(number)} for number, age in enumerate(AGES)]
+
 
 def bodies(*numbers: int) -> list[tuple]:
     return [(f"{number:02d}",) for number in sorted(numbers)]
@@ -59,6 +65,53 @@ def test_a_table_of_projects_is_read_in_parallel_and_a_failed_scan_gives_no_rows
     assert len(flaky.requests()) == 40 and len({request["task"] for request in flaky.requests()}) == 4
 
 
+@pytest.mark.parametrize("options", ["start_time => '-1d', end_time => 'now'", "order_by => 'timestamp asc'"])
+def test_a_burst_within_one_call_is_read_once_by_several_tasks(spark, tmp_path, options):
+    service = Scripted(tmp_path, listing_of({"projects/p": BURST}))
+    LiveFunctions(spark, Connection(service), now=NOW).register_logs()
+    found = spark.sql(f"SELECT int(body) FROM live_logs('p', page_size => 20, split_after => 2, {options})")
+    assert sorted(number for (number,) in found.collect()) == list(range(len(BURST)))
+    requests = Counter(request["task"] for request in service.requests())
+    assert len(requests) >= 5 and max(requests.values()) <= requests.total() / 3
+
+
+def test_a_failed_stretch_fails_its_whole_scan_and_no_other(spark, tmp_path):
+    listed, report = listing_of({"projects/p": BURST, "projects/q": BURST}), str(tmp_path / "failed")
+
+    def fails_late(request: Request) -> Answer | dict:
+        is_oldest = ago(40_060).encode() in request.body and ago(40_000).encode() not in request.body
+        return Answer(400) if is_oldest and request.scan[2] == "p" else listed(request)
+
+    LiveFunctions(spark, Connection(Scripted(tmp_path / "service", fails_late)), quarantine=report).register_logs()
+    found = spark.sql(f"""SELECT name, count(*), count(DISTINCT body) FROM VALUES 'p', 'q' AS projects(name),
+        LATERAL live_logs(name, NULL, '{ago(40_060)}', '{ago(40_000)}', page_size => 50, split_after => 2) GROUP BY 1""")
+    assert tuples(found) == [("q", 650, 650)]
+    assert tuples(failed_scans(spark, report), "project", "reason") == [("p", "HTTP 400")]
+
+
+def test_a_repeated_task_keeps_its_cut_although_entries_arrived_meanwhile(spark, tmp_path):
+    entries = {"projects/p": BURST}
+    service = Scripted(tmp_path, listing_of(entries))
+    runner = scan_runner.ScanRunner.of(spark, Connection(service))
+    listing = LogListing(projects=["p"], page_size=20, split_after=2)
+    first, asked = runner.stretches(listing, 0, *listing.scans(), key="one query"), len(service.requests())
+    in_order = [*first[1:], first[0]]
+    assert len(first) > 2 and all(earlier.high + 1 == later.low for earlier, later in pairwise(in_order))
+
+    entries["projects/p"] = BURST + ENTRIES[:7]
+    assert runner.stretches(listing, 0, *listing.scans(), key="one query") == first and len(service.requests()) == asked
+    assert runner.stretches(listing, 0, *listing.scans(), key="another")[0].low > first[0].low
+
+
+def test_each_query_sees_the_entries_that_arrived_since_the_last(spark, tmp_path):
+    count = tmp_path / "count"
+    service = Scripted(tmp_path / "service", lambda request: {"entries": ENTRIES[: int(count.read_text())]})
+    LiveFunctions(spark, Connection(service), now=NOW).register_logs()
+    for arrived in (0, 3):
+        count.write_text(str(arrived))
+        assert tuples(spark.sql("SELECT body FROM live_logs('p')")) == bodies(*range(arrived))
+
+
 def test_a_bad_argument_in_any_call_or_a_failed_scan_ends_the_query(spark, service):
     LiveFunctions(spark, Connection(service), now=NOW).register_logs()
     refused = {
