@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from signalyard import schemas
 from signalyard.functions import text
 from signalyard.functions.json import OBJECT, Json, fields_json, merged_json, parse_objects, unless_empty
-from signalyard.functions.sql import aggregate, coalesce, extend, one_of, quote, select
+from signalyard.functions.sql import aggregate, coalesce, extend, one_of, quote, select, struct
 from signalyard.operators.joins import lookup_join
 from signalyard.operators.ordered import last_per_key, with_previous
 from signalyard.operators.records import fail_on_bad_rows, good_rows
@@ -149,6 +149,41 @@ def service_dependencies(graphs: DataFrame) -> DataFrame:
     return select(joined, "project", "snapshot_id", "position", **dependency_columns())
 
 
+def dependencies_on_demand(snapshots: DataFrame) -> DataFrame:
+    """The :func:`service_dependencies` of the current graphs, for views.
+
+    A view stores nothing, so each side of a join would decode the snapshots again. Instead the nodes and the two ends
+    of every edge become rows of one table and meet on their id. No group is larger than the snapshot it came from.
+    """
+
+    def listed(kind: str, role: str, end_id: str, **fields: str) -> str:
+        own = {"role": quote(role), "position": "_at", "end_id": end_id, "node_id": "''", "edge_type": "''"}
+        own |= {"labels": "_each.labels", "properties": "_each.properties"}
+        return f"transform(graph.{kind}, (_each, _at) -> {struct(own | fields)})"
+
+    def of(role: str, column: str) -> str:
+        return f"max(IF(role = {quote(role)}, {column}, NULL))"
+
+    roles = (
+        listed("nodes", "node", "_each.node_id", node_id="_each.node_id"),
+        listed("edges", "source", "_each.source_id", edge_type="_each.edge_type"),
+        listed("edges", "target", "_each.target_id", labels="NULL", properties="'{}'"),
+    )
+    key = ["project", "snapshot_id"]
+    by_snapshot = current_graphs_on_demand(snapshots).repartition(*key)
+    parts = with_services(by_snapshot.selectExpr(*key, f"inline(concat({', '.join(roles)}))"))
+    last_node = f"max_by(struct({', '.join(SERVICE_COLUMNS)}), IF(node_id <> '', position, NULL))"
+    ends = extend(parts, node=f"{last_node} OVER (PARTITION BY {', '.join(key)}, end_id)").where("role <> 'node'")
+    whole = aggregate(
+        ends,
+        [*key, "position"],
+        **{end: of(end, "node") for end in ("source", "target")},
+        **{f"{end}_id": of(end, "end_id") for end in ("source", "target")},
+        **{column: of("source", column) for column in ("edge_type", "attributes")},
+    )
+    return select(whole, *key, "position", **dependency_columns())
+
+
 def dependency_columns() -> dict[str, str]:
     """The 17 columns of an edge that has the :data:`SERVICE_COLUMNS` of its ``source`` and ``target``."""
     columns = {

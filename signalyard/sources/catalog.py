@@ -124,12 +124,12 @@ def _stored_tables(archive: Archive, listing: LogListing) -> dict[str, DataFrame
     # An incident or a policy belongs to the project that polled it last, so all projects' records compete.
     incidents = alerts.current_incidents(archive.table("alert_records")).where(is_own)
     policies = alerts.current_policies(archive.table("policy_records")).where(is_own)
-    graph = topology.current_graphs_on_demand(archive.stored("topology_snapshots").where(is_own))
+    dependencies = topology.dependencies_on_demand(archive.stored("topology_snapshots").where(is_own))
     ordered = {
         "logs.entries": (entries, ["time_unix_nano IS NULL", by_time, "entry_id"]),
         "alerts.open": (alerts.open_incidents(incidents), ["record_id"]),
         "alerts.policies": (policies, ["record_id"]),
-        "service_map.dependencies": (topology.service_dependencies(graph), ["position"]),
+        "service_map.dependencies": (dependencies, ["position"]),
     }
     return {table: first_rows(rows, order, listing.max_rows) for table, (rows, order) in ordered.items()}
 
