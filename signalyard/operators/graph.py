@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from signalyard.functions.sql import aggregate, extend, select
 from signalyard.operators.joins import lookup_join
+from signalyard.operators.sieve import Sieve
 from signalyard.operators.union import union_all
 from signalyard.workspace import checkpoint_and_measure, task_count, write_and_measure, write_table
 
@@ -22,6 +23,9 @@ _BYTES_PER_LINK_BESIDES_IDS = 64
 
 _LINKS_PER_FILE = 1_000_000
 
+# A sieve pays once the pairs found so far are so many times those of the last hop.
+_SIEVE_RATIO = 8
+
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
@@ -55,17 +59,24 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
 def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``origin_id``, ``node_id`` and the fewest ``hops`` for all that each ``node_id`` of ``origins`` can reach.
 
-    An origin reaches itself in 0 hops. Each hop follows and stores only the pairs that are new.
+    An origin reaches itself in 0 hops. Each hop follows and stores only the pairs that are new. The late hops find few,
+    so the many earlier pairs are sifted by those few where they are stored, and are not shuffled again at every hop.
     """
-    links = Links(select(edges, node_id="source_id", next_id="target_id"))
-    rings = [write_table(select(origins, origin_id="node_id", node_id="node_id", hops="0").distinct())]
+    links, pair = Links(select(edges, node_id="source_id", next_id="target_id")), ["origin_id", "node_id"]
+    size = f"nvl(sum(octet_length(concat_ws('', origin_id, node_id)) + {_BYTES_PER_LINK_BESIDES_IDS}), 0)"
+    starts = select(origins, origin_id="node_id", node_id="node_id", hops="0").distinct()
+    ring, last = write_and_measure(starts, size=size)
+    rings, known_bytes = [ring], last.size
     while True:
-        reached = select(links.follow(rings[-1]), "origin_id", node_id="next_id").distinct()
-        unseen = reached.join(union_all(rings), ["origin_id", "node_id"], "left_anti")
-        ring, measured = write_and_measure(extend(unseen, hops=str(len(rings))), size="count(*)")
-        if not measured.size:
+        reached, known = select(links.follow(rings[-1]), "origin_id", node_id="next_id").distinct(), union_all(rings)
+        if known_bytes > max(_SIEVE_RATIO * last.size, _broadcast_limit(edges)):
+            reached, measured = write_and_measure(reached, pairs="count(*)")
+            known = Sieve.of(reached, pair, measured.pairs, days=0)(known)
+        ring, last = write_and_measure(extend(reached.join(known, pair, "left_anti"), hops=str(len(rings))), size=size)
+        if not last.size:
             return union_all(rings)
         rings.append(ring)
+        known_bytes += last.size
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:

@@ -8,6 +8,7 @@ from signalyard.operators import graph
 from tests import graph_model
 from tests.builders import frame
 from tests.compare import tuples
+from tests.costs import measured
 
 
 def awkward_edges() -> graph_model.Edges:
@@ -36,6 +37,19 @@ def test_reachability_finds_the_fewest_hops(spark, any_graph_size):
     )
 
 
+def test_a_long_tail_of_hops_does_not_shuffle_the_earlier_pairs_again(spark, set_conf):
+    set_conf(graph.BROADCAST_BYTES_SETTING, "100000")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    origins = [f"o{at}" for at in range(100)]
+    fan = {(origin, "hub") for origin in origins} | {("hub", f"leaf{at}") for at in range(200)}
+    edges = fan | {(f"t{at}", f"t{(at + 1) % 7}") for at in range(7)}
+    with measured(spark) as costs:
+        reached = graph.reachable(table(spark, edges), frame(spark, "node_id STRING", [*zip([*origins, "t0"])]))
+    expected = [(origin, *found) for origin in [*origins, "t0"] for found in graph_model.hops_from(edges, origin).items()]
+    assert tuples(reached) == sorted(expected)
+    assert costs.shuffled < 2.5 * len(expected)
+
+
 def test_page_rank_is_within_its_tolerance_at_every_node(spark):
     edges = awkward_edges()
     scores = dict(tuples(graph.page_rank(table(spark, edges))))
