@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -85,19 +84,23 @@ def map_batches(
     return rows.mapInArrow(run, struct)
 
 
-@contextmanager
-def batches_of(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
-    """Within the block, the session hands Python about ``batch_bytes`` at a time; a larger row comes whole.
+def in_batches_of(rows: DataFrame, batch_bytes: int) -> DataFrame:
+    """``rows`` in a copy of their session that hands Python about ``batch_bytes`` at a time; a larger row comes whole.
 
     A batch lies outside the executor's heap several times over: in the JVM's growing buffer, and in the worker beside
-    the batch before it. Spark's own limit makes that hundreds of megabytes for each core.
+    the batch before it. Spark's own limit makes that hundreds of megabytes for each core. It is a setting of the whole
+    session, and the copy keeps it from other jobs.
     """
-    before = spark.conf.get(BATCH_BYTES_SETTING)
-    spark.conf.set(BATCH_BYTES_SETTING, batch_bytes)
+    spark, view = rows.sparkSession, spare_name()
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(BATCH_BYTES_SETTING, batch_bytes)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(BATCH_BYTES_SETTING, before)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def small_or_shuffled(rows: DataFrame) -> DataFrame:

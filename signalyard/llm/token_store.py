@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.sql import extend
 from signalyard.llm.arrays import offsets_of, size_slices
-from signalyard.llm.frames import Columns, batches_of, keyed_texts, map_batches, uniform
+from signalyard.llm.frames import Columns, in_batches_of, keyed_texts, map_batches, uniform
 from signalyard.llm.tokenizing import Encoder
 from signalyard.operators.ordered import sum_before, with_running
 from signalyard.storage import Folder, arrow_location
@@ -217,9 +217,8 @@ def write_token_store(
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     ranged = texts.repartitionByRange(task_count(docs, total_bytes, shard_text_bytes), *order)
     write_shard = partial(shards.write, new_encoder=new_encoder, level=level)
-    written = map_batches(ranged.sortWithinPartitions(*order), write_shard, _SHARD)
-    with batches_of(spark, _TEXT_BYTES_PER_BATCH):
-        listed, measured = write_and_measure(written, shards="count(*)")
+    in_order = in_batches_of(ranged.sortWithinPartitions(*order), _TEXT_BYTES_PER_BATCH)
+    listed, measured = write_and_measure(map_batches(in_order, write_shard, _SHARD), shards="count(*)")
     placed = with_running(listed, [], ["shard"], stored_rows=measured.shards, start=sum_before("n_tokens"))
     extend(placed, start="nvl(start, 0)").write.parquet(f"{folder.uri}/manifest")
 

@@ -1,8 +1,6 @@
 """The helpers that carry documents to Python and back."""
 
-import pytest
-
-from signalyard.llm.frames import BATCH_BYTES_SETTING, batches_of, map_batches
+from signalyard.llm.frames import BATCH_BYTES_SETTING, in_batches_of, map_batches
 from tests.llm.corpus import documents
 
 
@@ -13,14 +11,15 @@ def test_batches_are_cut_by_size_and_a_long_text_comes_whole(spark):
     def lengths(batches):
         return ([[list(map(len, batch["text"].to_pylist()))]] for batch in batches)
 
-    with batches_of(spark, 10_000):
-        batches = [row.lengths for row in map_batches(docs, lengths, "lengths ARRAY<INT>").collect()]
+    batches = [row.lengths for row in map_batches(in_batches_of(docs, 10_000), lengths, "lengths ARRAY<INT>").collect()]
     assert [length for batch in batches for length in batch] == list(map(len, texts))
     assert max(sum(batch[:-1]) for batch in batches) <= 10_000
 
 
-def test_the_batch_size_is_restored_after_a_failure(spark, set_conf):
+def test_the_callers_session_keeps_its_batch_size_and_lends_its_other_settings(spark, set_conf):
     set_conf(BATCH_BYTES_SETTING, "123456")
-    with pytest.raises(KeyError), batches_of(spark, 10_000):
-        raise KeyError
+    set_conf("spark.sql.shuffle.partitions", "7")
+    rows = in_batches_of(spark.range(3), 10_000)
     assert spark.conf.get(BATCH_BYTES_SETTING) == "123456"
+    assert rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == "7" and rows.count() == 3
+    assert spark.sql("SHOW TABLES IN global_temp").where("namespace = 'global_temp'").isEmpty()
