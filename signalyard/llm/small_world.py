@@ -16,6 +16,9 @@ _EXPANDED_AT_ONCE = 8
 _SCRATCH_BYTES = 32 * 1024 * 1024
 _MAX_BATCH = 256
 
+# Vectors are gathered and compared in blocks that stay in the processor's cache.
+_BLOCK_BYTES = 120 * 1024
+
 # The search beam is fitted on so many vectors before they are inserted, and on so many neighbours of each.
 _PROBES = 128
 _PROBED_NEIGHBOURS = 10
@@ -90,11 +93,14 @@ class Graph:
         n_nodes, rows = len(self.vectors), np.arange(len(queries))
         seen, best = np.zeros(len(queries) * n_nodes, bool), np.full((len(queries), beam), _NO_CANDIDATE)
         while len(rows):
-            visits = (rows[:, None] * n_nodes + reached)[reached >= 0]
-            visits = np.sort(visits[~seen[visits]])
-            visits = visits[changes(visits)]
+            visits = ((rows * n_nodes).astype(np.int32)[:, None] + reached)[reached >= 0]
+            visits = np.sort(visits.compress(~seen.take(visits)))
+            visits = visits.compress(changes(visits)).astype(np.int64)
             seen[visits] = True
-            best = np.sort(np.hstack([best, self._candidates(queries, *np.divmod(visits, n_nodes))]))[:, :beam]
+            rows = visits // n_nodes
+            found = self._candidates(queries, rows, visits - rows * n_nodes)
+            better = np.flatnonzero(found < best[:, -1].take(rows))
+            best = np.sort(np.hstack([best, _by_row(rows[better], found[better], len(best), _NO_CANDIDATE)]))[:, :beam]
             waiting = best & 1 == 0
             rows, places = np.nonzero(waiting & (np.cumsum(waiting, axis=1) <= _EXPANDED_AT_ONCE))
             best[rows, places] |= 1
@@ -102,15 +108,19 @@ class Graph:
         return _nodes_of(best)
 
     def _candidates(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Measure ``nodes`` against the queries in ascending ``rows``; returns a row of candidates for each query."""
-        gaps = self.vectors.take(nodes, axis=0)
-        gaps -= queries.take(rows, axis=0)
-        distances = np.einsum("ij,ij->i", gaps, gaps)
-        return _by_row(rows, distances.view(np.int32).astype(np.int64) << 32 | nodes << 1, len(queries), _NO_CANDIDATE)
+        """Each of ``nodes`` as a candidate for the query in its one of ``rows``."""
+        distances, step = np.empty(len(nodes), np.float32), max(_BLOCK_BYTES // self.vectors[0].nbytes, 1)
+        for start in range(0, len(nodes), step):
+            own = slice(start, start + step)
+            gaps = self.vectors.take(nodes[own], axis=0)
+            gaps -= queries.take(rows[own], axis=0)
+            np.einsum("ij,ij->i", gaps, gaps, out=distances[own])
+        return distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
 
     def _nearest_of(self, nodes: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
         rows, places = np.nonzero(offered >= 0)
-        return _nodes_of(np.sort(self._candidates(self.vectors[nodes], rows, offered[rows, places]))[:, :count])
+        found = self._candidates(self.vectors[nodes], rows, offered[rows, places])
+        return _nodes_of(np.sort(_by_row(rows, found, len(nodes), _NO_CANDIDATE))[:, :count])
 
     def _insert(self, start: int, stop: int, beam: int) -> None:
         """Insert nodes in batches no larger than the graph so far. Those of one batch are offered to each other."""
