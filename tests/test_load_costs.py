@@ -1,20 +1,23 @@
 """A load costs what it holds, however large the table has grown. All rows are made up for the tests."""
 
+import json
 import random
 
 import pyarrow.parquet as pq
 import pytest
 
 from signalyard import StoredTable, storage
+from signalyard.functions.sql import quote
 from signalyard.instants import DAY, SECOND
 from signalyard.operators import loads, logs, sieve
 from signalyard.plans.settings import NOW
-from tests.builders import frame
+from tests.builders import frame, series
 from tests.compare import tuples
 from tests.costs import measured
 
 MIDNIGHT, STEP = NOW - DAY, SECOND // 10
 SIZES = (60_000, 600_000)
+POINTS = 50
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +37,15 @@ def entries(numbers, received: int = 5):
     )
 
 
+def polls(spark, count: int, value: int):
+    """One split with a record of each of ``count`` series. The greater its points' ``value``, the later the poll."""
+    record = json.dumps(series("m", *((age, value) for age in range(1, POINTS + 1)), labels={"long": "x" * 500}))
+    return spark.range(0, count, 1, 1).selectExpr(
+        *("id AS record_id", "string(id) AS project"),
+        *(f"timestamp_seconds({value}) AS fetched_at", f"{quote(record)} AS series"),
+    )
+
+
 def merge(table, rows, load):
     table.merge(rows, load, loads.BY_DAY, logs.COPY_KEY, logs.COPY_ORDER)
 
@@ -126,3 +138,15 @@ def test_the_time_condition_stays_short_and_loses_no_time(spark, monkeypatch):
     assert condition.count("BETWEEN") == sieve.MAX_RANGES and condition.count(",") < 20
     assert load.where(condition).count() == len(times)
     assert sieve.time_condition(load.limit(0), days=0) == "false"
+
+
+@pytest.mark.parametrize("count", [200, 800])
+def test_no_task_sorts_more_points_because_a_split_holds_more(spark, tmp_path, set_conf, count):
+    set_conf("spark.signalyard.sortBytesPerTask", "2000000")
+    table = StoredTable(spark, str(tmp_path))
+    stored = loads.ingest_metrics(table, polls(spark, count, 1), "poll")
+    assert tuples(stored, "count(*)", "count(DISTINCT record_id, position)") == [(count * POINTS,) * 2]
+    assert max(rows_in([file]) for file in stored.inputFiles()) < 5000
+    with measured(spark) as cost:
+        loads.ingest_metrics(table, polls(spark, count, 1), "poll")
+    assert cost.written == 0
