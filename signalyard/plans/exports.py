@@ -20,12 +20,12 @@ from signalyard.plans.settings import EXPORT_PROJECT, NOW
 from signalyard.sinks import derived, export, log_entries, points, read_back
 from signalyard.sinks.export import Export
 from signalyard.sinks.faults import FaultyTransport
-from signalyard.sinks.folder_transport import FolderTransport
+from signalyard.sinks.folder_transport import ARRIVAL_KEY, FolderTransport
 from signalyard.sinks.points import EXPORT_SERIES_KEY
 from signalyard.sources.connection import Connection
 from signalyard.sources.files import Archive
 from signalyard.storage import StoredTable
-from signalyard.workspace import checkpoint, new_folder
+from signalyard.workspace import checkpoint, new_folder, write_table
 
 _PERIOD = 5 * MINUTE
 _ITEM_KEY = ["request_id", "slot"]
@@ -298,16 +298,17 @@ class _Outage:
     def source(self) -> tuple[str, str]:
         return f"'{self.signal}' AS signal", f"{self.key} AS source_id"
 
-    def read_back(self, spark: SparkSession) -> DataFrame:
-        """The destination's log or point table, with the request that brought each row."""
-        items = self.outbox.items(spark)
-        written = select(items, "request_id", "accepted_unix_nano", "record", project=f"'{EXPORT_PROJECT}'")
+    def read_back(self, spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
+        """The destination's log or point table, with the request that brought each row, but no ``known`` request."""
+        written = select(self.outbox.items(spark, known), *ARRIVAL_KEY, "record", project=f"'{EXPORT_PROJECT}'")
         return (logs.normalize_logs if self.kind == "entries" else metrics.normalize_metrics)(written, column="record")
 
-    def with_arrivals(self, receipts: DataFrame, *keys: str, **count: str) -> DataFrame:
-        """Add a ``count`` over the stored items that have a receipt's identity and ``keys``."""
-        table = self.read_back(receipts.sparkSession)
-        stored = read_back.identities(table, self.kind, "request_id", "accepted_unix_nano")
+    def arrivals(self, spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
+        """The request and the identity of each row of :meth:`read_back`."""
+        return read_back.identities(self.read_back(spark, known), self.kind, *ARRIVAL_KEY)
+
+    def with_arrivals(self, receipts: DataFrame, stored: DataFrame, *keys: str, **count: str) -> DataFrame:
+        """Add a ``count`` over the ``stored`` arrivals that have a receipt's identity and ``keys``."""
         same = [*keys, *read_back.IDENTITY[self.kind]]
         joined = lookup_join(receipts, aggregate(stored, same, **count), same)
         return extend(joined, **{name: f"nvl({name}, 0)" for name in count})
@@ -332,19 +333,24 @@ def send_with_lost_answers(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def audited(outage: _Outage) -> DataFrame:
-        receipts = Export(spark, outage.folder).store_receipts()
-        counted = outage.with_arrivals(receipts, "request_id", arrivals="count(DISTINCT accepted_unix_nano)")
+        receipts, stored = Export(spark, outage.folder).store_receipts(), outage.arrivals(spark)
+        counted = outage.with_arrivals(receipts, stored, "request_id", arrivals="count(DISTINCT accepted_unix_nano)")
         return counted.selectExpr(*outage.source, "status", "reason", "request_id", "attempts", "arrivals")
 
     return union_all(map(audited, _outages(spark, folder)))
 
 
 def settle_failed_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """That rehearsal brought to its end: which rows were kept, found or sent, and how often each is then stored."""
+    """That rehearsal brought to its end: which rows were kept, found or sent, and how often each is then stored.
+
+    Each stored item is parsed once: what was read back for the settlement is kept, and only later requests are added.
+    """
 
     def settled(outage: _Outage) -> DataFrame:
-        receipts = Export(spark, outage.folder).settle(outage.read_back(spark), Connection(outage.outbox))
-        counted = outage.with_arrivals(receipts.where("outcome IS NOT NULL"), stored_copies="count(*)")
+        arrived = write_table(outage.arrivals(spark))
+        receipts = Export(spark, outage.folder).settle(arrived.drop(*ARRIVAL_KEY), Connection(outage.outbox))
+        stored = union_all([arrived, outage.arrivals(spark, known=arrived)])
+        counted = outage.with_arrivals(receipts.where("outcome IS NOT NULL"), stored, stored_copies="count(*)")
         return counted.selectExpr(*outage.source, "first_status", "outcome", "stored_copies")
 
     return union_all(map(settled, _outages(spark, folder)))

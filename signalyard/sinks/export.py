@@ -241,7 +241,7 @@ class Export:
         An ``unknown`` or ``refused`` row whose identity is in that table is ``found``; see :mod:`.read_back`. The
         others and the pending rows are ``sent``, with their old times and ids and the ``options`` of :meth:`deliver`.
         Only the first call looks at ``arrived``; a later one goes on with the same rows. Should these end in doubt too,
-        settle :attr:`rest`.
+        settle :attr:`rest`. A caller that has the table's :func:`.read_back.identities` can pass those in its place.
 
         Returns the stored receipts with each row's ``first_status`` and that ``outcome``, or ``kept`` if it was ok.
         """
@@ -249,6 +249,8 @@ class Export:
         rows = extend(self._with_outcomes(self._journal()), _place="struct(lane, request_no, slot)")
         if not rest.is_planned():
             identities = extend(read_back.identities(arrived, description.kind).distinct(), _found="true")
+            # Stored identities compress so well that the planner would take millions of them for a table to broadcast.
+            identities = identities.hint("merge")
             doubtful = lookup_join(rows.where(_IS_DOUBTFUL), identities, read_back.IDENTITY[description.kind])
             missing = union_all([doubtful.where("_found IS NULL"), rows.where(f"status = '{PENDING}'")])
             parts = [name for name in self.planned_rows().columns if name not in (*batching.PLACE, _FORMER_PLACE)]

@@ -9,6 +9,13 @@ from signalyard.sinks.line_files import LineFiles
 from signalyard.sources.connection import Answer, Request
 from signalyard.sources.pages import unpack_pages
 from signalyard.storage import Folder
+from signalyard.workspace import even_task_count
+
+# What tells one accepted request from another. An id alone comes again in a retry or in another export.
+ARRIVAL_KEY = ("request_id", "accepted_unix_nano")
+
+# Parsing a whole file split of requests would take one core about a minute, so they are dealt out in smaller shares.
+_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 class FolderTransport:
@@ -44,6 +51,13 @@ class FolderTransport:
             body="fields[4]",
         )
 
-    def items(self, spark: SparkSession) -> DataFrame:
-        """Each entry or time series accepted so far as a ``record``, with its request and its ``slot`` in it."""
-        return unpack_pages(self.requests(spark)).withColumnRenamed("position", "slot")
+    def items(self, spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
+        """Each entry or time series accepted so far as a ``record``, with its request and its ``slot`` in it.
+
+        Stored requests never change. Those whose :data:`ARRIVAL_KEY` is ``known`` already are left out unparsed.
+        """
+        requests = self.requests(spark)
+        tasks = even_task_count(requests, Folder(spark, self.uri).size("."), _BYTES_PER_TASK)
+        if known is not None:
+            requests = requests.join(known.select(*ARRIVAL_KEY).distinct(), list(ARRIVAL_KEY), "left_anti")
+        return unpack_pages(requests.repartition(tasks, *ARRIVAL_KEY)).withColumnRenamed("position", "slot")

@@ -16,7 +16,9 @@ IDENTITY = {"entries": ["entry_time", "insert_id"], "timeSeries": [*EXPORT_SERIE
 
 
 def identities(table: DataFrame, kind: str, *kept: str) -> DataFrame:
-    """The ``kept`` columns and the identity of each row of a log table or a point table."""
+    """The ``kept`` columns and the identity of each row of a log table, a point table or a table of identities."""
+    if set(IDENTITY[kind]) == set(table.columns) - set(kept):
+        return table.select(*kept, *IDENTITY[kind])
     if kind == "timeSeries":
         return with_series_key(table).withColumnRenamed("name", "metric_type").select(*kept, *IDENTITY[kind])
     insert_id = f"get_json_object(log_attributes, {quote(f'$[{INSERT_ID_ATTRIBUTE!r}]')})"
