@@ -20,11 +20,13 @@ from signalyard.sources.listings import LogListing
 from signalyard.sources.pages import check_pages, explode_items
 from signalyard.sources.paging import scan_live
 from signalyard.storage import StoredTable
-from signalyard.workspace import write_table
+from signalyard.workspace import even_task_count, write_table
 
 _MARKS = "marks/"
 _MARK_SCHEMA = "parent STRING, mark BIGINT, reason STRING"
 
+_DELIVERIES_PER_TASK = 250_000
+
 # Takes a table of ``parent`` and ``since``, and the instant of the poll. Gives the ``entry_id``, ``parent`` and raw
 # ``entry`` of all that has a time between the two, and a table of each ``parent`` that failed with the ``reason``.
 LogSource = Callable[[DataFrame, int], tuple[DataFrame, DataFrame]]
@@ -58,6 +60,9 @@ class DeliveredLogs:
     """A table of raw deliveries as a source: a poll sees those that have landed by its instant.
 
     The polls in ``outages``, each a parent and an instant, fail. That rehearses how a schedule catches up.
+
+    Entries outside a parent's time range are passed over without being parsed. The others mostly landed together, in a
+    few of the files, so they are dealt out to all cores first.
     """
 
     deliveries: DataFrame
@@ -66,8 +71,10 @@ class DeliveredLogs:
     def __call__(self, wanted: DataFrame, at: int) -> tuple[DataFrame, DataFrame]:
         is_down = one_of("parent", [parent for parent, instant in self.outages if instant == at])
         landed = self.deliveries.where(f"landed_at <= timestamp_micros({at // 1000})")
-        timed = logs.entry_fields(landed, "entry", "time_unix_nano").where(f"time_unix_nano <= {at}")
-        asked = lookup_join(timed, wanted.where(f"NOT {is_down}"), ["parent"], "inner").where("time_unix_nano >= since")
+        polled = lookup_join(landed, wanted.where(f"NOT {is_down}"), ["parent"], "inner")
+        tasks = even_task_count(landed, landed.count(), _DELIVERIES_PER_TASK)
+        likely = logs.possibly_between(polled, "since", f"{at}L").repartition(tasks, "entry_id")
+        asked = logs.entry_fields(likely, "entry", "time_unix_nano").where(f"time_unix_nano BETWEEN since AND {at}")
         return asked.select("entry_id", "parent", "entry"), select(wanted.where(is_down), "parent", reason="'outage'")
 
 

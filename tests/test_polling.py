@@ -1,19 +1,21 @@
 """Crowded time slices and scheduled polls, against a scripted service. All entries are made up for the tests."""
 
+import json
 from collections import Counter
 
 import pytest
 
 from signalyard import Archive, Connection, ScanError, StoredTable, read_logs
 from signalyard.instants import HOUR, SECOND
+from signalyard.operators import logs
 from signalyard.operators.loads import loaded_rows
 from signalyard.plans.settings import NOW
 from signalyard.sources.connection import Answer
 from signalyard.sources.listings import MAX_PIECES, LogListing
-from signalyard.sources.polling import LiveLogs, LogSync
+from signalyard.sources.polling import DeliveredLogs, LiveLogs, LogSync
 from signalyard.sources.table_functions import TableFunctions
 from signalyard.storage import Folder
-from tests.builders import ago, frame
+from tests.builders import ago, frame, raw
 from tests.compare import tuples
 from tests.transports import Scripted, listing_of
 
@@ -102,3 +104,39 @@ def test_polls_look_back_catch_up_and_survive_a_stop(spark, tmp_path, monkeypatc
 
     TableFunctions(Archive(spark, str(tmp_path), logs=sync.table), "synced", NOW).register_logs()
     assert tuples(spark.sql("SELECT body FROM synced_logs('p', '-20h')")) == [("new",), ("newest",)]
+
+
+def last_hour(spark, deliveries):
+    wanted = frame(spark, "parent STRING, since BIGINT", [("projects/p", NOW - HOUR)])
+    return DeliveredLogs(deliveries)(wanted, NOW)[0]
+
+
+def test_a_poll_of_deliveries_parses_only_its_own_range_and_on_all_cores(spark, monkeypatch):
+    parsed, parse = [], logs.entry_fields
+    monkeypatch.setattr(logs, "entry_fields", lambda rows, *fields: parsed.append(rows) or parse(rows, *fields))
+    deliveries = raw(spark, "log_entries", *({"timestamp": ago(age)} for age in range(0, 36_000, 18)))
+    assert last_hour(spark, deliveries.coalesce(1)).count() == 201
+    by_task = Counter(tuples(parsed[0], "spark_partition_id()"))
+    assert by_task.total() == 201 and len(by_task) == spark.sparkContext.defaultParallelism
+
+
+def test_a_poll_of_deliveries_goes_by_the_true_time_however_it_is_spelled(spark):
+    recent, old = {"timestamp": ago(60)}, {"timestamp": ago(7200)}
+    within = [
+        *({"timestamp": ago(age)} for age in (0, 3600)),
+        *({"timestamp": time} for time in ("2024-01-31T05:00:00.5+05:30", "2024-01-30 23:30:00")),
+        {"jsonPayload": old} | recent,
+        {"textPayload": '"timestamp":"'} | recent,
+        json.dumps(recent, separators=(",", "\r\n\t: ")),
+        json.dumps(recent).replace("t", r"\u0074"),
+        json.dumps(recent).replace("-", r"\u002D"),
+    ]
+    outside = [
+        *({"timestamp": time} for time in (ago(-0.001), ago(3600.001), "", "soon", 5, None)),
+        {"jsonPayload": recent} | old,
+        {"jsonPayload": recent},
+        json.dumps(recent)[:-1],
+        None,
+    ]
+    fetched = last_hour(spark, raw(spark, "log_entries", *within, *outside))
+    assert tuples(fetched, "entry_id") == [(number + 1,) for number in range(len(within))]
