@@ -185,7 +185,7 @@ def copy_metrics(spark: SparkSession, folder: str) -> DataFrame:
     checked = metrics.keyed_series(Archive(spark, folder).table("metric_series"), "series")
     records = checkpoint(loads.keep_raw_if_bad(checked, "series"))
     valid = good_rows(records, "time series", new_folder(spark, "invalid-series"), "record_id", "raw").drop("raw")
-    merged = derived.with_label_attributes(metrics.dedupe_points(metrics.explode_points(valid)))
+    merged = derived.with_label_attributes(metrics.distinct_points(valid))
     sourced = extend(merged, source=f"struct({', '.join(metrics.SERIES_KEY)}, time_unix_nano)")
     return select(
         _send_metrics(sourced, "source"),

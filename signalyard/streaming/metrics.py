@@ -23,7 +23,7 @@ def stream_latest_points(raw: DataFrame, folder: str) -> DataStreamWriter:
         invalid = records.where("reason IS NOT NULL").select("record_id", "project", "fetched_at", "reason", "raw")
         StoredTable(batch.sparkSession, f"{folder}/{loads.QUARANTINE}").append(invalid, load)
         table = output_table(batch.sparkSession, folder)
-        newest = latest_points(metrics.valid_points(records.drop("raw")))
+        newest = latest_points(metrics.valid_points(metrics.spread_records(records.drop("raw"))))
         table.upsert(newest, load, metrics.SERIES_KEY, latest_points)
 
     return for_each_batch(loads.keep_raw_if_bad(metrics.keyed_series(raw, "series"), "series"), folder, merge)

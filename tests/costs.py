@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class Costs:
-    """All in rows. ``most_received`` is the most that any one task got from a shuffle."""
+    """All in rows. ``most_received`` is the most that any one task got from a shuffle, ``most_written`` wrote."""
 
     read: int = 0
     shuffled: int = 0
     written: int = 0
     most_received: int = 0
+    most_written: int = 0
 
 
 @contextmanager
@@ -37,6 +38,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
                 costs.shuffled += task.shuffleWriteMetrics().recordsWritten()
                 costs.written += task.outputMetrics().recordsWritten()
                 costs.most_received = max(costs.most_received, task.shuffleReadMetrics().recordsRead())
+                costs.most_written = max(costs.most_written, task.outputMetrics().recordsWritten())
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -9,7 +9,7 @@ import pytest
 from signalyard import StoredTable, storage
 from signalyard.functions.sql import quote
 from signalyard.instants import DAY, SECOND
-from signalyard.operators import loads, logs, sieve
+from signalyard.operators import loads, logs, metrics, sieve
 from signalyard.plans.settings import NOW
 from tests.builders import frame, series
 from tests.compare import tuples
@@ -150,3 +150,23 @@ def test_no_task_sorts_more_points_because_a_split_holds_more(spark, tmp_path, s
     with measured(spark) as cost:
         loads.ingest_metrics(table, polls(spark, count, 1), "poll")
     assert cost.written == 0
+
+
+def test_a_large_merge_of_points_takes_more_tasks_rather_than_larger_ones(spark, tmp_path, set_conf):
+    set_conf("spark.signalyard.sortBytesPerTask", "2000000")
+    set_conf("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "2")
+    table = StoredTable(spark, str(tmp_path))
+    with measured(spark) as cost:
+        for count, value in ((400, 2), (300, 3), (500, 1)):
+            loads.merge_points(table, polls(spark, count, value), f"poll {value}")
+    found = tuples(table.read().groupBy("int_value").count())
+    assert found == [(1, 100 * POINTS), (2, 100 * POINTS), (3, 300 * POINTS)]
+    assert cost.most_written < 7500
+
+
+def test_copies_of_a_point_are_thinned_out_before_they_meet(spark, set_conf):
+    set_conf("spark.signalyard.sortBytesPerTask", "2000000")
+    copies = polls(spark, 400, 1).selectExpr("* EXCEPT (project)", "'p' AS project")
+    with measured(spark) as cost:
+        assert tuples(metrics.polled_points(copies), "record_id") == [(399,)] * POINTS
+    assert cost.shuffled < 400 * POINTS / 10
